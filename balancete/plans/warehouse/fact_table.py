@@ -1,0 +1,39 @@
+"""How the expense fact is stored: one partition per quarter, each file sorted by insurer.
+
+Partition pruning serves access by date, and Parquet's statistics serve access by insurer.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from balancete.functions.amounts import or_zero
+from balancete.functions.periods import quarter_of
+from balancete.plans.warehouse import FACT
+from balancete.sinks.store import TableStore
+
+FACT_COLUMNS = ("id", "registro_ans", "data_evento", "valor", "descricao_conta")
+PARTITION = "quarter"
+
+
+def laid_out(facts: DataFrame) -> DataFrame:
+    """Arrange facts for storage, with ``file_path``, the file that each came from, if known.
+
+    Rows are only sorted inside their task. Deliveries arrive by quarter, so a task meets few
+    quarters, and a shuffle of the whole fact would buy little.
+    """
+    origin = F.col("file_path") if "file_path" in facts.columns else F.lit(None).cast("string")
+    rows = facts.select(*FACT_COLUMNS, origin.alias("file_path"), quarter_of("data_evento").alias(PARTITION))
+    return rows.sortWithinPartitions(PARTITION, "registro_ans")
+
+
+def stored_fact(store: TableStore, seed: DataFrame) -> DataFrame:
+    """The store's fact. On first use it starts as a copy of ``seed``."""
+    if FACT not in store:
+        store.replace(FACT, laid_out(seed), partition_by=PARTITION)
+        store.commit()
+    return store.read(FACT)
+
+
+def unused_id(facts: DataFrame) -> Column:
+    """A unique id for each new row, above all ids of ``facts``. There may be gaps."""
+    return facts.agg(or_zero(F.max("id")) + 1).scalar() + F.monotonically_increasing_id()
