@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repeats are possessive: they neither backtrack nor recurse, however long a field is.
-QUOTED = '"(?:[^"]++|"")*+"'
+# Repeated groups are possessive: they neither backtrack nor recurse, however long a field is.
+QUOTED = '"(?:[^"]+|"")*+"'
 _LINE_END = r"(?:\r?\n)"
 
 
@@ -23,7 +23,7 @@ class Dialect:
     @property
     def record_pattern(self) -> str:
         """Matches a non-empty record. A quote only opens at the start of a field."""
-        return rf'(?:[^"\r\n]++|(?<![^{self.separator}\n]){QUOTED}|"|\r(?!\n))++'
+        return rf'(?:[^"\r\n]+|(?<![^{self.separator}\n]){QUOTED}|"|\r(?!\n))++'
 
     def blocks(self, text: Column, records_per_block: int) -> Column:
         """Cut text at record boundaries into an array of pieces that can be read on their own."""
@@ -42,7 +42,7 @@ class Dialect:
 
     def raw_fields(self, record: Column) -> Column:
         """The array of a record's fields, still in their quotes."""
-        field = f"((?:{QUOTED})?+[^{self.separator}]*+){self.separator}"
+        field = f"((?:{QUOTED})?+[^{self.separator}]*){self.separator}"
         quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(self.separator)), F.lit(field), 1)
         return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, self.separator))
 

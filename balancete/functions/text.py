@@ -21,7 +21,10 @@ _BASE_LETTERS = {
 
 def strip(text: Column | str) -> Column:
     """Remove outer Unicode white space. Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most values start and end with a visible ASCII character, which is quicker to see than to trim.
+    is_bare = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -9,8 +9,8 @@ are redeliveries of one line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import parse_amount, sum_or_zero
-from balancete.functions.periods import QUARTER_NAME, named_quarter
+from balancete.functions.amounts import parse_amount
+from balancete.functions.periods import named_quarter
 from balancete.functions.text import ascii_digits, strip
 from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
@@ -38,29 +38,34 @@ def account_group() -> Column:
     return F.regexp_substr(account_code(), F.lit(r"\A.."))
 
 
-def filed_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
-    """The lines that belong to a filing, cut down to their identity and the named ``values``.
+def filed_lines(raw_lines: DataFrame, *raw_columns: str, **values: Column) -> DataFrame:
+    """The lines with a key, redeliveries included, cut down to their identity and the given columns."""
+    keyed = evaluate_once(raw_lines, registro_ans=strip("reg_ans"), **values).where("registro_ans != ''")
+    return keyed.select(*FILING, "line_no", "published_at", *raw_columns, *values)
 
-    Redeliveries are still there; as they are exact copies, ``distinct`` removes them. That
-    shuffles by line, so a huge file or insurer is spread evenly.
+
+def distinct_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
+    """Like :func:`filed_lines`, with each line once.
+
+    Redeliveries are rare, and removing them from all lines would shuffle the whole table. So a
+    first pass marks line numbers in 64-bit words, to find the stretches of files that have more
+    rows than numbers. Only those are shuffled, unless they are too many to broadcast.
     """
-    dated = raw_lines.where(F.col("source_file").rlike(QUARTER_NAME))
-    keyed = evaluate_once(dated, registro_ans=strip("reg_ans"), **values).where("registro_ans != ''")
-    return keyed.select(*FILING, "line_no", "published_at", *values)
+    marked = raw_lines.withColumn("stretch", F.expr("xxhash64(source_file, line_no >> 16)"))
+    words = marked.groupBy("stretch", F.expr("line_no >> 6")).agg(
+        F.expr("count(*) > bit_count(bit_or(1L << int(line_no & 63))) AS has_repeats")
+    )
+    suspects = Lookup(words.where("has_repeats").select("stretch").distinct(), "stretch")
+    if not suspects.is_broadcast:
+        return filed_lines(raw_lines, **values).distinct()
+    clean, suspect = (filed_lines(suspects.join(marked, how), **values) for how in ("anti", "semi"))
+    return clean.union(suspect.distinct())
 
 
 def per_filing(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per filing of filed lines, with ``filed_at``, ``aggregates`` and ``quarter``."""
+    """One row per filing, with ``filed_at``, ``aggregates`` and ``quarter``. Undated files hold none."""
     filings = lines.groupBy(*FILING).agg(F.max("published_at").alias("filed_at"), *aggregates)
-    return filings.withColumn("quarter", named_quarter("source_file"))
-
-
-def filing_totals(raw_lines: DataFrame) -> DataFrame:
-    """:func:`per_filing` with ``lines`` and ``total``, each line counted once. Works on streams too."""
-    lines = filed_lines(raw_lines, valor=closing_balance())
-    # A stream has to remember what it compares, so it is given only the line's identity.
-    once = lines.dropDuplicates(["source_file", "line_no"]) if lines.isStreaming else lines.distinct()
-    return per_filing(once, F.count("*").alias("lines"), sum_or_zero("valor").alias("total"))
+    return evaluate_once(filings, quarter=named_quarter("source_file")).where("quarter IS NOT NULL")
 
 
 def latest_of(filings: DataFrame) -> DataFrame:
@@ -83,4 +88,4 @@ def latest_of(filings: DataFrame) -> DataFrame:
 def latest_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
     """The lines of the latest filings, each once, with ``quarter`` and the named ``values``."""
     latest = Lookup(latest_of(per_filing(filed_lines(raw_lines))).select(*FILING, "quarter"), *FILING)
-    return latest.join(filed_lines(raw_lines, **values).drop("published_at")).distinct()
+    return latest.join(distinct_lines(raw_lines, **values))

@@ -24,11 +24,11 @@ class Lookup:
         self.count: int = measured["count"]
         self._key = list(key)
         allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self._broadcast = allowed and (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES
+        self.is_broadcast = allowed and (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts``, on the left, by the key: ``inner``, ``left``, ``semi`` or ``anti``."""
-        if self._broadcast:
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._key, how)
 
         hot_keys = self._hot_keys(facts)

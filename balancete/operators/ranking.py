@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import TOTAL, or_zero
-from balancete.operators.staging import stage
+from balancete.operators.staging import stage_and_measure
 
 Order = Sequence[Column | str]
 
@@ -30,9 +30,12 @@ def with_position(
     """
     group = F.struct(*within) if within else F.lit(0)
     piece = F.struct(group.alias("group"), F.spark_partition_id().alias("range"))
-    ranged = stage(
-        rows.orderBy(*within, *order).withColumns({"_piece": piece, "_row": F.monotonically_increasing_id()})
+    ranged, measured = stage_and_measure(
+        rows.orderBy(*within, *order).withColumns({"_piece": piece, "_row": F.monotonically_increasing_id()}),
+        last_range=F.max("_piece.range"),
     )
+    if not (measured["last_range"] or within or running_total_of):
+        return ranged.select(*rows.columns, F.expr("_row + 1 AS position"))
 
     weight = F.col(running_total_of) if running_total_of else F.lit(0)
     earlier = Window.partitionBy("_piece.group").orderBy("_piece.range").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,16 +8,21 @@ Chaudhuri, Ganti and Kaushik, 2006).
 Names are put in one bucket for each trigram that could be the first shared one. A crowded bucket
 is split by the trigram that could come next, which loses no pair. What is still crowded at the
 deepest level is spread over tasks in tiles.
+
+A long name would land in very many buckets, so its trigrams are first dealt into parts by hash.
+Two names can only reach the threshold if at least one pair of matching parts does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.text import trigrams
 from balancete.operators.lookup import Lookup
+from balancete.operators.staging import stage
 
 BUCKET_LIMIT = 256
 MAX_DEPTH = 3
+PART_SIZE = 64
 
 # Keeps floating-point error from ever tightening a filter.
 _TOLERANCE = 1e-9
@@ -31,7 +36,7 @@ def similar_pairs(names: DataFrame, threshold: float, bucket_limit: int = BUCKET
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     sets = Lookup(_trigram_sets(names), "id")
-    candidates = _candidates(_buckets(sets.rows, threshold, bucket_limit), threshold)
+    candidates = _candidates(_buckets(_parts(sets.rows, threshold), threshold, bucket_limit), threshold)
     first = sets.join(candidates).selectExpr("partner AS id", "name AS other_name", "tokens AS other_tokens")
     overlaps = sets.join(first).withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
     return overlaps.selectExpr(
@@ -51,19 +56,42 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     return sets.withColumn("id", F.monotonically_increasing_id())
 
 
+def _parts(sets: DataFrame, threshold: float) -> DataFrame:
+    """Deal each set's ``tokens`` into a power-of-two number of parts, each with its first ``bucket``.
+
+    A pair is compared in as many parts as its smaller set calls for. So a set is dealt once for
+    every such number that a partner could have.
+    """
+
+    def halvings(size: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(size / PART_SIZE, F.lit(1)))).cast("int")
+
+    size = F.size("tokens")
+    return (
+        sets.withColumn("halvings", F.explode(F.sequence(halvings(F.floor(size * threshold)), halvings(size))))
+        .selectExpr("id", "tokens", "1 << halvings AS parts", "explode(sequence(0, (1 << halvings) - 1)) AS part")
+        .selectExpr(
+            "id",
+            "IF(parts = 1, tokens, filter(tokens, token -> pmod(xxhash64(token), parts) = part)) AS tokens",
+            "xxhash64(parts, part) AS bucket",
+        )
+    )
+
+
 def _buckets(sets: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
     """One row per set and ``bucket`` that it is in, with the bucket's number of ``tiles``."""
     slack = F.floor(F.size("tokens") * (1 - threshold) + _TOLERANCE).cast("int")
     # Every set ends in the same filler tokens, so that even tiny sets share enough to be split by.
     padded = F.concat("tokens", F.sequence(F.lit(-1).cast("bigint"), F.lit(-MAX_DEPTH)))
-    unsettled = sets.select(
+    prefixes = sets.select(
         "id",
         F.size("tokens").alias("size"),
         F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63)) AS bits"),
         slack.alias("slack"),
         F.slice(padded, 1, slack + MAX_DEPTH).alias("rest"),
-        F.lit(0).cast("bigint").alias("bucket"),
+        "bucket",
     )
+    unsettled = stage(prefixes)
 
     settled = None
     for depth in range(1, MAX_DEPTH + 1):

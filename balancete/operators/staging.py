@@ -19,18 +19,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and compute the named aggregates over all rows on the way."""
     observation = Observation()
     staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return staged, observation.get
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed only once per row.
 
     The optimizer copies a projected expression into every later filter and aggregate that uses
     it. It never does so with the output of a generator, which stays in the same generated code.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn("_values", values).selectExpr("*", "inline(array(_values))").drop("_values")

@@ -1,5 +1,7 @@
 """The complete batch runs, from files to exports. Running one again replaces its outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from balancete.operators.registry import master_records
 from balancete.operators.staging import stage
 from balancete.operators.summary import summarise_expenses, summary_order
 from balancete.plans.inputs import current_insurers
+from balancete.sinks.background import in_background
 from balancete.sinks.exports import CONSOLIDATED_HEADER, export_consolidated, export_summary
 from balancete.sinks.outputs import Outputs
 from balancete.sources.archives import unpack_archives
@@ -23,21 +26,29 @@ def run_from_portals(
     listings: DataFrame, files: DataFrame, outputs: Outputs, years: int = 3, archives_per_site: int = 3
 ) -> DataFrame:
     """Consolidate each site's newest archives against its own registry; see :func:`portal_to_exports`."""
-    registries = stage(find_registry_files(listings, files))
-    insurers = with_cnpj_flag(master_records(registry_records(registries), within=["site"], order="place"))
+    with in_background(files.sparkSession) as start:
+        finding_registries = start(lambda: stage(find_registry_files(listings, files)))
+        inspected = stage(inspect_linked_archives(listings, files, years))
+        chosen = newest_usable(inspected, archives_per_site).select("site", "slot", "link")
+        blocks = stage(unpack_archives(with_file_bytes(chosen, files)))
+        registries = finding_registries.result()
+        start(lambda: outputs.write_table("skipped", _skip_report(listings, registries, inspected, blocks)))
 
-    inspected = stage(inspect_linked_archives(listings, files, years))
-    chosen = newest_usable(inspected, archives_per_site).select("site", "slot", "link")
-    blocks = stage(unpack_archives(with_file_bytes(chosen, files)))
-    lines = typed_lines(statement_records(blocks, "site", "slot"), "valor_txt")
-    outputs.write_table("skipped", _skip_report(listings, registries, inspected, blocks))
+        insurers = master_records(registry_records(registries), within=["site"], order="place")
+        records = statement_records(blocks, "site", "slot")
+        return _consolidate_and_export(records, insurers, outputs, within=["site"], compressed_copy=True)
 
-    flagged = consolidate(lines, insurers, within=["site"]).select("site", *CONSOLIDATED_HEADER, "cnpj_valido")
-    expenses = outputs.write_table("expenses", flagged)
-    export_consolidated(outputs, expenses)
 
-    ranked = with_position(summarise_expenses(expenses, within=["site"]), summary_order(), within=["site"])
-    export_summary(outputs, ranked.orderBy(*summary_order(), "site"))
+def _consolidate_and_export(
+    records: DataFrame, insurers: DataFrame, outputs: Outputs, within: Sequence[str], compressed_copy: bool
+) -> DataFrame:
+    """Write the expenses among statement records and their exports, and return the ranked summary."""
+    flagged = consolidate(typed_lines(records, "valor_txt"), with_cnpj_flag(insurers), within)
+    expenses = outputs.write_table("expenses", flagged.select(*within, *CONSOLIDATED_HEADER, "cnpj_valido"))
+    with in_background(records.sparkSession) as start:
+        start(export_consolidated, outputs, expenses, compressed_copy)
+        ranked = with_position(summarise_expenses(expenses, within), summary_order(), within)
+        export_summary(outputs, ranked.orderBy(*summary_order(), *within))
     return ranked
 
 
@@ -71,15 +82,10 @@ def portal_to_exports(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def run_from_files(files: DataFrame, insurers: DataFrame, outputs: Outputs) -> DataFrame:
     """Consolidate statement files, such as those of ``read_folder``, and return the ranked summary."""
-    outputs.write_table("skipped_files", skipped_files(files))
-    lines = typed_lines(statement_records(cut_into_blocks(files), "file_path"), "valor_txt")
-    flagged = consolidate(lines, with_cnpj_flag(insurers)).select(*CONSOLIDATED_HEADER, "cnpj_valido")
-    expenses = outputs.write_table("expenses", flagged)
-    export_consolidated(outputs, expenses, compressed_copy=False)
-
-    ranked = with_position(summarise_expenses(expenses), summary_order())
-    export_summary(outputs, ranked.orderBy("position"))
-    return ranked
+    with in_background(files.sparkSession) as start:
+        start(outputs.write_table, "skipped_files", skipped_files(files))
+        records = statement_records(cut_into_blocks(files), "file_path")
+        return _consolidate_and_export(records, insurers, outputs, within=[], compressed_copy=False)
 
 
 def extracted_files_to_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -39,8 +39,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurer_sketches(raw_lines: DataFrame) -> DataFrame:
     """Per account and quarter, the number of ``lines`` and a HyperLogLog ``sketch`` of their keys."""
-    lines = filed_lines(raw_lines, conta=account_code(), quarter=named_quarter("source_file")).where("conta != ''")
-    return lines.groupBy("conta", "quarter").agg(
+    lines = filed_lines(raw_lines, conta=account_code(), quarter=named_quarter("source_file"))
+    complete = lines.where("conta != '' AND quarter IS NOT NULL")
+    return complete.groupBy("conta", "quarter").agg(
         F.count("*").alias("lines"), F.hll_sketch_agg("registro_ans", HLL_REGISTER_BITS).alias("sketch")
     )
 

@@ -1,13 +1,13 @@
 """Figures along the chart of accounts, in which each further digit names a finer group."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import TOTAL, sum_amounts, sum_or_zero
 from balancete.operators.filings import (
     account_code,
     closing_balance,
-    filed_lines,
+    distinct_lines,
     latest_lines,
     latest_of,
     opening_balance,
@@ -49,12 +49,20 @@ def roll_up_accounts(raw_lines: DataFrame) -> DataFrame:
     accounts = lines.groupBy("registro_ans", "quarter", "conta").agg(
         F.count("*").alias("lines"), sum_or_zero("valor").alias("total")
     )
-    prefixes = accounts.selectExpr("*", "explode(sequence(1, length(conta))) AS digits")
-    return prefixes.groupBy("quarter", F.expr("left(conta, digits) AS prefix")).agg(
+    # In code order, an insurer is new to the prefixes that its previous code lacks. That makes the
+    # distinct counts additive, so insurers are summed away before codes expand into prefixes.
+    by_code = Window.partitionBy("registro_ans", "quarter", F.expr("left(conta, 1)")).orderBy("conta")
+    steps = (
+        accounts.withColumn("previous", F.lag("conta", default="").over(by_code))
+        .groupBy("quarter", "conta", "previous")
+        .agg(F.count("*").alias("insurers"), F.sum("lines").alias("lines"), F.sum("total").alias("total"))
+    )
+    prefixes = steps.selectExpr("*", "explode(transform(sequence(1, length(conta)), n -> left(conta, n))) AS prefix")
+    return prefixes.groupBy("quarter", "prefix").agg(
         F.sum("lines").alias("lines"),
-        F.count_distinct("registro_ans").alias("insurers"),
+        F.expr("sum(IF(startswith(previous, prefix), 0, insurers)) AS insurers"),
         sum_amounts("total").alias("total"),
-        sum_or_zero(F.expr("IF(digits = length(conta), total, NULL)")).alias("own_total"),
+        sum_or_zero(F.expr("IF(prefix = conta, total, NULL)")).alias("own_total"),
     )
 
 
@@ -70,7 +78,7 @@ def sum_of_accounts(prefix: str) -> Column:
 
 def cost_ratios(raw_lines: DataFrame) -> DataFrame:
     """Each latest filing's revenue and costs, and their ratios, which are null without revenue."""
-    lines = filed_lines(raw_lines, conta=account_code().substr(1, 2), valor=closing_balance()).distinct()
+    lines = distinct_lines(raw_lines, conta=account_code(), valor=closing_balance())
     filings = per_filing(
         lines,
         sum_of_accounts(REVENUE).alias("revenue"),

@@ -3,23 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import TOTAL, or_zero, sum_amounts
+from balancete.functions.amounts import TOTAL, or_zero, sum_amounts, sum_or_zero
 from balancete.operators.filings import (
     FILING,
     account_code,
     closing_balance,
+    distinct_lines,
     filed_lines,
-    filing_totals,
     latest_of,
     per_filing,
 )
 from balancete.operators.lookup import Lookup
+from balancete.operators.staging import evaluate_once
 from balancete.sources.tables import read_table
 
 
 def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filing that counts for each insurer and quarter, with its line count and total."""
-    latest = latest_of(filing_totals(read_table(spark, data_dir, "statement_lines")))
+    lines = distinct_lines(read_table(spark, data_dir, "statement_lines"), valor=closing_balance())
+    latest = latest_of(per_filing(lines, F.count("*").alias("lines"), sum_or_zero("valor").alias("total")))
     return latest.select("registro_ans", "quarter", "filings", "source_file", "lines", "total")
 
 
@@ -32,15 +34,16 @@ def restated_accounts(raw_lines: DataFrame) -> DataFrame:
     compared = refiled.selectExpr(
         "registro_ans", "quarter", "stack(2, first_file, 'first', source_file, 'last') AS (source_file, side)"
     )
-    lines = filed_lines(raw_lines, conta=account_code(), valor=or_zero(closing_balance())).where("conta != ''")
+    # Few filings are refiled, so their lines are picked out before anything is parsed.
+    unparsed = filed_lines(raw_lines, "cd_conta_contabil", "vl_saldo_final")
+    lines = Lookup(compared, *FILING).join(unparsed).distinct()
 
     def amount_in(side: str) -> Column:
         return sum_amounts(F.when(F.col("side") == side, F.col("valor"))).alias(f"{side}_amount")
 
     return (
-        Lookup(compared, *FILING)
-        .join(lines)
-        .distinct()
+        evaluate_once(lines, conta=account_code(), valor=or_zero(closing_balance()))
+        .where("conta != ''")
         .groupBy("registro_ans", "quarter", "conta")
         .agg(amount_in("first"), amount_in("last"))
         .where("NOT first_amount <=> last_amount")

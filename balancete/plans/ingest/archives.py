@@ -7,6 +7,7 @@ from balancete.functions.amounts import or_zero, sum_amounts
 from balancete.functions.periods import named_quarter, parse_statement_date
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.staging import stage
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.archives import inspect_archives, unpack_archives
@@ -29,8 +30,9 @@ def zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     outputs = Outputs(spark, output_dir)
     blocks = stage(unpack_archives(downloaded_archives(read_table(spark, data_dir, "portal_files"))))
-    outputs.write_table("skipped_archives", skipped_archives(blocks, "url"))
-    return outputs.write_table("archive_records", statement_records(blocks, "url", "member"))
+    with in_background(spark) as start:
+        start(outputs.write_table, "skipped_archives", skipped_archives(blocks, "url"))
+        return outputs.write_table("archive_records", statement_records(blocks, "url", "member"))
 
 
 def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.filings import account_code, closing_balance, filed_lines, latest_of, per_filing
+from balancete.operators.filings import account_code, closing_balance, distinct_lines, latest_of, per_filing
 from balancete.operators.lookup import Lookup
 from balancete.operators.ranking import with_position
 from balancete.operators.staging import stage
@@ -16,7 +16,7 @@ MEASURES = {
     "volume": "ln(1 + coalesce(sum(abs(valor)), 0))",
     "line_count": "ln(count(*))",
     "revenue_share": f"try_divide(sum(IF(conta LIKE '{REVENUE}%', abs(valor), 0)), sum(abs(valor)))",
-    "care_cost_share": f"try_divide(sum(IF(conta = '{CARE_COSTS}', abs(valor), 0)), sum(abs(valor)))",
+    "care_cost_share": f"try_divide(sum(IF(conta LIKE '{CARE_COSTS}%', abs(valor), 0)), sum(abs(valor)))",
     "negative_share": "try_divide(sum(greatest(-valor, 0)), sum(abs(valor)))",
     "unreadable_share": "count_if(valor IS NULL) / count(*)",
 }
@@ -39,7 +39,7 @@ def score_filings(raw_lines: DataFrame, insurers: DataFrame) -> DataFrame:
     shift that the whole market makes doesn't count; it is 0 with under three filings. ``score``
     combines the two, and ``reason`` names the measure that stands out most.
     """
-    lines = filed_lines(raw_lines, conta=account_code().substr(1, 2), valor=closing_balance()).distinct()
+    lines = distinct_lines(raw_lines, conta=account_code(), valor=closing_balance().cast("double"))
     filings = latest_of(per_filing(lines, *(F.expr(f"double({sql}) AS {name}") for name, sql in MEASURES.items())))
     own = Window.partitionBy("registro_ans")
     shifts = {

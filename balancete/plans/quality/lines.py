@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import or_zero, sum_or_zero
+from balancete.functions.amounts import or_zero, sum_amounts, sum_or_zero
 from balancete.functions.periods import named_quarter, parse_statement_date, quarter_of
 from balancete.operators.cleaning import enrich, fate, insurer_lookup, typed_lines
 from balancete.operators.filings import closing_balance
+from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
 from balancete.plans.inputs import current_insurers
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sources.tables import read_table
 
@@ -50,18 +52,23 @@ def count_duplicates(raw_lines: DataFrame) -> DataFrame:
     """Per file, the copies of lines and the sum by which they inflate its positive amounts.
 
     A line is ``redelivered`` if its number repeats, and ``reentered`` if its content repeats
-    under another number.
+    under another number. Only a hash of each line is shuffled to find the possible copies; those
+    alone are then compared in full.
     """
-    contents = raw_lines.groupBy("source_file", *_CONTENT).agg(
+    hashed = raw_lines.withColumn("digest", F.xxhash64("source_file", *_CONTENT))
+    repeated = Lookup(hashed.groupBy("digest").count().where("count > 1").select("digest"), "digest")
+    suspects = repeated.join(hashed, "semi") if repeated.is_broadcast else raw_lines
+    contents = suspects.groupBy("source_file", *_CONTENT).agg(
         F.count("*").alias("rows"), F.count_distinct("line_no").alias("entries")
     )
-    excess = F.when(F.col("rows") > 1, F.greatest(closing_balance(), F.lit(0)) * (F.col("rows") - 1))
-    return contents.groupBy("source_file").agg(
-        F.expr("sum(rows) AS lines"),
+    excess = F.greatest(closing_balance(), F.lit(0)) * (F.col("rows") - 1)
+    copies = contents.where("rows > 1").groupBy("source_file").agg(
         F.expr("sum(rows - entries) AS redelivered"),
         F.expr("sum(entries - 1) AS reentered"),
-        sum_or_zero(excess).alias("overstated"),
+        sum_amounts(excess).alias("overstated"),
     )
+    files = raw_lines.groupBy("source_file").agg(F.count("*").alias("lines"))
+    return files.join(copies, "source_file", "left").fillna(0)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +79,15 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per file, how many lines and what amount reached the summary, and why the rest didn't.
 
-    Writes the lines that miss the summary to ``quarantine``, with their raw fields and fate.
+    Writes that as ``reconciliation``, and the lines that miss the summary, with their raw fields
+    and fate, as ``quarantine``.
     """
+    outputs = Outputs(spark, output_dir)
     raw_lines = read_table(spark, data_dir, "statement_lines")
     insurers = insurer_lookup(current_insurers(spark, data_dir))
     judged = enrich(typed_lines(raw_lines), insurers).withColumn("fate", fate())
     missed = judged.where("fate != 'summarised'").select(*raw_lines.columns, "fate")
-    Outputs(spark, output_dir).write_table("quarantine", missed)
-    return judged.groupBy("source_file", "fate").agg(F.count("*").alias("lines"), sum_or_zero("valor").alias("amount"))
+    fates = judged.groupBy("source_file", "fate").agg(F.count("*").alias("lines"), sum_or_zero("valor").alias("amount"))
+    with in_background(spark) as start:
+        start(outputs.write_table, "quarantine", missed)
+        return outputs.write_table("reconciliation", fates)

@@ -9,8 +9,8 @@ from balancete.operators.lookup import Lookup
 from balancete.operators.ranking import with_position
 from balancete.sources.tables import read_table
 
-# Ids are unique, so a bucket of ids that agree in all but these low bits has at most 4,096 rows.
-_BUCKET_BITS = 12
+# Ids are unique, so a bucket of ids that agree in all but these low bits has at most 256 rows.
+_BUCKET_BITS = 8
 
 
 def monetary_unit_sample(facts: DataFrame, points: int = 200) -> DataFrame:

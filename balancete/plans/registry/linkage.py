@@ -71,33 +71,35 @@ def resolve_entities(records: DataFrame) -> DataFrame:
     chains. Adds ``entity_id``, the company's least record id, and its numbers of
     ``entity_records`` and ``entity_keys``.
     """
-    name = normal_form(repair_encoding(F.col("razao_social")))
+    # Most records recur unchanged in every edition, so each distinct one is resolved only once.
+    records = records.withColumn("content", F.struct("registro_ans", *ATTRIBUTES))
+    variants = records.groupBy("content").agg(F.min("record_id").alias("node"), F.count("*").alias("copies"))
+    name = normal_form(repair_encoding(F.col("content.razao_social")))
     cleaned = stage(
-        records.withColumns(
-            {
-                "key": null_if_empty(strip("registro_ans")),
-                "key_number": F.regexp_substr("registro_ans", F.lit("[1-9][0-9]*")),
-                "tax_id": valid_cnpj_digits("cnpj"),
-                "name": F.nullif(null_if_empty(name), F.lit(PLACEHOLDERS["razao_social"])),
-                "state": null_if_empty(normal_form("uf")),
-                "kind": null_if_empty(normal_form(repair_encoding(F.col("modalidade")))),
-            }
+        variants.select("*", "content.cnpj").select(
+            *variants.columns,
+            null_if_empty(strip("content.registro_ans")).alias("key"),
+            F.regexp_substr("content.registro_ans", F.lit("[1-9][0-9]*")).alias("key_number"),
+            valid_cnpj_digits("cnpj").alias("tax_id"),
+            F.nullif(null_if_empty(name), F.lit(PLACEHOLDERS["razao_social"])).alias("name"),
+            null_if_empty(normal_form("content.uf")).alias("state"),
+            null_if_empty(normal_form(repair_encoding(F.col("content.modalidade")))).alias("kind"),
         )
     )
     # Of two similar names, the greater also goes by the lesser.
     similar = similar_pairs(cleaned.select("name").distinct(), NAME_SIMILARITY)
     respelled = Lookup(similar.selectExpr("name_b AS name", "name_a"), "name").join(cleaned)
     spellings = cleaned.unionByName(respelled.withColumn("name", F.col("name_a")).drop("name_a"))
-    evidence = F.array(*(_tie("+".join(rule), *rule) for rule in IDENTITY_RULES))
-    ties = spellings.select(F.col("record_id").alias("node"), F.explode(evidence).alias("tie"))
+    evidence = F.array(*(_tie(str(number), *rule) for number, rule in enumerate(IDENTITY_RULES)))
+    linked = _with_component(cleaned, "node", spellings.select("node", F.explode(evidence).alias("tie")))
 
-    linked = _with_component(cleaned, "record_id", ties)
     entities = linked.groupBy("component").agg(
-        F.min("record_id").alias("entity_id"),
-        F.count("*").alias("entity_records"),
+        F.min("node").alias("entity_id"),
+        F.sum("copies").alias("entity_records"),
         F.count_distinct("key").alias("entity_keys"),
     )
-    return Lookup(entities, "component").join(linked).select(*records.columns, *entities.columns[1:])
+    resolved = Lookup(entities, "component").join(linked.select("component", "content")).drop("component")
+    return Lookup(resolved, "content").join(records).drop("content")
 
 
 def registry_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,16 @@ def warehouse_summary(facts: DataFrame, insurers: DataFrame) -> DataFrame:
     return summary.withColumn("desvio_padrao", F.expr("IF(lines > 1, desvio_padrao, NULL)")).drop("lines")
 
 
+def fill_gaps(rows: DataFrame) -> DataFrame:
+    """For consumers that can't handle nulls: missing numbers become 0 and missing text ``'0'``."""
+    return rows.replace("", None).fillna(0).fillna("0")
+
+
 def summary_null_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the warehouse's summary as CSV, and read it back with every gap filled by zero."""
     outputs = Outputs(spark, output_dir)
     export_summary(outputs, warehouse_summary(*fact_and_dimension(spark, data_dir)))
-    return read_summary_export(outputs)
+    return fill_gaps(read_summary_export(outputs))
 
 
 def packaged_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +47,7 @@ def packaged_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     facts, insurers = fact_and_dimension(spark, data_dir)
     folder = F.coalesce(quarter_name("data_evento"), F.lit(UNDATED_FOLDER)).alias("folder")
     rows = Lookup(insurers, "registro_ans").join(facts, "left").select(*facts.columns, *ATTRIBUTES, folder)
-    # Rebalancing gives few files per folder, and still splits a large quarter over many tasks.
-    outputs.write_csv("despesas", rows.hint("rebalance", "folder"), compression="gzip", partition_by=["folder"])
+    outputs.write_csv("despesas", rows, compression="gzip", partition_by=["folder"])
 
     text_chars = or_zero(F.length("razao_social")) + or_zero(F.length("descricao_conta"))
     totals = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import sum_amounts
 from balancete.functions.widths import width_fault
-from balancete.operators.filings import FILING, closing_balance, filed_lines, latest_of, per_filing
+from balancete.operators.filings import FILING, closing_balance, distinct_lines, filed_lines, latest_of, per_filing
 from balancete.operators.lookup import Lookup
 from balancete.operators.registry import ATTRIBUTES
 from balancete.operators.staging import stage_and_measure
@@ -67,11 +67,10 @@ def merge_filings(raw_lines: DataFrame, insurers: DataFrame, stored: DataFrame,
     store.replace("unknown_filings", filings.where("known IS NULL").drop("known"))
     incoming, quarters = filings.where("known"), list(touched["quarters"])
 
-    lines = filed_lines(raw_lines, valor=closing_balance(), descricao_conta=F.col("descricao")).where("valor > 0")
+    lines = distinct_lines(raw_lines, valor=closing_balance(), descricao_conta=F.col("descricao")).where("valor > 0")
     inserted = (
         Lookup(incoming.select(*FILING, "quarter"), *FILING)
         .join(lines)
-        .distinct()
         .withColumnsRenamed({"quarter": "data_evento"})
         .withColumn("id", unused_id(stored))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from balancete.functions.amounts import AMOUNT, PERCENT, rounded_ratio
 from balancete.functions.periods import named_quarter
 from balancete.functions.statistics import stddev_of_moments
-from balancete.functions.widths import WIDTHS, too_wide
+from balancete.functions.widths import WIDTHS, too_wide, width_fault
 from balancete.operators.cleaning import consolidate
 from balancete.operators.lookup import Lookup
 from balancete.operators.summary import GROUP, group_moments
@@ -14,6 +14,7 @@ from balancete.plans.inputs import lines_and_insurers
 from balancete.plans.warehouse import DIMENSION, FACT, SUMMARY
 from balancete.plans.warehouse.fact_table import FACT_COLUMNS, PARTITION, laid_out
 from balancete.plans.warehouse.rankings import biggest_states, fastest_growing, repeatedly_above_average
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 
@@ -45,21 +46,23 @@ def publish(lines: DataFrame, insurers: DataFrame, store: TableStore) -> None:
         stddev_of_moments().cast(AMOUNT).alias("desvio_padrao"),
         F.localtimestamp().alias("data_atualizacao"),
     )
-    store.replace(SUMMARY, summary)
-    store.replace("wide_values", wide_values(DIMENSION, dimension, "registro_ans").union(wide_values(FACT, facts, "id")))
-    check_keys(facts, dimension)
+    too_long = wide_values(DIMENSION, dimension, "registro_ans").union(wide_values(FACT, facts, "id"))
+    with in_background(facts.sparkSession) as start:
+        start(store.replace, SUMMARY, summary)
+        start(store.replace, "wide_values", too_long)
+        check_keys(facts, dimension)
     store.commit()
 
 
 def wide_values(table: str, rows: DataFrame, key: str) -> DataFrame:
     """One row per value that exceeds its column's declared width."""
-    excesses = (
-        F.when(too_wide(name), F.struct(F.lit(name).alias("column_name"), F.length(name).alias("characters")))
-        for name in rows.columns
-        if name in WIDTHS
+    columns = [name for name in rows.columns if name in WIDTHS]
+    lengths = rows.where(width_fault(columns).isNotNull()).select(
+        F.lit(table).alias("table_name"),
+        F.col(key).cast("string").alias("row_key"),
+        *(F.when(too_wide(name), F.length(name)).alias(name) for name in columns),
     )
-    row_key = F.col(key).cast("string").alias("row_key")
-    return rows.select(F.lit(table).alias("table_name"), row_key, F.inline(F.array_compact(F.array(*excesses))))
+    return lengths.unpivot(["table_name", "row_key"], columns, "column_name", "characters").dropna(subset="characters")
 
 
 def check_keys(facts: DataFrame, dimension: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 
 CONSOLIDATED_EXPORT = "consolidado_despesas"
@@ -33,9 +34,10 @@ _SUMMARY_SCHEMA = (
 def export_consolidated(outputs: Outputs, expenses: DataFrame, compressed_copy: bool = True) -> None:
     """Replace the consolidated export and, if asked for, its gzip copy."""
     rows = _headed(expenses, CONSOLIDATED_HEADER)
-    outputs.write_csv(CONSOLIDATED_EXPORT, rows)
-    if compressed_copy:
-        outputs.write_csv(COMPRESSED_EXPORT, rows, compression="gzip")
+    with in_background(rows.sparkSession) as start:
+        start(outputs.write_csv, CONSOLIDATED_EXPORT, rows)
+        if compressed_copy:
+            outputs.write_csv(COMPRESSED_EXPORT, rows, compression="gzip")
 
 
 def export_summary(outputs: Outputs, summary: DataFrame) -> None:
@@ -44,9 +46,8 @@ def export_summary(outputs: Outputs, summary: DataFrame) -> None:
 
 
 def read_summary_export(outputs: Outputs) -> DataFrame:
-    """The exported summary, ready to serve: missing numbers are 0 and missing text is ``'0'``."""
-    summary = outputs.read_csv(SUMMARY_EXPORT, _SUMMARY_SCHEMA).toDF(*SUMMARY_HEADER)
-    return summary.replace("", None).fillna(0).fillna("0")
+    """The exported summary. A missing or unreadable export is an error."""
+    return outputs.read_csv(SUMMARY_EXPORT, _SUMMARY_SCHEMA).toDF(*SUMMARY_HEADER)
 
 
 def _headed(rows: DataFrame, header: dict[str, str]) -> DataFrame:

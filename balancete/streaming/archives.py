@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import or_zero, sum_amounts
+from balancete.functions.amounts import sum_amounts
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.staging import stage
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.archives import unpack_archives
@@ -18,14 +19,15 @@ from balancete.streaming.runner import run_stream
 def land_archives(archives: DataFrame, store: TableStore) -> None:
     """Append a batch of archives to ``records``, ``quarantine`` and the ledger ``archives``."""
     blocks = stage(unpack_archives(archives))
-    landed = store.append("records", typed_lines(statement_records(blocks, "url", "member"), "valor_txt"))
-    store.append("quarantine", skipped_archives(blocks, "url"))
+    with in_background(blocks.sparkSession) as start:
+        start(store.append, "quarantine", skipped_archives(blocks, "url"))
+        landed = store.append("records", typed_lines(statement_records(blocks, "url", "member"), "valor_txt"))
 
     figures = landed.groupBy("url").agg(
         F.count("*").alias("lines"), sum_amounts(F.greatest("valor", F.lit(0))).alias("positive_total")
     )
     ledger = blocks.where("block_no = 0").select("url", "outcome").join(figures, "url", "left")
-    store.append("archives", ledger.withColumns({name: or_zero(name) for name in ("lines", "positive_total")}))
+    store.append("archives", ledger.fillna(0))
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

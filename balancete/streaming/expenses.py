@@ -9,6 +9,7 @@ from balancete.operators.registry import ATTRIBUTES
 from balancete.operators.staging import stage
 from balancete.operators.summary import GROUP, group_moments, summary_figures
 from balancete.plans.inputs import current_insurers
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.tables import stream_table
@@ -23,8 +24,9 @@ def stream_consolidate(spark: SparkSession, data_dir: str, output_dir: str | Non
         judged = enrich(typed_lines(raw_lines), insurers).withColumn("reason", fate())
         is_expense = F.col("reason").isin(*EXPENSE_FATES)
         columns = ["source_file", "line_no", "registro_ans", *ATTRIBUTES, "valor", "cnpj_valido"]
-        store.append("expenses", judged.where(is_expense).select(*columns))
-        store.append("quarantine", judged.where(~is_expense).select(*raw_lines.columns, "reason"))
+        with in_background(spark) as start:
+            start(store.append, "expenses", judged.where(is_expense).select(*columns))
+            start(store.append, "quarantine", judged.where(~is_expense).select(*raw_lines.columns, "reason"))
 
     lines = stream_table(spark, data_dir, "statement_lines")
     return run_stream(lines, Outputs(spark, output_dir), route).read("expenses")

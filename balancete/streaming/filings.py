@@ -3,38 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import sum_amounts
-from balancete.operators.filings import FILING, closing_balance, filing_totals, latest_of
+from balancete.functions.amounts import sum_amounts, sum_or_zero
+from balancete.functions.periods import named_quarter
+from balancete.operators.filings import closing_balance, filed_lines, latest_of, per_filing
 from balancete.operators.staging import evaluate_once
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.tables import stream_table
 from balancete.streaming.runner import run_stream
 
+CHUNK_LINES = 512
 
-def intake_per_file(raw_lines: DataFrame) -> DataFrame:
-    """The figures of each file and day of publication."""
-    parsed = evaluate_once(raw_lines, valor=closing_balance())
-    lines = parsed.selectExpr("source_file", "line_no", "date(published_at) AS published_day", "valor")
-    return (
-        lines.dropDuplicates(["source_file", "line_no"])
-        .groupBy("published_day", "source_file")
+_CHUNK = ("source_file", "chunk")
+
+
+def chunks_of_lines(lines: DataFrame) -> DataFrame:
+    """Gather each run of ``CHUNK_LINES`` line numbers of a file into ``members``, a set of lines.
+
+    A set takes no line twice, however late its copy comes. ``dropDuplicates`` would do the same
+    with one state entry per line; this needs one per chunk, and still splits a huge file.
+    """
+    line = F.struct(*(name for name in lines.columns if name != "source_file"))
+    chunk = F.expr(f"line_no div {CHUNK_LINES} AS chunk")
+    return lines.groupBy("source_file", chunk).agg(F.collect_set(line).alias("members"))
+
+
+def update_days(changed_chunks: DataFrame, store: TableStore) -> None:
+    """Upsert the figures of ``chunks``, and recompute the ``days`` that they have lines on."""
+    figures = (
+        changed_chunks.select(*_CHUNK, F.inline("members"))
+        .groupBy("published_day", *_CHUNK)
         .agg(
             F.count("*").alias("lines"),
             F.expr("count_if(valor IS NULL) AS bad_amounts"),
             sum_amounts(F.greatest("valor", F.lit(0))).alias("positive_total"),
         )
     )
-
-
-def update_days(changed_files: DataFrame, store: TableStore) -> None:
-    """Upsert ``files``, and recompute the ``days`` that they belong to."""
-    changed = store.upsert("files", changed_files, ["published_day", "source_file"])
+    changed = store.upsert("chunks", figures, ["published_day", *_CHUNK])
     days = (
-        _in_changed_periods(store.read("files"), changed, "published_day")
+        _in_changed_periods(store.read("chunks"), changed, "published_day")
         .groupBy("published_day")
         .agg(
-            F.count("*").alias("files"),
+            F.count_distinct("source_file").alias("files"),
             F.sum("lines").alias("lines"),
             F.sum("bad_amounts").alias("bad_amounts"),
             sum_amounts("positive_total").alias("positive_total"),
@@ -45,30 +55,35 @@ def update_days(changed_files: DataFrame, store: TableStore) -> None:
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's count of files, lines and bad amounts current, and return them."""
-    files = intake_per_file(stream_table(spark, data_dir, "statement_lines"))
-    return run_stream(files, Outputs(spark, output_dir), update_days).read("days")
+    parsed = evaluate_once(stream_table(spark, data_dir, "statement_lines"), valor=closing_balance())
+    lines = parsed.selectExpr("source_file", "line_no", "date(published_at) AS published_day", "valor")
+    return run_stream(chunks_of_lines(lines), Outputs(spark, output_dir), update_days).read("days")
 
 
-def update_quarters(changed_filings: DataFrame, store: TableStore) -> None:
-    """Upsert ``filings``, and recompute the ``quarters`` that they belong to from the latest ones."""
-    changed = store.upsert("filings", changed_filings, ["quarter", *FILING])
+def update_quarters(changed_chunks: DataFrame, store: TableStore) -> None:
+    """Upsert ``filing_parts``, each insurer's figures per chunk, and recompute their ``quarters``."""
+    parts = (
+        evaluate_once(changed_chunks, quarter=named_quarter("source_file"))
+        .where("quarter IS NOT NULL")
+        .select("quarter", *_CHUNK, F.inline("members"))
+        .groupBy("quarter", *_CHUNK, "registro_ans")
+        .agg(F.max("published_at").alias("published_at"), F.count("*").alias("lines"), F.sum("valor").alias("total"))
+    )
+    changed = store.upsert("filing_parts", parts, ["quarter", *_CHUNK, "registro_ans"])
+    affected = _in_changed_periods(store.read("filing_parts"), changed, "quarter")
+    figures = F.sum("lines").alias("lines"), sum_or_zero("total").alias("total")
     quarters = (
-        latest_of(_in_changed_periods(store.read("filings"), changed, "quarter"))
+        latest_of(per_filing(affected, *figures))
         .groupBy("quarter")
-        .agg(
-            F.count("*").alias("insurers"),
-            F.expr("count_if(filings > 1) AS refiled"),
-            F.sum("lines").alias("lines"),
-            sum_amounts("total").alias("total"),
-        )
+        .agg(F.count("*").alias("insurers"), F.expr("count_if(filings > 1) AS refiled"), *figures)
     )
     store.upsert("quarters", quarters, ["quarter"])
 
 
 def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each quarter's market total right while refilings withdraw earlier figures, and return them."""
-    filings = filing_totals(stream_table(spark, data_dir, "statement_lines"))
-    return run_stream(filings, Outputs(spark, output_dir), update_quarters).read("quarters")
+    lines = filed_lines(stream_table(spark, data_dir, "statement_lines"), valor=closing_balance())
+    return run_stream(chunks_of_lines(lines), Outputs(spark, output_dir), update_quarters).read("quarters")
 
 
 def _in_changed_periods(rows: DataFrame, changed: DataFrame, period: str) -> DataFrame:
