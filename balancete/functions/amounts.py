@@ -1,5 +1,7 @@
 """Reading, dividing and writing amounts of money, always as exact decimals."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     Taking off the remainder first makes the division exact.
     """
     shifted = numerator * 200 + F.when(numerator < 0, -denominator).otherwise(denominator)
-    return F.when(denominator > 0, (shifted - shifted % (denominator * 2)) / (denominator * 200))
+    divisor = denominator * Decimal(2)
+    return F.when(denominator > 0, (shifted - shifted % divisor) / (divisor * 100))
 
 
 def growth_percent(earlier: Column, later: Column) -> Column:

@@ -20,6 +20,7 @@ MEASURES = {
     "negative_share": "try_divide(sum(greatest(-valor, 0)), sum(abs(valor)))",
     "unreadable_share": "count_if(valor IS NULL) / count(*)",
 }
+_SHIFTS = [f"{name}_shift" for name in MEASURES]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_DEVIATIONS = 1.349
@@ -40,49 +41,52 @@ def score_filings(raw_lines: DataFrame, insurers: DataFrame) -> DataFrame:
     combines the two, and ``reason`` names the measure that stands out most.
     """
     lines = distinct_lines(raw_lines, conta=account_code(), valor=closing_balance().cast("double"))
-    filings = latest_of(per_filing(lines, *(F.expr(f"double({sql}) AS {name}") for name, sql in MEASURES.items())))
-    own = Window.partitionBy("registro_ans")
-    shifts = {
-        f"{name}_shift": F.when(F.count(name).over(own) >= _MIN_HISTORY, F.col(name) - F.median(name).over(own))
-        for name in MEASURES
-    }
+    filings = latest_of(per_filing(lines, *(F.expr(sql).alias(name) for name, sql in MEASURES.items())))
     measured = stage(
-        filings.withColumns(shifts)
+        filings.withColumns({shift: _off_own_median(F.col(name)) for name, shift in zip(MEASURES, _SHIFTS)})
         .join(insurers.select("registro_ans", "razao_social", "modalidade"), "registro_ans", "left")
         .withColumn("peers", F.struct("quarter", "modalidade"))
     )
 
-    signals = [*MEASURES, *shifts]
-    quartiles = measured.groupBy("peers").agg(
-        *(F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75)) AS {name}_q") for name in signals)
+    weights = dict.fromkeys(MEASURES, _PEER_WEIGHT) | dict.fromkeys(_SHIFTS, 1)
+    standout = F.greatest(*(F.expr(f"({name} * {weight}D AS z, '{name}' AS name)") for name, weight in weights.items()))
+    history_score, peer_score = F.greatest(*_SHIFTS), F.greatest(*MEASURES)
+    scored = _as_z_scores(measured).select(
+        "registro_ans",
+        "razao_social",
+        "modalidade",
+        "quarter",
+        "source_file",
+        history_score.alias("history_score"),
+        peer_score.alias("peer_score"),
+        F.hypot(history_score, peer_score * _PEER_WEIGHT).alias("score"),
+        standout["name"].alias("reason"),
     )
-    z_scores = {name: F.expr(_robust_z(name)) for name in signals}
-    standout = F.greatest(
-        *(F.expr(f"({name} * {_PEER_WEIGHT if name in MEASURES else 1}D AS z, '{name}' AS signal)") for name in signals)
+    return with_position(scored, [F.desc("score"), "registro_ans", "quarter"])
+
+
+def _off_own_median(value: Column) -> Column:
+    own_filings = Window.partitionBy("registro_ans")
+    return F.when(F.count("*").over(own_filings) >= _MIN_HISTORY, value - F.median(value).over(own_filings))
+
+
+def _as_z_scores(measured: DataFrame) -> DataFrame:
+    """Replace each measure and shift by its distance from the peers' median, in their spread."""
+    signals = [*MEASURES, *_SHIFTS]
+    quartiles = measured.groupBy("peers").agg(
+        *(F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) AS {name}_q") for name in signals)
     )
-    history_score, peer_score = F.greatest(*shifts), F.greatest(*MEASURES)
-    scored = (
+    excesses = {name: F.expr(f"{name} - {name}_q[1]") for name in signals}
+    # With the market's movement taken out, the insurer's median is taken afresh. Otherwise one
+    # wild filing could drag it away from the insurer's ordinary ones.
+    excesses.update({name: _off_own_median(excesses[name]) for name in _SHIFTS})
+    spreads = {name: f"greatest(({name}_q[2] - {name}_q[0]) / {_IQR_DEVIATIONS}, {_MIN_SPREAD})" for name in signals}
+    return (
         Lookup(quartiles, "peers")
         .join(measured)
-        .withColumns(z_scores)
-        .select(
-            "registro_ans",
-            "razao_social",
-            "modalidade",
-            "quarter",
-            "source_file",
-            history_score.alias("history_score"),
-            peer_score.alias("peer_score"),
-            F.hypot(history_score, peer_score * _PEER_WEIGHT).alias("score"),
-            standout["signal"].alias("reason"),
-        )
+        .withColumns(excesses)
+        .withColumns({name: F.expr(f"coalesce(abs({name}) / {spread}, 0)") for name, spread in spreads.items()})
     )
-    return with_position(scored, [F.desc("score"), "registro_ans", "quarter"])
-
-
-def _robust_z(name: str) -> str:
-    spread = f"greatest(({name}_q[2] - {name}_q[0]) / {_IQR_DEVIATIONS}, {_MIN_SPREAD})"
-    return f"coalesce(abs({name} - {name}_q[1]) / {spread}, 0)"
 
 
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

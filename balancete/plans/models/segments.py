@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from balancete.functions.amounts import sum_amounts
 from balancete.operators.cleaning import expenses_per_insurer
 from balancete.operators.filings import account_group
-from balancete.operators.staging import evaluate_once, stage
+from balancete.operators.staging import evaluate_once, stage_and_measure
 from balancete.plans.inputs import lines_and_insurers
 
 
@@ -18,28 +18,27 @@ def segment_insurers(lines: DataFrame, insurers: DataFrame, segments: int = 8, s
     """
     grouped = evaluate_once(lines, group=account_group()).where("group IS NOT NULL")
     amounts = expenses_per_insurer(grouped, insurers, sum_amounts("valor").alias("amount"), by=["group"])
-    mixes = stage(
+    mixes, measured = stage_and_measure(
         amounts.groupBy("registro_ans")
-        .agg(sum_amounts("amount").alias("total"), F.expr("map_from_entries(collect_list((group, amount))) AS amounts"))
-        .sortWithinPartitions("registro_ans")
+        .agg(sum_amounts("amount").alias("total"), F.expr("sort_array(collect_list((group, amount))) AS amounts"))
+        .selectExpr("registro_ans", "total", "transform(amounts, a -> (a.group, double(a.amount / total))) AS shares")
+        .sortWithinPartitions("registro_ans"),
+        varied=F.min("shares") != F.max("shares"),
     )
-    # A group is two digits, so there are at most a hundred.
-    groups = mixes.select(F.explode("amounts")).agg(F.sort_array(F.collect_set("key"))).first()[0]
-    if not groups:
+    if not measured["varied"]:
         return mixes.selectExpr("registro_ans", "total", "0 AS segment", "0D AS distance")
 
-    shares = [f"share_{group}" for group in groups]
-    profiles = mixes.selectExpr(
-        "registro_ans",
-        "total",
-        *(f"coalesce(double(try_element_at(amounts, '{group}') / total), 0) AS share_{group}" for group in groups),
-    ).withColumn("features", F.array(*shares))
+    # A group is two digits, so there are at most a hundred.
+    groups = mixes.selectExpr("explode(shares.group)").agg(F.sort_array(F.collect_set("col"))).first()[0]
+    shares = (F.expr(f"coalesce(try_element_at(map_from_entries(shares), '{group}'), 0)") for group in groups)
+    profiles = mixes.withColumn("features", F.array(*shares))
     assigned = KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(profiles).transform(profiles)
 
-    centres = assigned.groupBy("segment").agg(*(F.expr(f"avg({share}) AS mean_{share}") for share in shares))
-    squares = " + ".join(f"pow({share} - mean_{share}, 2)" for share in shares)
+    means = (F.expr(f"avg(features[{place}])") for place in range(len(groups)))
+    centres = assigned.groupBy("segment").agg(F.array(*means).alias("centre"))
+    distance = "aggregate(zip_with(features, centre, (a, b) -> a - b), 0D, (so_far, gap) -> hypot(so_far, gap))"
     return assigned.join(F.broadcast(centres), "segment").selectExpr(
-        "registro_ans", "total", "segment", f"sqrt({squares}) AS distance"
+        "registro_ans", "total", "segment", f"{distance} AS distance"
     )
 
 

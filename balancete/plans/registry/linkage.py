@@ -72,7 +72,9 @@ def resolve_entities(records: DataFrame) -> DataFrame:
     ``entity_records`` and ``entity_keys``.
     """
     # Most records recur unchanged in every edition, so each distinct one is resolved only once.
-    records = records.withColumn("content", F.struct("registro_ans", *ATTRIBUTES))
+    # Without a key, even equal records are one company only if a rule says so.
+    if_keyless = F.when(null_if_empty(strip("registro_ans")).isNull(), F.col("record_id"))
+    records = records.withColumn("content", F.struct("registro_ans", *ATTRIBUTES, if_keyless))
     variants = records.groupBy("content").agg(F.min("record_id").alias("node"), F.count("*").alias("copies"))
     name = normal_form(repair_encoding(F.col("content.razao_social")))
     cleaned = stage(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import or_zero
-from balancete.operators.ranking import with_position
+from balancete.operators.ranking import top, with_position
 from balancete.operators.summary import GROUP, summarise, summary_order
 from balancete.plans.inputs import lines_and_insurers
 from balancete.sinks.exports import export_summary, read_summary_export
@@ -33,6 +33,25 @@ def name_matches(term: str) -> Column:
     return F.col("razao_social").rlike(_SEARCH_FLAGS + term)
 
 
+def listing_page(
+    summary: DataFrame, page: int = 1, limit: int = DEFAULT_PAGE_SIZE, search: str | None = None
+) -> DataFrame:
+    """Answer a single request with one row of ``data`` and ``meta``. A bad request is an error.
+
+    Each task keeps only the rows up to the end of the page. For many requests or very deep pages,
+    use :func:`answer_requests`.
+    """
+    if page < 1 or not 1 <= limit <= MAX_PAGE_SIZE:
+        raise ValueError(f"Pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows.")
+    if not summary.sparkSession.range(1).select(_compiles(F.lit(search or ""))).first()[0]:
+        raise ValueError(f"{search!r} is not a regular expression.")
+    matches = summary.where(name_matches(search)) if search else summary
+    total = matches.count()
+    shown = matches.orderBy(*summary_order()).offset(min((page - 1) * limit, total)).limit(limit)
+    meta = _meta(F.lit(total).cast("bigint"), F.lit(page), F.lit(limit))
+    return top(shown, summary_order(), limit).agg(_page_rows(summary.columns), meta)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Fill in the defaults of listing requests, and tell whether each is ``accepted``."""
     filled = requests.select(
@@ -41,11 +60,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).alias("page_limit"),
         F.coalesce("search_term", F.lit("")).alias("term"),
     )
-    # Unlike rlike, which fails the query, this call gives null for a malformed expression.
-    pattern = F.concat(F.lit(_SEARCH_FLAGS), "term")
-    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
     in_range = F.expr(f"page >= 1 AND page_limit BETWEEN 1 AND {MAX_PAGE_SIZE}")
-    return filled.withColumn("accepted", in_range & compiles)
+    return filled.withColumn("accepted", in_range & _compiles(F.col("term")))
 
 
 def answer_requests(summary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -68,16 +84,20 @@ def answer_requests(summary: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("term", "page", "page_limit")
         .agg(_page_rows(summary.columns))
     )
-    total = F.when(F.col("accepted"), or_zero("count"))
-    limit = F.col("page_limit")
-    meta = F.struct(total.alias("total"), "page", limit.alias("limit"), _page_count(total, limit))
+    meta = _meta(F.when(F.col("accepted"), or_zero("count")), F.col("page"), F.col("page_limit"))
     return (
         validated.join(totals, "term", "left")
         .join(pages, ["term", "page", "page_limit"], "left")
-        .select("request_id", "accepted", F.coalesce("data", F.array()).alias("data"), meta.alias("meta"))
+        .select("request_id", "accepted", F.coalesce("data", F.array()).alias("data"), meta)
     )
 
 
+def _compiles(term: Column) -> Column:
+    # Unlike rlike, which fails the query, this call gives null for a malformed expression.
+    pattern = F.concat(F.lit(_SEARCH_FLAGS), term)
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
+
+
 def _search(summary: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per summary row and ``term`` that it matches.
 
@@ -96,6 +116,11 @@ def _page_rows(columns: list[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct("position", F.struct(*columns).alias("row"))))["row"].alias("data")
 
 
+def _meta(total: Column, page: Column, limit: Column) -> Column:
+    fields = total.alias("total"), page.alias("page"), limit.alias("limit"), _page_count(total, limit)
+    return F.struct(*fields).alias("meta")
+
+
 def _page_count(total: Column, limit: Column) -> Column:
     return F.ceil(F.try_divide(total, limit)).alias("pages_total")
 

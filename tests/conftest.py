@@ -2,15 +2,28 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from balancete.session import build_session
+from tests import awkward_data
 from tests.support import DataFolder
 
+# Every example runs a Spark job, so there are few examples, each a long list of cases.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
+SPARK_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SPARK_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -18,25 +31,31 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def spread_spark(spark):
+    """A session in which small inputs take the paths of large ones: no broadcasts, many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root):
-    return str(data_root / "sf0.01")
+def sample_dir():
+    """A data folder with realistic tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Make small inputs take the paths of large ones: no broadcasts, and many shuffle partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = DataFolder(tmp_path_factory.mktemp("awkward"))
+    awkward_data.fill(folder)
+    return folder.path
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return DataFolder(tmp_path_factory.mktemp("empty")).path
 
 
 @pytest.fixture

@@ -1,9 +1,13 @@
 """Building small input tables, and comparing results."""
 
+import csv
+import gzip
 import io
+import json
 import math
 import zipfile
 from datetime import datetime
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
@@ -11,6 +15,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from balancete import duckdb_sql
 from balancete.sources.tables import SCHEMAS
@@ -115,3 +121,29 @@ def _agree(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow spares it the start of Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema))
+
+
+def rows_of(result):
+    return [tuple(row) for row in result.collect()]
+
+
+def exported_records(folder):
+    """The header and the records of a CSV export, its parts read in the order of their names."""
+    header, records = None, []
+    for part in sorted(Path(folder).glob("part-*")):
+        with (gzip.open if part.suffix == ".gz" else open)(part, "rt", encoding="utf-8", newline="") as text:
+            header, *more = csv.reader(text)
+        records += more
+    return header, records
+
+
+def exported_documents(folder):
+    lines = (line for part in Path(folder).glob("part-*") for line in part.read_bytes().splitlines())
+    return [json.loads(line, parse_float=Decimal) for line in lines]
