@@ -37,8 +37,8 @@ def predict_held_out(items: DataFrame, smoothing: float = 0.5) -> DataFrame:
     labels, numbers = F.lit([row.label for row in classes]), range(1, len(classes) + 1)
     items = items.withColumn("own", F.coalesce(F.array_position(labels, F.col("label")), F.lit(0)))
     occurrences = items.selectExpr("id", "own", "explode(tokens) AS token")
-    counts = occurrences.where("own > 0").groupBy("token").agg(*(F.expr(f"count_if(own = {n}) AS in_{n}") for n in numbers))
-    vocabulary = Lookup(counts, "token")
+    counts = (F.expr(f"count_if(own = {n}) AS in_{n}") for n in numbers)
+    vocabulary = Lookup(occurrences.where("own > 0").groupBy("token").agg(*counts), "token")
 
     # A token that only the item itself has is unknown to the model that leaves it out.
     known_elsewhere = f"{' + '.join(f'in_{n}' for n in numbers)} > int(own > 0)"

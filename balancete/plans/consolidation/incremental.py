@@ -28,19 +28,18 @@ def refresh_summary(lines: DataFrame, insurers: DataFrame, store: TableStore, th
     monthly = lines.withColumn("batch_month", F.trunc(published_at, "month"))
     batches = group_moments(monthly, insurers, by=["batch_month"])
 
-    changes = store.append("change_log", _merge_in_order(batches, store.read("summary") if "summary" in store else None))
+    stored = store.read("summary") if "summary" in store else batches.limit(0)
+    changes = store.append("change_log", _merge_in_order(batches, stored))
     newest = changes.groupBy(*GROUP).agg(*(F.max_by(name, "batch_month").alias(name) for name in MOMENTS))
     store.upsert("summary", newest.select("*", *summary_figures(), F.localtimestamp().alias("updated_at")), GROUP)
     store.append("applied_batches", changes.groupBy("batch_month").agg(F.count("*").alias("changed_groups")))
     store.commit()
 
 
-def _merge_in_order(batches: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _merge_in_order(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Each group's moments after each of its batches. A window holds one row per month."""
-    rows = batches
-    if stored is not None:
-        # A stored row has no month, which sorts it before all batches.
-        rows = batches.unionByName(stored.select(*GROUP, *MOMENTS), allowMissingColumns=True)
+    # A stored row has no month, which sorts it before all batches.
+    rows = batches.unionByName(stored.select(*GROUP, *MOMENTS), allowMissingColumns=True)
     so_far = Window.partitionBy(*GROUP).orderBy("batch_month").rowsBetween(Window.unboundedPreceding, 0)
     merged = rows.select(
         "batch_month",

@@ -18,7 +18,9 @@ def decompose_growth(facts: DataFrame, insurers: DataFrame) -> DataFrame:
     roles = totals.selectExpr(
         "registro_ans", "uf", "stack(2, quarter, total, NULL, following, NULL, total) AS (quarter, now, before)"
     )
-    moves = roles.groupBy("registro_ans", "uf", "quarter").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    moves = roles.groupBy("registro_ans", "uf", "quarter").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before")
+    )
     parts = {
         "previous_total": "before",
         "entering": "IF(before IS NULL, now, NULL)",
@@ -26,8 +28,8 @@ def decompose_growth(facts: DataFrame, insurers: DataFrame) -> DataFrame:
         "continuing": "now - before",
         "total": "now",
     }
-    states = moves.groupBy("uf", "quarter").agg(*(sum_or_zero(F.expr(part)).alias(name) for name, part in parts.items()))
-    states = stage(states)
+    sums = (sum_or_zero(F.expr(part)).alias(name) for name, part in parts.items())
+    states = stage(moves.groupBy("uf", "quarter").agg(*sums))
     first, past_last = (states.agg(bound("quarter")).scalar() for bound in (F.min, F.max))
     return states.where((F.col("quarter") > first) & (F.col("quarter") < past_last))
 
@@ -42,7 +44,8 @@ def expense_cube(facts: DataFrame, insurers: DataFrame) -> DataFrame:
 
     ``rolled`` adds 4, 2 and 1 if the state, the type and the quarter are summed over.
     """
-    totals = facts.groupBy("registro_ans", quarter_of("data_evento").alias("quarter")).agg(F.sum("valor").alias("total"))
+    quarter = quarter_of("data_evento").alias("quarter")
+    totals = facts.groupBy("registro_ans", quarter).agg(F.sum("valor").alias("total"))
     # Marking one quarter of each insurer makes the distinct counts additive, so that only the
     # finest cells have to be cubed.
     is_first = F.row_number().over(Window.partitionBy("registro_ans").orderBy("quarter")) == 1

@@ -61,7 +61,8 @@ def unusual_quarters(totals: DataFrame, min_quarters: int = 6, deviations: int =
     series = totals.groupBy("registro_ans").agg(F.collect_list(F.struct("quarter", "total")).alias("history"))
     amounts = F.col("history.total")
     centred = evaluate_once(series.where(F.size("history") >= min_quarters), median=array_median(amounts))
-    spread = evaluate_once(centred, mad=array_median(F.transform(amounts, lambda total: F.abs(total - F.col("median")))))
+    distances = F.transform(amounts, lambda total: F.abs(total - F.col("median")))
+    spread = evaluate_once(centred, mad=array_median(distances))
     return (
         spread.select("registro_ans", F.inline("history"), "median", "mad")
         .where(F.expr("abs(total - median)") > F.col("mad") * deviations)
@@ -95,7 +96,7 @@ def unfiled_stretches(facts: DataFrame, insurers: DataFrame) -> DataFrame:
         insurers.join(filed, "registro_ans", "left")
         .withColumn("fence", fences.scalar())
         .withColumn("marks", F.expr("concat(array(fence.before), coalesce(filed, array()), array(fence.after))"))
-        .selectExpr("registro_ans", "fence", "inline(arrays_zip(marks, slice(marks, 2, size(marks)))) AS (since, until)")
+        .selectExpr("*", "inline(arrays_zip(marks, slice(marks, 2, size(marks)))) AS (since, until)")
     )
     kind = F.expr("""
         CASE WHEN since = fence.before AND until = fence.after THEN 'never'

@@ -46,13 +46,14 @@ def constraint_violations(registry: DataFrame, raw_lines: DataFrame) -> DataFram
         F.expr("count_if(vl_saldo_final IS NOT NULL AND valor IS NULL) AS junk_amounts"),
     )
     known = keyed_rows(registry).selectExpr("registro_ans", "true AS known").distinct()
+    line_keys = line_keys.join(known, "registro_ans", "left")
     line_rules = {
         "line_key_width": _rows_if(too_wide("registro_ans")),
         "line_key_unknown": _rows_if(F.expr("registro_ans != '' AND known IS NULL")),
         "descricao_width": F.col("wide_descriptions"),
         "amount_type": F.col("junk_amounts"),
     }
-    return _tally(registry_keys, registry_rules).union(_tally(line_keys.join(known, "registro_ans", "left"), line_rules))
+    return _tally(registry_keys, registry_rules).union(_tally(line_keys, line_rules))
 
 
 def _rows_if(condition: Column) -> Column:

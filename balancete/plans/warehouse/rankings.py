@@ -28,7 +28,9 @@ def fastest_growing(facts: DataFrame, insurers: DataFrame, count: int = 5) -> Da
         .where("has_closing AND total_ini > 0")
     )
     growth = growth_percent(F.col("total_ini"), F.col("total_fim")).alias("crescimento_pct")
-    named = totals.join(insurers, "registro_ans").select("registro_ans", "razao_social", "total_ini", "total_fim", growth)
+    named = totals.join(insurers, "registro_ans").select(
+        "registro_ans", "razao_social", "total_ini", "total_fim", growth
+    )
     return top(named, [F.desc_nulls_last("crescimento_pct"), "registro_ans"], count)
 
 

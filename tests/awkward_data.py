@@ -35,7 +35,9 @@ DATES = [
     "2024-01-01", "31/03/2024", "2024/04/01", " 2023-12-31 23:59:59 ", "2024-01-01 25:00:00", "2024-02-30",
     "2024-1-1", "1º tri", "", None,
 ]
-FILES = ["3T2023_a", "4t2023_a", "1T2024_a", "1T2024_b", "1T2024_b_r1", "2T2024_a", "2T2024_r1", "4T2024", "5T2024", "x"]
+FILES = [
+    "3T2023_a", "4t2023_a", "1T2024_a", "1T2024_b", "1T2024_b_r1", "2T2024_a", "2T2024_r1", "4T2024", "5T2024", "x",
+]
 HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_FINAL"
 
 
@@ -68,7 +70,9 @@ def _fill_registry(tables, rng):
     usual = {key: _attributes(rng) for key in KEYS}
     for edition in (date(2024, 5, 2), date(2024, 4, 1), date(2024, 7, 1), date(2024, 6, 1)):
         keys = [_dirty_key(rng) for _ in range(70)]
-        rows = [(edition, key, *(usual[key] if key in usual and rng.random() < 0.8 else _attributes(rng))) for key in keys]
+        rows = [
+            (edition, key, *(usual[key] if key in usual and rng.random() < 0.8 else _attributes(rng))) for key in keys
+        ]
         tables.add("registry_editions", rows, f"edition_date {columns}")
 
 
@@ -111,7 +115,9 @@ def _statement_files(rng):
         "no_bytes.csv": b"",
         "blank.csv": b"\r\n\n",
         "header_only.csv": HEADER.encode(),
-        "ragged.csv": b'\n\r\n" vl_saldo_final ";Reg_Ans\xa0;REG_ANS\r\n1,00;100;x;\r\n2,00\r\n\r\n \r\n"NA";null\r\n;;\r\n',
+        "ragged.csv": (
+            b'\n\r\n" vl_saldo_final ";Reg_Ans\xa0;REG_ANS\r\n1,00;100;x;\r\n2,00\r\n\r\n \r\n"NA";null\r\n;;\r\n'
+        ),
         "quoted.csv": f'{HEADER}\n"a;\n\nb";"10""0";"";"5,00"\n{HEADER}\n5" disk;100;"x\r\ny";6,00\n'.encode(),
         "marked.csv": f"\N{BYTE ORDER MARK}{HEADER}\nçã;100;41;7,00\n".encode(),
         "commas.csv": HEADER.replace(";", ",").encode() + b"\n2024-01-01,100,41,8",
@@ -121,15 +127,16 @@ def _statement_files(rng):
 
 def _fill_portals(tables, rng):
     a, b, c, d = (f"https://{host}.example/dados/" for host in ("a", "cadop", "c", "d"))
+    a_root, b_root = a + "demonstracoes/", b + "demonstracoes/"
     pages = [
         (a + "operadoras/", 200, '<a href="x.csv"><A HREF=Relatorio.CSV><a href="cadop.csv"><a href="z.zip">'),
-        (a + "demonstracoes/", 200, "<a href=2021/><a href='2023/'><a href=2024/><a href=2024/><a href=2025x/>"),
-        (a + "demonstracoes/2024/", 200, '<a href="1T2024.zip"><a href=2T2024.zip><a href=3T.zip><a href="9.zip?v=1">'),
-        (a + "demonstracoes/2023/", 200, '<a href="q&amp;a.ZIP"><a href="4T2023&#46;zip"><a href=text.zip><a href=u.zip>'),
+        (a_root, 200, "<a href=2021/><a href='2023/'><a href=2024/><a href=2024/><a href=2025x/>"),
+        (a_root + "2024/", 200, '<a href="1T2024.zip"><a href=2T2024.zip><a href=3T.zip><a href="9.zip?v=1">'),
+        (a_root + "2023/", 200, '<a href="q&amp;a.ZIP"><a href="4T2023&#46;zip"><a href=text.zip><a href=u.zip>'),
         (b + "operadoras/", 200, '<!-- <a href="no.csv"> --><a title="a > b" data-href="no.csv" href = "lista.csv">'),
-        (b + "demonstracoes/", 200, '<script>"<a href=2099/>"</script><a href="2024/"><a href="2023/"><a href="2022/">'),
-        (b + "demonstracoes/2024/", 200, f'<a href="{a}demonstracoes/2024/1T2024.zip"><a href=crc.zip><a href=nil.zip>'),
-        (b + "demonstracoes/2023/", 500, '<a href="1T2023.zip">'),
+        (b_root, 200, '<script>"<a href=2099/>"</script><a href="2024/"><a href="2023/"><a href="2022/">'),
+        (b_root + "2024/", 200, f'<a href="{a_root}2024/1T2024.zip"><a href=crc.zip><a href=nil.zip>'),
+        (b_root + "2023/", 500, '<a href="1T2023.zip">'),
         (c + "operadoras/", 200, '<a href="accent.csv">'),
         (c + "demonstracoes/", None, None),
         (d + "operadoras/", 404, '<a href="relatorio.csv">'),
@@ -143,14 +150,14 @@ def _fill_portals(tables, rng):
         (a + "operadoras/Relatorio.CSV", 200, f"Registro;CNPJ;Razao;Modalidade;UF\r\n{registry}".encode("latin-1")),
         (b + "operadoras/lista.csv", 200, b"sg_uf;cnpj_registro;nm_razao;modalidade\nRJ;100;B\nRJ;101;C;x;y\n;NA\n"),
         (c + "operadoras/accent.csv", 200, "Registro;CNPJ;Razão;Modalidade;UF\n100;1;C;x;SP".encode("latin-1")),
-        (a + "demonstracoes/2024/1T2024.zip", 200, good),
-        (a + "demonstracoes/2024/2T2024.zip", 200, good[:-30]),
-        (a + "demonstracoes/2023/q&a.ZIP", 200, stored),
-        (a + "demonstracoes/2023/4T2023.zip", 200, zipped({"q.csv": _statement_files(rng)["quoted.csv"]})),
-        (a + "demonstracoes/2023/text.zip", 200, zipped({"notes.txt": "no data"})),
-        (a + "demonstracoes/2023/u.zip", 404, good),
-        (b + "demonstracoes/2024/crc.zip", 200, stored.replace(b"1,00", b"9,00")),
-        (b + "demonstracoes/2024/nil.zip", 200, zipped({"empty.csv": ""})),
+        (a_root + "2024/1T2024.zip", 200, good),
+        (a_root + "2024/2T2024.zip", 200, good[:-30]),
+        (a_root + "2023/q&a.ZIP", 200, stored),
+        (a_root + "2023/4T2023.zip", 200, zipped({"q.csv": _statement_files(rng)["quoted.csv"]})),
+        (a_root + "2023/text.zip", 200, zipped({"notes.txt": "no data"})),
+        (a_root + "2023/u.zip", 404, good),
+        (b_root + "2024/crc.zip", 200, stored.replace(b"1,00", b"9,00")),
+        (b_root + "2024/nil.zip", 200, zipped({"empty.csv": ""})),
         (d + "unlinked.zip", 200, zipped({"r.csv": _statement_files(rng)["ragged.csv"]})),
         (d + "silent.zip", None, None),
         (d + "page.zip", 200, b"<html>"),

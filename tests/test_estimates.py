@@ -24,7 +24,8 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
         amounts = sorted(states.pop(row.uf))
         assert (row.lines, row.min_valor, row.max_valor) == (len(amounts), amounts[0], amounts[-1])
         for share, estimate in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
-            first, last, leeway = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate), row.lines / 500 + 1
+            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
+            leeway = row.lines / 500 + 1
             assert first <= last and first - leeway <= share * row.lines <= last + leeway
     assert not states
 

@@ -27,7 +27,8 @@ def select(columns, result, data_dir):
 def test_insurer_types(spark, data_dir, sample_dir):
     rows = jobs.insurer_type_classifier(spark, data_dir).collect()
     filers = {key for (key,) in select("DISTINCT registro_ans", "typed_lines", data_dir)}
-    labels = {key: kind for key, kind in select("registro_ans, modalidade", "registry_dedup", data_dir) if key in filers}
+    registered = select("registro_ans, modalidade", "registry_dedup", data_dir)
+    labels = {key: kind for key, kind in registered if key in filers}
     assert_same_rows([row[:2] for row in rows], labels.items())
     assert all(row.predicted in set(labels.values()) - {None} and 0 <= row.confidence <= 1 for row in rows)
 
@@ -120,7 +121,8 @@ def test_planted_anomalies_head_the_queue(spark, tables):
             # The whole market triples in the last quarter, which is no anomaly.
             scale = size * (3 if quarter == 4 else 1) * (1000 if (key, quarter) == (7, 2) else 1)
             for account in ["311", "312", "411", "461"]:
-                amount = "n/d" if (key, quarter, account[0]) == (9, 3, "3") else str(round(scale * rng.uniform(0.9, 1.1)))
+                is_unreadable = (key, quarter, account[0]) == (9, 3, "3")
+                amount = "n/d" if is_unreadable else str(round(scale * rng.uniform(0.9, 1.1)))
                 lines.append((f"{quarter}T2024", str(key), account, amount))
     tables.add("statement_lines", lines, "source_file reg_ans cd_conta_contabil vl_saldo_final")
 

@@ -67,7 +67,8 @@ def test_positions_and_running_totals_cross_partition_borders(request, session,
 def test_only_true_redeliveries_are_removed(spark, tables):
     numbers = [-65, -1, 0, 1, 63, 64, 65, 2**16, 2**16 + 1, 2**62]
     lines = [(name, number, "1") for name in ("a", "b") for number in numbers]
-    tables.add("statement_lines", [*lines, ("a", -1, "1"), ("a", 63, "1"), ("b", 2**62, "1")], "source_file line_no reg_ans")
+    copies = [("a", -1, "1"), ("a", 63, "1"), ("b", 2**62, "1")]
+    tables.add("statement_lines", lines + copies, "source_file line_no reg_ans")
     once = distinct_lines(read_table(spark, tables.path, "statement_lines"))
     assert_same_rows(once.select("source_file", "line_no", "registro_ans"), lines)
 
