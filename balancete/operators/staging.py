@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from balancete.sinks.folders import fresh_folder
+from balancete.sinks.folders import scratch_folder
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     result is compressed, can be read by column, and tells the optimizer its true size.
     """
-    folder = fresh_folder(rows.sparkSession, "stage")
+    folder = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 

@@ -1,5 +1,7 @@
 """Which registry records are related companies, and which are the same company."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,22 @@ from balancete.sources.tables import read_table
 
 NAME_SIMILARITY = 0.8
 
-# Records are one company if they agree in all the fields of any one rule. Related companies share
-# a tax id or a name, so only the registry key is enough on its own.
+
+class IdentityRule(NamedTuple):
+    """Records that agree in all ``fields`` are one company, unless two of them differ in ``veto``."""
+
+    fields: tuple[str, ...]
+    veto: str | None = None
+
+
+# Related companies share a tax id or a name, so only the registry key is enough on its own.
 IDENTITY_RULES = (
-    ("key",),
-    ("key_number", "tax_id"),
-    ("key_number", "name"),
-    ("tax_id", "name"),
-    ("tax_id", "state", "kind"),
-    ("name", "state", "kind"),
+    IdentityRule(("key",)),
+    IdentityRule(("key_number", "tax_id")),
+    IdentityRule(("key_number", "name")),
+    IdentityRule(("tax_id", "name")),
+    IdentityRule(("tax_id", "state", "kind"), veto="key_number"),
+    IdentityRule(("name", "state", "kind"), veto="tax_id"),
 )
 
 
@@ -92,8 +101,7 @@ def resolve_entities(records: DataFrame) -> DataFrame:
     similar = similar_pairs(cleaned.select("name").distinct(), NAME_SIMILARITY)
     respelled = Lookup(similar.selectExpr("name_b AS name", "name_a"), "name").join(cleaned)
     spellings = cleaned.unionByName(respelled.withColumn("name", F.col("name_a")).drop("name_a"))
-    evidence = F.array(*(_tie(str(number), *rule) for number, rule in enumerate(IDENTITY_RULES)))
-    linked = _with_component(cleaned, "node", spellings.select("node", F.explode(evidence).alias("tie")))
+    linked = _with_component(cleaned, "node", _identity_ties(spellings))
 
     entities = linked.groupBy("component").agg(
         F.min("node").alias("entity_id"),
@@ -118,6 +126,20 @@ def registry_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _identity_ties(records: DataFrame) -> DataFrame:
+    """Each cleaned record's ``node`` with one ``tie`` per rule, less the ties that are vetoed."""
+    ties = {rule: _tie(str(number), *rule.fields) for number, rule in enumerate(IDENTITY_RULES)}
+    vetoes = (F.struct(tie.alias("tie"), F.col(rule.veto).alias("veto")) for rule, tie in ties.items() if rule.veto)
+    vetoed = (
+        records.select(F.inline(F.array(*vetoes)))
+        .groupBy("tie")
+        .agg(F.expr("min(veto) != max(veto) AS is_vetoed"))
+        .where("is_vetoed")
+    )
+    proposed = records.select("node", F.explode(F.array(*ties.values())).alias("tie")).where("tie IS NOT NULL")
+    return Lookup(vetoed, "tie").join(proposed, "anti")
+
+
 def _tie(kind: str, *fields: Column | str) -> Column:
     """A value that rows share if they agree in all fields; null if one of them is missing."""
     return F.concat(F.lit(kind), *(part for field in fields for part in (F.lit("|"), field)))

@@ -20,25 +20,26 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` objects for this path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -47,7 +48,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears complete or not at all. It must not exist yet."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
@@ -70,6 +71,15 @@ def shared_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, folder)
 
 
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """Make a new, empty folder for intermediate rows. It is removed when the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    file_system, path = folder.resolve()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def fresh_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path in this application's part of the shared folder."""
     return shared_root(spark) / f"balancete-{spark.sparkContext.applicationId}" / f"{label}-{uuid.uuid4().hex}"

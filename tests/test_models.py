@@ -161,7 +161,9 @@ def test_entities_survive_dirt_but_relatives_stay_apart(spark):
             (None, None, name, "cooperativa", "mg"),
         ],
         "namesake": [("200", "00000000000191", name, "Cooperativa", "BA")],
+        "namesake's neighbour": [("201", "00000009000100", name, "Cooperativa", "BA")],
         "sister": [("300", tax_id, "ODONTO SERRA AZUL", "Odontologia", "MG")],
+        "sister's neighbour": [("301", tax_id, "DENTAL CAMPO BELO", "Odontologia", "MG")],
         "unknown 1": [("400", "11111111111111", "DESCONHECIDO", "Cooperativa", "SP")],
         "unknown 2": [("500", "11111111111111", "DESCONHECIDO", "Cooperativa", "SP")],
         "blank 1": [("", None, None, None, None)],
