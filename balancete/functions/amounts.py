@@ -44,6 +44,11 @@ def sum_or_zero(amount: Column | str) -> Column:
     return or_zero(sum_amounts(amount))
 
 
+def sum_positive(amount: Column | str) -> Column:
+    """Aggregate a group's amounts above 0 to their exact total, which is 0 without any."""
+    return sum_amounts(F.greatest(amount, F.lit(0)))
+
+
 def or_zero(number: Column | str) -> Column:
     """Replace null with 0."""
     return F.coalesce(number, F.lit(0))

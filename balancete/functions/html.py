@@ -1,6 +1,7 @@
 """Link targets of HTML directory pages."""
 
 import json
+import re
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -22,7 +23,11 @@ _MARKUP = (
 _OTHER_ATTRIBUTE = rf"(?!href\s*=)[^\s=]++(?:\s*+=\s*+(?:{_QUOTED}|\S*+))?+"
 _HREF = rf"""(?is)\A(?:[\s/]++|{_OTHER_ATTRIBUTE})*+(?:href\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?.*"""
 
-_NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
+# A text falls into entities and what lies between them. As in browsers, the semicolon is optional,
+# except where a name could be the key of a query string.
+_PIECES = r"&#[0-9]++;?|&#[xX]\p{XDigit}++;?|&\p{Alnum}++(?:;|(?!=))|&|[^&]++"
+
+_NAMED_CHARACTERS = json.dumps({f"&{name}": text for name, text in html5.items()})
 
 
 def _character(code_point: Column) -> Column:
@@ -34,8 +39,8 @@ def _decode_piece(piece: Column) -> Column:
     digits = F.btrim(piece, F.lit("&#xX;"))
     named = F.try_element_at(F.from_json(F.lit(_NAMED_CHARACTERS), "map<string,string>"), piece)
     return (
-        F.when(piece.rlike(r"\A&#[0-9]{1,9};"), _character(digits.cast("long")))
-        .when(piece.rlike(r"\A&#[xX]\p{XDigit}{1,8};"), _character(F.conv(digits, 16, 10).cast("long")))
+        F.when(piece.rlike(r"\A&#[0-9]"), _character(digits.try_cast("long")))
+        .when(piece.rlike(r"\A&#[xX]\p{XDigit}{1,15};?\z"), _character(F.conv(digits, 16, 10).cast("long")))
         .when(piece.startswith("&"), F.coalesce(named, piece))
         .otherwise(piece)
     )
@@ -43,7 +48,7 @@ def _decode_piece(piece: Column) -> Column:
 
 def unescape(text: Column) -> Column:
     """Decode named and numeric character entities such as ``&amp;`` and ``&#46;``."""
-    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w++;|&|[^&]++"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
     return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
@@ -54,13 +59,13 @@ def anchor_targets(html: Column | str) -> Column:
     return F.array_remove(targets, "")
 
 
-def links_with_suffix(page_url: Column, targets: Column, suffix: Column) -> Column:
-    """The addresses of the targets that end in a dot and the lower-case ``suffix``, in any case.
+def links_with_suffix(page_url: Column, targets: Column, suffix: str) -> Column:
+    """The addresses of the targets that end in a dot and ``suffix``, in any case.
 
     A relative target is appended to the page's address as it stands, because that is the
     address under which it was downloaded.
     """
-    wanted = F.filter(targets, lambda target: F.lower(target).endswith(F.concat(F.lit("."), suffix)))
+    wanted = F.filter(targets, lambda target: target.rlike(rf"(?i)\.{re.escape(suffix)}\z"))
     return F.transform(
         wanted, lambda target: F.when(target.startswith("http"), target).otherwise(F.concat(page_url, target))
     )

@@ -44,6 +44,15 @@ def stddev_of_moments() -> Column:
     return F.expr(f"IF(lines > 1, sqrt(greatest({scatter}, 0) / (lines - 1)), 0)")
 
 
+def binned_quantiles(value: str, *shares: float) -> Column:
+    """Aggregate logarithms or shares to an array of quantiles, to three decimal places.
+
+    Rounding bounds the histogram that Spark keeps. Unlike that of a sketch, the result doesn't
+    depend on how the rows are partitioned.
+    """
+    return F.expr(f"percentile(rint(({value}) * 1000) / 1000, array({', '.join(map(str, shares))}))")
+
+
 def array_median(values: Column) -> Column:
     """The median of a non-empty array, midway between the middle two for an even count."""
     ordered, count = F.sort_array(values), F.size(values)

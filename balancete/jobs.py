@@ -5,6 +5,7 @@ from balancete.plans.consolidation.incremental import summary_incremental_refres
 from balancete.plans.consolidation.runs import extracted_files_to_summary, portal_to_exports
 from balancete.plans.estimates.sketches import approx_amount_quantiles, approx_distinct_insurers, approx_frequent_values
 from balancete.plans.filings.accounts import account_rollup, balance_continuity, expense_revenue_ratio
+from balancete.plans.filings.oversight import filing_punctuality, warehouse_reconciliation
 from balancete.plans.filings.restatements import latest_filings, restatement_deltas
 from balancete.plans.ingest.archives import archive_backfill, archive_inventory, zip_scan
 from balancete.plans.ingest.discovery import latest_archives, page_links, preferred_registry_link
@@ -17,7 +18,7 @@ from balancete.plans.models.anomalies import filing_anomaly_scores
 from balancete.plans.models.classifiers import account_group_classifier, insurer_type_classifier
 from balancete.plans.models.forecast import expense_forecast
 from balancete.plans.models.segments import insurer_segments
-from balancete.plans.quality.integrity import constraint_audit, orphan_audit
+from balancete.plans.quality.integrity import constraint_audit, orphan_audit, unmatched_keys
 from balancete.plans.quality.lines import cleaning_reconciliation, duplicate_lines, parse_amounts, statement_periods
 from balancete.plans.quality.sampling import audit_sample
 from balancete.plans.quality.tax_ids import cnpj_audit, cnpj_conflicts, invalid_cnpj_exposure
@@ -60,6 +61,7 @@ _ALL = (
     registry_file_scan,
     orphan_audit,
     constraint_audit,
+    unmatched_keys,
     parse_amounts,
     statement_periods,
     duplicate_lines,
@@ -96,6 +98,8 @@ _ALL = (
     balance_continuity,
     account_rollup,
     expense_revenue_ratio,
+    filing_punctuality,
+    warehouse_reconciliation,
     latest_filings,
     restatement_deltas,
     period_benchmarks,

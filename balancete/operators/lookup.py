@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.staging import stage, stage_and_measure
+from balancete.operators.staging import stage_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -32,17 +32,22 @@ class Lookup:
             return facts.join(F.broadcast(self.rows), self._key, how)
 
         hot_keys = self._hot_keys(facts)
+        if hot_keys is None:
+            return facts.join(self.rows, self._key, how)
         # The salt depends on the input partition, not on row order, so a retried task repeats it.
         salted = self._with_tasks(facts, hot_keys).withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
         copies = self._with_tasks(self.rows, hot_keys).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))"))
         return salted.drop("_tasks").join(copies.drop("_tasks"), [*self._key, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys with over half a task's share of the rows: under two per shuffle partition."""
-        shares = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts, measured = stage_and_measure(facts.groupBy(*self._key).count(), rows=F.sum("count"))
-        tasks = F.ceil(F.col("count") * shares / (measured["rows"] or 1)).cast("int")
-        return stage(counts.select(F.struct(*self._key).alias("_key"), tasks.alias("_tasks")).where("_tasks > 1"))
+    def _hot_keys(self, facts: DataFrame) -> DataFrame | None:
+        """The keys with over half a task's share of the rows, if any: under two per shuffle partition."""
+        counts, measured = stage_and_measure(facts.groupBy(*self._key).count(), all=F.sum("count"), top=F.max("count"))
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        half_share = (measured["all"] or 0) // (2 * partitions) + 1
+        if (measured["top"] or 0) <= half_share:
+            return None
+        tasks = F.ceil(F.col("count") / half_share).cast("int").alias("_tasks")
+        return counts.where(F.col("count") > half_share).select(F.struct(*self._key).alias("_key"), tasks)
 
     def _with_tasks(self, rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
         # Inside a struct nulls compare equal, so a flood of null keys is spread as well.

@@ -5,17 +5,21 @@ exact leave-one-out predictions from a single aggregation, where cross-validatio
 several models on less data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once, stage
 
-# The model tells this many of the commonest labels apart. Items with others are still predicted.
+# The model's classes are the commonest labels. Items with a stray label are predicted like
+# unlabelled ones.
 MAX_CLASSES = 100
+MIN_SHARE_OF_COMMONEST = 0.001
 
+SMOOTHING = 0.5
 
-def predict_held_out(items: DataFrame, smoothing: float = 0.5) -> DataFrame:
+
+def predict_held_out(items: DataFrame) -> DataFrame:
     """Replace ``tokens`` by ``predicted`` and its probability, ``confidence``.
 
     ``items`` has a unique ``id``, a ``label`` that may be null, and an array of distinct
@@ -23,44 +27,18 @@ def predict_held_out(items: DataFrame, smoothing: float = 0.5) -> DataFrame:
     and the confidence 0.
     """
     items = stage(items)
-    classes = (
-        items.where("label IS NOT NULL")
-        .groupBy("label")
-        .agg(F.count("*").alias("members"), F.sum(F.size("tokens")).alias("tokens"))
-        .orderBy(F.desc("members"), "label")
-        .take(MAX_CLASSES)
-    )
-    kept = items.drop("tokens").columns
+    kept, classes = items.drop("tokens").columns, _classes(items)
     if not classes:
         return items.selectExpr(*kept, "string(NULL) AS predicted", "0D AS confidence")
 
-    labels, numbers = F.lit([row.label for row in classes]), range(1, len(classes) + 1)
+    # Classes are numbered from 1. An item's own class is 0 if it has none.
+    labels = F.lit([row.label for row in classes])
     items = items.withColumn("own", F.coalesce(F.array_position(labels, F.col("label")), F.lit(0)))
-    occurrences = items.selectExpr("id", "own", "explode(tokens) AS token")
-    counts = (F.expr(f"count_if(own = {n}) AS in_{n}") for n in numbers)
-    vocabulary = Lookup(occurrences.where("own > 0").groupBy("token").agg(*counts), "token")
+    evidence, vocabulary_size = _evidence(items, range(1, len(classes) + 1))
+    weighed = items.join(evidence, "id", "left").fillna(0, subset=evidence.columns[1:])
+    scores = F.array(*(_log_score(number, row, vocabulary_size) for number, row in enumerate(classes, 1)))
 
-    # A token that only the item itself has is unknown to the model that leaves it out.
-    known_elsewhere = f"{' + '.join(f'in_{n}' for n in numbers)} > int(own > 0)"
-    evidence = (
-        vocabulary.join(occurrences)
-        .where(known_elsewhere)
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("known"),
-            *(F.expr(f"sum(ln(in_{n} - int(own = {n}) + {smoothing}D)) AS evidence_{n}") for n in numbers),
-        )
-    )
-    vocabulary_size = f"greatest({vocabulary.count} - IF(own > 0, size(tokens) - known, 0), 1)"
-    scores = [
-        f"""IF({row.members} > int(own = {n}),
-               ln({row.members} - int(own = {n})) + evidence_{n}
-               - known * ln({row.tokens} - IF(own = {n}, size(tokens), 0) + {smoothing}D * {vocabulary_size}),
-               double('-inf'))"""
-        for n, row in zip(numbers, classes)
-    ]
-    joined = items.join(evidence, "id", "left").fillna(0, subset=evidence.columns[1:])
-    scored = evaluate_once(joined, scores=F.array(*map(F.expr, scores))).withColumn("best", F.array_max("scores"))
+    scored = evaluate_once(weighed, scores=scores).withColumn("best", F.array_max("scores"))
     has_model = F.col("best") > float("-inf")
     confidence = F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best))")
     return scored.select(
@@ -68,3 +46,38 @@ def predict_held_out(items: DataFrame, smoothing: float = 0.5) -> DataFrame:
         F.when(has_model, F.element_at(labels, F.expr("int(array_position(scores, best))"))).alias("predicted"),
         F.when(has_model, confidence).otherwise(0.0).alias("confidence"),
     )
+
+
+def _classes(items: DataFrame) -> list[Row]:
+    """Each class's ``label`` and its numbers of ``members`` and ``tokens``, in label order."""
+    commonest = (
+        items.where("label IS NOT NULL")
+        .groupBy("label")
+        .agg(F.count("*").alias("members"), F.sum(F.size("tokens")).alias("tokens"))
+        .orderBy(F.desc("members"), "label")
+        .take(MAX_CLASSES)
+    )
+    return sorted(row for row in commonest if row.members >= commonest[0].members * MIN_SHARE_OF_COMMONEST)
+
+
+def _evidence(items: DataFrame, numbers: range) -> tuple[DataFrame, int]:
+    """Per item, its number of ``known`` tokens and their summed log counts in each class.
+
+    Also returns the size of the vocabulary.
+    """
+    occurrences = items.selectExpr("id", "own", "explode(tokens) AS token")
+    counts = (F.expr(f"count_if(own = {n}) AS in_{n}") for n in numbers)
+    vocabulary = Lookup(occurrences.where("own > 0").groupBy("token").agg(F.count("*").alias("uses"), *counts), "token")
+    # A token that only the item itself has is unknown to the model that leaves it out.
+    known = vocabulary.join(occurrences).where("uses > int(own > 0)")
+    log_counts = (F.expr(f"sum(ln(in_{n} - int(own = {n}) + {SMOOTHING}D)) AS evidence_{n}") for n in numbers)
+    return known.groupBy("id").agg(F.count("*").alias("known"), *log_counts), vocabulary.count
+
+
+def _log_score(number: int, sizes: Row, vocabulary_size: int) -> Column:
+    """The log of a class's prior times its likelihood, with the item taken out of all counts."""
+    members = f"{sizes.members} - int(own = {number})"
+    tokens = f"{sizes.tokens} - IF(own = {number}, size(tokens), 0)"
+    vocabulary = f"greatest({vocabulary_size} - IF(own > 0, size(tokens) - known, 0), 1)"
+    score = f"ln({members}) + evidence_{number} - known * ln({tokens} + {SMOOTHING}D * {vocabulary})"
+    return F.expr(f"IF({members} > 0, {score}, double('-inf'))")

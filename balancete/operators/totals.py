@@ -63,8 +63,8 @@ def with_quarter_parameters(rows: DataFrame, parameters: Mapping[date, tuple], *
 
     ``types`` names the columns that the tuples stand for. They enter the plan as one constant map.
     """
-    entries = {str(quarter): dict(zip(types, values)) for quarter, values in parameters.items()}
+    entries = [{"key": quarter, "value": dict(zip(types, values))} for quarter, values in parameters.items()]
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
-    by_quarter = F.from_json(F.lit(json.dumps(entries, default=str)), f"map<string, struct<{fields}>>")
-    found = F.try_element_at(by_quarter.cast(f"map<date, struct<{fields}>>"), F.col("quarter"))
+    parsed = F.from_json(F.lit(json.dumps(entries, default=str)), f"array<struct<key: date, value: struct<{fields}>>>")
+    found = F.try_element_at(F.map_from_entries(parsed), F.col("quarter"))
     return rows.withColumn("_found", found).select(*rows.columns, "_found.*")

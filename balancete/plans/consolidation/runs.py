@@ -19,7 +19,7 @@ from balancete.sources.headed_csv import cut_into_blocks
 from balancete.sources.portals import inspect_linked_archives, newest_usable, site_of, with_file_bytes
 from balancete.sources.registry_files import find_registry_files, registry_records, unreadable_registries
 from balancete.sources.statements import skipped_archives, skipped_files, statement_records
-from balancete.sources.tables import read_table
+from balancete.sources.tables import read_statement_files, read_table
 
 
 def run_from_portals(
@@ -93,5 +93,5 @@ def extracted_files_to_summary(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes the table ``expenses``, both CSV exports and the report ``skipped_files``.
     """
-    files = read_table(spark, data_dir, "statement_files")
+    files = read_statement_files(spark, data_dir)
     return run_from_files(files, current_insurers(spark, data_dir), Outputs(spark, output_dir))

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.html import links_with_suffix
-from balancete.sources.portals import inspect_linked_archives, newest_usable, pages_with_targets, registry_links
+from balancete.sources.portals import (
+    inspect_linked_archives,
+    links_ending,
+    newest_usable,
+    pages_with_targets,
+    registry_links,
+)
 from balancete.sources.tables import read_table
 
 
 def extract_links(listings: DataFrame, suffixes: tuple[str, ...] = ("zip", "csv")) -> DataFrame:
     """One row per link with one of the suffixes, numbered per page and suffix in document order."""
-    pages = pages_with_targets(listings).withColumn("suffix", F.explode(F.lit([*map(str.lower, suffixes)])))
-    links = links_with_suffix(F.col("url"), F.col("targets"), F.col("suffix"))
-    numbered = pages.select("url", "suffix", F.posexplode(links).alias("index", "link"))
+    links = F.map_from_arrays(F.lit(list(suffixes)), F.array(*map(links_ending, suffixes)))
+    by_suffix = pages_with_targets(listings).select("url", F.explode(links).alias("suffix", "links"))
+    numbered = by_suffix.select("url", "suffix", F.posexplode("links").alias("index", "link"))
     return numbered.selectExpr("url", "suffix", "index + 1 AS position", "link")
 
 

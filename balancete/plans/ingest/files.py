@@ -16,7 +16,7 @@ from balancete.sources.statements import (
     skipped_files,
     statement_records,
 )
-from balancete.sources.tables import read_table
+from balancete.sources.tables import read_statement_files, read_table
 
 
 def statement_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def statement_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the report ``skipped_files``.
     """
-    files = read_table(spark, data_dir, "statement_files")
+    files = read_statement_files(spark, data_dir)
     Outputs(spark, output_dir).write_table("skipped_files", skipped_files(files))
     return statement_records(cut_into_blocks(files), "file_path")
 
@@ -35,7 +35,7 @@ def statement_file_gate(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes that report as ``file_report``, and the dropped records as ``dropped_records``.
     """
     outputs = Outputs(spark, output_dir)
-    files = read_table(spark, data_dir, "statement_files")
+    files = read_statement_files(spark, data_dir)
     records = all_statement_records(cut_into_blocks(files), "file_path")
     # Only a dropped record needs its text; the others are just counted.
     shapes = stage(records.selectExpr("file_path", "surplus", "IF(surplus > 0, record, NULL) AS record"))
@@ -71,7 +71,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts found among statement files, which show how the source's schema drifts."""
-    return header_layouts(read_table(spark, data_dir, "statement_files"))
+    return header_layouts(read_statement_files(spark, data_dir))
 
 
 def registry_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,10 +59,10 @@ def clipped_means(totals: DataFrame, deviations: int = 3, max_passes: int = 20)
         limited = with_quarter_parameters(totals, limits, low=TOTAL, high=TOTAL, passes="int")
         return limited.withColumn("kept", F.expr("IF(amount < low OR amount > high, NULL, amount)"))
 
+    remaining = *moments("kept"), F.min("kept").alias("least"), F.max("kept").alias("greatest")
     for passes in range(1, max_passes + 1):
-        extremes = F.min("kept").alias("least"), F.max("kept").alias("greatest")
         narrowed = {}
-        for quarter in clipped().groupBy("quarter").agg(*moments("kept"), *extremes).collect():
+        for quarter in clipped().groupBy("quarter").agg(*remaining).collect():
             low, high = _allowed_interval(quarter, deviations)
             if low > quarter.least or high < quarter.greatest:
                 narrowed[quarter.quarter] = (max(low, quarter.least), min(high, quarter.greatest), passes)
@@ -72,7 +72,7 @@ def clipped_means(totals: DataFrame, deviations: int = 3, max_passes: int = 20)
 
     quarters = clipped().groupBy("quarter", "passes")
     plain = F.count("*").alias("insurers"), F.expr("double(sum(amount)) / count(*) AS plain_mean")
-    return quarters.agg(*plain, *moments("kept")).select(
+    return quarters.agg(*plain, *remaining).select(
         "quarter",
         "insurers",
         F.col("lines").alias("kept"),

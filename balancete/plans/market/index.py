@@ -25,12 +25,19 @@ def fixed_effects_index(totals: DataFrame) -> DataFrame:
         .groupBy("registro_ans")
         .agg(F.expr("collect_list(struct(quarter, ln(total) AS level)) AS levels"), F.expr("avg(ln(total)) AS mean"))
     )
-    terms = series.selectExpr("inline(levels)", "mean", "levels.quarter AS quarters").selectExpr(
-        "quarter", "explode(quarters) AS other", "1 / size(quarters) AS weight", "level - mean AS centred"
+    # Insurers that filed the same quarters add the same coefficients, so they are counted together.
+    patterns = (
+        series.selectExpr("inline(levels)", "mean", "sort_array(levels.quarter) AS filed")
+        .groupBy("quarter", "filed")
+        .agg(F.count("*").alias("insurers"), F.expr("sum(level - mean) AS centred"))
     )
     equations = stage(
-        terms.groupBy("quarter", "other").agg(
-            F.count("*").alias("insurers"), F.sum("weight").alias("weight"), F.sum("centred").alias("centred")
+        patterns.withColumn("other", F.explode("filed"))
+        .groupBy("quarter", "other")
+        .agg(
+            F.sum("insurers").alias("insurers"),
+            F.expr("sum(insurers / size(filed)) AS weight"),
+            F.sum("centred").alias("centred"),
         )
     )
     quarters = equations.where("quarter = other").select("quarter", "insurers")

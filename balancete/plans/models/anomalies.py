@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from balancete.functions.statistics import binned_quantiles
 from balancete.operators.filings import account_code, closing_balance, distinct_lines, latest_of, per_filing
 from balancete.operators.lookup import Lookup
 from balancete.operators.ranking import with_position
@@ -74,7 +75,7 @@ def _as_z_scores(measured: DataFrame) -> DataFrame:
     """Replace each measure and shift by its distance from the peers' median, in their spread."""
     signals = [*MEASURES, *_SHIFTS]
     quartiles = measured.groupBy("peers").agg(
-        *(F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) AS {name}_q") for name in signals)
+        *(binned_quantiles(name, 0.25, 0.5, 0.75).alias(f"{name}_q") for name in signals)
     )
     excesses = {name: F.expr(f"{name} - {name}_q[1]") for name in signals}
     # With the market's movement taken out, the insurer's median is taken afresh. Otherwise one

@@ -77,9 +77,13 @@ def _market_levels(history: DataFrame, target: date) -> dict[date, tuple[float]]
 
     A quarter without observed changes, the target among them, gets the mean step of its season.
     """
-    changes = history.withColumn("before", in_previous_quarter("total", "registro_ans"))
-    step = F.expr("percentile_approx(IF(total > 0 AND before > 0, ln(total) - ln(before), NULL), 0.5)")
-    steps = dict(changes.groupBy("quarter").agg(step).collect())
+    compared = history.withColumn("before", in_previous_quarter("total", "registro_ans"))
+    changes = compared.selectExpr("quarter", "IF(total > 0 AND before > 0, ln(total) - ln(before), NULL) AS change")
+    # Narrow bins bound the median's input and, unlike a sketch, don't depend on the partitioning.
+    bins = changes.groupBy("quarter", F.expr("rint(change * 1000)")).agg(
+        F.min("change").alias("change"), F.count("*").alias("insurers")
+    )
+    steps = dict(bins.groupBy("quarter").agg(F.expr("percentile(change, 0.5, insurers)")).collect())
     observed = {quarter: step for quarter, step in steps.items() if step is not None}
 
     levels, level, quarter = {}, 0.0, min(steps, default=target)

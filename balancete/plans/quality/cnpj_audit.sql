@@ -7,7 +7,7 @@ WITH cleaned AS (
            list_sum(list_transform([5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], lambda w, i: w * d[i])) % 11 AS r1,
            list_sum(list_transform([6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2], lambda w, i: w * d[i])) % 11 AS r2
     FROM cleaned
-), judged AS (
+), checked AS (
     SELECT row_no, digits, CASE
         WHEN digits IS NULL THEN 'missing'
         WHEN length(digits) <> 14 THEN 'length'
@@ -18,4 +18,4 @@ WITH cleaned AS (
     END AS reason
     FROM remainders
 )
-SELECT row_no, digits, reason = 'ok' AS cnpj_valido, reason FROM judged
+SELECT row_no, digits, reason = 'ok' AS cnpj_valido, reason FROM checked

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import or_zero
+from balancete.functions.amounts import or_zero, sum_positive
 from balancete.functions.text import null_if_empty, strip
 from balancete.functions.widths import too_wide
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.lookup import Lookup
 from balancete.operators.registry import ATTRIBUTES, keyed_rows
-from balancete.plans.inputs import fact_and_dimension
+from balancete.plans.inputs import fact_and_dimension, lines_and_insurers
 from balancete.sources.tables import read_table
 
 
@@ -70,3 +70,30 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows would break each of the warehouse's constraints if they were loaded."""
     registry, lines = read_table(spark, data_dir, "registry_rows"), read_table(spark, data_dir, "statement_lines")
     return constraint_violations(registry, lines)
+
+
+def explain_unmatched_keys(lines: DataFrame, insurers: DataFrame, editions: DataFrame) -> DataFrame:
+    """The keys of typed lines that today's registry lacks, with the expenses lost and two clues.
+
+    ``last_listed`` is the newest earlier edition that had the key, which points to an insurer that
+    closed. ``similar_key`` is the least registered key that differs only in leading zeros.
+    """
+    without_zeros = F.expr("trim(LEADING '0' FROM registro_ans) AS without_zeros")
+    used = lines.where("registro_ans != ''").groupBy("registro_ans").agg(
+        F.count("*").alias("lines"), sum_positive("valor").alias("positive_total")
+    )
+    listed = keyed_rows(editions).groupBy("registro_ans").agg(F.max("edition_date").alias("last_listed"))
+    similar = insurers.groupBy(without_zeros).agg(F.min("registro_ans").alias("similar_key"))
+    return (
+        used.join(insurers, "registro_ans", "anti")
+        .join(listed, "registro_ans", "left")
+        .select("*", without_zeros)
+        .join(similar, "without_zeros", "left")
+        .drop("without_zeros")
+    )
+
+
+def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement keys that cleaning drops as unknown, what that costs, and the likely cause."""
+    editions = read_table(spark, data_dir, "registry_editions")
+    return explain_unmatched_keys(*lines_and_insurers(spark, data_dir), editions)

@@ -85,9 +85,9 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
     raw_lines = read_table(spark, data_dir, "statement_lines")
     insurers = insurer_lookup(current_insurers(spark, data_dir))
-    judged = enrich(typed_lines(raw_lines), insurers).withColumn("fate", fate())
-    missed = judged.where("fate != 'summarised'").select(*raw_lines.columns, "fate")
-    fates = judged.groupBy("source_file", "fate").agg(F.count("*").alias("lines"), sum_or_zero("valor").alias("amount"))
+    lines = enrich(typed_lines(raw_lines), insurers).withColumn("fate", fate())
+    missed = lines.where("fate != 'summarised'").select(*raw_lines.columns, "fate")
+    fates = lines.groupBy("source_file", "fate").agg(F.count("*").alias("lines"), sum_or_zero("valor").alias("amount"))
     with in_background(spark) as start:
         start(outputs.write_table, "quarantine", missed)
         return outputs.write_table("reconciliation", fates)

@@ -14,8 +14,8 @@ from balancete.sources.tables import read_table
 
 def flag_tax_ids(registry: DataFrame) -> DataFrame:
     """Each registry row's tax id digits, whether they are valid, and the reason."""
-    judged = registry.select("row_no", ascii_digits("cnpj").alias("digits"), cnpj_verdict("cnpj").alias("reason"))
-    return judged.selectExpr("row_no", "digits", "reason = 'ok' AS cnpj_valido", "reason")
+    checked = registry.select("row_no", ascii_digits("cnpj").alias("digits"), cnpj_verdict("cnpj").alias("reason"))
+    return checked.selectExpr("row_no", "digits", "reason = 'ok' AS cnpj_valido", "reason")
 
 
 def cnpj_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import or_zero
 from balancete.operators.ranking import top, with_position
+from balancete.operators.staging import stage
 from balancete.operators.summary import GROUP, summarise, summary_order
 from balancete.plans.inputs import lines_and_insurers
 from balancete.sinks.exports import export_summary, read_summary_export
@@ -107,7 +108,7 @@ def _search(summary: DataFrame, terms: DataFrame) -> DataFrame:
     scans = [summary.withColumn("term", F.lit("")).limit(0)]
     for batch in batched((row.term for row in terms.distinct().toLocalIterator()), TERMS_PER_SCAN):
         hits = F.array(*(F.when(name_matches(term), term) for term in batch))
-        scans.append(summary.withColumn("term", F.explode(hits)).where("term IS NOT NULL"))
+        scans.append(stage(summary.withColumn("term", F.explode(hits)).where("term IS NOT NULL")))
     return reduce(DataFrame.union, scans)
 
 

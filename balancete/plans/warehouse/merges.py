@@ -46,9 +46,9 @@ def registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Outputs(spark, output_dir).open_store()
     stored = store.read(DIMENSION) if DIMENSION in store else read_table(spark, data_dir, DIMENSION)
     incoming = current_insurers(spark, data_dir)
-    judged = incoming.withColumn("reason", width_fault(incoming.columns))
-    store.replace("rejected_insurers", judged.where("reason IS NOT NULL"))
-    merged = store.replace(DIMENSION, upsert_insurers(stored, judged.where("reason IS NULL")))
+    checked = incoming.withColumn("reason", width_fault(incoming.columns))
+    store.replace("rejected_insurers", checked.where("reason IS NOT NULL"))
+    merged = store.replace(DIMENSION, upsert_insurers(stored, checked.where("reason IS NULL")))
     store.commit()
     return merged
 

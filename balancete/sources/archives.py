@@ -83,7 +83,7 @@ def _output_batch(archives: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
 
 def _archive_rows(content: bytes | None, encoding: str | None) -> Iterator[dict]:
     """One archive's blocks, or only its verdict if it has none or no ``encoding`` is given."""
-    outcome, member = _judge(content)
+    outcome, member = _examine(content)
     verdict = {"outcome": outcome, "block_no": 0}
     if member:
         verdict.update(member=member.filename, member_bytes=member.file_size)
@@ -98,7 +98,7 @@ def _archive_rows(content: bytes | None, encoding: str | None) -> Iterator[dict]
         yield verdict
 
 
-def _judge(content: bytes | None) -> tuple[str, zipfile.ZipInfo | None]:
+def _examine(content: bytes | None) -> tuple[str, zipfile.ZipInfo | None]:
     """An archive's outcome and, if usable, its member, which is read through for its checksum."""
     if content is None:
         return "not_fetched", None

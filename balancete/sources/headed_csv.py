@@ -5,13 +5,14 @@ A file is first cut into *blocks* of whole records: rows of ``header``, ``block_
 file is read by many tasks. Every file has a block 0, even if it is empty.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.delimited import SEMICOLONS, unquote
 from balancete.functions.text import strip
+from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
 
 ENCODING = "ISO-8859-1"
@@ -62,28 +63,54 @@ def read_records(
     is absent. Also returned are ``place``, which sorts a file's records, the raw ``record``, and
     ``surplus``: how many more fields than the header it has, negative if it has fewer.
     """
-    located = with_column_names(blocks).select(
-        *file_key,
-        "block_no",
-        "block",
-        F.size("names").alias("width"),
-        *((place - 1).cast("int").alias(name) for name, place in columns.items()),
-    )
     records = (
-        located.where(" AND ".join(f"{name} >= 0" for name in required))
+        _locate_columns(blocks.select(*file_key, "header", "block_no", "block"), columns, required)
+        .drop("header")
         .repartition(*file_key, "block_no")
         .select("*", F.posexplode(SEMICOLONS.records("block")).alias("index", "record"))
         .where("block_no > 0 OR index > 0")
+        .withColumn("place", F.struct("block_no", "index"))
+    )
+    return _pick_fields(records, columns).select(*file_key, "place", "record", "surplus", *columns)
+
+
+def read_large_files(
+    spark: SparkSession, folder: str, columns: Mapping[str, Column], required: Sequence[str], encoding: str = ENCODING
+) -> DataFrame:
+    """Like :func:`read_records`, for a folder of files that are too large to be held in a row.
+
+    Spark splits each file at line ends, so its size doesn't matter. In return no field may hold a
+    line break, repeats of the header line are skipped, and there is no ``place``.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).where("value != ''").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.decode(F.col("value").cast("binary"), encoding).alias("record"),
+    )
+    headers = (
+        lines.where("file_block_start = 0")
+        .withColumn("order", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("record", "order").alias("header"))
     )
+    records = Lookup(_locate_columns(headers, columns, required), "file_path").join(lines).where("record != header")
+    return _pick_fields(records, columns).select("file_path", "record", "surplus", *columns)
+
+
+def _locate_columns(headed: DataFrame, columns: Mapping[str, Column], required: Sequence[str]) -> DataFrame:
+    """Add the header's ``width`` and each column's index in it, dropping headers that lack a required one."""
+    indexes = {name: (place - 1).cast("int") for name, place in columns.items()}
+    located = with_column_names(headed).withColumns({"width": F.size("names"), **indexes}).drop("names")
+    return located.where(" AND ".join(f"{name} >= 0" for name in required))
+
+
+def _pick_fields(records: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Replace each column's index by the record's value there, and add ``surplus``."""
     split = evaluate_once(records, fields=SEMICOLONS.raw_fields(F.col("record")))
     values = split.withColumns({name: unquote(F.get("fields", name)) for name in columns})
-    return values.select(
-        *file_key,
-        F.struct("block_no", "index").alias("place"),
-        "record",
-        F.expr("size(fields) - width AS surplus"),
-        *columns,
-    ).replace(list(MISSING_WORDS), None, subset=list(columns))
+    missing_words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
+    present = {name: F.expr(f"IF({name} IN ({missing_words}), NULL, {name})") for name in columns}
+    return values.withColumns({**present, "surplus": F.expr("size(fields) - width")})
 
 
 def kept_records(records: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def pages_with_targets(listings: DataFrame) -> DataFrame:
     return evaluate_once(listings, targets=targets).select("url", "targets")
 
 
+def links_ending(suffix: str) -> Column:
+    """For a row of :func:`pages_with_targets`, the array of its links to files with that suffix."""
+    return links_with_suffix(F.col("url"), F.col("targets"), suffix)
+
+
 def downloads(files: DataFrame) -> DataFrame:
     """Each download's ``url`` and ``file_bytes``, which are null unless the request succeeded."""
     return files.selectExpr("url", "IF(http_status = 200, file_bytes, NULL) AS file_bytes")
@@ -56,7 +61,7 @@ def with_file_bytes(links: DataFrame, files: DataFrame) -> DataFrame:
 
 def registry_links(listings: DataFrame) -> DataFrame:
     """Each site's registry file: its first CSV link with a keyword, else its first, else null."""
-    pages = evaluate_once(_folder_pages(listings, REGISTRY_FOLDER), links=_links("csv"))
+    pages = evaluate_once(_folder_pages(listings, REGISTRY_FOLDER), links=links_ending("csv"))
     by_keyword = F.get(F.filter("links", lambda link: link.rlike(f"(?i){'|'.join(REGISTRY_KEYWORDS)}")), 0)
     return pages.select(
         "site",
@@ -80,7 +85,8 @@ def archive_links(listings: DataFrame, years: int = 3) -> DataFrame:
         .select("site", "folder_no", F.concat("url", "folder").alias("url"))
     )
     year_pages = pages_with_targets(listings.where(F.col("url").rlike(r"[0-9]/*\z")))
-    links = year_pages.select("url", F.posexplode(F.sort_array(_links("zip"), asc=False)).alias("link_no", "link"))
+    newest_first = F.sort_array(links_ending("zip"), asc=False)
+    links = year_pages.select("url", F.posexplode(newest_first).alias("link_no", "link"))
     return folders.join(links, "url").select("site", "link", F.struct("folder_no", "link_no").alias("age"))
 
 
@@ -99,7 +105,3 @@ def newest_usable(inspected: DataFrame, count: int = 3) -> DataFrame:
 def _folder_pages(listings: DataFrame, folder: str) -> DataFrame:
     pages = pages_with_targets(listings.where(F.col("url").endswith(f"/{folder}")))
     return pages.withColumn("site", site_of("url"))
-
-
-def _links(suffix: str) -> Column:
-    return links_with_suffix(F.col("url"), F.col("targets"), F.lit(suffix))

@@ -43,5 +43,5 @@ def unreadable_registries(registry_files: DataFrame) -> DataFrame:
         .when(F.col("names").isNull(), "empty")
         .when(absent != "", F.concat(F.lit("no_column: "), absent))
     )
-    judged = with_column_names(with_header(registry_files)).select("site", "link", reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    checked = with_column_names(with_header(registry_files)).select("site", "link", reason.alias("reason"))
+    return checked.where("reason IS NOT NULL")

@@ -1,9 +1,16 @@
 """Statement files: one record per account balance of an insurer."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.sources.headed_csv import column_named, kept_records, read_records, with_column_names, with_header
+from balancete.sources.headed_csv import (
+    column_named,
+    kept_records,
+    read_large_files,
+    read_records,
+    with_column_names,
+    with_header,
+)
 
 # The columns that are read, and their names in a statement file's header.
 HEADER_NAMES = {
@@ -12,6 +19,11 @@ HEADER_NAMES = {
     "conta": "CD_CONTA_CONTABIL",
     "valor_txt": "VL_SALDO_FINAL",
 }
+_REQUIRED = ("reg_ans", "valor_txt")
+
+
+def _column_places() -> dict[str, Column]:
+    return {column: column_named(name) for column, name in HEADER_NAMES.items()}
 
 
 def header_outcome() -> Column:
@@ -26,8 +38,7 @@ def header_outcome() -> Column:
 
 def all_statement_records(blocks: DataFrame, *file_key: str) -> DataFrame:
     """Every record of the files that have a key and an amount column, over-long ones included."""
-    columns = {column: column_named(name) for column, name in HEADER_NAMES.items()}
-    return read_records(blocks, file_key, columns, required=("reg_ans", "valor_txt"))
+    return read_records(blocks, file_key, _column_places(), _REQUIRED)
 
 
 def statement_records(blocks: DataFrame, *file_key: str) -> DataFrame:
@@ -35,6 +46,11 @@ def statement_records(blocks: DataFrame, *file_key: str) -> DataFrame:
     return kept_records(all_statement_records(blocks, *file_key)).drop("place")
 
 
+def large_statement_records(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`statement_records` by ``file_path``, for a folder of files of any size with one-line records."""
+    return kept_records(read_large_files(spark, folder, _column_places(), _REQUIRED))
+
+
 def file_outcomes(files: DataFrame) -> DataFrame:
     """Each ``file_path`` with its :func:`header_outcome`."""
     return with_column_names(with_header(files)).select("file_path", header_outcome().alias("outcome"))
@@ -48,5 +64,5 @@ def skipped_files(files: DataFrame) -> DataFrame:
 def skipped_archives(blocks: DataFrame, *archive_key: str) -> DataFrame:
     """The unpacked archives that are unusable or whose member can't be read, with the ``outcome``."""
     outcome = F.when(F.col("outcome") == "usable", header_outcome()).otherwise(F.col("outcome"))
-    judged = with_column_names(blocks.where("block_no = 0")).select(*archive_key, "member", outcome.alias("outcome"))
-    return judged.where("outcome != 'read'")
+    checked = with_column_names(blocks.where("block_no = 0")).select(*archive_key, "member", outcome.alias("outcome"))
+    return checked.where("outcome != 'read'")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import sum_amounts
+from balancete.functions.amounts import sum_positive
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.staging import stage
 from balancete.sinks.background import in_background
@@ -24,7 +24,7 @@ def land_archives(archives: DataFrame, store: TableStore) -> None:
         landed = store.append("records", typed_lines(statement_records(blocks, "url", "member"), "valor_txt"))
 
     figures = landed.groupBy("url").agg(
-        F.count("*").alias("lines"), sum_amounts(F.greatest("valor", F.lit(0))).alias("positive_total")
+        F.count("*").alias("lines"), sum_positive("valor").alias("positive_total")
     )
     ledger = blocks.where("block_no = 0").select("url", "outcome").join(figures, "url", "left")
     store.append("archives", ledger.fillna(0))

@@ -21,12 +21,12 @@ def stream_consolidate(spark: SparkSession, data_dir: str, output_dir: str | Non
     insurers = insurer_lookup(current_insurers(spark, data_dir))
 
     def route(raw_lines: DataFrame, store: TableStore) -> None:
-        judged = enrich(typed_lines(raw_lines), insurers).withColumn("reason", fate())
+        enriched = enrich(typed_lines(raw_lines), insurers).withColumn("reason", fate())
         is_expense = F.col("reason").isin(*EXPENSE_FATES)
         columns = ["source_file", "line_no", "registro_ans", *ATTRIBUTES, "valor", "cnpj_valido"]
         with in_background(spark) as start:
-            start(store.append, "expenses", judged.where(is_expense).select(*columns))
-            start(store.append, "quarantine", judged.where(~is_expense).select(*raw_lines.columns, "reason"))
+            start(store.append, "expenses", enriched.where(is_expense).select(*columns))
+            start(store.append, "quarantine", enriched.where(~is_expense).select(*raw_lines.columns, "reason"))
 
     lines = stream_table(spark, data_dir, "statement_lines")
     return run_stream(lines, Outputs(spark, output_dir), route).read("expenses")

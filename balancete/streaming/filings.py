@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import sum_amounts, sum_or_zero
+from balancete.functions.amounts import sum_amounts, sum_or_zero, sum_positive
 from balancete.functions.periods import named_quarter
 from balancete.operators.filings import closing_balance, filed_lines, latest_of, per_filing
 from balancete.operators.staging import evaluate_once
@@ -36,7 +36,7 @@ def update_days(changed_chunks: DataFrame, store: TableStore) -> None:
         .agg(
             F.count("*").alias("lines"),
             F.expr("count_if(valor IS NULL) AS bad_amounts"),
-            sum_amounts(F.greatest("valor", F.lit(0))).alias("positive_total"),
+            sum_positive("valor").alias("positive_total"),
         )
     )
     changed = store.upsert("chunks", figures, ["published_day", *_CHUNK])

@@ -16,7 +16,7 @@ from balancete import duckdb_sql
 from balancete.jobs import JOBS
 from tests import brute_force
 from tests.brute_force import STATEMENT_COLUMNS, Portals, amount, split_file
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, read_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, sql_rows
 
 _IN_PYTHON = {}
 
@@ -164,21 +164,6 @@ def star_schema_publish(data_dir):
     return sql_rows("published_facts", data_dir)
 
 
-@_expected
-def statements_to_rankings(data_dir):
-    reports = {
-        "growth": ("growth_top5", "razao_social, crescimento_pct"),
-        "states": ("state_top5", "uf, total_despesas_estado"),
-        "above_average": ("above_average", "razao_social, trimestres_acima_media"),
-    }
-    with duckdb_over(data_dir) as connection:
-        for table, source in {"despesas_consolidadas": "published_facts", "operadoras": "registry_dedup"}.items():
-            connection.execute(f"CREATE OR REPLACE VIEW {table} AS {duckdb_sql.statement(source)}")
-        for report, (ranking, columns) in reports.items():
-            sql = f"SELECT '{report}', position, {columns} FROM ({duckdb_sql.statement(ranking)})"
-            yield from connection.execute(sql).fetchall()
-
-
 @_expected
 def insurer_listing(data_dir):
     summary = [row[:5] for row in sorted(sql_rows("expense_summary", data_dir), key=lambda row: row[5])]

@@ -179,8 +179,8 @@ def test_anchor_targets_step_over_decoys(spark):
 
 
 def test_entities_are_decoded(spark):
-    texts = ["&lt;&quot;&apos;", "&oacute;&period;&AMP;", "&#65;&#x1F9B7;&#0;&#xD800;", "a&b&unknown;&", "R$1"]
-    assert_maps(spark, unescape, {text: html.unescape(text) for text in texts})
+    texts = ["&lt;&quot;&apos;", "&oacute;&period;&AMP;", "&#65;&#x1F9B7;&#0;&#xD800;", "a&b&unknown;&", "&#46zip&amp."]
+    assert_maps(spark, unescape, {text: html.unescape(text) for text in texts} | {"?a&copy=$1": "?a&copy=$1"})
 
 
 @given(

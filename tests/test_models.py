@@ -91,9 +91,9 @@ def test_forecasts(spark, data_dir, sample_dir):
     assert all(math.isfinite(row.forecast) for row in rows)
 
     if data_dir == sample_dir:
-        judged = [row for row in rows if row.actual and row.actual > 0]
-        model_error = statistics.median(abs(row.forecast / float(row.actual) - 1) for row in judged)
-        assert model_error < 0.8 * statistics.median(abs(float(row.last_total / row.actual) - 1) for row in judged)
+        checked = [row for row in rows if row.actual and row.actual > 0]
+        model_error = statistics.median(abs(row.forecast / float(row.actual) - 1) for row in checked)
+        assert model_error < 0.8 * statistics.median(abs(float(row.last_total / row.actual) - 1) for row in checked)
 
 
 def test_a_forecast_follows_the_seasons_and_never_sees_its_target(spark, tables):

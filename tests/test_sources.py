@@ -3,16 +3,18 @@
 import io
 import random
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from balancete.jobs import extracted_files_to_summary
 from balancete.sources import archives, headed_csv, load_files
 from balancete.sources.archives import inspect_archives, unpack_archives
 from balancete.sources.headed_csv import cut_into_blocks
 from balancete.sources.load_files import load_records
 from balancete.sources.registry_files import registry_records
-from balancete.sources.statements import statement_records
+from balancete.sources.statements import large_statement_records, statement_records
 from balancete.sources.tables import read_folder
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, zipped
@@ -103,3 +105,25 @@ def test_folders_of_real_files_are_read_like_tables_of_files(spark, tmp_path):
     plain, packed = (read_folder(spark, str(tmp_path), pattern) for pattern in ("*.csv", "*.zip"))
     assert_same_rows(values(cut_into_blocks(plain, "UTF-8")), [("ção", "1"), ("200", "2")])
     assert_same_rows(values(unpack_archives(packed, "UTF-8")), [("çã", "3")])
+
+
+def test_jobs_prefer_a_real_folder_of_statement_files(spark, tables):
+    Path(tables.path, "statement_files").mkdir()
+    Path(tables.path, "statement_files", "a.csv").write_text("REG_ANS;VL_SALDO_FINAL\n1;5,00\n")
+    tables.add("registry_rows", [("1", "A", "SP")], "registro_ans razao_social uf")
+    assert_same_rows(extracted_files_to_summary(spark, tables.path), [("A", "SP", 5, 5, 0, 1)])
+
+
+def test_large_files_are_split_and_each_read_by_its_own_header(spark, tmp_path):
+    body = "".join(f'{n};"é;{n}"{";NA" * (n % 3)}\r\n\r\n' for n in range(900))
+    headers = {"a": "\nREG_ANS;VL_SALDO_FINAL;DATA", "b": " vl_saldo_final ;reg_ans", "skipped": "REG_ANS;OTHER"}
+    contents = {name: f"{header}\r\n{body}".encode("latin-1") for name, header in headers.items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+
+    records = large_statement_records(session, str(tmp_path))
+    wanted = [record for content in contents.values() for record in brute_force.statement_records(content)]
+    assert_same_rows(records.drop("file_path"), wanted)
+    assert records.select(F.spark_partition_id()).distinct().count() > len(contents)
