@@ -9,7 +9,7 @@ are redeliveries of one line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import parse_amount
+from balancete.functions.amounts import parse_amount, sum_or_zero
 from balancete.functions.periods import named_quarter
 from balancete.functions.text import ascii_digits, strip
 from balancete.operators.lookup import Lookup
@@ -85,7 +85,19 @@ def latest_of(filings: DataFrame) -> DataFrame:
     )
 
 
-def latest_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
-    """The lines of the latest filings, each once, with ``quarter`` and the named ``values``."""
-    latest = Lookup(latest_of(per_filing(filed_lines(raw_lines))).select(*FILING, "quarter"), *FILING)
-    return latest.join(distinct_lines(raw_lines, **values))
+def latest_files(raw_lines: DataFrame) -> DataFrame:
+    """:func:`latest_of` without any figures. It reads three columns and ignores redeliveries."""
+    return latest_of(per_filing(filed_lines(raw_lines)))
+
+
+def lines_of(filings: DataFrame, raw_lines: DataFrame, **values: Column) -> DataFrame:
+    """The :func:`distinct_lines` of the given filings, with their ``quarter``."""
+    wanted = Lookup(filings.select(*FILING, "quarter"), *FILING)
+    return wanted.join(distinct_lines(raw_lines, **values), skewed_like=filed_lines(raw_lines))
+
+
+def latest_accounts(raw_lines: DataFrame, **amounts: Column) -> DataFrame:
+    """Per insurer, ``quarter`` and ``conta`` of the latest filings, ``lines`` and the sums of ``amounts``."""
+    lines = lines_of(latest_files(raw_lines), raw_lines, conta=account_code(), **amounts).where("conta != ''")
+    sums = (sum_or_zero(name).alias(name) for name in amounts)
+    return lines.groupBy("registro_ans", "quarter", "conta").agg(F.count("*").alias("lines"), *sums)

@@ -26,12 +26,16 @@ class Lookup:
         allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         self.is_broadcast = allowed and (measured["size"] or 0) <= BROADCAST_LIMIT_BYTES
 
-    def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts``, on the left, by the key: ``inner``, ``left``, ``semi`` or ``anti``."""
+    def join(self, facts: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None) -> DataFrame:
+        """Join ``facts``, on the left, by the key: ``inner``, ``left``, ``semi`` or ``anti``.
+
+        Finding hot keys takes a pass over the facts. If they are costly to compute, pass cheaper
+        rows with about the same keys as ``skewed_like``.
+        """
         if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._key, how)
 
-        hot_keys = self._hot_keys(facts)
+        hot_keys = self._hot_keys(skewed_like or facts)
         if hot_keys is None:
             return facts.join(self.rows, self._key, how)
         # The salt depends on the input partition, not on row order, so a retried task repeats it.

@@ -8,7 +8,7 @@ from balancete.operators.filings import (
     account_code,
     closing_balance,
     distinct_lines,
-    latest_lines,
+    latest_accounts,
     latest_of,
     opening_balance,
     per_filing,
@@ -24,12 +24,7 @@ CARE_COSTS = "41"
 
 def balance_breaks(raw_lines: DataFrame) -> DataFrame:
     """The accounts that don't open a quarter with the balance that they closed the one before on."""
-    lines = latest_lines(raw_lines, conta=account_code(), opening=opening_balance(), closing=closing_balance())
-    accounts = (
-        lines.where("conta != ''")
-        .groupBy("registro_ans", "quarter", "conta")
-        .agg(sum_or_zero("opening").alias("opening"), sum_or_zero("closing").alias("closing"))
-    )
+    accounts = latest_accounts(raw_lines, opening=opening_balance(), closing=closing_balance())
     previous_closing = in_previous_quarter("closing", "registro_ans", "conta").alias("previous_closing")
     return (
         accounts.select("registro_ans", "quarter", "conta", previous_closing, "opening")
@@ -45,10 +40,7 @@ def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_up_accounts(raw_lines: DataFrame) -> DataFrame:
     """Closing balances per quarter and code prefix. ``own_total`` is booked on the prefix itself."""
-    lines = latest_lines(raw_lines, conta=account_code(), valor=closing_balance()).where("conta != ''")
-    accounts = lines.groupBy("registro_ans", "quarter", "conta").agg(
-        F.count("*").alias("lines"), sum_or_zero("valor").alias("total")
-    )
+    accounts = latest_accounts(raw_lines, total=closing_balance())
     # In code order, an insurer is new to the prefixes that its previous code lacks. That makes the
     # distinct counts additive, so insurers are summed away before codes expand into prefixes.
     by_code = Window.partitionBy("registro_ans", "quarter", F.expr("left(conta, 1)")).orderBy("conta")

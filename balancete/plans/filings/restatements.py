@@ -10,6 +10,7 @@ from balancete.operators.filings import (
     closing_balance,
     distinct_lines,
     filed_lines,
+    latest_files,
     latest_of,
     per_filing,
 )
@@ -30,7 +31,7 @@ def restated_accounts(raw_lines: DataFrame) -> DataFrame:
 
     An amount is null where a filing lacks the account, which differs even from 0.
     """
-    refiled = latest_of(per_filing(filed_lines(raw_lines))).where("filings > 1")
+    refiled = latest_files(raw_lines).where("filings > 1")
     compared = refiled.selectExpr(
         "registro_ans", "quarter", "stack(2, first_file, 'first', source_file, 'last') AS (source_file, side)"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import sum_amounts
 from balancete.functions.widths import width_fault
-from balancete.operators.filings import FILING, closing_balance, distinct_lines, filed_lines, latest_of, per_filing
+from balancete.operators.filings import FILING, closing_balance, latest_files, lines_of
 from balancete.operators.lookup import Lookup
 from balancete.operators.registry import ATTRIBUTES
 from balancete.operators.staging import stage_and_measure
@@ -59,7 +59,7 @@ def merge_filings(raw_lines: DataFrame, insurers: DataFrame, stored: DataFrame,
     Only the quarters with a filing are rewritten. Filings of insurers that the dimension lacks
     are set aside in ``unknown_filings``. Returns the insurers and quarters that came in.
     """
-    latest = latest_of(per_filing(filed_lines(raw_lines))).select(*FILING, "quarter", "filed_at")
+    latest = latest_files(raw_lines).select(*FILING, "quarter", "filed_at")
     filings, touched = stage_and_measure(
         latest.join(insurers.selectExpr("registro_ans", "true AS known"), "registro_ans", "left"),
         quarters=F.collect_set(F.expr("IF(known, string(quarter), NULL)")),
@@ -67,13 +67,8 @@ def merge_filings(raw_lines: DataFrame, insurers: DataFrame, stored: DataFrame,
     store.replace("unknown_filings", filings.where("known IS NULL").drop("known"))
     incoming, quarters = filings.where("known"), list(touched["quarters"])
 
-    lines = distinct_lines(raw_lines, valor=closing_balance(), descricao_conta=F.col("descricao")).where("valor > 0")
-    inserted = (
-        Lookup(incoming.select(*FILING, "quarter"), *FILING)
-        .join(lines)
-        .withColumnsRenamed({"quarter": "data_evento"})
-        .withColumn("id", unused_id(stored))
-    )
+    lines = lines_of(incoming, raw_lines, valor=closing_balance(), descricao_conta=F.col("descricao"))
+    inserted = lines.where("valor > 0").withColumns({"data_evento": F.col("quarter"), "id": unused_id(stored)})
     in_touched = stored.where(F.col(PARTITION).cast("string").isin(quarters))
     surviving = Lookup(incoming.select(*_INSURER_QUARTER), *_INSURER_QUARTER).join(in_touched, "anti")
     rewritten = laid_out(surviving.unionByName(inserted, allowMissingColumns=True))

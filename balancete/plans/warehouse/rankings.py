@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import TOTAL, growth_percent, rounded_ratio, sum_amounts
 from balancete.operators.ranking import top, with_position
+from balancete.operators.staging import stage
 from balancete.operators.totals import period_totals, periods_above_mean
 from balancete.plans.inputs import fact_and_dimension
 
@@ -60,7 +61,7 @@ def state_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeatedly_above_average(facts: DataFrame, insurers: DataFrame, min_periods: int = 2) -> DataFrame:
     """The legal names that beat the market mean in enough periods. Namesakes pool their counts."""
     names = (
-        periods_above_mean(period_totals(facts))
+        periods_above_mean(stage(period_totals(facts)))
         .join(insurers, "registro_ans")
         .groupBy("razao_social")
         .agg(F.sum("periods_above").alias("trimestres_acima_media"))

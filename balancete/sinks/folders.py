@@ -59,12 +59,17 @@ class SharedPath:
             raise FileExistsError(self.uri)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="balancete-"))
         folder = context.getCheckpointDir()
