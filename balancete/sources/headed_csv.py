@@ -32,9 +32,10 @@ def with_header(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
 
 def cut_into_blocks(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Replace each file's ``file_bytes`` by its blocks, keeping its other columns."""
-    blocks = SEMICOLONS.blocks(F.decode("file_bytes", encoding), RECORDS_PER_BLOCK)
-    cut = with_header(files, encoding).select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
-    return cut.drop("file_bytes").fillna({"block_no": 0})
+    cut = evaluate_once(files, blocks=SEMICOLONS.blocks(F.decode("file_bytes", encoding), RECORDS_PER_BLOCK))
+    headed = evaluate_once(cut, header=SEMICOLONS.first_record(F.get("blocks", 0)))
+    blocks = headed.select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
+    return blocks.drop("file_bytes", "blocks").fillna({"block_no": 0})
 
 
 def with_column_names(headed: DataFrame) -> DataFrame:

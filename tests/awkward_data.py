@@ -41,8 +41,8 @@ FILES = [
 HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_FINAL"
 
 
-def fill(tables):
-    rng = random.Random(7)
+def fill(tables, seed=7):
+    rng = random.Random(seed)
     _fill_registry(tables, rng)
     _fill_statement_lines(tables, rng)
     _fill_warehouse(tables, rng)
