@@ -2,12 +2,13 @@
 
 List every name's trigrams from rare to common. If two names are similar enough, each has only a
 few trigrams, its *slack*, that the other lacks. So their first shared trigram is among the first
-``slack + 1`` of both, their second among the first ``slack + 2``, and so on (the prefix filter of
-Chaudhuri, Ganti and Kaushik, 2006).
+``slack + 1`` of both, their second among the first ``slack + 2``, and so on. The smaller name of a
+pair, its *lead*, has even less slack (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+duplicate detection", 2008).
 
-Names are put in one bucket for each trigram that could be the first shared one. A crowded bucket
-is split by the trigram that could come next, which loses no pair. What is still crowded at the
-deepest level is spread over tasks in tiles.
+Names are put in one bucket for each trigram that could be the first shared one, and are compared
+only with the possible leads there. A bucket with many leads is split by the trigram that could
+come next, which loses no pair. A bucket that stays large is spread over tasks in tiles.
 
 A long name would land in very many buckets, so its trigrams are first dealt into parts by hash.
 Two names can only reach the threshold if at least one pair of matching parts does.
@@ -36,7 +37,8 @@ def similar_pairs(names: DataFrame, threshold: float, bucket_limit: int = BUCKET
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     sets = Lookup(_trigram_sets(names), "id")
-    candidates = _candidates(_buckets(_parts(sets.rows, threshold), threshold, bucket_limit), threshold)
+    prefixes = stage(_prefixes(_parts(sets.rows, threshold), threshold))
+    candidates = stage(_candidates(_buckets(prefixes, bucket_limit), threshold))
     first = sets.join(candidates).selectExpr("partner AS id", "name AS other_name", "tokens AS other_tokens")
     overlaps = sets.join(first).withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
     return overlaps.selectExpr(
@@ -52,8 +54,10 @@ def _trigram_sets(names: DataFrame) -> DataFrame:
     token = F.expr("shiftleft(count(*), 24) + bigint(conv(hex(trigram), 16, 10)) AS token")
     # Normal forms have 37 characters to draw on, so there are at most 37^3 trigrams.
     tokens = F.broadcast(occurrences.groupBy("trigram").agg(token))
-    sets = occurrences.join(tokens, "trigram").groupBy("name").agg(F.expr("sort_array(collect_list(token)) AS tokens"))
-    return sets.withColumn("id", F.monotonically_increasing_id())
+    # Collecting sorts by the grouping key, and a hash sorts faster than names that begin alike.
+    by_name = occurrences.join(tokens, "trigram").groupBy(F.xxhash64("name"), "name")
+    sets = by_name.agg(F.expr("sort_array(collect_list(token)) AS tokens"))
+    return sets.select(F.monotonically_increasing_id().alias("id"), "name", "tokens")
 
 
 def _parts(sets: DataFrame, threshold: float) -> DataFrame:
@@ -78,49 +82,62 @@ def _parts(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _buckets(sets: DataFrame, threshold: float, bucket_limit: int) -> DataFrame:
-    """One row per set and ``bucket`` that it is in, with the bucket's number of ``tiles``."""
-    slack = F.floor(F.size("tokens") * (1 - threshold) + _TOLERANCE).cast("int")
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Cut each set down to its ``size``, a 64-bit digest, its two slacks and its rarest tokens."""
+    size = F.size("tokens")
+    slack = F.floor(size * (1 - threshold) + _TOLERANCE).cast("int")
     # Every set ends in the same filler tokens, so that even tiny sets share enough to be split by.
     padded = F.concat("tokens", F.sequence(F.lit(-1).cast("bigint"), F.lit(-MAX_DEPTH)))
-    prefixes = sets.select(
+    return sets.select(
         "id",
-        F.size("tokens").alias("size"),
+        "bucket",
+        size.alias("size"),
         F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63)) AS bits"),
         slack.alias("slack"),
+        F.floor(size * _unshared_share(threshold)).alias("lead_slack"),
         F.slice(padded, 1, slack + MAX_DEPTH).alias("rest"),
-        "bucket",
     )
-    unsettled = stage(prefixes)
 
-    settled = None
-    for depth in range(1, MAX_DEPTH + 1):
-        entries = unsettled.selectExpr("*", "posexplode(slice(rest, 1, slack + 1)) AS (skipped, token)").selectExpr(
-            "id",
-            "size",
-            "bits",
-            "slack - skipped AS slack",
-            "slice(rest, skipped + 2, size(rest)) AS rest",
-            "xxhash64(bucket, token) AS bucket",
-        )
-        sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_limit).alias("tiles"))
-        crowded = Lookup(sizes.where("tiles > 1"), "bucket")
-        entries = crowded.join(entries, "left").fillna({"tiles": 1})
-        is_last = depth == MAX_DEPTH or not crowded.count
-        done = (entries if is_last else entries.where("tiles = 1")).select("id", "size", "bits", "bucket", "tiles")
-        settled = done if settled is None else settled.union(done)
-        if is_last:
-            break
-        unsettled = entries.where("tiles > 1").drop("tiles")
-    return settled
+
+def _buckets(prefixes: DataFrame, bucket_limit: int, depth: int = 1) -> DataFrame:
+    """One row per set and ``bucket`` that it is in, with the bucket's number of ``tiles``."""
+    entries = prefixes.selectExpr("*", "posexplode(slice(rest, 1, slack + 1)) AS (skipped, token)").selectExpr(
+        "id",
+        "xxhash64(bucket, token) AS bucket",
+        "size",
+        "bits",
+        "slack - skipped AS slack",
+        "lead_slack - skipped AS lead_slack",
+        "slice(rest, skipped + 2, size(rest)) AS rest",
+    )
+    sizes = entries.groupBy("bucket").agg(
+        F.ceil(F.count("*") / bucket_limit).alias("tiles"),
+        (F.expr("count_if(lead_slack >= 0)") > bucket_limit).alias("is_crowded"),
+    )
+    large = Lookup(sizes.where("tiles > 1"), "bucket")
+    entries = large.join(entries, "left").fillna({"tiles": 1, "is_crowded": False})
+    if depth == MAX_DEPTH or large.rows.where("is_crowded").isEmpty():
+        return entries
+    return entries.where("NOT is_crowded").union(_buckets(entries.where("is_crowded"), bucket_limit, depth + 1))
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs ``id`` < ``partner`` that share a bucket and pass two cheap bounds."""
-    left = entries.withColumn("tile", F.expr("pmod(xxhash64(id), tiles)")).alias("a")
-    right = entries.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).alias("b")
+    """The distinct pairs ``id`` < ``partner`` that meet in a bucket and pass two cheap bounds."""
+    leads = entries.where("lead_slack >= 0").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    others = entries.withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
     # Each token flips one of a set's bits, so differing bits count tokens that aren't shared.
-    unshared = F.expr("greatest(bit_count(a.bits ^ b.bits), abs(a.size - b.size))")
-    allowed = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold) + _TOLERANCE)
-    pairs = left.join(right.hint("merge"), ["bucket", "tile"]).where(F.expr("a.id < b.id") & (unshared <= allowed))
-    return pairs.selectExpr("a.id", "b.id AS partner").distinct()
+    unshared = F.expr("greatest(bit_count(a.bits ^ b.bits), b.size - a.size)")
+    return (
+        leads.alias("a")
+        .join(others.alias("b").hint("merge"), ["bucket", "tile"])
+        .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
+        .where(unshared <= F.expr("a.size + b.size") * _unshared_share(threshold))
+        .selectExpr("least(a.id, b.id) AS id", "greatest(a.id, b.id) AS partner")
+        .where("id != partner")
+        .distinct()
+    )
+
+
+def _unshared_share(threshold: float) -> float:
+    """The most tokens that only one of two similar sets has, as a share of their two sizes."""
+    return (1 - threshold) / (1 + threshold) + _TOLERANCE

@@ -102,6 +102,13 @@ def test_similar_pairs_are_complete_however_crowded_the_buckets(spark, threshold
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
 
+def test_names_from_one_template_are_not_all_compared(spark):
+    # Comparing them all would mean two hundred million pairs.
+    name = "'COOPERATIVA DE TRABALHO MEDICO DO ESTADO ' || right(conv(xxhash64(id), 10, 36), 8) AS name"
+    names = spark.range(20_000).selectExpr(name).union(frame(spark, [("VIDA PLENA",), ("VIDA PLENAS",)], "name string"))
+    assert ("VIDA PLENA", "VIDA PLENAS", 8 / 9) in rows_of(similar_pairs(names, 0.8))
+
+
 ITEMS = "id int, label string, tokens array<string>"
 
 
