@@ -35,7 +35,7 @@ class Lookup:
         if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._key, how)
 
-        hot_keys = self._hot_keys(skewed_like or facts)
+        hot_keys = self._hot_keys(facts if skewed_like is None else skewed_like)
         if hot_keys is None:
             return facts.join(self.rows, self._key, how)
         # The salt depends on the input partition, not on row order, so a retried task repeats it.

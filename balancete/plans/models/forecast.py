@@ -7,6 +7,7 @@ a regression on how its last few quarters depart from that.
 """
 
 from datetime import date
+from itertools import accumulate
 from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector
@@ -31,6 +32,7 @@ MIN_TRAINING_ROWS = 50
 def forecast_newest_quarter(totals: DataFrame) -> DataFrame:
     """Forecast the newest quarter of ``totals`` from the earlier ones alone, beside what happened."""
     totals, measured = stage_and_measure(totals.drop("lines"), target=F.max("quarter").cast("string"))
+    # Without any total there is nothing to forecast, and any date will do.
     target = date.fromisoformat(measured["target"] or "2000-01-01")
     forecasts = forecast_quarter(totals.where(F.col("quarter") < target), target)
     actuals = totals.where(F.col("quarter") == target).selectExpr("registro_ans", "total AS actual")
@@ -73,7 +75,7 @@ def forecast_quarter(history: DataFrame, target: date) -> DataFrame:
 
 
 def _market_levels(history: DataFrame, target: date) -> dict[date, tuple[float]]:
-    """The market's log level in each quarter up to ``target``.
+    """The market's log level in each quarter of ``history``, and in ``target``.
 
     A quarter without observed changes, the target among them, gets the mean step of its season.
     """
@@ -81,19 +83,18 @@ def _market_levels(history: DataFrame, target: date) -> dict[date, tuple[float]]
     changes = compared.selectExpr("quarter", "IF(total > 0 AND before > 0, ln(total) - ln(before), NULL) AS change")
     # Narrow bins bound the median's input and, unlike a sketch, don't depend on the partitioning.
     bins = changes.groupBy("quarter", F.expr("rint(change * 1000)")).agg(
-        F.min("change").alias("change"), F.count("*").alias("insurers")
+        F.min("change").alias("change"), F.count("change").alias("insurers")
     )
-    steps = dict(bins.groupBy("quarter").agg(F.expr("percentile(change, 0.5, insurers)")).collect())
-    observed = {quarter: step for quarter, step in steps.items() if step is not None}
-
-    levels, level, quarter = {}, 0.0, min(steps, default=target)
-    while True:
-        levels[quarter] = (level,)
-        if quarter >= target:
-            return levels
-        quarter = date(quarter.year + quarter.month // 10, (quarter.month + 2) % 12 + 1, 1)
-        same_season = [step for other, step in observed.items() if other.month == quarter.month]
-        level += observed.get(quarter, fmean(same_season or [0.0]))
+    figures = F.expr("percentile(change, 0.5, insurers) AS step"), F.sum("insurers").alias("insurers")
+    quarters = bins.groupBy("quarter").agg(*figures).collect()
+
+    def usual_step(quarter: date) -> float:
+        season = [row for row in quarters if row.insurers and row.quarter.month == quarter.month]
+        return fmean([row.step for row in season], [row.insurers for row in season]) if season else 0.0
+
+    steps = {row.quarter: row.step if row.insurers else usual_step(row.quarter) for row in sorted(quarters)}
+    steps[target] = usual_step(target)
+    return {quarter: (level,) for quarter, level in zip(steps, accumulate(steps.values()))}
 
 
 def _departure(level: Column) -> Column:

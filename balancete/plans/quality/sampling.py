@@ -26,9 +26,11 @@ def monetary_unit_sample(facts: DataFrame, points: int = 200) -> DataFrame:
     buckets = with_position(weights, ["bucket"], within=["quarter"], running_total_of="weight")
     quarters = buckets.groupBy("quarter").agg(sum_amounts("weight").alias("quarter_total"))
 
+    def points_up_to(amount: str) -> str:
+        return f"({2 * points} * ({amount}) + quarter_total) div (2 * quarter_total)"
+
     def hits(weight: str) -> Column:
-        points_up_to = f"({2 * points} * ({{}}) + quarter_total) div (2 * quarter_total)".format
-        return F.expr(f"int({points_up_to('running_total')} - {points_up_to(f'running_total - {weight}')})")
+        return F.expr(f"int({points_up_to('running_total')} - {points_up_to('running_total - ' + weight)})")
 
     # There is one total per quarter, so the calendar bounds the broadcast.
     hit_buckets = (

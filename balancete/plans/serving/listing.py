@@ -1,7 +1,8 @@
 """Searching the ranked summary by name and cutting it into pages.
 
 A search term is a regular expression that may match anywhere in the legal name. Case doesn't
-matter, even beyond ASCII; accents do. Pages count from 1.
+matter, even beyond ASCII; accents do. To look for text as it stands, put ``\\Q`` before it. Pages
+count from 1.
 """
 
 from functools import reduce

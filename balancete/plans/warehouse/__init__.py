@@ -1,5 +1,4 @@
-"""Publishing, loading, merging and ranking the warehouse's tables."""
+"""Publishing, loading, merging and ranking the warehouse's tables.
 
-DIMENSION = "operadoras"
-FACT = "despesas_consolidadas"
-SUMMARY = "despesas_agregadas"
+The jobs that publish, load and merge can share an output folder, and then build on one another.
+"""

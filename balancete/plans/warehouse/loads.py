@@ -1,7 +1,7 @@
 """Bulk loads of prepared CSV files. A file loads whole or not at all, and only once.
 
-Each stored row names the file that it came from, which is how a later run knows what is loaded.
-Refused files are reported in ``refused_files`` and are tried again by the next run.
+A file's rows are committed together with its entry in ``loaded_files``. The files that a run
+refuses are reported in ``refused_files``, and the next run tries them again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,33 +11,30 @@ from balancete.functions.amounts import parse_plain_amount
 from balancete.functions.periods import parse_iso_date
 from balancete.functions.widths import width_fault
 from balancete.operators.lookup import Lookup
-from balancete.operators.registry import ATTRIBUTES
 from balancete.operators.staging import evaluate_once, stage
-from balancete.plans.warehouse import DIMENSION, FACT
-from balancete.plans.warehouse.fact_table import PARTITION, laid_out, stored_fact, unused_id
-from balancete.sinks.outputs import Outputs
+from balancete.plans.warehouse.tables import DIMENSION, DIMENSION_COLUMNS, FACT, LOADED_FILES, Warehouse
 from balancete.sinks.store import TableStore
 from balancete.sources.load_files import load_records
 from balancete.sources.tables import read_table
 
-_INSURER_COLUMNS = ("registro_ans", *ATTRIBUTES)
 _EXPENSE_COLUMNS = ("registro_ans", "data_evento", "valor", "descricao_conta")
 
 
-def load_insurers(files: DataFrame, stored: DataFrame, store: TableStore) -> None:
-    """Append the sound insurer files to the ``stored`` dimension.
+def load_insurers(files: DataFrame, warehouse: Warehouse) -> None:
+    """Append the sound insurer files to the dimension.
 
     A key must be new to the table, and belongs to the file with the least path that has it,
     whether or not that file loads. So no file's fate depends on another's.
     """
-    records = stage(load_records(files, _INSURER_COLUMNS))
-    row_fault = F.coalesce("fault", width_fault(_INSURER_COLUMNS), _fault_if("registro_ans IS NULL", "key_missing"))
+    files = _not_yet_loaded(files, warehouse.store)
+    records = stage(load_records(files, DIMENSION_COLUMNS))
+    row_fault = F.coalesce("fault", width_fault(DIMENSION_COLUMNS), _fault_if("registro_ans IS NULL", "key_missing"))
 
     claims = records.dropna(subset="registro_ans").groupBy("registro_ans", "file_path").count()
     owners = (
         claims.groupBy("registro_ans")
         .agg(F.min("file_path").alias("owner"))
-        .join(stored.selectExpr("registro_ans", "true AS is_stored"), "registro_ans", "left")
+        .join(warehouse.insurers().selectExpr("registro_ans", "true AS is_stored"), "registro_ans", "left")
     )
     key_fault = F.coalesce(
         _fault_if("is_stored", "key_taken"),
@@ -47,22 +44,21 @@ def load_insurers(files: DataFrame, stored: DataFrame, store: TableStore) -> Non
     faults = records.select("file_path", row_fault.alias("fault")).union(
         Lookup(owners, "registro_ans").join(claims).select("file_path", key_fault)
     )
-    accepted = _accept(records, faults, _loaded_files(stored), store)
-    store.append(DIMENSION, accepted.select(*_INSURER_COLUMNS, "file_path"))
-    store.commit()
+    warehouse.add_insurers(_accept(files, faults, warehouse.store).join(records))
+    warehouse.store.commit()
 
 
 def bulk_load_insurers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the prepared insurer files into a stored copy of the dimension, and return that table."""
-    store = Outputs(spark, output_dir).open_store()
-    if DIMENSION not in store:
-        store.replace(DIMENSION, read_table(spark, data_dir, DIMENSION).selectExpr("*", "string(NULL) AS file_path"))
-    load_insurers(_files_for(spark, data_dir, DIMENSION), store.read(DIMENSION), store)
-    return store.read(DIMENSION)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    load_insurers(_files_for(spark, data_dir, DIMENSION), warehouse)
+    return warehouse.insurers()
 
 
-def load_expenses(files: DataFrame, insurers: DataFrame, stored: DataFrame, store: TableStore) -> None:
-    """Append the sound expense files to the ``stored`` fact, with new ids. Any field may be null."""
+def load_expenses(files: DataFrame, warehouse: Warehouse) -> None:
+    """Append the sound expense files to the fact, with new ids. Any field may be null."""
+    new_id = warehouse.unused_id()
+    files = _not_yet_loaded(files, warehouse.store)
     fields = load_records(files, ("registro_ans", "date_text", "amount_text", "descricao_conta"))
     typed = evaluate_once(
         fields, data_evento=parse_iso_date(F.col("date_text")), valor=parse_plain_amount(F.col("amount_text"))
@@ -75,20 +71,18 @@ def load_expenses(files: DataFrame, insurers: DataFrame, stored: DataFrame, stor
     )
     records = stage(typed.select("file_path", *_EXPENSE_COLUMNS, fault.alias("fault")))
 
-    keys = records.dropna(subset="registro_ans").groupBy("file_path", "registro_ans").count()
-    unknown = Lookup(insurers.select("registro_ans"), "registro_ans").join(keys, "anti")
+    keys = records.select("file_path", "registro_ans").dropna().distinct()
+    unknown = Lookup(warehouse.insurers().select("registro_ans"), "registro_ans").join(keys, "anti")
     faults = records.select("file_path", "fault").union(unknown.select("file_path", F.lit("key_unknown")))
-    accepted = _accept(records, faults, _loaded_files(stored), store)
-    store.append(FACT, laid_out(accepted.withColumn("id", unused_id(stored))), partition_by=PARTITION)
-    store.commit()
+    warehouse.add_facts(_accept(files, faults, warehouse.store).join(records).withColumn("id", new_id))
+    warehouse.store.commit()
 
 
 def bulk_load_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the prepared expense files into a stored copy of the fact, and return the loaded rows."""
-    store = Outputs(spark, output_dir).open_store()
-    stored = stored_fact(store, seed=read_table(spark, data_dir, FACT))
-    load_expenses(_files_for(spark, data_dir, FACT), read_table(spark, data_dir, DIMENSION), stored, store)
-    return store.read(FACT).where("file_path IS NOT NULL").select("id", "file_path", *_EXPENSE_COLUMNS)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    load_expenses(_files_for(spark, data_dir, FACT), warehouse)
+    return warehouse.facts().where("file_path IS NOT NULL").select("id", "file_path", *_EXPENSE_COLUMNS)
 
 
 def _files_for(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -99,13 +93,13 @@ def _fault_if(condition: str, fault: str) -> Column:
     return F.when(F.expr(condition), fault)
 
 
-def _loaded_files(stored: DataFrame) -> DataFrame:
-    return stored.select("file_path").where("file_path IS NOT NULL").distinct()
+def _not_yet_loaded(files: DataFrame, store: TableStore) -> DataFrame:
+    return Lookup(store.read(LOADED_FILES), "file_path").join(files, "anti") if LOADED_FILES in store else files
 
 
-def _accept(records: DataFrame, faults: DataFrame, loaded: DataFrame, store: TableStore) -> DataFrame:
-    """Report the new files with a fault, and return the records of the new files without any."""
+def _accept(files: DataFrame, faults: DataFrame, store: TableStore) -> Lookup:
+    """Report the files with a fault, record the others as loaded, and return those."""
     reasons = F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("reason")
     faulty = faults.where("fault IS NOT NULL").groupBy("file_path").agg(reasons, F.count("*").alias("faults"))
-    refused = store.replace("refused_files", faulty.join(loaded, "file_path", "anti"))
-    return Lookup(refused.select("file_path").union(loaded), "file_path").join(records, "anti")
+    sound = files.select("file_path").join(store.replace("refused_files", faulty), "file_path", "anti")
+    return Lookup(store.append(LOADED_FILES, sound), "file_path")

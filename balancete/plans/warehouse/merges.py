@@ -8,12 +8,9 @@ from balancete.functions.widths import width_fault
 from balancete.operators.filings import FILING, closing_balance, latest_files, lines_of
 from balancete.operators.lookup import Lookup
 from balancete.operators.registry import ATTRIBUTES
-from balancete.operators.staging import stage_and_measure
-from balancete.plans.inputs import current_insurers, fact_and_dimension
-from balancete.plans.warehouse import DIMENSION, FACT
-from balancete.plans.warehouse.fact_table import PARTITION, laid_out, stored_fact, unused_id
-from balancete.sinks.outputs import Outputs
-from balancete.sinks.store import TableStore
+from balancete.operators.staging import stage, stage_and_measure
+from balancete.plans.inputs import current_insurers
+from balancete.plans.warehouse.tables import DIMENSION_COLUMNS, Warehouse
 from balancete.sources.tables import read_table
 
 _INSURER_QUARTER = ["registro_ans", "quarter"]
@@ -25,7 +22,7 @@ def upsert_insurers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     An incoming insurer replaces all stored attributes. A stored one that doesn't come in is
     ``retained``, because facts may still point to it.
     """
-    old = stored.select("registro_ans", F.struct(*ATTRIBUTES).alias("old"))
+    old = stored.select("registro_ans", "file_path", F.struct(*ATTRIBUTES).alias("old"))
     new = incoming.select("registro_ans", F.struct(*ATTRIBUTES).alias("new"))
     change_kind = F.expr("""
         CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained'
@@ -34,7 +31,7 @@ def upsert_insurers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return (
         old.join(new, "registro_ans", "full")
         .withColumn("merged", F.coalesce("new", "old"))
-        .select("registro_ans", "merged.*", change_kind.alias("change_kind"))
+        .select("registro_ans", "merged.*", "file_path", change_kind.alias("change_kind"))
     )
 
 
@@ -43,37 +40,36 @@ def registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Insurers with an over-wide value are set aside in ``rejected_insurers``.
     """
-    store = Outputs(spark, output_dir).open_store()
-    stored = store.read(DIMENSION) if DIMENSION in store else read_table(spark, data_dir, DIMENSION)
-    incoming = current_insurers(spark, data_dir)
-    checked = incoming.withColumn("reason", width_fault(incoming.columns))
-    store.replace("rejected_insurers", checked.where("reason IS NOT NULL"))
-    merged = store.replace(DIMENSION, upsert_insurers(stored, checked.where("reason IS NULL")))
-    store.commit()
-    return merged
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    incoming = current_insurers(spark, data_dir).withColumn("reason", width_fault(DIMENSION_COLUMNS))
+    merged = stage(upsert_insurers(warehouse.insurers(), incoming.where("reason IS NULL")))
+    warehouse.replace_insurers(merged)
+    warehouse.store.replace("rejected_insurers", incoming.where("reason IS NOT NULL"))
+    warehouse.store.commit()
+    return merged.drop("file_path")
 
 
-def merge_filings(raw_lines: DataFrame, insurers: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
-    """Let each latest filing replace its insurer's quarter in the ``stored`` fact.
+def merge_filings(raw_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Let each latest filing's positive lines replace its insurer's quarter in the fact.
 
     Only the quarters with a filing are rewritten. Filings of insurers that the dimension lacks
     are set aside in ``unknown_filings``. Returns the insurers and quarters that came in.
     """
-    latest = latest_files(raw_lines).select(*FILING, "quarter", "filed_at")
+    known_keys = warehouse.insurers().selectExpr("registro_ans", "true AS known")
     filings, touched = stage_and_measure(
-        latest.join(insurers.selectExpr("registro_ans", "true AS known"), "registro_ans", "left"),
+        latest_files(raw_lines).select(*FILING, "quarter", "filed_at").join(known_keys, "registro_ans", "left"),
         quarters=F.collect_set(F.expr("IF(known, string(quarter), NULL)")),
     )
-    store.replace("unknown_filings", filings.where("known IS NULL").drop("known"))
     incoming, quarters = filings.where("known"), list(touched["quarters"])
 
+    stored = warehouse.facts().where(F.col("quarter").cast("string").isin(quarters))
+    surviving = Lookup(incoming.select(*_INSURER_QUARTER), *_INSURER_QUARTER).join(stored, "anti")
     lines = lines_of(incoming, raw_lines, valor=closing_balance(), descricao_conta=F.col("descricao"))
-    inserted = lines.where("valor > 0").withColumns({"data_evento": F.col("quarter"), "id": unused_id(stored)})
-    in_touched = stored.where(F.col(PARTITION).cast("string").isin(quarters))
-    surviving = Lookup(incoming.select(*_INSURER_QUARTER), *_INSURER_QUARTER).join(in_touched, "anti")
-    rewritten = laid_out(surviving.unionByName(inserted, allowMissingColumns=True))
-    store.replace_partitions(FACT, rewritten, PARTITION, quarters)
-    store.commit()
+    inserted = lines.where("valor > 0").withColumns({"data_evento": F.col("quarter"), "id": warehouse.unused_id()})
+
+    warehouse.replace_quarters(quarters, surviving.unionByName(inserted, allowMissingColumns=True))
+    warehouse.store.replace("unknown_filings", filings.where("known IS NULL").drop("known"))
+    warehouse.store.commit()
     return incoming.select(*_INSURER_QUARTER)
 
 
@@ -82,17 +78,16 @@ def refiling_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the merged fact per insurer and quarter, with whether it was kept, replaced or added.
     """
-    store = Outputs(spark, output_dir).open_store()
-    facts, insurers = fact_and_dimension(spark, data_dir)
-    before = stored_fact(store, seed=facts)
-    incoming = merge_filings(read_table(spark, data_dir, "statement_lines"), insurers, before, store)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    before = warehouse.facts()
+    incoming = merge_filings(read_table(spark, data_dir, "statement_lines"), warehouse)
 
     had_rows = before.groupBy(*_INSURER_QUARTER).count()
     origins = incoming.join(had_rows, _INSURER_QUARTER, "left").selectExpr(
         *_INSURER_QUARTER, "IF(count IS NULL, 'added', 'replaced') AS origin"
     )
     return (
-        store.read(FACT)
+        warehouse.facts()
         .groupBy(*_INSURER_QUARTER)
         .agg(F.count("*").alias("lines"), sum_amounts("valor").alias("total"))
         .join(origins, _INSURER_QUARTER, "left")

@@ -1,9 +1,11 @@
 """Building the warehouse's three tables from raw statements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import AMOUNT, PERCENT, rounded_ratio
+from balancete.functions.amounts import AMOUNT, rounded_ratio
 from balancete.functions.periods import named_quarter
 from balancete.functions.statistics import stddev_of_moments
 from balancete.functions.widths import WIDTHS, too_wide, width_fault
@@ -11,34 +13,30 @@ from balancete.operators.cleaning import consolidate
 from balancete.operators.lookup import Lookup
 from balancete.operators.summary import GROUP, group_moments
 from balancete.plans.inputs import lines_and_insurers
-from balancete.plans.warehouse import DIMENSION, FACT, SUMMARY
-from balancete.plans.warehouse.fact_table import FACT_COLUMNS, PARTITION, laid_out
 from balancete.plans.warehouse.rankings import biggest_states, fastest_growing, repeatedly_above_average
+from balancete.plans.warehouse.tables import DIMENSION, FACT, FACT_COLUMNS, LOADED_FILES, SUMMARY, Warehouse
 from balancete.sinks.background import in_background
-from balancete.sinks.outputs import Outputs
-from balancete.sinks.store import TableStore
 
 
 class IntegrityError(ValueError):
     """Tables that were about to be published break a key constraint."""
 
 
-def publish(lines: DataFrame, insurers: DataFrame, store: TableStore) -> None:
+def publish(lines: DataFrame, insurers: DataFrame, warehouse: Warehouse) -> None:
     """Replace the dimension, the fact and the summary in one commit, once their keys are checked.
 
     A fact is dated by the quarter that its file names. Over-long text is never cut, but is
-    listed in the table ``wide_values``.
+    listed in the table ``wide_values``. Earlier bulk loads are gone afterwards, and can be repeated.
     """
-    dimension = store.replace(DIMENSION, insurers)
+    dimension = warehouse.replace_insurers(insurers)
     expenses = consolidate(lines, dimension.select("registro_ans", "razao_social")).select(
         (F.monotonically_increasing_id() + 1).alias("id"),
         "registro_ans",
         named_quarter("source_file").alias("data_evento"),
         "valor",
         F.col("descricao").alias("descricao_conta"),
-        F.col("source_file").alias("file_path"),
     )
-    facts = store.replace(FACT, laid_out(expenses), partition_by=PARTITION)
+    facts = warehouse.replace_facts(expenses)
     summary = group_moments(facts, dimension).select(
         *GROUP,
         F.col("total").alias("total_despesas"),
@@ -48,10 +46,11 @@ def publish(lines: DataFrame, insurers: DataFrame, store: TableStore) -> None:
     )
     too_long = wide_values(DIMENSION, dimension, "registro_ans").union(wide_values(FACT, facts, "id"))
     with in_background(facts.sparkSession) as start:
-        start(store.replace, SUMMARY, summary)
-        start(store.replace, "wide_values", too_long)
+        start(warehouse.store.replace, SUMMARY, summary)
+        start(warehouse.store.replace, "wide_values", too_long)
         check_keys(facts, dimension)
-    store.commit()
+    warehouse.store.forget(LOADED_FILES)
+    warehouse.store.commit()
 
 
 def wide_values(table: str, rows: DataFrame, key: str) -> DataFrame:
@@ -85,10 +84,10 @@ def _bad_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def star_schema_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dimension, the dated fact and the summary. Returns the fact with name and state."""
-    store = Outputs(spark, output_dir).open_store()
-    publish(*lines_and_insurers(spark, data_dir), store)
-    names = Lookup(store.read(DIMENSION).select("registro_ans", *GROUP), "registro_ans")
-    return names.join(store.read(FACT)).select(*FACT_COLUMNS, *GROUP)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    publish(*lines_and_insurers(spark, data_dir), warehouse)
+    names = Lookup(warehouse.insurers().select("registro_ans", *GROUP), "registro_ans")
+    return names.join(warehouse.facts()).select(*FACT_COLUMNS, *GROUP)
 
 
 def statements_to_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,21 +95,20 @@ def statements_to_rankings(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes each in full as ``ranking_growth``, ``ranking_states`` and ``ranking_above_average``.
     """
-    outputs = Outputs(spark, output_dir)
-    store = outputs.open_store()
-    publish(*lines_and_insurers(spark, data_dir), store)
-    tables = store.read(FACT), store.read(DIMENSION)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    publish(*lines_and_insurers(spark, data_dir), warehouse)
+    tables = warehouse.facts(), warehouse.insurers()
 
-    def report(name: str, ranking: DataFrame, label: str, figure: str) -> DataFrame:
-        return outputs.write_table(f"ranking_{name}", ranking).select(
+    def report(name: str, ranking: Callable[..., DataFrame], label: str, figure: str) -> DataFrame:
+        return warehouse.outputs.write_table(f"ranking_{name}", ranking(*tables)).select(
             F.lit(name).alias("report"),
             F.col("position").cast("bigint"),
             F.col(label).alias("label"),
-            F.col(figure).cast(PERCENT).alias("figure"),
+            F.col(figure).cast("decimal(25,2)").alias("figure"),
         )
 
-    return (
-        report("growth", fastest_growing(*tables), "razao_social", "crescimento_pct")
-        .union(report("states", biggest_states(*tables), "uf", "total_despesas_estado"))
-        .union(report("above_average", repeatedly_above_average(*tables), "razao_social", "trimestres_acima_media"))
-    )
+    with in_background(spark) as start:
+        growth = start(report, "growth", fastest_growing, "razao_social", "crescimento_pct")
+        states = start(report, "states", biggest_states, "uf", "total_despesas_estado")
+        above = start(report, "above_average", repeatedly_above_average, "razao_social", "trimestres_acima_media")
+    return growth.result().union(states.result()).union(above.result())

@@ -71,6 +71,10 @@ class TableStore:
             self._write(table, self.read(table), keep=[], key=key)
         return stored
 
+    def forget(self, table: str) -> None:
+        """Take a table out of the store, if it is there. Its files stay."""
+        self._tables.pop(table, None)
+
     def commit(self, batch: int | None = None) -> None:
         """Publish all changes at once, optionally as the result of a streaming micro-batch."""
         self._version += 1
@@ -78,6 +82,12 @@ class TableStore:
         manifest = {"version": self._version, "last_batch": self.last_batch, "tables": self._tables}
         (self._folder / "_manifests" / f"{self._version:012d}.json").create_text(json.dumps(manifest))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold none of the current rows. They can go once no job is running."""
+        in_use = {(table, folder.partition("/")[0]) for table in self._tables for folder in self._folders(table)}
+        written = ((table, name) for table in self._tables for name in (self._folder / table).names())
+        return [(self._folder / table / name).uri for table, name in written if (table, name) not in in_use]
+
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 

@@ -35,9 +35,13 @@ def run_stream(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataF
             # The stream's own state only advances if the rows are consumed.
             rows.write.format("noop").mode("append").save()
 
+    checkpoint = outputs.folder / "checkpoint"
+    if not checkpoint.exists() and outputs.open_store().last_batch >= 0:
+        # Batches would be numbered from 0 again, and new input would be taken for replays.
+        raise FileNotFoundError(f"The stream's tables are there, but its checkpoint {checkpoint.uri} is not.")
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
-        query = writer.start(checkpointLocation=(outputs.folder / "checkpoint").uri)
+        query = writer.start(checkpointLocation=checkpoint.uri)
     try:
         query.awaitTermination()
     finally:

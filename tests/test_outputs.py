@@ -3,6 +3,8 @@
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from balancete import jobs
@@ -107,7 +109,8 @@ def test_every_streamed_line_is_either_kept_or_quarantined(spark, awkward_dir, o
 
 def test_published_tables_and_their_width_report(spark, awkward_dir, out):
     facts = jobs.star_schema_publish(spark, awkward_dir, out)
-    assert_same_rows(stored(spark, out, "operadoras"), [row[:5] for row in sql_rows("registry_dedup", awkward_dir)])
+    never_bulk_loaded = [(*row[:5], None) for row in sql_rows("registry_dedup", awkward_dir)]
+    assert_same_rows(stored(spark, out, "operadoras"), never_bulk_loaded)
 
     summary = {row[:2]: row for row in stored(spark, out, "despesas_agregadas").collect()}
     for name, state, lines, total, _, deviation in sql_rows("stream_expense_summary", awkward_dir):
@@ -122,6 +125,14 @@ def test_published_tables_and_their_width_report(spark, awkward_dir, out):
     assert uncut.count() > 0
 
 
+def test_the_published_fact_is_partitioned_by_quarter_and_sorted_by_insurer(spark, awkward_dir, out):
+    jobs.star_schema_publish(spark, awkward_dir, out)
+    parts = [pq.ParquetFile(path).read() for path in Path(out, "tables", "despesas_consolidadas").rglob("part-*")]
+    assert len(parts) > 1
+    for part in map(pa.Table.to_pydict, parts):
+        assert len(set(part["data_evento"])) == 1 and part["registro_ans"] == sorted(part["registro_ans"])
+
+
 def test_refused_load_files_are_reported_with_their_reason(spark, awkward_dir, tmp_path):
     def reasons(job):
         out = str(tmp_path / job.__name__)

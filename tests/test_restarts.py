@@ -76,6 +76,19 @@ def test_a_stream_ignores_batch_borders_arrival_order_and_stops(spark, awkward_d
     expected.check(name, JOBS[name](spark, tables.path, out), awkward_dir)
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, empty_dir, out):
+    Outputs(spark, out).open_store().commit(batch=3)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        jobs.stream_registry_current(spark, empty_dir, out)
+
+
+def test_a_backlog_is_worked_off_in_several_micro_batches(spark, awkward_dir, out):
+    with patch("balancete.sources.tables.STREAM_BYTES_PER_CORE", 1):
+        totals = jobs.stream_restated_totals(spark, awkward_dir, out)
+    expected.check("stream_restated_totals", totals, awkward_dir)
+    assert Outputs(spark, out).open_store().last_batch == 3
+
+
 def test_a_late_row_takes_an_insurer_off_the_watch_list(spark, tables, out):
     days, columns = (date(2024, 1, 1), date(2024, 4, 1)), "registro_ans data_evento valor"
     tables.add("operadoras", [("big",), ("small",)], "registro_ans")
@@ -166,3 +179,22 @@ def test_summary_is_refreshed_month_by_month_without_rereading(spark, awkward_di
         expected.check("summary_incremental_refresh", change_log, awkward_dir)
     summary = outputs.open_store().read("summary").where("updated_at IS NOT NULL")
     assert_same_rows(summary.drop("total", "squares", "updated_at"), sql_rows("stream_expense_summary", awkward_dir))
+
+
+def test_warehouse_jobs_build_on_one_another_in_a_shared_folder(spark, tables, out):
+    def facts():
+        stored = Outputs(spark, out).open_store().read("despesas_consolidadas").collect()
+        assert len({fact.id for fact in stored}) == len(stored)
+        return sorted((fact.registro_ans, fact.valor) for fact in stored)
+
+    tables.add("registry_rows", [("a", "SP")], "registro_ans uf")
+    tables.add("statement_lines", [("a", "1"), ("b", "2")], "reg_ans vl_saldo_final")
+    files = [("i", "operadoras", b"header\nb,,,,RJ"), ("e", "despesas_consolidadas", b"header\nb,2024-02-01,9,")]
+    tables.add("load_files", files, "file_path target_table file_bytes")
+
+    for job in (jobs.star_schema_publish, jobs.bulk_load_insurers, jobs.registry_upsert, jobs.bulk_load_expenses):
+        job(spark, tables.path, out)
+    assert facts() == [("a", 1), ("b", 9)]
+    for job in (jobs.refiling_merge, jobs.bulk_load_expenses):
+        job(spark, tables.path, out)
+    assert facts() == [("a", 1), ("b", 2)]

@@ -65,6 +65,7 @@ def test_changes_show_only_once_they_are_committed(spark, out):
     store.append("table", frame(spark, [("c", 3)], PAIRS))
     store.commit()
     assert_same_rows(outputs.open_store().read("table"), [("a", 1), ("c", 3)])
+    assert_same_rows(spark.read.parquet(*store.unused_folders()), [("abandoned", 2)])
 
 
 def test_a_writer_that_was_overtaken_cannot_commit(spark, out):

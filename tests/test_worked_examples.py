@@ -125,6 +125,7 @@ def summary(spark):
         ({}, ["ALFA SAÚDE", "BETA"], (2, 1, 10, 1)),
         ({"search": "."}, ["ALFA SAÚDE", "BETA"], (2, 1, 10, 1)),
         ({"search": "saúde"}, ["ALFA SAÚDE"], (1, 1, 10, 1)),
+        ({"search": r"\Q."}, [], (0, 1, 10, 0)),
         ({"search": "saude"}, [], (0, 1, 10, 0)),
         ({"page": 2, "limit": 1}, ["BETA"], (2, 2, 1, 2)),
         ({"page": 2**31 - 1, "limit": 100}, [], (2, 2**31 - 1, 100, 1)),
