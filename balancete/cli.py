@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from balancete.jobs import JOBS
@@ -26,8 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in ``argv``, by default the program's own arguments."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
         return
 
     spark, job = build_session(arguments.master), JOBS[arguments.job]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 QUOTED = '"(?:[^"]+|"")*+"'
 _LINE_END = r"(?:\r?\n)"
 
+_USUAL_RECORD_BYTES = 100
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -26,9 +28,13 @@ class Dialect:
         return rf'(?:[^"\r\n]+|(?<![^{self.separator}\n]){QUOTED}|"|\r(?!\n))++'
 
     def blocks(self, text: Column, records_per_block: int) -> Column:
-        """Cut text at record boundaries into an array of pieces that can be read on their own."""
+        """Cut text at record boundaries into an array of pieces that can be read on their own.
+
+        A text of about one block's size is left whole, which saves looking for its records.
+        """
         record = f"{_LINE_END}*+(?:{self.record_pattern})?+{_LINE_END}?+"
-        return F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:{record}){{1,{records_per_block}}}+"), 0)
+        pieces = F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:{record}){{1,{records_per_block}}}+"), 0)
+        return F.when(F.octet_length(text) > records_per_block * _USUAL_RECORD_BYTES, pieces).otherwise(F.array(text))
 
     def first_record(self, text: Column) -> Column:
         """The first non-empty record, or null."""

@@ -49,7 +49,7 @@ def _decode_piece(piece: Column) -> Column:
 def unescape(text: Column) -> Column:
     """Decode named and numeric character entities such as ``&amp;`` and ``&#46;``."""
     pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
-    return F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
 def anchor_targets(html: Column | str) -> Column:

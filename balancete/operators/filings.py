@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import parse_amount, sum_or_zero
 from balancete.functions.periods import named_quarter
+from balancete.functions.repeats import has_repeats, word_of
 from balancete.functions.text import ascii_digits, strip
 from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
@@ -48,13 +49,11 @@ def distinct_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
     """Like :func:`filed_lines`, with each line once.
 
     Redeliveries are rare, and removing them from all lines would shuffle the whole table. So a
-    first pass marks line numbers in 64-bit words, to find the stretches of files that have more
-    rows than numbers. Only those are shuffled, unless they are too many to broadcast.
+    first pass finds the stretches of files in which a line number repeats. Only those are
+    shuffled, unless they are too many to broadcast.
     """
     marked = raw_lines.withColumn("stretch", F.expr("xxhash64(source_file, line_no >> 16)"))
-    words = marked.groupBy("stretch", F.expr("line_no >> 6")).agg(
-        F.expr("count(*) > bit_count(bit_or(1L << int(line_no & 63))) AS has_repeats")
-    )
+    words = marked.groupBy("stretch", word_of("line_no")).agg(has_repeats("line_no").alias("has_repeats"))
     suspects = Lookup(words.where("has_repeats").select("stretch").distinct(), "stretch")
     if not suspects.is_broadcast:
         return filed_lines(raw_lines, **values).distinct()

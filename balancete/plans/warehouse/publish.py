@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import AMOUNT, rounded_ratio
 from balancete.functions.periods import named_quarter
+from balancete.functions.repeats import has_repeats, word_of
 from balancete.functions.statistics import stddev_of_moments
 from balancete.functions.widths import WIDTHS, too_wide, width_fault
 from balancete.operators.cleaning import consolidate
@@ -66,20 +67,17 @@ def wide_values(table: str, rows: DataFrame, key: str) -> DataFrame:
 
 def check_keys(facts: DataFrame, dimension: DataFrame) -> None:
     """Raise :class:`IntegrityError` unless both primary keys are sound and no fact is an orphan."""
-    fact_keys = facts.select("registro_ans").dropna().distinct()
+    bad_keys = dimension.groupBy("registro_ans").count().where("count > 1 OR registro_ans IS NULL")
+    id_runs = facts.groupBy(word_of("id")).agg(has_repeats("id").alias("is_bad"), F.min("id").alias("id"))
+    orphan_keys = facts.select("registro_ans").dropna().distinct().join(dimension, "registro_ans", "anti")
     faults = (
-        _bad_keys(dimension, "registro_ans")
-        .union(_bad_keys(facts, "id"))
-        .union(fact_keys.join(dimension, "registro_ans", "anti").selectExpr("'orphan key ' || registro_ans"))
+        bad_keys.select(F.format_string("null or repeated registro_ans %s", "registro_ans").alias("fault"))
+        .union(id_runs.where("is_bad").select(F.format_string("null or repeated id %s, or one just above", "id")))
+        .union(orphan_keys.select(F.format_string("orphan key %s", "registro_ans")))
     )
     count, example = faults.agg(F.count("*"), F.min("fault")).first()
     if count:
-        raise IntegrityError(f"{count} key violation(s), such as: {example}")
-
-
-def _bad_keys(rows: DataFrame, key: str) -> DataFrame:
-    bad = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-    return bad.select(F.format_string(f"null or repeated {key} %s", key).alias("fault"))
+        raise IntegrityError(f"At least {count} key violation(s), such as: {example}")
 
 
 def star_schema_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

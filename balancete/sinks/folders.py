@@ -30,6 +30,11 @@ class SharedPath:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
+    def file_size(self) -> int:
+        """The size in bytes if the path is a file, else 0."""
+        file_system, path = self.resolve()
+        return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else 0
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
         file_system, path = self.resolve()

@@ -27,10 +27,13 @@ SCHEMAS = {
 # A backlog of streamed files is worked off in micro-batches of about this much per core.
 STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
+SPREAD_ABOVE_BYTES = 2 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    path = SharedPath(spark, f"{data_dir}/{table}.parquet")
+    return _spread_contents(spark.read.schema(SCHEMAS[table]).parquet(path.uri), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,7 +41,18 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a path to a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    return _spread_contents(rows, SharedPath(spark, f"{data_dir}/{table}.parquet"))
+
+
+def _spread_contents(rows: DataFrame, path: SharedPath) -> DataFrame:
+    """Deal out a table of pages or files if it is one large Parquet file.
+
+    Its few, heavy rows tend to share a single row group, which only one task can read. A table
+    that is a folder of files is parallel as it is.
+    """
+    has_contents = "file_bytes" in rows.columns or "html" in rows.columns
+    return rows.repartition(rows.columns[0]) if has_contents and path.file_size() > SPREAD_ABOVE_BYTES else rows
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

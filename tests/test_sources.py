@@ -5,6 +5,8 @@ import random
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from balancete.sources.headed_csv import cut_into_blocks
 from balancete.sources.load_files import load_records
 from balancete.sources.registry_files import registry_records
 from balancete.sources.statements import large_statement_records, statement_records
-from balancete.sources.tables import read_folder
+from balancete.sources.tables import read_folder, read_table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, zipped
 
@@ -60,9 +62,9 @@ def test_a_stray_quote_does_not_hold_back_the_rest_of_a_member(spark, small_bloc
 
 
 def test_registry_records_keep_their_order_across_blocks(spread_spark, small_blocks):
-    content = "REGISTRO;CNPJ;RAZAO;UF;MODALIDADE\n" + "".join(f"{n}\n" for n in range(100))
+    content = "REGISTRO;CNPJ;RAZAO;UF;MODALIDADE\n" + "".join(f"{n}\n" for n in range(400))
     records = registry_records(frame(spread_spark, [("s", content.encode())], "site string, file_bytes binary"))
-    assert [int(row.registro_ans) for row in records.orderBy("place").collect()] == list(range(100))
+    assert [int(row.registro_ans) for row in records.orderBy("place").collect()] == list(range(400))
 
 
 def test_only_the_first_record_of_a_large_load_file_is_skipped(spark, small_blocks):
@@ -127,3 +129,11 @@ def test_large_files_are_split_and_each_read_by_its_own_header(spark, tmp_path):
     wanted = [record for content in contents.values() for record in brute_force.statement_records(content)]
     assert_same_rows(records.drop("file_path"), wanted)
     assert records.select(F.spark_partition_id()).distinct().count() > len(contents)
+
+
+def test_a_single_row_group_of_files_is_dealt_out(spread_spark, tmp_path):
+    rng = random.Random(8)
+    files = [{"file_path": str(n), "file_bytes": rng.randbytes(50_000)} for n in range(60)]
+    pq.write_table(pa.Table.from_pylist(files), tmp_path / "statement_files.parquet")
+    table = read_table(spread_spark, str(tmp_path), "statement_files")
+    assert table.select(F.spark_partition_id()).distinct().count() == 4
