@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # How file names and links name a quarter: 2T2024 is the second quarter (trimestre) of 2024.
 QUARTER_NAME = "[1-4][Tt]20[0-9]{2}"
 
+_YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
@@ -37,12 +38,16 @@ def quarter_number(day: Column | str) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``. Other text and impossible dates give null."""
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def parse_statement_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` (with or without a time), ``dd/MM/yyyy`` or ``yyyy/MM/dd``; else null."""
-    iso = F.regexp_replace(F.trim(text), rf"\A(\d{{4}}-\d\d-\d\d) {_TIME_OF_DAY}\z", "$1")
-    iso = F.regexp_replace(iso, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
-    iso = F.regexp_replace(iso, r"\A(\d{4})/(\d\d)/(\d\d)\z", "$1-$2-$3")
-    return parse_iso_date(iso)
+    text = F.trim(text)
+    day_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return (
+        F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d(?: {_TIME_OF_DAY})?\z"), text.substr(1, 10))
+        .when(text.rlike(rf"\A\d\d/\d\d/{_YEAR}\z"), day_first)
+        .when(text.rlike(rf"\A{_YEAR}/\d\d/\d\d\z"), F.translate(text, "/", "-"))
+        .try_cast("date")
+    )

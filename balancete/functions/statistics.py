@@ -38,10 +38,10 @@ def stddev_of_moments() -> Column:
     The squares are first centred on the mean in whole cents, in exact arithmetic. That avoids
     the cancellation which ruins the textbook formula for large, nearly equal amounts.
     """
-    centre = "CAST(total / lines AS decimal(20,2))"
+    centre = "CAST(try_divide(double(total), lines) AS decimal(20,2))"
     rest = f"(total - {centre} * lines)"
-    scatter = f"double(squares - {centre} * (total + {rest})) - pow({rest}, 2) / lines"
-    return F.expr(f"IF(lines > 1, sqrt(greatest({scatter}, 0) / (lines - 1)), 0)")
+    scatter = f"double(squares - {centre} * (total + {rest})) - try_divide(pow({rest}, 2), lines)"
+    return F.expr(f"sqrt(greatest(try_divide({scatter}, lines - 1), 0))")
 
 
 def binned_quantiles(value: str, *shares: float) -> Column:

@@ -34,12 +34,27 @@ def with_position(
         rows.orderBy(*within, *order).withColumns({"_piece": piece, "_row": F.monotonically_increasing_id()}),
         last_range=F.max("_piece.range"),
     )
-    if not (measured["last_range"] or within or running_total_of):
-        return ranged.select(*rows.columns, F.expr("_row + 1 AS position"))
-
     weight = F.col(running_total_of) if running_total_of else F.lit(0)
+    so_far = Window.partitionBy("_piece").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    if measured["last_range"]:
+        shifts = _shifts(ranged, weight)
+        # Without groups there is one shift per shuffle partition.
+        placed = ranged.join(shifts if within else F.broadcast(shifts), "_piece")
+    else:
+        # The rows were few enough for one range, so no piece has another before it.
+        first_row = F.min("_row").over(so_far) if within else F.lit(0)
+        placed = ranged.withColumns({"_shift": 1 - first_row, "_carried": F.lit(0)})
+
+    added = [F.expr("_row + _shift AS position")]
+    if running_total_of:
+        added.append((F.col("_carried") + F.sum(weight).over(so_far)).cast(TOTAL).alias("running_total"))
+    return placed.select(*rows.columns, *added)
+
+
+def _shifts(ranged: DataFrame, weight: Column) -> DataFrame:
+    """Per piece, what turns its row numbers into positions, and the weight of its group before it."""
     earlier = Window.partitionBy("_piece.group").orderBy("_piece.range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
+    return (
         ranged.groupBy("_piece")
         .agg(F.count("*").alias("size"), F.min("_row").alias("first_row"), F.sum(weight).alias("weight"))
         .select(
@@ -48,11 +63,3 @@ def with_position(
             or_zero(F.sum("weight").over(earlier)).alias("_carried"),
         )
     )
-    # Without groups there is one shift per shuffle partition.
-    placed = ranged.join(shifts if within else F.broadcast(shifts), "_piece")
-
-    added = [F.expr("_row + _shift AS position")]
-    if running_total_of:
-        so_far = Window.partitionBy("_piece").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-        added.append((F.col("_carried") + F.sum(weight).over(so_far)).cast(TOTAL).alias("running_total"))
-    return placed.select(*rows.columns, *added)
