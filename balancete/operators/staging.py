@@ -1,5 +1,7 @@
 """Ways to keep Spark from doing the same work twice."""
 
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 
 from balancete.sinks.folders import scratch_folder
 
+OBSERVATION_WAIT_SECONDS = 5
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared folder and return them as stored.
@@ -21,9 +25,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and compute the named aggregates over all rows on the way."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return staged, observation.get
+    named = [value.alias(name) for name, value in aggregates.items()]
+    observation, delivered = Observation(), SimpleQueue()
+    staged = stage(rows.observe(observation, *named))
+    # Observed values travel on Spark's event queue, which drops events on a very busy cluster.
+    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return staged, delivered.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return staged, staged.agg(*named).first().asDict()
 
 
 def evaluate_once(rows: DataFrame, /, **columns: Column) -> DataFrame:

@@ -40,7 +40,7 @@ def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore) ->
 
     The lines and their entries in ``finished_archives`` are committed together, so an archive is
     never landed twice. Links that can't be used go to ``unusable_links`` and are tried again by
-    the next run.
+    the next run. To save a very large backfill in steps, pass a part of the links at a time.
     """
     pending = links.select(*_ARCHIVE).distinct()
     if "finished_archives" in store:

@@ -24,8 +24,8 @@ from balancete.sources.headed_csv import ENCODING
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 512 * 1024
-# A quote that is still open after this much text is taken to be a stray one.
-MAX_QUOTED_BYTES = 16 * 1024 * 1024
+# A record that is still open after this much text has a stray quote or no line end, and is cut.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 
 _RECORD = re.compile(SEMICOLONS.record_pattern)
@@ -124,8 +124,8 @@ def _cut_at_records(stream: IO[bytes]) -> Iterator[bytes]:
     pending = stream.read(BLOCK_BYTES)
     while following := stream.read(BLOCK_BYTES):
         end = _FINISHED_RECORDS.match(pending).end()
-        if len(pending) - end > MAX_QUOTED_BYTES:
-            end = pending.rfind(b"\n") + 1
+        if len(pending) - end > MAX_RECORD_BYTES:
+            end = pending.rfind(b"\n") + 1 or len(pending)
         yield pending[:end]
         pending = pending[end:] + following
     yield pending

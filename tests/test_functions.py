@@ -102,6 +102,7 @@ def test_a_ratio_just_below_a_half_is_not_rounded_twice(spark):
 
 
 def test_tax_id_verdicts(spark):
+    # The tax ids are made up for the test.
     verdicts = {
         "ok": ["11222333000181", "00000000000191", "11.222.333/0001-81", "x11222333000181y", "00000009000100"],
         "first_check": ["11222333000171"],

@@ -148,7 +148,7 @@ def test_every_registry_record_belongs_to_one_entity(spark, data_dir):
 
 
 def test_entities_survive_dirt_but_relatives_stay_apart(spark):
-    # The typos and the garbled name are made up for the test.
+    # The companies, their tax ids, the typos and the garbled name are made up for the test.
     name, tax_id = "COOPERATIVA MÉDICA VALE DO RIO DOCE LTDA", "11222333000181"
     companies = {
         "a": [

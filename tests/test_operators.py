@@ -5,11 +5,13 @@ import random
 from collections import Counter
 from decimal import Decimal
 from itertools import accumulate, combinations
+from threading import Event
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from balancete.operators import lookup
+from balancete.operators import lookup, staging
 from balancete.operators.components import connected_components
 from balancete.operators.filings import distinct_lines
 from balancete.operators.lookup import Lookup
@@ -21,6 +23,12 @@ from balancete.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 
+def test_staged_rows_are_measured_even_if_the_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    monkeypatch.setattr(staging, "OBSERVATION_WAIT_SECONDS", 0.1)
+    assert staging.stage_and_measure(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 def skewed_facts(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 100 END AS key"
     return spark.range(0, 6000, numPartitions=12).selectExpr("id", key)

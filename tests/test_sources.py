@@ -54,7 +54,7 @@ def test_one_large_member_is_streamed_out_in_blocks(spark, small_blocks):
 
 
 def test_a_stray_quote_does_not_hold_back_the_rest_of_a_member(spark, small_blocks, monkeypatch):
-    monkeypatch.setattr(archives, "MAX_QUOTED_BYTES", 200)
+    monkeypatch.setattr(archives, "MAX_RECORD_BYTES", 200)
     content = b'REG_ANS;VL_SALDO_FINAL\n"open;1\n' + b"100;2\n" * 500
     blocks = unpack_archives(frame(spark, [("f", zipped({"m.csv": content}))], FILES))
     assert blocks.agg(F.max(F.length("block"))).first()[0] < 400

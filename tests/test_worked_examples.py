@@ -1,4 +1,4 @@
-"""Small cases whose results were worked out by hand."""
+"""Small cases whose results were worked out by hand. The companies and their tax ids are made up."""
 
 from datetime import date
 from decimal import Decimal
