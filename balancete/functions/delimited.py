@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Repeated groups are possessive: they neither backtrack nor recurse, however long a field is.
-QUOTED = '"(?:[^"]+|"")*+"'
+_QUOTED = '"(?:[^"]+|"")*+"'
 _LINE_END = r"(?:\r?\n)"
 
 _USUAL_RECORD_BYTES = 100
@@ -25,7 +25,12 @@ class Dialect:
     @property
     def record_pattern(self) -> str:
         """Matches a non-empty record. A quote only opens at the start of a field."""
-        return rf'(?:[^"\r\n]+|(?<![^{self.separator}\n]){QUOTED}|"|\r(?!\n))++'
+        return rf'(?:[^"\r\n]+|(?<![^{self.separator}\n]){_QUOTED}|"|\r(?!\n))++'
+
+    @property
+    def finished_record_pattern(self) -> str:
+        """Matches a record up to its line feed, but not one that a piece of text breaks off in."""
+        return rf'(?:[^"\n]+|(?<![^{self.separator}\n]){_QUOTED}|(?<=[^{self.separator}\n])")*+\n'
 
     def blocks(self, text: Column, records_per_block: int) -> Column:
         """Cut text at record boundaries into an array of pieces that can be read on their own.
@@ -48,13 +53,13 @@ class Dialect:
 
     def raw_fields(self, record: Column) -> Column:
         """The array of a record's fields, still in their quotes."""
-        field = f"((?:{QUOTED})?+[^{self.separator}]*){self.separator}"
+        field = f"((?:{_QUOTED})?+[^{self.separator}]*){self.separator}"
         quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(self.separator)), F.lit(field), 1)
         return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, self.separator))
 
     def is_well_quoted(self, record: Column) -> Column:
         """Whether every field is either wholly quoted or free of quotes."""
-        field = f'(?:{QUOTED}|[^"{self.separator}]*+)'
+        field = f'(?:{_QUOTED}|[^"{self.separator}]*+)'
         return record.rlike(rf"\A{field}(?:{self.separator}{field})*+\z")
 
 

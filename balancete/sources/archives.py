@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from balancete.functions.delimited import QUOTED, SEMICOLONS
+from balancete.functions.delimited import SEMICOLONS
 from balancete.sources.headed_csv import ENCODING
 
 # The task code travels with the job, so executors don't need this package installed.
@@ -29,7 +29,9 @@ MAX_RECORD_BYTES = 16 * 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 
 _RECORD = re.compile(SEMICOLONS.record_pattern)
-_FINISHED_RECORDS = re.compile(rf'(?:(?:[^"\n]++|(?<![^;\n]){QUOTED}|(?<=[^;\n])")*+\n)*+'.encode())
+_FINISHED_RECORDS = re.compile(f"(?:{SEMICOLONS.finished_record_pattern})*+".encode())
+# Whether this quote closes a field or is a stray one, no field is open after it.
+_CERTAIN_RECORD_END = re.compile(rb'[^";\n]"\r?\n')
 
 _UNPACKED = pa.schema(
     {
@@ -123,9 +125,17 @@ def _cut_at_records(stream: IO[bytes]) -> Iterator[bytes]:
     """Read a stream in pieces that end with a record, never inside a quoted field."""
     pending = stream.read(BLOCK_BYTES)
     while following := stream.read(BLOCK_BYTES):
-        end = _FINISHED_RECORDS.match(pending).end()
+        end = _end_of_last_record(pending)
         if len(pending) - end > MAX_RECORD_BYTES:
             end = pending.rfind(b"\n") + 1 or len(pending)
         yield pending[:end]
         pending = pending[end:] + following
     yield pending
+
+
+def _end_of_last_record(text: bytes) -> int:
+    """Where the last finished record ends. Following the quotes from the start is the last resort."""
+    if b'"' not in text:
+        return text.rfind(b"\n") + 1
+    certain = _CERTAIN_RECORD_END.search(text, len(text) - BLOCK_BYTES // 8)
+    return _FINISHED_RECORDS.match(text, certain.end() if certain else 0).end()

@@ -18,6 +18,8 @@ from balancete.operators.staging import evaluate_once
 ENCODING = "ISO-8859-1"
 RECORDS_PER_BLOCK = 5000
 
+_USUAL_HEADER_BYTES = 4096
+
 # The field values that mean "missing", as in pandas.
 MISSING_WORDS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -27,7 +29,12 @@ MISSING_WORDS = (
 
 def with_header(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Add ``header``, the first non-empty record of ``file_bytes``, or null."""
-    return evaluate_once(files, header=SEMICOLONS.first_record(F.decode("file_bytes", encoding)))
+    # The whole file is decoded only if its first record doesn't end early on. In Latin-1, a
+    # character is a byte.
+    start = F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), "ISO-8859-1")
+    header_end = F.length(F.regexp_substr(start, F.lit(rf"\A[\r\n]*+{SEMICOLONS.finished_record_pattern}")))
+    enough = F.coalesce(F.substr("file_bytes", F.lit(1), header_end), "file_bytes")
+    return evaluate_once(files, header=SEMICOLONS.first_record(F.decode(enough, encoding)))
 
 
 def cut_into_blocks(files: DataFrame, encoding: str = ENCODING) -> DataFrame:

@@ -8,12 +8,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from balancete.functions.delimited import SEMICOLONS
 from balancete.jobs import extracted_files_to_summary
 from balancete.sources import archives, headed_csv, load_files
 from balancete.sources.archives import inspect_archives, unpack_archives
-from balancete.sources.headed_csv import cut_into_blocks
+from balancete.sources.headed_csv import cut_into_blocks, with_header
 from balancete.sources.load_files import load_records
 from balancete.sources.registry_files import registry_records
 from balancete.sources.statements import large_statement_records, statement_records
@@ -53,6 +56,21 @@ def test_one_large_member_is_streamed_out_in_blocks(spark, small_blocks):
     assert_same_rows(statement_records(blocks, "file_path").drop("file_path"), brute_force.statement_records(content))
 
 
+@given(texts=st.lists(st.text('aaa;""\n\n\r', max_size=150), min_size=100, max_size=200))
+def test_cutting_a_member_never_changes_its_records(spark, small_blocks, texts):
+    files = frame(spark, [(text, zipped({"m.csv": text * 5})) for text in set(texts)], FILES)
+    cut = unpack_archives(files).select("file_path", F.explode(SEMICOLONS.records("block")))
+    assert_same_rows(cut, files.select("file_path", F.explode(SEMICOLONS.records(F.repeat("file_path", 5)))))
+
+
+def test_a_header_is_found_however_late_it_ends(spark):
+    headers = ["é;b", "x" * 9000, 'a;"' + "line\n" * 2000 + '"']
+    texts = [(header, before + header + "\n1;2\n") for header in headers for before in ("", "\n" * 5000)]
+    texts += [("no line end", "no line end"), (None, "\r\n")]
+    files = frame(spark, [(header, text.encode("latin-1")) for header, text in texts], FILES)
+    assert all(row.header == row.file_path for row in with_header(files).collect())
+
+
 def test_a_stray_quote_does_not_hold_back_the_rest_of_a_member(spark, small_blocks, monkeypatch):
     monkeypatch.setattr(archives, "MAX_RECORD_BYTES", 200)
     content = b'REG_ANS;VL_SALDO_FINAL\n"open;1\n' + b"100;2\n" * 500
