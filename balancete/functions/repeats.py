@@ -13,6 +13,11 @@ def word_of(number: str) -> Column:
     return F.shiftright(number, 6)
 
 
+def bit_of(number: str) -> Column:
+    """The bit that stands for a column's number in its run."""
+    return F.expr(f"1L << int({number} & 63)")
+
+
 def has_repeats(number: str) -> Column:
     """Aggregate the rows of one such run to whether they outnumber their distinct numbers."""
-    return F.expr(f"count(*) > bit_count(coalesce(bit_or(1L << int({number} & 63)), 0))")
+    return F.count("*") > F.bit_count(F.coalesce(F.bit_or(bit_of(number)), F.lit(0)))

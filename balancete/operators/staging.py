@@ -1,5 +1,6 @@
 """Ways to keep Spark from doing the same work twice."""
 
+from collections.abc import Mapping
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any
@@ -11,23 +12,32 @@ from balancete.sinks.folders import scratch_folder
 
 OBSERVATION_WAIT_SECONDS = 5
 
+# Parquet options for rows so large that many tasks should read what one has written.
+SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
 
-def stage(rows: DataFrame) -> DataFrame:
+
+def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Write rows to the cluster's shared folder and return them as stored.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     result is compressed, can be read by column, and tells the optimizer its true size.
     """
     folder = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(folder.uri)
+    rows.write.options(**(options or {})).parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_and_measure(
+    rows: DataFrame, options: Mapping[str, Any] | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and compute the named aggregates over all rows on the way."""
     named = [value.alias(name) for name, value in aggregates.items()]
     observation, delivered = Observation(), SimpleQueue()
-    staged = stage(rows.observe(observation, *named))
+    staged = stage(rows.observe(observation, *named), options)
     # Observed values travel on Spark's event queue, which drops events on a very busy cluster.
     Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
     try:

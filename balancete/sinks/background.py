@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Callable, *arguments: object) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments))
             return started[-1]
 
         yield start

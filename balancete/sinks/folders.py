@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +12,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list["SharedPath"]] = ContextVar("made_in_scope")
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -52,7 +57,11 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small file that appears complete or not at all. It must not exist yet."""
+        """Create a small file that appears complete or not at all. It must not exist yet.
+
+        That keeps out a second writer only where a rename refuses to overwrite, as on HDFS. On an
+        object store, two that arrive at the same moment can both succeed.
+        """
         file_system, path = self.resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
@@ -82,14 +91,29 @@ def shared_root(spark: SparkSession) -> SharedPath:
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """Make a new, empty folder for intermediate rows. It is removed when the application ends."""
+    """Make a new, empty folder for intermediate rows. It goes with its scope, or else the application."""
     folder = fresh_folder(spark, "scratch")
     file_system, path = folder.resolve()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, remove the scratch folders made in it. Their rows can't be read afterwards."""
+    made: list[SharedPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in (folder.resolve() for folder in made):
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> SharedPath:
     """An unused path in this application's part of the shared folder."""
     return shared_root(spark) / f"balancete-{spark.sparkContext.applicationId}" / f"{label}-{uuid.uuid4().hex}"

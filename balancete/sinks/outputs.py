@@ -55,9 +55,9 @@ class Outputs:
         _replacing(documents).json((self.folder / name).uri, ignoreNullFields=False)
         return self.folder.spark.read.schema(documents.schema).json((self.folder / name).uri, mode="FAILFAST")
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return its rows as stored."""
-        _replacing(rows).parquet((self.folder / name).uri)
+        _replacing(rows).partitionBy(*partition_by).parquet((self.folder / name).uri)
         return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).uri)
 
     def open_store(self) -> TableStore:

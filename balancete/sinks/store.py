@@ -7,7 +7,9 @@ Nothing is ever modified or deleted; what a stopped run wrote is simply never li
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from balancete.sinks.folders import SharedPath
 
-# An upserted table is rewritten as one folder once it has this many.
+# An upserted table, or a partition of one, is rewritten as one folder once it has this many.
 MAX_UPSERT_FOLDERS = 8
 
 _WRITE = "write_id"
@@ -34,20 +36,24 @@ class TableStore:
         manifest = json.loads((folder / "_manifests" / names[-1]).read_text()) if names else {}
         self._version: int = manifest.get("version", 0)
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._writes = count()
         self.last_batch: int = manifest.get("last_batch", -1)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned rows."""
+    def read(self, table: str, partitions: Iterable | None = None) -> DataFrame:
+        """The table, or the partitions with the given values, as it is now. Later changes don't affect the rows."""
         if table not in self:
             raise FileNotFoundError(f"There is no table {table} in {self._folder.uri}")
         entry = self._tables[table]
         schema, key = StructType.fromJson(entry["schema"]), entry["key"]
-        rows = self._scan(table, schema, entry["folders"])
-        if key and len(entry["folders"]) > 1:
-            return rows.groupBy(*key).agg(F.max_by(F.struct(*schema.names), _WRITE).alias("row")).select("row.*")
+        folders = entry["folders"] if partitions is None else self._folders_of(table, partitions)
+        rows = self._scan(table, schema, folders)
+        if key and len(folders) > len(set(map(_partition_of, folders))):
+            # The keys come from the grouping itself, so that filters on them reach the scan.
+            values = F.struct(*(name for name in schema.names if name not in key))
+            rows = rows.groupBy(*key).agg(F.max_by(values, _WRITE).alias("_newest")).select(*key, "_newest.*")
         return rows.select(*schema.names)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -60,15 +66,17 @@ class TableStore:
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
         """Swap the partitions with the given values for ``rows``. The others keep their files."""
-        replaced = tuple(f"/{partition_by}={value}" for value in values)
-        untouched = [folder for folder in self._folders(table) if not folder.endswith(replaced)]
-        self._write(table, rows, keep=untouched, partition_by=partition_by)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``rows``, each superseding the stored row with its key, and return them as stored."""
-        stored = self._write(table, rows, keep=self._folders(table), key=key)
-        if len(self._folders(table)) >= MAX_UPSERT_FOLDERS:
-            self._write(table, self.read(table), keep=[], key=key)
+        self._write(table, rows, keep=self._folders_beside(table, values), partition_by=partition_by)
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None) -> DataFrame:
+        """Add ``rows``, each superseding the stored row with its key, and return them as stored.
+
+        ``partition_by`` must be a part of the key. Partitions that get no rows are never rewritten.
+        """
+        stored = self._write(table, rows, self._folders(table), partition_by, key)
+        writes = Counter(map(_partition_of, self._folders(table)))
+        if scattered := [partition for partition, number in writes.items() if number >= MAX_UPSERT_FOLDERS]:
+            self._write(table, self.read(table, scattered), self._folders_beside(table, scattered), partition_by, key)
         return stored
 
     def forget(self, table: str) -> None:
@@ -91,11 +99,18 @@ class TableStore:
     def _folders(self, table: str) -> list[str]:
         return self._tables[table]["folders"] if table in self else []
 
+    def _folders_of(self, table: str, partitions: Iterable) -> list[str]:
+        wanted = set(map(str, partitions))
+        return [folder for folder in self._folders(table) if _partition_of(folder) in wanted]
+
+    def _folders_beside(self, table: str, partitions: Iterable) -> list[str]:
+        return sorted(set(self._folders(table)) - set(self._folders_of(table, partitions)))
+
     def _write(
         self, table: str, rows: DataFrame, keep: list[str], partition_by: str | None = None, key: Sequence[str] = ()
     ) -> DataFrame:
         # Names sort in the order of writing, which is how the newest upserted row is recognised.
-        name = f"{_WRITE}={self._version:012d}-{len(keep):06d}-{uuid.uuid4().hex}"
+        name = f"{_WRITE}={self._version:012d}-{next(self._writes):06d}-{uuid.uuid4().hex}"
         target = self._folder / table / name
         rows.write.parquet(target.uri, partitionBy=partition_by)
         if partition_by:
@@ -109,3 +124,8 @@ class TableStore:
         root = self._folder / table
         reader = root.spark.read.schema(StructType(list(schema)).add(_WRITE, "string")).option("basePath", root.uri)
         return reader.parquet(*((root / folder).uri for folder in folders))
+
+
+def _partition_of(folder: str) -> str:
+    """The partition value that a listed folder holds; empty if its table has no partitions."""
+    return folder.partition("/")[2].partition("=")[2]
