@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 _QUOTED = '"(?:[^"]+|"")*+"'
 _LINE_END = r"(?:\r?\n)"
 
-_USUAL_RECORD_BYTES = 100
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -32,15 +30,6 @@ class Dialect:
         """Matches a record up to its line feed, but not one that a piece of text breaks off in."""
         return rf'(?:[^"\n]+|(?<![^{self.separator}\n]){_QUOTED}|(?<=[^{self.separator}\n])")*+\n'
 
-    def blocks(self, text: Column, records_per_block: int) -> Column:
-        """Cut text at record boundaries into an array of pieces that can be read on their own.
-
-        A text of about one block's size is left whole, which saves looking for its records.
-        """
-        record = f"{_LINE_END}*+(?:{self.record_pattern})?+{_LINE_END}?+"
-        pieces = F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:{record}){{1,{records_per_block}}}+"), 0)
-        return F.when(F.octet_length(text) > records_per_block * _USUAL_RECORD_BYTES, pieces).otherwise(F.array(text))
-
     def first_record(self, text: Column) -> Column:
         """The first non-empty record, or null."""
         return F.regexp_substr(text, F.lit(self.record_pattern))

@@ -38,10 +38,14 @@ def with_cnpj_flag(insurers: DataFrame) -> DataFrame:
     return insurers.withColumn("cnpj_valido", is_valid_cnpj("cnpj"))
 
 
-def consolidate(lines: DataFrame, insurers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def known_insurers(insurers: DataFrame, within: Sequence[str] = ()) -> Lookup:
+    """The master records whose positive lines are expenses."""
+    return Lookup(insurers.where(~has_placeholder_name()), *within, "registro_ans")
+
+
+def consolidate(lines: DataFrame, insurers: DataFrame) -> DataFrame:
     """The expenses among typed lines, with all columns of their insurer's master record."""
-    known = Lookup(insurers.where(~has_placeholder_name()), *within, "registro_ans")
-    return known.join(lines.where("valor > 0"))
+    return known_insurers(insurers).join(lines.where("valor > 0"))
 
 
 def expenses_per_insurer(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.cleaning import consolidate, typed_lines, with_cnpj_flag
+from balancete.operators.cleaning import known_insurers, typed_lines, with_cnpj_flag
+from balancete.operators.lookup import Lookup
 from balancete.operators.ranking import with_position
 from balancete.operators.registry import master_records
 from balancete.operators.staging import stage
@@ -13,10 +14,11 @@ from balancete.operators.summary import summarise_expenses, summary_order
 from balancete.plans.inputs import current_insurers
 from balancete.sinks.background import in_background
 from balancete.sinks.exports import CONSOLIDATED_HEADER, export_consolidated, export_summary
+from balancete.sinks.folders import scratch_scope
 from balancete.sinks.outputs import Outputs
 from balancete.sources.archives import unpack_archives
 from balancete.sources.headed_csv import cut_into_blocks
-from balancete.sources.portals import inspect_linked_archives, newest_usable, site_of, with_file_bytes
+from balancete.sources.portals import archive_links, open_newest, site_of
 from balancete.sources.registry_files import find_registry_files, registry_records, unreadable_registries
 from balancete.sources.statements import skipped_archives, skipped_files, statement_records
 from balancete.sources.tables import read_statement_files, read_table
@@ -26,37 +28,38 @@ def run_from_portals(
     listings: DataFrame, files: DataFrame, outputs: Outputs, years: int = 3, archives_per_site: int = 3
 ) -> DataFrame:
     """Consolidate each site's newest archives against its own registry; see :func:`portal_to_exports`."""
-    with in_background(files.sparkSession) as start:
-        finding_registries = start(lambda: stage(find_registry_files(listings, files)))
-        inspected = stage(inspect_linked_archives(listings, files, years))
-        chosen = newest_usable(inspected, archives_per_site).select("site", "slot", "link")
-        blocks = stage(unpack_archives(with_file_bytes(chosen, files)))
-        registries = finding_registries.result()
-        start(lambda: outputs.write_table("skipped", _skip_report(listings, registries, inspected, blocks)))
-
+    with scratch_scope(), in_background(files.sparkSession) as start:
+        unpacking = start(open_newest, archive_links(listings, years), files, unpack_archives, archives_per_site)
+        registries = stage(find_registry_files(listings, files))
         insurers = master_records(registry_records(registries), within=["site"], order="place")
-        records = statement_records(blocks, "site", "slot")
-        return _consolidate_and_export(records, insurers, outputs, within=["site"], compressed_copy=True)
+        known, blocks = known_insurers(with_cnpj_flag(insurers), within=["site"]), unpacking.result()
+        start(lambda: outputs.write_table("skipped", _skip_report(listings, registries, blocks)))
+        expenses = _write_expenses(statement_records(blocks, "site"), known, outputs, within=["site"])
+    return _export(expenses, outputs, within=["site"], compressed_copy=True)
 
 
-def _consolidate_and_export(
-    records: DataFrame, insurers: DataFrame, outputs: Outputs, within: Sequence[str], compressed_copy: bool
-) -> DataFrame:
-    """Write the expenses among statement records and their exports, and return the ranked summary."""
-    flagged = consolidate(typed_lines(records, "valor_txt"), with_cnpj_flag(insurers), within)
-    expenses = outputs.write_table("expenses", flagged.select(*within, *CONSOLIDATED_HEADER, "cnpj_valido"))
-    with in_background(records.sparkSession) as start:
+def _write_expenses(records: DataFrame, known: Lookup, outputs: Outputs, within: Sequence[str]) -> DataFrame:
+    """Write the expenses among statement records, parsing the files' text only once."""
+    lines = typed_lines(records, "valor_txt").where("valor > 0").select(*within, "registro_ans", "valor")
+    flagged = known.join(lines if known.is_broadcast else stage(lines))
+    return outputs.write_table("expenses", flagged.select(*within, *CONSOLIDATED_HEADER, "cnpj_valido"))
+
+
+def _export(expenses: DataFrame, outputs: Outputs, within: Sequence[str], compressed_copy: bool) -> DataFrame:
+    """Write the exports, and return the ranked summary."""
+    with in_background(expenses.sparkSession) as start:
         start(export_consolidated, outputs, expenses, compressed_copy)
         ranked = with_position(summarise_expenses(expenses, within), summary_order(), within)
         export_summary(outputs, ranked.orderBy(*summary_order(), *within))
     return ranked
 
 
-def _skip_report(listings: DataFrame, registries: DataFrame, inspected: DataFrame, blocks: DataFrame) -> DataFrame:
+def _skip_report(listings: DataFrame, registries: DataFrame, blocks: DataFrame) -> DataFrame:
     """What was passed over: rows of ``kind`` (site, archive or file), ``site``, ``link``, ``reason``."""
     sites = listings.select(site_of("url").alias("site")).dropna().distinct()
     without_page = sites.join(registries, "site", "anti").withColumn("reason", F.lit("no_registry_page"))
-    without_archive = sites.join(inspected.where("outcome = 'usable'"), "site", "anti")
+    usable = blocks.where("outcome = 'usable'")
+    without_archive = sites.join(usable.select("site").distinct(), "site", "anti")
     skipped_sites = (
         unreadable_registries(registries)
         .unionByName(without_page, allowMissingColumns=True)
@@ -64,8 +67,8 @@ def _skip_report(listings: DataFrame, registries: DataFrame, inspected: DataFram
     )
     return (
         skipped_sites.selectExpr("'site' AS kind", "site", "link", "reason")
-        .union(inspected.where("outcome != 'usable'").selectExpr("'archive'", "site", "link", "outcome"))
-        .union(skipped_archives(blocks, "site", "link").selectExpr("'file'", "site", "link", "outcome"))
+        .union(blocks.where("outcome != 'usable'").selectExpr("'archive'", "site", "link", "outcome"))
+        .union(skipped_archives(usable, "site", "link").selectExpr("'file'", "site", "link", "outcome"))
     )
 
 
@@ -81,11 +84,12 @@ def portal_to_exports(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def run_from_files(files: DataFrame, insurers: DataFrame, outputs: Outputs) -> DataFrame:
-    """Consolidate statement files, such as those of ``read_folder``, and return the ranked summary."""
-    with in_background(files.sparkSession) as start:
+    """Consolidate statement files, such as those of ``list_folder``, and return the ranked summary."""
+    with scratch_scope(), in_background(files.sparkSession) as start:
         start(outputs.write_table, "skipped_files", skipped_files(files))
         records = statement_records(cut_into_blocks(files), "file_path")
-        return _consolidate_and_export(records, insurers, outputs, within=[], compressed_copy=False)
+        expenses = _write_expenses(records, known_insurers(with_cnpj_flag(insurers)), outputs, within=[])
+    return _export(expenses, outputs, within=[], compressed_copy=False)
 
 
 def extracted_files_to_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from balancete.functions.amounts import or_zero, sum_amounts
 from balancete.functions.periods import named_quarter, parse_statement_date
 from balancete.operators.cleaning import typed_lines
+from balancete.operators.ranking import with_position
 from balancete.operators.staging import stage
 from balancete.sinks.background import in_background
+from balancete.sinks.folders import scratch_scope
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.archives import inspect_archives, unpack_archives
@@ -15,6 +17,9 @@ from balancete.sources.portals import archive_links, downloaded_archives, with_f
 from balancete.sources.statements import skipped_archives, statement_records
 from balancete.sources.tables import read_table
 
+# How many archives a backfill lands between two commits, for each core of the cluster.
+GROUP_ARCHIVES_PER_CORE = 64
+
 _ARCHIVE = ["site", "link"]
 
 
@@ -29,25 +34,40 @@ def zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     Writes ``archive_records`` and the report ``skipped_archives``.
     """
     outputs = Outputs(spark, output_dir)
-    blocks = stage(unpack_archives(downloaded_archives(read_table(spark, data_dir, "portal_files"))))
-    with in_background(spark) as start:
+    with scratch_scope(), in_background(spark) as start:
+        blocks = unpack_archives(downloaded_archives(read_table(spark, data_dir, "portal_files")))
         start(outputs.write_table, "skipped_archives", skipped_archives(blocks, "url"))
         return outputs.write_table("archive_records", statement_records(blocks, "url", "member"))
 
 
-def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore) -> None:
+def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore, group_size: int | None = None) -> None:
     """Land the linked archives that aren't finished yet, as typed lines partitioned by quarter.
 
-    The lines and their entries in ``finished_archives`` are committed together, so an archive is
-    never landed twice. Links that can't be used go to ``unusable_links`` and are tried again by
-    the next run. To save a very large backfill in steps, pass a part of the links at a time.
+    They are taken in groups of ``group_size``. A group's lines and its entries in
+    ``finished_archives`` are committed together, so a stopped run loses one group's work at most
+    and no archive is landed twice. Links that can't be used go to ``unusable_links`` and are tried
+    again by the next run.
     """
+    group_size = group_size or GROUP_ARCHIVES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
     pending = links.select(*_ARCHIVE).distinct()
     if "finished_archives" in store:
         pending = pending.join(store.read("finished_archives"), _ARCHIVE, "anti")
-    pending = pending.withColumn("quarter", named_quarter(F.substring_index("link", "/", -1)))
-    blocks = stage(unpack_archives(with_file_bytes(pending, files)))
-
+    group = F.ceil(F.col("position") / group_size).alias("group")
+    grouped = stage(with_position(pending, ["link", "site"]).select(*_ARCHIVE, group))
+    spans = grouped.groupBy("group").agg(F.min("link"), F.max("link")).collect()
+
+    store.forget("unusable_links")
+    for number, first, last in sorted(spans) or [(0, "", "")]:
+        with scratch_scope():
+            # The range of addresses lets the scan skip the downloads of other groups.
+            near = files.where(F.col("url").between(first, last))
+            _land(grouped.where(F.col("group") == number).drop("group"), near, store)
+            store.commit()
+
+
+def _land(links: DataFrame, files: DataFrame, store: TableStore) -> None:
+    dated = links.withColumn("quarter", named_quarter(F.substring_index("link", "/", -1)))
+    blocks = unpack_archives(with_file_bytes(dated, files))
     lines = typed_lines(statement_records(blocks, *_ARCHIVE, "quarter"), "valor_txt").select(
         *_ARCHIVE, "quarter", "registro_ans", parse_statement_date(F.col("data_txt")).alias("data"), "conta", "valor"
     )
@@ -61,16 +81,17 @@ def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore) ->
         .select(*_ARCHIVE, "quarter", or_zero("lines").alias("lines"), or_zero("total").alias("total"))
     )
     store.append("finished_archives", finished)
-    store.replace("unusable_links", verdicts.where("outcome != 'usable'").select(*_ARCHIVE, "outcome"))
-    store.commit()
+    store.append("unusable_links", verdicts.where("outcome != 'usable'").select(*_ARCHIVE, "outcome"))
 
 
-def archive_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, group_size: int | None = None
+) -> DataFrame:
     """Land every usable archive of each site's three newest years, skipping those already landed.
 
     Returns the ledger of finished archives, with the line count and total of each.
     """
     store = Outputs(spark, output_dir).open_store()
     links = archive_links(read_table(spark, data_dir, "portal_listings"))
-    land_new_archives(links, read_table(spark, data_dir, "portal_files"), store)
+    land_new_archives(links, read_table(spark, data_dir, "portal_files"), store, group_size)
     return store.read("finished_archives")

@@ -1,15 +1,11 @@
 """Which files the portals offer, and which of them a run should read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.sources.portals import (
-    inspect_linked_archives,
-    links_ending,
-    newest_usable,
-    pages_with_targets,
-    registry_links,
-)
+from balancete.operators.staging import stage
+from balancete.sources.archives import inspect_archives
+from balancete.sources.portals import archive_links, links_ending, open_newest, pages_with_targets, registry_links
 from balancete.sources.tables import read_table
 
 
@@ -34,4 +30,6 @@ def preferred_registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's three newest usable archives, looking in its three newest year folders."""
     listings, files = read_table(spark, data_dir, "portal_listings"), read_table(spark, data_dir, "portal_files")
-    return newest_usable(inspect_linked_archives(listings, files))
+    opened = open_newest(archive_links(listings), files, lambda archives: stage(inspect_archives(archives)))
+    slot = F.row_number().over(Window.partitionBy("site").orderBy("age"))
+    return opened.where("outcome = 'usable'").select("site", slot.alias("slot"), "link", "member")

@@ -2,140 +2,101 @@
 
 An archive's data is its largest CSV member; the first one wins a tie. Its ``outcome`` is
 ``not_fetched``, ``corrupt``, ``no_csv`` or ``usable``.
+
+Archives may bring a ``quota``, a struct of ``owner`` and ``count``. Those of one owner must follow
+each other in a task, and once ``count`` of them were usable the rest stay shut and give no rows.
 """
 
 import io
-import re
 import sys
 import zipfile
+from collections import Counter
 from collections.abc import Iterator
-from typing import IO
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from balancete.functions.delimited import SEMICOLONS
-from balancete.sources.headed_csv import ENCODING
+from balancete.operators.lookup import Lookup
+from balancete.operators.staging import SMALL_ROW_GROUPS, stage_and_measure
+from balancete.sources.cutting import BLOCK_BYTES, BLOCK_COLUMNS, block_rows, expand_files
+from balancete.sources.headed_csv import ENCODING, decoded
 
 # The task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 512 * 1024
-# A record that is still open after this much text has a stray quote or no line end, and is cut.
-MAX_RECORD_BYTES = 16 * 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
-
-_RECORD = re.compile(SEMICOLONS.record_pattern)
-_FINISHED_RECORDS = re.compile(f"(?:{SEMICOLONS.finished_record_pattern})*+".encode())
-# Whether this quote closes a field or is a stray one, no field is open after it.
-_CERTAIN_RECORD_END = re.compile(rb'[^";\n]"\r?\n')
-
-_UNPACKED = pa.schema(
-    {
-        "outcome": pa.string(),
-        "member": pa.string(),
-        "member_bytes": pa.int64(),
-        "header": pa.string(),
-        "block_no": pa.int32(),
-        "block": pa.string(),
-    }
-)
+_VERDICT = {"outcome": pa.string(), "member": pa.string(), "member_bytes": pa.int64()}
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``outcome`` and, if usable, ``member`` and ``member_bytes``."""
-    return _map_archives(archives, encoding=None).drop("header", "block_no", "block")
+    return _open_archives(archives, with_blocks=False).drop("is_spoilt", *BLOCK_COLUMNS)
 
 
 def unpack_archives(archives: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Like :func:`inspect_archives`, with one row per block of the member.
+    """Like :func:`inspect_archives`, with one row per block of the member. Every archive has a block 0.
 
-    Every archive has a block 0. A member is streamed out, so it may be larger than memory.
+    A member is inflated once and streamed out, so it may be larger than memory. The blocks are
+    staged in small row groups, which many tasks can read without a shuffle. A checksum fails only
+    at a member's end, so the blocks that came before such a verdict are left out afterwards.
     """
-    return _map_archives(archives, encoding)
-
-
-def _map_archives(archives: DataFrame, encoding: str | None) -> DataFrame:
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for source, content in enumerate(batch.column("file_bytes")):
-                for row in _archive_rows(content.as_py(), encoding):
-                    rows.append({**row, "source": source})
-                    size += len(row.get("block", ""))
-                    if size >= _BATCH_BYTES:
-                        yield _output_batch(batch, rows)
-                        rows, size = [], 0
-            if rows:
-                yield _output_batch(batch, rows)
-
-    schema = StructType([*archives.drop("file_bytes").schema, *from_arrow_schema(_UNPACKED)])
-    return archives.mapInArrow(unpack_batches, schema)
-
-
-def _output_batch(archives: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
-    """Put each unpacked row beside the other columns of the archive that it came from."""
-    carried = archives.drop_columns(["file_bytes"]).take([row["source"] for row in rows])
-    unpacked = pa.RecordBatch.from_pylist(rows, _UNPACKED)
-    return pa.RecordBatch.from_arrays(carried.columns + unpacked.columns, carried.column_names + _UNPACKED.names)
-
-
-def _archive_rows(content: bytes | None, encoding: str | None) -> Iterator[dict]:
-    """One archive's blocks, or only its verdict if it has none or no ``encoding`` is given."""
-    outcome, member = _examine(content)
-    verdict = {"outcome": outcome, "block_no": 0}
-    if member:
-        verdict.update(member=member.filename, member_bytes=member.file_size)
-    header = None
-    if member and encoding:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
-            texts = (block.decode(encoding, errors="replace") for block in _cut_at_records(stream))
-            for block_no, text in enumerate(filter(_RECORD.search, texts)):
-                header = header or _RECORD.search(text).group()
-                yield {**verdict, "header": header, "block_no": block_no, "block": text}
-    if header is None:
-        yield verdict
-
-
-def _examine(content: bytes | None) -> tuple[str, zipfile.ZipInfo | None]:
-    """An archive's outcome and, if usable, its member, which is read through for its checksum."""
-    if content is None:
-        return "not_fetched", None
+    numbered = archives.withColumn("archive_no", F.monotonically_increasing_id())
+    blocks, measured = stage_and_measure(
+        _open_archives(numbered, with_blocks=True), SMALL_ROW_GROUPS, spoilt=F.count_if("is_spoilt")
+    )
+    if measured["spoilt"]:
+        verdicts = blocks.where("is_spoilt")
+        blocks = Lookup(verdicts.select("archive_no"), "archive_no").join(blocks, "anti").unionByName(verdicts)
+    return decoded(blocks.drop("archive_no", "is_spoilt"), encoding)
+
+
+def _open_archives(archives: DataFrame, with_blocks: bool) -> DataFrame:
+    # Every task gets its own copy of this tally.
+    usable = Counter()
+
+    def expand(archive: dict) -> Iterator[dict]:
+        quota = archive.get("quota")
+        if quota and usable[quota["owner"]] >= quota["count"]:
+            return
+        for row in _archive_rows(archive["file_bytes"], with_blocks):
+            yield row
+        if quota:
+            usable[quota["owner"]] += row["outcome"] == "usable"
+
+    return expand_files(archives, expand, {**_VERDICT, "is_spoilt": pa.bool_(), **BLOCK_COLUMNS}).drop("quota")
+
+
+def _archive_rows(content: bytes | None, with_blocks: bool) -> Iterator[dict]:
+    """One archive's blocks. Block 0 carries the verdict and comes last."""
+    last, sent = {"outcome": "not_fetched"}, False
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if content is not None:
+            archive = zipfile.ZipFile(io.BytesIO(content))
             candidates = (entry for entry in archive.infolist() if entry.filename.lower().endswith(".csv"))
-            member = max(candidates, key=lambda entry: entry.file_size, default=None)
-            if member is None:
-                return "no_csv", None
-            with archive.open(member) as stream:
-                while stream.read(BLOCK_BYTES):
-                    pass
-            return "usable", member
+            last = {"outcome": "no_csv"}
+            if member := max(candidates, key=lambda entry: entry.file_size, default=None):
+                verdict = {"outcome": "usable", "member": member.filename, "member_bytes": member.file_size}
+                rows = _member_rows(archive, member, with_blocks)
+                last = verdict | next(rows, {})
+                for row in rows:
+                    sent = True
+                    yield verdict | row
     except MemoryError:
         raise
     except Exception:
         # Damaged bytes surface as many unrelated errors, depending on the codec and the spot.
-        return "corrupt", None
-
-
-def _cut_at_records(stream: IO[bytes]) -> Iterator[bytes]:
-    """Read a stream in pieces that end with a record, never inside a quoted field."""
-    pending = stream.read(BLOCK_BYTES)
-    while following := stream.read(BLOCK_BYTES):
-        end = _end_of_last_record(pending)
-        if len(pending) - end > MAX_RECORD_BYTES:
-            end = pending.rfind(b"\n") + 1 or len(pending)
-        yield pending[:end]
-        pending = pending[end:] + following
-    yield pending
-
-
-def _end_of_last_record(text: bytes) -> int:
-    """Where the last finished record ends. Following the quotes from the start is the last resort."""
-    if b'"' not in text:
-        return text.rfind(b"\n") + 1
-    certain = _CERTAIN_RECORD_END.search(text, len(text) - BLOCK_BYTES // 8)
-    return _FINISHED_RECORDS.match(text, certain.end() if certain else 0).end()
+        last = {"outcome": "corrupt", "is_spoilt": sent}
+    yield last | {"block_no": 0}
+
+
+def _member_rows(archive: zipfile.ZipFile, member: zipfile.ZipInfo, with_blocks: bool) -> Iterator[dict]:
+    """A member's blocks, or none. Either way it is read to its end, where its checksum is verified."""
+    if with_blocks:
+        yield from block_rows(partial(archive.open, member), SEMICOLONS)
+        return
+    with archive.open(member) as stream:
+        while stream.read(BLOCK_BYTES):
+            pass

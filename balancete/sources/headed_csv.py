@@ -1,24 +1,20 @@
 """Tolerant reading of the portals' CSV files: Latin-1, semicolons, each with its own header.
 
-A file is first cut into *blocks* of whole records: rows of ``header``, ``block_no`` and
-``block``. These are dealt out over the cluster before they are split into fields, so one huge
-file is read by many tasks. Every file has a block 0, even if it is empty.
+Files are first cut into blocks of whole records (see :mod:`balancete.sources.file_blocks`), which
+built-in functions then split into fields wherever they lie.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions.delimited import SEMICOLONS, unquote
+from balancete.functions.delimited import SEMICOLONS, Dialect, unquote
 from balancete.functions.text import strip
-from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
+from balancete.sources.file_blocks import file_blocks, file_headers
 
 ENCODING = "ISO-8859-1"
-RECORDS_PER_BLOCK = 5000
-
-_USUAL_HEADER_BYTES = 4096
 
 # The field values that mean "missing", as in pandas.
 MISSING_WORDS = (
@@ -28,26 +24,24 @@ MISSING_WORDS = (
 
 
 def with_header(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Add ``header``, the first non-empty record of ``file_bytes``, or null."""
-    # The whole file is decoded only if its first record doesn't end early on. In Latin-1, a
-    # character is a byte.
-    start = F.decode(F.substring("file_bytes", 1, _USUAL_HEADER_BYTES), "ISO-8859-1")
-    header_end = F.length(F.regexp_substr(start, F.lit(rf"\A[\r\n]*+{SEMICOLONS.finished_record_pattern}")))
-    enough = F.coalesce(F.substr("file_bytes", F.lit(1), header_end), "file_bytes")
-    return evaluate_once(files, header=SEMICOLONS.first_record(F.decode(enough, encoding)))
+    """Add ``header``, the text of each file's first non-empty record, or null."""
+    return decoded(file_headers(files, SEMICOLONS), encoding)
 
 
 def cut_into_blocks(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Replace each file's ``file_bytes`` by its blocks, keeping its other columns."""
-    cut = evaluate_once(files, blocks=SEMICOLONS.blocks(F.decode("file_bytes", encoding), RECORDS_PER_BLOCK))
-    headed = evaluate_once(cut, header=SEMICOLONS.first_record(F.get("blocks", 0)))
-    blocks = headed.select("*", F.posexplode_outer("blocks").alias("block_no", "block"))
-    return blocks.drop("file_bytes", "blocks").fillna({"block_no": 0})
+    """Replace each file by its blocks, as text, keeping its other columns."""
+    return decoded(file_blocks(files, SEMICOLONS), encoding)
+
+
+def decoded(blocks: DataFrame, encoding: Column | str) -> DataFrame:
+    """Turn the bytes of ``header`` and, if there is one, ``block`` into text."""
+    names = [name for name in ("header", "block") if name in blocks.columns]
+    return blocks.withColumns({name: F.call_function("decode", name, F.lit(encoding)) for name in names})
 
 
-def with_column_names(headed: DataFrame) -> DataFrame:
+def with_column_names(headed: DataFrame, dialect: Dialect = SEMICOLONS) -> DataFrame:
     """Add ``names``: the header's column names, stripped and upper-cased; null without a header."""
-    names = F.transform(SEMICOLONS.raw_fields(F.col("header")), lambda name: F.upper(strip(unquote(name))))
+    names = F.transform(dialect.raw_fields(F.col("header")), lambda name: F.upper(strip(unquote(name))))
     return evaluate_once(headed, names=names)
 
 
@@ -62,7 +56,11 @@ def column_containing(word: str) -> Column:
 
 
 def read_records(
-    blocks: DataFrame, file_key: Sequence[str], columns: Mapping[str, Column], required: Sequence[str]
+    blocks: DataFrame,
+    file_key: Sequence[str],
+    columns: Mapping[str, Column],
+    required: Sequence[str],
+    dialect: Dialect = SEMICOLONS,
 ) -> DataFrame:
     """One row per record after the header, for the files that have all ``required`` columns.
 
@@ -71,50 +69,27 @@ def read_records(
     is absent. Also returned are ``place``, which sorts a file's records, the raw ``record``, and
     ``surplus``: how many more fields than the header it has, negative if it has fewer.
     """
+    located = _locate_columns(blocks.select(*file_key, "header", "block_no", "block"), columns, required, dialect)
     records = (
-        _locate_columns(blocks.select(*file_key, "header", "block_no", "block"), columns, required)
-        .drop("header")
-        .repartition(*file_key, "block_no")
-        .select("*", F.posexplode(SEMICOLONS.records("block")).alias("index", "record"))
+        located.select("*", F.posexplode(dialect.records("block")).alias("index", "record"))
         .where("block_no > 0 OR index > 0")
         .withColumn("place", F.struct("block_no", "index"))
     )
-    return _pick_fields(records, columns).select(*file_key, "place", "record", "surplus", *columns)
+    return _pick_fields(records, columns, dialect).select(*file_key, "place", "record", "surplus", *columns)
 
 
-def read_large_files(
-    spark: SparkSession, folder: str, columns: Mapping[str, Column], required: Sequence[str], encoding: str = ENCODING
+def _locate_columns(
+    headed: DataFrame, columns: Mapping[str, Column], required: Sequence[str], dialect: Dialect
 ) -> DataFrame:
-    """Like :func:`read_records`, for a folder of files that are too large to be held in a row.
-
-    Spark splits each file at line ends, so its size doesn't matter. In return no field may hold a
-    line break, repeats of the header line are skipped, and there is no ``place``.
-    """
-    lines = spark.read.text(folder, recursiveFileLookup=True).where("value != ''").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.decode(F.col("value").cast("binary"), encoding).alias("record"),
-    )
-    headers = (
-        lines.where("file_block_start = 0")
-        .withColumn("order", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("record", "order").alias("header"))
-    )
-    records = Lookup(_locate_columns(headers, columns, required), "file_path").join(lines).where("record != header")
-    return _pick_fields(records, columns).select("file_path", "record", "surplus", *columns)
-
-
-def _locate_columns(headed: DataFrame, columns: Mapping[str, Column], required: Sequence[str]) -> DataFrame:
     """Add the header's ``width`` and each column's index in it, dropping headers that lack a required one."""
     indexes = {name: (place - 1).cast("int") for name, place in columns.items()}
-    located = with_column_names(headed).withColumns({"width": F.size("names"), **indexes}).drop("names")
+    located = evaluate_once(with_column_names(headed, dialect), width=F.size("names"), **indexes).drop("names")
     return located.where(" AND ".join(f"{name} >= 0" for name in required))
 
 
-def _pick_fields(records: DataFrame, columns: Collection[str]) -> DataFrame:
+def _pick_fields(records: DataFrame, columns: Collection[str], dialect: Dialect) -> DataFrame:
     """Replace each column's index by the record's value there, and add ``surplus``."""
-    split = evaluate_once(records, fields=SEMICOLONS.raw_fields(F.col("record")))
+    split = evaluate_once(records, fields=dialect.raw_fields(F.col("record")))
     values = split.withColumns({name: unquote(F.get("fields", name)) for name in columns})
     missing_words = ", ".join(f"'{word}'" for word in MISSING_WORDS)
     present = {name: F.expr(f"IF({name} IN ({missing_words}), NULL, {name})") for name in columns}

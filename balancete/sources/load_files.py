@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from balancete.functions.delimited import COMMAS, unquote
 from balancete.functions.text import null_if_empty
 from balancete.operators.staging import evaluate_once
-
-RECORDS_PER_BLOCK = 5000
+from balancete.sources.file_blocks import file_blocks
 
 
 def load_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,17 +16,12 @@ def load_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Nothing is trimmed, and only an unquoted empty field is null. ``fault`` is null for a sound
     record, and otherwise ``encoding``, ``quoting`` or ``field_count``. A header shows up only if
-    it has one of the first two faults. Large files are dealt out in blocks of records.
+    it has one of the first two faults. A bad byte marks all records of its block.
     """
-    text = F.col("file_bytes").cast("string")
-    blocks = evaluate_once(files, is_utf8=F.is_valid_utf8(text)).select(
-        "file_path",
-        "is_utf8",
-        F.posexplode(COMMAS.blocks(F.make_valid_utf8(text), RECORDS_PER_BLOCK)).alias("block_no", "block"),
-    )
-    records = blocks.repartition("file_path", "block_no").select(
-        "*", F.posexplode(COMMAS.records("block", keep_empty=True)).alias("index", "record")
-    )
+    text = F.col("block").cast("string")
+    blocks = evaluate_once(file_blocks(files.select("file_path", "file_bytes"), COMMAS), is_utf8=F.is_valid_utf8(text))
+    in_block = COMMAS.records(F.make_valid_utf8(text), keep_empty=True)
+    records = blocks.select("file_path", "is_utf8", "block_no", F.posexplode(in_block).alias("index", "record"))
     record = F.col("record")
     damage = F.when(~F.col("is_utf8"), "encoding").when(~COMMAS.is_well_quoted(record), "quoting")
     split = evaluate_once(records, fields=COMMAS.raw_fields(record), damage=damage)

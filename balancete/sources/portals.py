@@ -5,14 +5,15 @@ Under a site's address lie ``operadoras/``, which links to registry files, and
 handled as an array within its row, so choosing among them needs no shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import or_zero
 from balancete.functions.html import anchor_targets, links_with_suffix
 from balancete.operators.lookup import Lookup
-from balancete.operators.staging import evaluate_once
-from balancete.sources.archives import inspect_archives
+from balancete.operators.staging import evaluate_once, stage
 
 REGISTRY_FOLDER = "operadoras/"
 STATEMENTS_FOLDER = "demonstracoes/"
@@ -37,14 +38,14 @@ def links_ending(suffix: str) -> Column:
     return links_with_suffix(F.col("url"), F.col("targets"), suffix)
 
 
-def downloads(files: DataFrame) -> DataFrame:
-    """Each download's ``url`` and ``file_bytes``, which are null unless the request succeeded."""
-    return files.selectExpr("url", "IF(http_status = 200, file_bytes, NULL) AS file_bytes")
+def downloads(files: DataFrame, *kept: str) -> DataFrame:
+    """Each download's ``url``, ``kept`` columns and ``file_bytes``, which are null unless the request succeeded."""
+    return files.selectExpr("url", *kept, "IF(http_status = 200, file_bytes, NULL) AS file_bytes")
 
 
-def downloaded_archives(files: DataFrame) -> DataFrame:
+def downloaded_archives(files: DataFrame, *kept: str) -> DataFrame:
     """The :func:`downloads` whose address ends in ``.zip``, in any case."""
-    return downloads(files.where(F.col("url").rlike(r"(?i)\.zip\z")))
+    return downloads(files.where(F.col("url").rlike(r"(?i)\.zip\z")), *kept)
 
 
 def with_file_bytes(links: DataFrame, files: DataFrame) -> DataFrame:
@@ -90,16 +91,21 @@ def archive_links(listings: DataFrame, years: int = 3) -> DataFrame:
     return folders.join(links, "url").select("site", "link", F.struct("folder_no", "link_no").alias("age"))
 
 
-def inspect_linked_archives(listings: DataFrame, files: DataFrame, years: int = 3) -> DataFrame:
-    """The :func:`archive_links` with each archive's ``outcome``, ``member`` and ``member_bytes``."""
-    return inspect_archives(with_file_bytes(archive_links(listings, years), files))
-
+def open_newest(
+    links: DataFrame, files: DataFrame, open_archives: Callable[[DataFrame], DataFrame], count: int = 3
+) -> DataFrame:
+    """Open each site's :func:`archive_links`, newest first, until ``count`` were usable.
 
-def newest_usable(inspected: DataFrame, count: int = 3) -> DataFrame:
-    """The first ``count`` usable archives per site, numbered by ``slot``. Others take no slot."""
-    slot = F.row_number().over(Window.partitionBy("site").orderBy("age"))
-    usable = inspected.where("outcome = 'usable'")
-    return usable.select("site", slot.alias("slot"), "link", "member").where(F.col("slot") <= count)
+    ``open_archives`` inspects or unpacks archives and stages the result. The newest ``count`` of
+    every site are opened where they lie. Only for sites that are still short are the other
+    archives brought together, and tried one after another.
+    """
+    numbered = stage(links.withColumn("age", F.row_number().over(Window.partitionBy("site").orderBy("age"))))
+    newest = open_archives(with_file_bytes(numbered.where(F.col("age") <= count), files))
+    failures = newest.where("outcome != 'usable'").groupBy("site").count()
+    quotas = failures.select("site", F.struct(F.col("site").alias("owner"), "count").alias("quota"))
+    reserves = with_file_bytes(numbered.where(F.col("age") > count).join(quotas, "site"), files)
+    return newest.unionByName(open_archives(reserves.repartition("site").sortWithinPartitions("site", "age")))
 
 
 def _folder_pages(listings: DataFrame, folder: str) -> DataFrame:

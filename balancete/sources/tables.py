@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.sinks.folders import SharedPath
+from balancete.sources.file_blocks import list_folder
 
 _INSURER = "registro_ans string, cnpj string, razao_social string, modalidade string, uf string"
 
@@ -55,13 +56,7 @@ def _spread_contents(rows: DataFrame, path: SharedPath) -> DataFrame:
     return rows.repartition(rows.columns[0]) if has_contents and path.file_size() > SPREAD_ABOVE_BYTES else rows
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files under a folder as rows of ``file_path`` and ``file_bytes``, like ``statement_files``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).selectExpr("path AS file_path", "content AS file_bytes")
-
-
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted statement files: those in the folder ``statement_files``, or else that table."""
     folder = SharedPath(spark, f"{data_dir}/statement_files")
-    return read_folder(spark, folder.uri) if folder.exists() else read_table(spark, data_dir, "statement_files")
+    return list_folder(spark, folder.uri) if folder.exists() else read_table(spark, data_dir, "statement_files")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import sum_positive
 from balancete.operators.cleaning import typed_lines
-from balancete.operators.staging import stage
 from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
@@ -18,7 +17,7 @@ from balancete.streaming.runner import run_stream
 
 def land_archives(archives: DataFrame, store: TableStore) -> None:
     """Append a batch of archives to ``records``, ``quarantine`` and the ledger ``archives``."""
-    blocks = stage(unpack_archives(archives))
+    blocks = unpack_archives(archives)
     with in_background(blocks.sparkSession) as start:
         start(store.append, "quarantine", skipped_archives(blocks, "url"))
         landed = store.append("records", typed_lines(statement_records(blocks, "url", "member"), "valor_txt"))

@@ -195,8 +195,7 @@ def test_delimited_text_splits_into_the_fields_that_were_written(spark, tables,
         return text.getvalue().removesuffix("\r\n") + line_end
 
     def split(text):
-        records = F.flatten(F.transform(SEMICOLONS.blocks(text, 2), lambda block: SEMICOLONS.records(block)))
-        return F.transform(records, lambda record: F.transform(SEMICOLONS.raw_fields(record), unquote))
+        return F.transform(SEMICOLONS.records(text), lambda record: F.transform(SEMICOLONS.raw_fields(record), unquote))
 
     tables = [*tables, *(table * 70 for table in tables)]
     assert evaluate(spark, split, ["".join(map(written, table)) for table in tables]) == tables

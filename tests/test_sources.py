@@ -4,6 +4,7 @@ import io
 import random
 import zipfile
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,15 +13,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from balancete import jobs
 from balancete.functions.delimited import SEMICOLONS
-from balancete.jobs import extracted_files_to_summary
-from balancete.sources import archives, headed_csv, load_files
+from balancete.sources import archives, cutting, file_blocks
 from balancete.sources.archives import inspect_archives, unpack_archives
+from balancete.sources.file_blocks import list_folder
 from balancete.sources.headed_csv import cut_into_blocks, with_header
 from balancete.sources.load_files import load_records
+from balancete.sources.portals import open_newest
 from balancete.sources.registry_files import registry_records
-from balancete.sources.statements import large_statement_records, statement_records
-from balancete.sources.tables import read_folder, read_table
+from balancete.sources.statements import statement_records
+from balancete.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, zipped
 
@@ -29,9 +32,15 @@ FILES = "file_path string, file_bytes binary"
 
 @pytest.fixture
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(headed_csv, "RECORDS_PER_BLOCK", 7)
-    monkeypatch.setattr(load_files, "RECORDS_PER_BLOCK", 7)
-    monkeypatch.setattr(archives, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(cutting, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(file_blocks, "RANGE_BYTES", 120)
+
+
+def as_folder(spark, folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return list_folder(spark, str(folder))
 
 
 def ragged_statement():
@@ -57,10 +66,56 @@ def test_one_large_member_is_streamed_out_in_blocks(spark, small_blocks):
 
 
 @given(texts=st.lists(st.text('aaa;""\n\n\r', max_size=150), min_size=100, max_size=200))
-def test_cutting_a_member_never_changes_its_records(spark, small_blocks, texts):
-    files = frame(spark, [(text, zipped({"m.csv": text * 5})) for text in set(texts)], FILES)
-    cut = unpack_archives(files).select("file_path", F.explode(SEMICOLONS.records("block")))
-    assert_same_rows(cut, files.select("file_path", F.explode(SEMICOLONS.records(F.repeat("file_path", 5)))))
+def test_cutting_a_file_never_changes_its_records(spark, small_blocks, tmp_path_factory, texts):
+    contents = {str(number): (text * 5).encode() for number, text in enumerate([*texts, "\n" * 60 + "late", ""])}
+    files = frame(spark, contents.items(), FILES)
+    whole = dict(files.select("file_path", SEMICOLONS.records(F.col("file_bytes").cast("string"))).collect())
+    packed = frame(spark, [(name, zipped({"m.csv": content})) for name, content in contents.items()], FILES)
+    listed = as_folder(spark, tmp_path_factory.mktemp("files"), contents)
+    for blocks in unpack_archives(packed), cut_into_blocks(files), cut_into_blocks(listed):
+        rows = sorted(blocks.select("file_path", "block_no", "header", SEMICOLONS.records("block")).collect())
+        found = {name: [] for name, block_no, _, _ in rows if block_no == 0}
+        for name, block_no, header, records in rows:
+            found[name] += records
+            assert [header] == (found[name][:1] or [None]) and (block_no or records or not whole[name])
+        assert found == whole
+
+
+def test_a_huge_quoted_field_stays_one_record(spark, tmp_path):
+    content = b'REG_ANS;DATA;VL_SALDO_FINAL\n1;"' + (b"x" * 999 + b"\n") * 18_000 + b'";5,00\n2;;7,00\n'
+    sources = (
+        unpack_archives(frame(spark, [("f", zipped({"m.csv": content}))], FILES)),
+        cut_into_blocks(frame(spark, [("f", content)], FILES)),
+        cut_into_blocks(as_folder(spark, tmp_path, {"f": content})),
+    )
+    for blocks in sources:
+        records = statement_records(blocks, "file_path").selectExpr("reg_ans", "length(data_txt)", "valor_txt")
+        assert_same_rows(records, [("1", 18_000_000, "5,00"), ("2", None, "7,00")])
+
+
+def test_a_member_is_inflated_once(small_blocks):
+    archive = zipped({"m.csv": b'"a";"b\nc"\n' * 500})
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as opened:
+        assert len(list(archives._archive_rows(archive, with_blocks=True))) > 50
+    assert opened.call_count == 1
+
+
+def test_a_late_checksum_failure_withdraws_all_blocks(spark, small_blocks):
+    intact = zipped({"m.csv": b"REG_ANS;VL_SALDO_FINAL\n" + b"100;2\n" * 5000 + b"end;1"}, zipfile.ZIP_STORED)
+    blocks = unpack_archives(frame(spark, [("bad", intact.replace(b"end", b"END")), ("good", intact)], FILES))
+    assert rows_of(blocks.where("file_path = 'bad'").select("outcome", "block_no", "block")) == [("corrupt", 0, None)]
+    assert statement_records(blocks, "file_path").count() == 5001
+
+
+def test_archives_past_the_third_usable_one_stay_shut(spark):
+    sites = {"sound": "uuuuu", "patchy": "cu-cuuu", "short": "cuc"}
+    kinds = {(site, age): kind for site, own in sites.items() for age, kind in enumerate(own)}
+    contents = {"u": zipped({"m.csv": "a"}), "c": b"PK"}
+    links = frame(spark, [(site, f"{site}/{age}", age) for site, age in kinds], "site string, link string, age int")
+    fetched = [(f"{site}/{age}", 200, contents[kind]) for (site, age), kind in kinds.items() if kind in contents]
+    files = frame(spark, fetched, "url string, http_status int, file_bytes binary")
+    opened = open_newest(links, files, unpack_archives).groupBy("site").count()
+    assert dict(opened.collect()) == {"sound": 3, "patchy": 6, "short": 3}
 
 
 def test_a_header_is_found_however_late_it_ends(spark):
@@ -71,8 +126,7 @@ def test_a_header_is_found_however_late_it_ends(spark):
     assert all(row.header == row.file_path for row in with_header(files).collect())
 
 
-def test_a_stray_quote_does_not_hold_back_the_rest_of_a_member(spark, small_blocks, monkeypatch):
-    monkeypatch.setattr(archives, "MAX_RECORD_BYTES", 200)
+def test_a_stray_quote_does_not_hold_back_the_rest_of_a_member(spark, small_blocks):
     content = b'REG_ANS;VL_SALDO_FINAL\n"open;1\n' + b"100;2\n" * 500
     blocks = unpack_archives(frame(spark, [("f", zipped({"m.csv": content}))], FILES))
     assert blocks.agg(F.max(F.length("block"))).first()[0] < 400
@@ -113,37 +167,42 @@ def test_the_first_of_two_members_with_one_name_wins_a_tie(spark):
     assert unpack_archives(files).first().block == "first"
 
 
-def test_folders_of_real_files_are_read_like_tables_of_files(spark, tmp_path):
-    (tmp_path / "2024").mkdir()
-    (tmp_path / "2024" / "a.csv").write_text("REG_ANS;VL_SALDO_FINAL\nção;1\n", encoding="utf-8")
-    (tmp_path / "b.csv").write_text("VL_SALDO_FINAL;REG_ANS\n2;200\n", encoding="utf-8")
-    (tmp_path / "c.zip").write_bytes(zipped({"c.csv": "REG_ANS;VL_SALDO_FINAL\nçã;3\n"}))
+def test_a_folder_loses_no_file_to_its_name_or_size(spark, tables):
+    content = "REG_ANS;VL_SALDO_FINAL\nção;1\nREG_ANS;VL_SALDO_FINAL\n".encode("latin-1")
+    names = ["ok.csv", "_1T2024.csv", ".hidden", "_2024/a=b/{odd} *name%20.csv"]
+    as_folder(spark, Path(tables.path, "statement_files"), {"zero.csv": b"", **dict.fromkeys(names, content)})
+    report = [("zero.csv", "empty", None, None, None), *((name, "read", 2, 0, 0) for name in names)]
+    assert_same_rows(jobs.statement_file_gate(spark, tables.path), report)
+    records = [(name, *record) for name in names for record in brute_force.statement_records(content)]
+    assert_same_rows(jobs.statement_csv_scan(spark, tables.path), records)
+    assert jobs.header_drift(spark, tables.path).first().files == len(names)
 
-    def values(blocks):
-        return statement_records(blocks, "file_path").select("reg_ans", "valor_txt")
 
-    plain, packed = (read_folder(spark, str(tmp_path), pattern) for pattern in ("*.csv", "*.zip"))
-    assert_same_rows(values(cut_into_blocks(plain, "UTF-8")), [("ção", "1"), ("200", "2")])
-    assert_same_rows(values(unpack_archives(packed, "UTF-8")), [("çã", "3")])
+def test_an_empty_folder_has_no_records(spark, tmp_path):
+    assert cut_into_blocks(list_folder(spark, tmp_path.as_uri())).count() == 0
+
+
+def test_one_block_files_are_parsed_where_they_lie(spread_spark):
+    files = frame(spread_spark, [(str(n), "REG_ANS;VL_SALDO_FINAL\nção;1".encode()) for n in range(40)], FILES)
+    placed = files.repartition(3).withColumn("home", F.spark_partition_id())
+    records = statement_records(cut_into_blocks(placed, "UTF-8"), "home")
+    assert rows_of(records.select(F.spark_partition_id() == F.col("home"), "reg_ans")) == [(True, "ção")] * 40
 
 
 def test_jobs_prefer_a_real_folder_of_statement_files(spark, tables):
     Path(tables.path, "statement_files").mkdir()
     Path(tables.path, "statement_files", "a.csv").write_text("REG_ANS;VL_SALDO_FINAL\n1;5,00\n")
     tables.add("registry_rows", [("1", "A", "SP")], "registro_ans razao_social uf")
-    assert_same_rows(extracted_files_to_summary(spark, tables.path), [("A", "SP", 5, 5, 0, 1)])
+    assert_same_rows(jobs.extracted_files_to_summary(spark, tables.path), [("A", "SP", 5, 5, 0, 1)])
 
 
-def test_large_files_are_split_and_each_read_by_its_own_header(spark, tmp_path):
+def test_large_files_are_split_and_each_read_by_its_own_header(spark, tmp_path, small_blocks):
     body = "".join(f'{n};"é;{n}"{";NA" * (n % 3)}\r\n\r\n' for n in range(900))
     headers = {"a": "\nREG_ANS;VL_SALDO_FINAL;DATA", "b": " vl_saldo_final ;reg_ans", "skipped": "REG_ANS;OTHER"}
     contents = {name: f"{header}\r\n{body}".encode("latin-1") for name, header in headers.items()}
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    contents["ragged"] = ragged_statement()
 
-    records = large_statement_records(session, str(tmp_path))
+    records = statement_records(cut_into_blocks(as_folder(spark, tmp_path, contents)), "file_path")
     wanted = [record for content in contents.values() for record in brute_force.statement_records(content)]
     assert_same_rows(records.drop("file_path"), wanted)
     assert records.select(F.spark_partition_id()).distinct().count() > len(contents)
