@@ -1,83 +1,58 @@
 """A naive Bayes classifier that predicts every item without its own label.
 
-The model is nothing but counts, so an item's own share can be subtracted from them. That gives
-exact leave-one-out predictions from a single aggregation, where cross-validation would train
-several models on less data.
+The model is nothing but rows that count a token under a label, so an item's own share can be
+subtracted from them. That gives exact leave-one-out predictions from a single aggregation, where
+cross-validation would train several models on less data. Every label is a class, however rare it
+is and however many there are, and an item may have any number of tokens.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
-from balancete.operators.staging import evaluate_once, stage
-
-# The model's classes are the commonest labels. Items with a stray label are predicted like
-# unlabelled ones.
-MAX_CLASSES = 100
-MIN_SHARE_OF_COMMONEST = 0.001
+from balancete.operators.staging import stage
 
 SMOOTHING = 0.5
 
 
-def predict_held_out(items: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``predicted`` and its probability, ``confidence``.
-
-    ``items`` has a unique ``id``, a ``label`` that may be null, and an array of distinct
-    ``tokens``. Further columns are kept. If no other item has a label, the prediction is null
-    and the confidence 0.
-    """
-    items = stage(items)
-    kept, classes = items.drop("tokens").columns, _classes(items)
-    if not classes:
-        return items.selectExpr(*kept, "string(NULL) AS predicted", "0D AS confidence")
-
-    # Classes are numbered from 1. An item's own class is 0 if it has none.
-    labels = F.lit([row.label for row in classes])
-    items = items.withColumn("own", F.coalesce(F.array_position(labels, F.col("label")), F.lit(0)))
-    evidence, vocabulary_size = _evidence(items, range(1, len(classes) + 1))
-    weighed = items.join(evidence, "id", "left").fillna(0, subset=evidence.columns[1:])
-    scores = F.array(*(_log_score(number, row, vocabulary_size) for number, row in enumerate(classes, 1)))
-
-    scored = evaluate_once(weighed, scores=scores).withColumn("best", F.array_max("scores"))
-    has_model = F.col("best") > float("-inf")
-    confidence = F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best))")
-    return scored.select(
-        *kept,
-        F.when(has_model, F.element_at(labels, F.expr("int(array_position(scores, best))"))).alias("predicted"),
-        F.when(has_model, confidence).otherwise(0.0).alias("confidence"),
-    )
-
-
-def _classes(items: DataFrame) -> list[Row]:
-    """Each class's ``label`` and its numbers of ``members`` and ``tokens``, in label order."""
-    commonest = (
-        items.where("label IS NOT NULL")
-        .groupBy("label")
-        .agg(F.count("*").alias("members"), F.sum(F.size("tokens")).alias("tokens"))
-        .orderBy(F.desc("members"), "label")
-        .take(MAX_CLASSES)
-    )
-    return sorted(row for row in commonest if row.members >= commonest[0].members * MIN_SHARE_OF_COMMONEST)
-
-
-def _evidence(items: DataFrame, numbers: range) -> tuple[DataFrame, int]:
-    """Per item, its number of ``known`` tokens and their summed log counts in each class.
+def predict_held_out(items: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add ``predicted`` and its probability, ``confidence``.
 
-    Also returns the size of the vocabulary.
+    ``items`` has a unique ``id`` and a ``label`` that may be null; further columns are kept.
+    ``tokens`` has distinct rows of an ``id`` and a non-empty ``token``. If no other item has a
+    label, the prediction is null and the confidence 0. The least label wins a tie.
     """
-    occurrences = items.selectExpr("id", "own", "explode(tokens) AS token")
-    counts = (F.expr(f"count_if(own = {n}) AS in_{n}") for n in numbers)
-    vocabulary = Lookup(occurrences.where("own > 0").groupBy("token").agg(F.count("*").alias("uses"), *counts), "token")
+    numbered = stage(items.withColumn("item", F.monotonically_increasing_id()))
+    labels = numbered.selectExpr("id", "item", "label AS own")
+    # Every item also has the empty token. Its counts are the class sizes, and it brings each class to each item.
+    given = Lookup(labels, "id").join(tokens).select("item", "own", "token")
+    occurrences = stage(given.union(labels.select("item", "own", F.lit(""))))
+    counts = stage(occurrences.where("own IS NOT NULL").groupBy("token", F.col("own").alias("label")).count())
+    vocabulary = Lookup(counts.groupBy("token").agg(F.sum("count").alias("uses")), "token")
+    classes = Lookup(counts.groupBy("label").agg(F.expr("sum(IF(token = '', 0, count)) AS class_tokens")), "label")
+    model = Lookup(classes.join(vocabulary.join(counts)), "token")
+
+    scores = stage(_log_scores(model.join(occurrences), vocabulary.count - 1))
+    predicted = F.expr("min_by(label, struct(-score, label)) AS predicted")
+    best = scores.groupBy("item").agg(predicted, F.max("score").alias("best"))
+    confidence = F.expr("1 / sum(exp(score - best)) AS confidence")
+    predictions = best.join(scores, "item").groupBy("item", "predicted").agg(confidence)
+    return numbered.join(predictions, "item", "left").drop("item").fillna({"confidence": 0.0})
+
+
+def _log_scores(evidence: DataFrame, vocabulary_size: int) -> DataFrame:
+    """Per item and class, the log of the prior times the likelihood, with the item taken out of all counts."""
+    others = "count - int(own <=> label)"
     # A token that only the item itself has is unknown to the model that leaves it out.
-    known = vocabulary.join(occurrences).where("uses > int(own > 0)")
-    log_counts = (F.expr(f"sum(ln(in_{n} - int(own = {n}) + {SMOOTHING}D)) AS evidence_{n}") for n in numbers)
-    return known.groupBy("id").agg(F.count("*").alias("known"), *log_counts), vocabulary.count
-
-
-def _log_score(number: int, sizes: Row, vocabulary_size: int) -> Column:
-    """The log of a class's prior times its likelihood, with the item taken out of all counts."""
-    members = f"{sizes.members} - int(own = {number})"
-    tokens = f"{sizes.tokens} - IF(own = {number}, size(tokens), 0)"
-    vocabulary = f"greatest({vocabulary_size} - IF(own > 0, size(tokens) - known, 0), 1)"
-    score = f"ln({members}) + evidence_{number} - known * ln({tokens} + {SMOOTHING}D * {vocabulary})"
-    return F.expr(f"IF({members} > 0, {score}, double('-inf'))")
+    sums = evidence.groupBy("item", "label").agg(
+        F.expr(f"sum(IF(token = '', {others}, 0)) AS members"),
+        F.expr("max(class_tokens) - count_if(token != '' AND own <=> label) AS class_tokens"),
+        F.expr(f"sum(IF(token = '', 0, ln(1 + ({others}) / {SMOOTHING}D))) AS evidence"),
+        F.expr("sum(IF(token != '' AND uses > int(own IS NOT NULL), count / uses, 0)) AS known"),
+        F.expr("count_if(token != '' AND uses = 1 AND own IS NOT NULL) AS private"),
+    )
+    # The shares of a known token add up to 1 over the classes.
+    known, private = "round(sum(known) OVER (PARTITION BY item))", "sum(private) OVER (PARTITION BY item)"
+    unseen = f"ln(class_tokens / {SMOOTHING}D + greatest({vocabulary_size} - {private}, 1))"
+    scores = sums.selectExpr("item", "label", f"ln(members) + evidence - {known} * {unseen} AS score")
+    return scores.where("score IS NOT NULL")

@@ -5,22 +5,31 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import or_zero
 from balancete.functions.text import normal_form, repair_encoding, strip, trigrams
-from balancete.operators.filings import account_code, account_group
+from balancete.operators.filings import account_code, account_group, closing_balance
 from balancete.operators.naive_bayes import predict_held_out
+from balancete.operators.staging import evaluate_once, stage
 from balancete.plans.inputs import current_insurers
 from balancete.sources.tables import read_table
 
 
 def predict_insurer_types(raw_lines: DataFrame, insurers: DataFrame) -> DataFrame:
-    """Predict each filing insurer's type from the three- and four-digit account groups that it uses."""
-    used = raw_lines.select(strip("reg_ans").alias("id"), account_code().substr(1, 4).alias("group")).distinct()
-    # With at most four digits, an insurer's list of groups is bounded however many lines it has.
-    profiles = used.groupBy("id").agg(F.collect_list("group").alias("groups"))
-    tokens = F.expr("array_remove(array_union(groups, transform(groups, g -> left(g, 3))), '') AS tokens")
-    labelled = profiles.join(insurers.selectExpr("registro_ans AS id", "modalidade AS label"), "id")
-    return predict_held_out(labelled.select("id", "label", tokens)).toDF(
-        "registro_ans", "modalidade", "predicted", "confidence"
-    )
+    """Predict each filing insurer's type from its accounts, their descriptions and the sizes of its amounts.
+
+    Its tokens are every account code and every group that the code lies in, the words of its
+    descriptions, and the orders of magnitude of its amounts in each class of accounts.
+    """
+    magnitude = F.floor(F.log10(F.abs(closing_balance()))).alias("magnitude")
+    used = raw_lines.select(strip("reg_ans").alias("id"), "cd_conta_contabil", "descricao", magnitude).distinct()
+    code, words = F.col("code"), F.split(normal_form(repair_encoding(F.col("descricao"))), " ")
+    groups = F.transform(F.sequence(F.lit(0), F.length(code)), lambda digits: F.left(code, digits))
+    size = F.concat(F.left(code, F.lit(1)), F.lit("e"), F.col("magnitude"))
+    described = F.transform(words, lambda word: F.concat(F.lit(" "), word))
+    kinds = (F.coalesce(tokens, F.array()) for tokens in (groups, F.array(size), described))
+    offered = evaluate_once(used, code=account_code()).select("id", F.explode(F.concat(*kinds)).alias("token"))
+    tokens = stage(offered.distinct())
+    filers = insurers.selectExpr("registro_ans AS id", "modalidade AS label").join(tokens.select("id").distinct(), "id")
+    predictions = predict_held_out(filers, tokens.where("trim(token) != ''"))
+    return predictions.toDF("registro_ans", "modalidade", "predicted", "confidence")
 
 
 def insurer_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +47,16 @@ def predict_account_groups(raw_lines: DataFrame, facts: DataFrame) -> DataFrame:
         F.sum("count").alias("votes")
     )
     uses = facts.where("descricao_conta IS NOT NULL").groupBy(F.col("descricao_conta").alias("id")).count()
-    descriptions = (
+    descriptions = stage(
         votes.unionByName(uses, allowMissingColumns=True)
         .groupBy("id")
         .agg(
             or_zero(F.sum("count")).alias("fact_rows"),
             F.expr("min_by(label, struct(-votes, label)) FILTER (WHERE label IS NOT NULL) AS label"),
         )
-        .withColumn("tokens", trigrams(normal_form(repair_encoding(F.col("id")))))
     )
-    return predict_held_out(descriptions).selectExpr(
+    tokens = descriptions.select("id", F.explode(trigrams(normal_form(repair_encoding(F.col("id"))))).alias("token"))
+    return predict_held_out(descriptions, tokens).selectExpr(
         "id AS description", "fact_rows", "label AS known_group", "predicted AS predicted_group"
     )
 

@@ -2,47 +2,50 @@
 
 An insurer's total is taken to be its own level times the market's, which carries inflation and
 the seasons. The market's level is chained from the median change between consecutive quarters.
-The insurer's is the median of its recent quarters, which shrugs off slips of unit, corrected by
-a regression on how its last few quarters depart from that.
+The insurer's is the median of all its quarters, which shrugs off slips of unit, corrected by a
+ridge regression on how its last few quarters depart from that.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import accumulate
 from statistics import fmean
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.statistics import array_median
-from balancete.operators.staging import stage_and_measure
+from balancete.operators.staging import stage, stage_and_measure
 from balancete.operators.totals import in_previous_quarter, quarter_totals, with_quarter_parameters
 from balancete.sources.tables import read_table
 
 MIN_HISTORY = 4
-LONG_MEMORY = 8
-SHORT_MEMORIES = (1, 3, 5)
+MEMORIES = (1, 3, 5, 8)
 
 # Departures beyond this log ratio are accidents of bookkeeping, not something to learn from.
 MAX_DEPARTURE = 0.5
-MIN_TRAINING_ROWS = 50
+# Pulls the correction towards none, as a few dozen examples that need none would.
+RIDGE_PENALTY = 0.5
 
 
-def forecast_newest_quarter(totals: DataFrame) -> DataFrame:
+def forecast_newest_quarter(totals: DataFrame, memories: Sequence[int] = MEMORIES) -> DataFrame:
     """Forecast the newest quarter of ``totals`` from the earlier ones alone, beside what happened."""
     totals, measured = stage_and_measure(totals.drop("lines"), target=F.max("quarter").cast("string"))
     # Without any total there is nothing to forecast, and any date will do.
     target = date.fromisoformat(measured["target"] or "2000-01-01")
-    forecasts = forecast_quarter(totals.where(F.col("quarter") < target), target)
+    forecasts = forecast_quarter(totals.where(F.col("quarter") < target), target, memories)
     actuals = totals.where(F.col("quarter") == target).selectExpr("registro_ans", "total AS actual")
     return forecasts.join(actuals, "registro_ans", "left").select(
         "registro_ans", "quarter", "last_total", "actual", "forecast"
     )
 
 
-def forecast_quarter(history: DataFrame, target: date) -> DataFrame:
-    """Forecast a quarter after all those of ``history``, for each insurer with enough totals."""
+def forecast_quarter(history: DataFrame, target: date, memories: Sequence[int] = MEMORIES) -> DataFrame:
+    """Forecast a quarter after all those of ``history``, for each insurer with enough totals.
+
+    For each of ``memories``, the regression sees the median of so many of the insurer's last totals.
+    """
     open_rows = history.select("registro_ans", F.lit(target).alias("quarter")).distinct()
     rows = history.unionByName(open_rows, allowMissingColumns=True)
     rows = with_quarter_parameters(rows, _market_levels(history, target), market="double")
@@ -52,28 +55,30 @@ def forecast_quarter(history: DataFrame, target: date) -> DataFrame:
     described = rows.withColumn("level", F.expr("total / exp(market)")).select(
         "*",
         F.lag("total").over(by_quarter).alias("last_total"),
-        F.reverse(F.collect_list("level").over(by_quarter.rowsBetween(-LONG_MEMORY, -1))).alias("recent"),
+        F.reverse(F.collect_list("level").over(by_quarter.rowsBetween(Window.unboundedPreceding, -1))).alias("recent"),
     )
     described = described.where(F.size("recent") >= MIN_HISTORY).withColumn("usual", array_median(F.col("recent")))
-    features = F.array(*(_departure(array_median(F.slice("recent", 1, length))) for length in SHORT_MEMORIES))
+    features = F.array(F.lit(1.0), *(_departure(array_median(F.slice("recent", 1, length))) for length in memories))
     is_ordinary = (F.col("level") > 0) & (F.col("usual") > 0) & (F.abs(_departure(F.col("level"))) < MAX_DEPARTURE)
-    examples, measured = stage_and_measure(
-        described.withColumns({"features": features, "label": F.when(is_ordinary, _departure(F.col("level")))}),
-        labelled=F.count("label"),
-    )
+    label = F.when(is_ordinary, _departure(F.col("level")))
+    examples = stage(described.withColumns({"features": features, "label": label}).drop("recent"))
 
-    correction = F.lit(0.0)
-    if measured["labelled"] >= MIN_TRAINING_ROWS:
-        training = examples.where("label IS NOT NULL").select(array_to_vector("features").alias("features"), "label")
-        model = LinearRegression(solver="normal").fit(training)
-        weighted = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
-        correction = _clamp(sum(weighted, F.lit(model.intercept)))
+    weights = _ridge_weights(examples.where("label IS NOT NULL"), 1 + len(memories))
+    correction = _clamp(sum(F.col("features")[place] * weight for place, weight in enumerate(weights)))
     forecast = F.col("usual") * F.exp(F.col("market") + correction)
     return examples.where(F.col("quarter") == target).select(
         "registro_ans", "quarter", "last_total", forecast.alias("forecast")
     )
 
 
+def _ridge_weights(examples: DataFrame, width: int) -> list[float]:
+    """Fit ``label`` by ``features`` over all examples. Their sums are exact, so partitioning doesn't matter."""
+    terms = [*(f"features[{place}]" for place in range(width)), "label"]
+    sums = (f"nvl(sum(CAST({one} * {other} AS decimal(14,12))), 0)" for one in terms[:-1] for other in terms)
+    products = np.array(examples.selectExpr(*sums).first(), float).reshape(width, width + 1)
+    return np.linalg.solve(products[:, :-1] + RIDGE_PENALTY * np.eye(width), products[:, -1]).tolist()
+
+
 def _market_levels(history: DataFrame, target: date) -> dict[date, tuple[float]]:
     """The market's log level in each quarter of ``history``, and in ``target``.
 
