@@ -5,57 +5,75 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.statistics import MOMENTS
-from balancete.operators.summary import GROUP, group_moments, summary_figures
+from balancete.functions.statistics import MOMENTS, merged_moments, moments
+from balancete.operators.cleaning import expenses_per_insurer
+from balancete.operators.staging import stage_and_measure
+from balancete.operators.summary import GROUP, summary_figures
 from balancete.plans.inputs import lines_and_insurers
+from balancete.sinks.background import in_background
+from balancete.sinks.folders import scratch_scope
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 
 
+@scratch_scope()
 def refresh_summary(lines: DataFrame, insurers: DataFrame, store: TableStore, through: date | None = None) -> None:
-    """Apply the months after the last applied one, up to and including the month of ``through``.
+    """Apply the lines published after the last applied one, up to and including the day ``through``.
 
-    Earlier lines are filtered out at the scan. Each batch is merged on top of the one before it
-    and leaves its rows in ``change_log``. A backlog of months takes one pass and one commit,
-    together with ``summary`` and ``applied_batches``, so no batch is ever applied twice. A month
-    counts as closed once it is applied: pass ``through`` to hold back one that is still open.
+    Earlier lines are filtered out at the scan, and a backlog takes a single pass. Its months are
+    then committed one by one, each with its rows in ``summary``, ``change_log`` and
+    ``applied_batches``, so a stopped run goes on at the next month. A month that was still open
+    when it was applied is revised by the lines that it gets later.
     """
     published_at = F.col("published_at")
-    if "applied_batches" in store and (last := store.read("applied_batches").agg(F.max("batch_month")).first()[0]):
-        lines = lines.where(published_at >= _next_month(last))
+    if "applied_batches" in store:
+        last = store.read("applied_batches").agg(F.max("applied_through").cast("string")).first()[0]
+        lines = lines.where(published_at > F.lit(last).cast("timestamp_ntz")) if last else lines
     if through:
-        lines = lines.where(published_at < _next_month(through))
-    monthly = lines.withColumn("batch_month", F.trunc(published_at, "month"))
-    batches = group_moments(monthly, insurers, by=["batch_month"])
-
+        lines = lines.where(published_at < through + timedelta(days=1))
+    batches = _monthly_moments(lines, insurers)
     stored = store.read("summary") if "summary" in store else batches.limit(0)
-    changes = store.append("change_log", _merge_in_order(batches, stored))
-    newest = changes.groupBy(*GROUP).agg(*(F.max_by(name, "batch_month").alias(name) for name in MOMENTS))
-    store.upsert("summary", newest.select("*", *summary_figures(), F.localtimestamp().alias("updated_at")), GROUP)
-    store.append("applied_batches", changes.groupBy("batch_month").agg(F.count("*").alias("changed_groups")))
-    store.commit()
+    changes, measured = stage_and_measure(
+        _merge_in_order(batches, stored).sortWithinPartitions("batch_month"),
+        months=F.collect_set(F.col("batch_month").cast("string")),
+    )
+    # With nothing to apply, an empty batch still creates the tables.
+    for month in sorted(measured["months"]) or ([] if "summary" in store else [None]):
+        _commit_batch(changes.where(F.col("batch_month") == F.lit(month).cast("date")), store)
+
+
+def _monthly_moments(lines: DataFrame, insurers: DataFrame) -> DataFrame:
+    month, newest = F.trunc("published_at", "month").alias("batch_month"), F.max("published_at").alias("published_at")
+    per_insurer = expenses_per_insurer(lines, insurers, *moments("valor"), newest, by=[month])
+    groups = per_insurer.dropna(subset=GROUP).groupBy("batch_month", *GROUP).agg(*merged_moments(), newest)
+    return groups.withColumn("first_month", F.col("batch_month"))
 
 
 def _merge_in_order(batches: DataFrame, stored: DataFrame) -> DataFrame:
     """Each group's moments after each of its batches. A window holds one row per month."""
     # A stored row has no month, which sorts it before all batches.
-    rows = batches.unionByName(stored.select(*GROUP, *MOMENTS), allowMissingColumns=True)
+    rows = batches.unionByName(stored.select(*GROUP, "first_month", *MOMENTS), allowMissingColumns=True)
     so_far = Window.partitionBy(*GROUP).orderBy("batch_month").rowsBetween(Window.unboundedPreceding, 0)
-    merged = rows.select(
-        "batch_month",
-        *GROUP,
-        (F.row_number().over(so_far) == 1).alias("inserted"),
-        *(F.sum(name).over(so_far).cast(batches.schema[name].dataType).alias(name) for name in MOMENTS),
-    )
-    return merged.where("batch_month IS NOT NULL")
+    sums = {name: F.sum(name).over(so_far).cast(batches.schema[name].dataType) for name in MOMENTS}
+    return rows.withColumns({**sums, "first_month": F.min("first_month").over(so_far)}).where("batch_month IS NOT NULL")
 
 
-def _next_month(day: date) -> date:
-    return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
+def _commit_batch(changes: DataFrame, store: TableStore) -> None:
+    now = F.localtimestamp().alias("updated_at")
+    summary = changes.select(*GROUP, *MOMENTS, *summary_figures(), "first_month", now)
+    logged = changes.select(*GROUP, F.expr("batch_month = first_month AS inserted"), *MOMENTS, "batch_month")
+    applied = changes.groupBy("batch_month").agg(F.max("published_at").alias("applied_through"))
+    with in_background(changes.sparkSession) as start:
+        start(store.upsert, "summary", summary, GROUP)
+        start(store.upsert, "change_log", logged, ["batch_month", *GROUP], "batch_month")
+        start(store.upsert, "applied_batches", applied, ["batch_month"])
+    store.commit()
 
 
-def summary_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the months not yet applied into the stored summary, and return its whole change log."""
+def summary_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Merge the lines not yet applied into the stored summary, and return its whole change log."""
     store = Outputs(spark, output_dir).open_store()
-    refresh_summary(*lines_and_insurers(spark, data_dir), store)
+    refresh_summary(*lines_and_insurers(spark, data_dir), store, through)
     return store.read("change_log").select("batch_month", *GROUP, "inserted", "lines", *summary_figures())
