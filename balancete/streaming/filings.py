@@ -3,89 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import sum_amounts, sum_or_zero, sum_positive
+from balancete.functions.amounts import sum_amounts, sum_or_zero
 from balancete.functions.periods import named_quarter
-from balancete.operators.filings import closing_balance, filed_lines, latest_of, per_filing
+from balancete.operators.filings import FILING, closing_balance, filed_lines, latest_of
 from balancete.operators.staging import evaluate_once
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.tables import stream_table
+from balancete.streaming.increments import first_arrivals, stage_batch
 from balancete.streaming.runner import run_stream
 
-CHUNK_LINES = 512
 
-_CHUNK = ("source_file", "chunk")
-
-
-def chunks_of_lines(lines: DataFrame) -> DataFrame:
-    """Gather each run of ``CHUNK_LINES`` line numbers of a file into ``members``, a set of lines.
-
-    A set takes no line twice, however late its copy comes. ``dropDuplicates`` would do the same
-    with one state entry per line; this needs one per chunk, and still splits a huge file.
-    """
-    line = F.struct(*(name for name in lines.columns if name != "source_file"))
-    chunk = F.expr(f"line_no div {CHUNK_LINES} AS chunk")
-    return lines.groupBy("source_file", chunk).agg(F.collect_set(line).alias("members"))
-
-
-def update_days(changed_chunks: DataFrame, store: TableStore) -> None:
-    """Upsert the figures of ``chunks``, and recompute the ``days`` that they have lines on."""
-    figures = (
-        changed_chunks.select(*_CHUNK, F.inline("members"))
-        .groupBy("published_day", *_CHUNK)
-        .agg(
-            F.count("*").alias("lines"),
-            F.expr("count_if(valor IS NULL) AS bad_amounts"),
-            sum_positive("valor").alias("positive_total"),
-        )
+def update_days(raw_lines: DataFrame, store: TableStore) -> None:
+    """Add the new lines to ``file_days``, each file's figures per day, and recompute their months' ``days``."""
+    parsed = evaluate_once(raw_lines, valor=closing_balance(), published_day=F.to_date("published_at"))
+    month = F.trunc("published_day", "month").alias("month")
+    dated = parsed.select(month, "published_day", "source_file", "line_no", "valor")
+    lines, months = stage_batch(dated, store, "month")
+    new = first_arrivals(lines, months).selectExpr(
+        "*", "1 AS lines", "int(valor IS NULL) AS bad_amounts", "greatest(valor, 0) AS positive_total"
     )
-    changed = store.upsert("chunks", figures, ["published_day", *_CHUNK])
-    days = (
-        _in_changed_periods(store.read("chunks"), changed, "published_day")
-        .groupBy("published_day")
-        .agg(
-            F.count_distinct("source_file").alias("files"),
-            F.sum("lines").alias("lines"),
-            F.sum("bad_amounts").alias("bad_amounts"),
-            sum_amounts("positive_total").alias("positive_total"),
-        )
+    figures = (
+        F.sum("lines").alias("lines"),
+        F.sum("bad_amounts").alias("bad_amounts"),
+        sum_amounts("positive_total").alias("positive_total"),
     )
+    months.accumulate("file_days", new, ["published_day", "source_file"], *figures)
+    days = months.read("file_days").groupBy("published_day").agg(F.count("*").alias("files"), *figures)
     store.upsert("days", days, ["published_day"])
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each day's count of files, lines and bad amounts current, and return them."""
-    parsed = evaluate_once(stream_table(spark, data_dir, "statement_lines"), valor=closing_balance())
-    lines = parsed.selectExpr("source_file", "line_no", "date(published_at) AS published_day", "valor")
-    return run_stream(chunks_of_lines(lines), Outputs(spark, output_dir), update_days).read("days")
+    raw_lines = stream_table(spark, data_dir, "statement_lines")
+    lines = raw_lines.select("source_file", "line_no", "published_at", "vl_saldo_final")
+    return run_stream(lines, Outputs(spark, output_dir), update_days).read("days")
 
 
-def update_quarters(changed_chunks: DataFrame, store: TableStore) -> None:
-    """Upsert ``filing_parts``, each insurer's figures per chunk, and recompute their ``quarters``."""
-    parts = (
-        evaluate_once(changed_chunks, quarter=named_quarter("source_file"))
-        .where("quarter IS NOT NULL")
-        .select("quarter", *_CHUNK, F.inline("members"))
-        .groupBy("quarter", *_CHUNK, "registro_ans")
-        .agg(F.max("published_at").alias("published_at"), F.count("*").alias("lines"), F.sum("valor").alias("total"))
-    )
-    changed = store.upsert("filing_parts", parts, ["quarter", *_CHUNK, "registro_ans"])
-    affected = _in_changed_periods(store.read("filing_parts"), changed, "quarter")
+def update_quarters(filed: DataFrame, store: TableStore) -> None:
+    """Add the new lines to the figures of their ``filings``, and recompute those filings' ``quarters``."""
+    lines, quarters = stage_batch(filed.where("quarter IS NOT NULL"), store, "quarter")
+    new = first_arrivals(lines, quarters).selectExpr("*", "published_at AS filed_at", "1 AS lines", "valor AS total")
     figures = F.sum("lines").alias("lines"), sum_or_zero("total").alias("total")
-    quarters = (
-        latest_of(per_filing(affected, *figures))
+    quarters.accumulate("filings", new, FILING, F.max("filed_at").alias("filed_at"), *figures)
+    totals = (
+        latest_of(quarters.read("filings"))
         .groupBy("quarter")
         .agg(F.count("*").alias("insurers"), F.expr("count_if(filings > 1) AS refiled"), *figures)
     )
-    store.upsert("quarters", quarters, ["quarter"])
+    store.upsert("quarters", totals, ["quarter"])
 
 
 def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each quarter's market total right while refilings withdraw earlier figures, and return them."""
-    lines = filed_lines(stream_table(spark, data_dir, "statement_lines"), valor=closing_balance())
-    return run_stream(chunks_of_lines(lines), Outputs(spark, output_dir), update_quarters).read("quarters")
-
-
-def _in_changed_periods(rows: DataFrame, changed: DataFrame, period: str) -> DataFrame:
-    # The calendar bounds the number of distinct dates.
-    return rows.join(F.broadcast(changed.select(period).distinct()), period, "semi")
+    raw_lines = stream_table(spark, data_dir, "statement_lines")
+    lines = filed_lines(raw_lines, quarter=named_quarter("source_file"), valor=closing_balance())
+    return run_stream(lines, Outputs(spark, output_dir), update_quarters).read("quarters")

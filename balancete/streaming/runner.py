@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.sinks.folders import is_local
+from balancete.sinks.folders import is_local, scratch_scope
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 
@@ -23,14 +23,16 @@ def run_stream(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataF
 
     ``apply_batch`` gets the new rows, or the changed rows of an aggregation, and changes the
     store's tables. They are committed together with the batch's number, so a batch that Spark
-    replays after a stop is recognised and changes nothing.
+    replays after a stop is recognised and changes nothing. What a batch stages is removed once it
+    is committed. If no input has ever arrived, the tables are created empty.
     """
 
     def commit_batch(rows: DataFrame, batch: int) -> None:
         store = outputs.open_store()
         if batch > store.last_batch:
-            apply_batch(rows, store)
-            store.commit(batch)
+            with scratch_scope():
+                apply_batch(rows, store)
+                store.commit(batch)
         else:
             # The stream's own state only advances if the rows are consumed.
             rows.write.format("noop").mode("append").save()
@@ -46,7 +48,12 @@ def run_stream(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataF
         query.awaitTermination()
     finally:
         query.stop()
-    return outputs.open_store()
+    store = outputs.open_store()
+    if store.last_batch < 0:
+        with scratch_scope():
+            apply_batch(stream.sparkSession.createDataFrame([], stream.schema).limit(0), store)
+            store.commit()
+    return store
 
 
 @contextmanager

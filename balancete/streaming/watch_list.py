@@ -3,27 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.totals import period_totals, periods_above_mean
+from balancete.functions.periods import quarter_of
+from balancete.operators.totals import period_totals, with_market_mean
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from balancete.sources.tables import read_table, stream_table
+from balancete.streaming.increments import stage_batch
 from balancete.streaming.runner import run_stream
 
 MIN_PERIODS = 2
 
+_TOTAL = ("registro_ans", "data_evento", "quarter")
+
 
 def stream_above_average(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the table ``watch_list`` current, and return it.
 
     One late row moves its period's mean, which can put any insurer on or off the list. So the
-    list is rebuilt after every batch, from the stored totals rather than from the facts.
+    quarters that a batch touches are judged again from their stored ``totals``, and the list is
+    rebuilt from the stored verdicts, ``above_mean``.
     """
     names = read_table(spark, data_dir, "operadoras").select("registro_ans", "razao_social")
 
     def revise(changed_totals: DataFrame, store: TableStore) -> None:
-        store.upsert("totals", changed_totals, ["data_evento", "registro_ans"])
-        listed = periods_above_mean(store.read("totals")).where(F.col("periods_above") >= MIN_PERIODS)
-        store.replace("watch_list", names.join(listed, "registro_ans"))
+        changed, quarters = stage_batch(changed_totals, store, "quarter")
+        store.upsert("totals", changed.hint("rebalance", "quarter"), _TOTAL, "quarter")
+        above = with_market_mean(quarters.read("totals"), "data_evento").where("is_above")
+        store.replace_partitions("above_mean", above.select(*_TOTAL), "quarter", quarters.values)
+        figures = F.count("*").alias("periods_above"), F.max("data_evento").alias("last_period")
+        counted = store.read("above_mean").groupBy("registro_ans").agg(*figures)
+        store.replace("watch_list", names.join(counted.where(F.col("periods_above") >= MIN_PERIODS), "registro_ans"))
 
     totals = period_totals(stream_table(spark, data_dir, "despesas_consolidadas"))
-    return run_stream(totals, Outputs(spark, output_dir), revise).read("watch_list")
+    dated = totals.withColumn("quarter", quarter_of("data_evento"))
+    return run_stream(dated, Outputs(spark, output_dir), revise).read("watch_list")
