@@ -3,23 +3,41 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_args
 
 from balancete.jobs import JOBS
 from balancete.session import build_session
 from balancete.sinks.outputs import Outputs
 
 
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _options(job: Callable) -> list[inspect.Parameter]:
+    """A job's own parameters, which follow its session and folders."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output_dir")]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="balancete", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job and show the start of its result")
-    run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("--output", help="the folder for the job's files and for its result, the table 'result'")
-    run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    jobs = run.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        one = jobs.add_parser(name, description=_summary(job))
+        one.add_argument("data_dir", help="the folder that holds the input tables")
+        one.add_argument("--output", help="the folder for the job's files and for its result, the table 'result'")
+        one.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+        one.add_argument("--master", help="the Spark master, unless spark-submit names one")
+        for option in _options(job):
+            kind, *_ = get_args(option.annotation) or [option.annotation]
+            flag = f"--{option.name.replace('_', '-')}"
+            one.add_argument(flag, type=date.fromisoformat if kind is date else kind, default=option.default)
     return parser
 
 
@@ -27,11 +45,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in ``argv``, by default the program's own arguments."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        sys.stdout.write("".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in JOBS.items()))
+        sys.stdout.write("".join(f"{name:32}{_summary(job)}\n" for name, job in JOBS.items()))
         return
 
     spark, job = build_session(arguments.master), JOBS[arguments.job]
     outputs = Outputs(spark, arguments.output)
-    options = {"output_dir": outputs.folder.uri} if "output_dir" in inspect.signature(job).parameters else {}
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = outputs.folder.uri
     outputs.write_table("result", job(spark, arguments.data_dir, **options)).show(arguments.show, truncate=60)
     print(f"Outputs are in {outputs.folder.uri}")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.registry import master_records
+from balancete.operators.summary import summarise, summary_order
+from balancete.sinks.exports import export_summary, fill_gaps, read_summary_export
+from balancete.sinks.outputs import Outputs
 from balancete.sources.tables import read_table
 
 
@@ -20,3 +23,15 @@ def current_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_and_dimension(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The warehouse's expense fact and insurer dimension."""
     return read_table(spark, data_dir, "despesas_consolidadas"), read_table(spark, data_dir, "operadoras")
+
+
+def served_summary(spark: SparkSession, data_dir: str, outputs: Outputs, export_dir: str | None) -> DataFrame:
+    """The summary as a dashboard reads it.
+
+    With ``export_dir``, the output folder of an earlier job, that is its export with the gaps
+    filled, and no statement is read. Otherwise the summary is first exported to ``outputs``.
+    """
+    if export_dir:
+        return fill_gaps(read_summary_export(Outputs(spark, export_dir)))
+    export_summary(outputs, summarise(*lines_and_insurers(spark, data_dir)).orderBy(*summary_order()))
+    return read_summary_export(outputs)

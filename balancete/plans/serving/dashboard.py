@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from balancete.functions.amounts import format_reais, sum_amounts, sum_or_zero
 from balancete.operators.ranking import top, with_position
 from balancete.operators.summary import GROUP, summarise, summary_order
-from balancete.plans.inputs import lines_and_insurers
-from balancete.sinks.exports import export_summary, read_summary_export
+from balancete.plans.inputs import lines_and_insurers, served_summary
 from balancete.sinks.outputs import Outputs
 
 
@@ -29,15 +28,20 @@ def statistics_document(summary: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
     """The summary's grand total and its distribution over the states, one row per state.
 
-    Exports the summary, reads it back as a dashboard would, and writes the JSON document
-    ``statistics``. An empty summary gives a single row with position 0.
+    The summary comes from the export in ``export_dir``, or else is exported first.
     """
     outputs = Outputs(spark, output_dir)
-    export_summary(outputs, summarise(*lines_and_insurers(spark, data_dir)).orderBy(*summary_order()))
-    document = outputs.write_json("statistics", statistics_document(read_summary_export(outputs)))
+    return write_statistics(served_summary(spark, data_dir, outputs, export_dir), outputs)
+
+
+def write_statistics(summary: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write the JSON document ``statistics``, and return its states. Without any, there is a row with position 0."""
+    document = outputs.write_json("statistics", statistics_document(summary))
     states = document.select("total_geral", F.posexplode_outer("distribuicao_uf").alias("index", "uf", "total_uf"))
     return states.selectExpr("coalesce(index + 1, 0) AS position", "uf", "total_uf", "total_geral")
 

@@ -1,39 +1,26 @@
 """Searching the ranked summary by name and cutting it into pages.
 
-A search term is a regular expression that may match anywhere in the legal name. Case doesn't
-matter, even beyond ASCII; accents do. To look for text as it stands, put ``\\Q`` before it. Pages
-count from 1.
+A search term is a Perl-style regular expression that may match anywhere in the legal name. Case
+doesn't matter, even beyond ASCII; accents do. To look for text as it stands, put ``\\Q`` before it.
+Pages count from 1.
 """
 
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import or_zero
 from balancete.operators.ranking import top, with_position
+from balancete.operators.search import compile_term, is_well_formed, matches_term, search_terms
 from balancete.operators.staging import stage
 from balancete.operators.summary import GROUP, summarise, summary_order
-from balancete.plans.inputs import lines_and_insurers
-from balancete.sinks.exports import export_summary, read_summary_export
+from balancete.plans.inputs import lines_and_insurers, served_summary
+from balancete.sinks.background import in_background
 from balancete.sinks.outputs import Outputs
 from balancete.sources.tables import read_table
 
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 
-# How many distinct search terms are tried in one pass over the summary.
-TERMS_PER_SCAN = 200
-
-# Ignore case, let only a line feed end a line, and apply Unicode rules.
-_SEARCH_FLAGS = "(?idU)"
-
-
-def name_matches(term: str) -> Column:
-    """Whether the legal name matches a search term. The empty term matches every name."""
-    return F.col("razao_social").rlike(_SEARCH_FLAGS + term)
-
 
 def listing_page(
     summary: DataFrame, page: int = 1, limit: int = DEFAULT_PAGE_SIZE, search: str | None = None
@@ -45,13 +32,13 @@ def listing_page(
     """
     if page < 1 or not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"Pages count from 1 and hold 1 to {MAX_PAGE_SIZE} rows.")
-    if not summary.sparkSession.range(1).select(_compiles(F.lit(search or ""))).first()[0]:
+    if search and not compile_term(search):
         raise ValueError(f"{search!r} is not a regular expression.")
-    matches = summary.where(name_matches(search)) if search else summary
+    matches = summary.where(matches_term(F.col("razao_social"), search)) if search else summary
     total = matches.count()
-    shown = matches.orderBy(*summary_order()).offset(min((page - 1) * limit, total)).limit(limit)
+    shown = matches.orderBy(*_order(summary)).offset(min((page - 1) * limit, total)).limit(limit)
     meta = _meta(F.lit(total).cast("bigint"), F.lit(page), F.lit(limit))
-    return top(shown, summary_order(), limit).agg(_page_rows(summary.columns), meta)
+    return top(shown, _order(summary), limit).agg(_page_rows(summary.columns), meta)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -63,18 +50,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.coalesce("search_term", F.lit("")).alias("term"),
     )
     in_range = F.expr(f"page >= 1 AND page_limit BETWEEN 1 AND {MAX_PAGE_SIZE}")
-    return filled.withColumn("accepted", in_range & _compiles(F.col("term")))
+    return stage(filled.withColumn("accepted", in_range & is_well_formed(F.col("term"))))
 
 
-def answer_requests(summary: DataFrame, requests: DataFrame) -> DataFrame:
-    """One document per request: ``request_id``, ``accepted``, the page's ``data`` and its ``meta``.
+def answer_requests(summary: DataFrame, validated: DataFrame) -> DataFrame:
+    """One document per validated request: ``request_id``, ``accepted``, the page's ``data`` and its ``meta``.
 
     Each distinct term is searched and ranked once, however many requests use it. A page is then
     a join on the positions that it covers, so a deep page costs no more than the first.
     """
-    validated = validate_requests(requests)
     accepted = validated.where("accepted")
-    matches = with_position(_search(summary, accepted.select("term")), summary_order(), within=["term"])
+    matches = with_position(search_terms(summary, "razao_social", accepted), _order(summary), within=["term"])
     totals = matches.groupBy("term").count()
 
     positions = F.expr("explode(sequence((page - 1L) * page_limit + 1, bigint(page) * page_limit)) AS position")
@@ -94,23 +80,19 @@ def answer_requests(summary: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _compiles(term: Column) -> Column:
-    # Unlike rlike, which fails the query, this call gives null for a malformed expression.
-    pattern = F.concat(F.lit(_SEARCH_FLAGS), term)
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
-
+def listing_requests(
+    spark: SparkSession, data_dir: str, page: int | None, limit: int | None, search: str | None
+) -> DataFrame:
+    """The single request 0 if any of its options is given, and otherwise the table of requests."""
+    if (page, limit, search) == (None, None, None):
+        return read_table(spark, data_dir, "listing_requests")
+    options = F.lit(page).cast("int"), F.lit(limit).cast("int"), F.lit(search).cast("string")
+    return spark.range(1).select("id", *options).toDF("request_id", "page_no", "page_size", "search_term")
 
-def _search(summary: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per summary row and ``term`` that it matches.
 
-    The terms become literals of the plan, a batch at a time, so that each is compiled once per
-    task. Taken from a column, a pattern would be compiled again for every row.
-    """
-    scans = [summary.withColumn("term", F.lit("")).limit(0)]
-    for batch in batched((row.term for row in terms.distinct().toLocalIterator()), TERMS_PER_SCAN):
-        hits = F.array(*(F.when(name_matches(term), term) for term in batch))
-        scans.append(stage(summary.withColumn("term", F.explode(hits)).where("term IS NOT NULL")))
-    return reduce(DataFrame.union, scans)
+def _order(summary: DataFrame) -> list[Column | str]:
+    """The summary's order. Filled gaps can make groups agree in name and state, so the figures decide last."""
+    return [*summary_order(), *(name for name in summary.columns if name not in (*GROUP, "total_despesas"))]
 
 
 def _page_rows(columns: list[str]) -> Column:
@@ -127,16 +109,34 @@ def _page_count(total: Column, limit: Column) -> Column:
     return F.ceil(F.try_divide(total, limit)).alias("pages_total")
 
 
-def insurer_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def insurer_listing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+    page: int | None = None,
+    limit: int | None = None,
+    search: str | None = None,
+) -> DataFrame:
     """Answer every listing request, with one row per item on its page.
 
-    Exports the summary, reads it back, and writes one JSON document per request to ``answers``.
-    A refused request or an empty page gives a single row with item 0.
+    The summary comes from the export in ``export_dir``, or else is exported first. ``page``,
+    ``limit`` and ``search`` make a single request that replaces those of the table.
     """
     outputs = Outputs(spark, output_dir)
-    export_summary(outputs, summarise(*lines_and_insurers(spark, data_dir)).orderBy(*summary_order()))
-    answers = answer_requests(read_summary_export(outputs), read_table(spark, data_dir, "listing_requests"))
-    items = outputs.write_json("answers", answers).select("*", F.posexplode_outer("data").alias("index", "row"))
+    with in_background(spark) as start:
+        validating = start(validate_requests, listing_requests(spark, data_dir, page, limit, search))
+        summary = served_summary(spark, data_dir, outputs, export_dir)
+    return write_answers(summary, validating.result(), outputs)
+
+
+def write_answers(summary: DataFrame, validated: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write one JSON document per request to ``answers``, and return one row per item in them.
+
+    A refused request or an empty page gives a single row with item 0.
+    """
+    answers = outputs.write_json("answers", answer_requests(summary, validated))
+    items = answers.select("*", F.posexplode_outer("data").alias("index", "row"))
     return items.selectExpr(
         "request_id",
         "coalesce(index + 1, 0) AS item",

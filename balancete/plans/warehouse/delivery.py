@@ -11,7 +11,7 @@ from balancete.operators.registry import ATTRIBUTES
 from balancete.operators.summary import GROUP, summary_figures
 from balancete.operators.totals import quarter_totals
 from balancete.plans.inputs import fact_and_dimension
-from balancete.sinks.exports import export_summary, read_summary_export
+from balancete.sinks.exports import export_summary, fill_gaps, read_summary_export
 from balancete.sinks.outputs import Outputs
 
 UNDATED_FOLDER = "sem_data"
@@ -25,11 +25,6 @@ def warehouse_summary(facts: DataFrame, insurers: DataFrame) -> DataFrame:
     return summary.withColumn("desvio_padrao", F.expr("IF(lines > 1, desvio_padrao, NULL)")).drop("lines")
 
 
-def fill_gaps(rows: DataFrame) -> DataFrame:
-    """For consumers that can't handle nulls: missing numbers become 0 and missing text ``'0'``."""
-    return rows.replace("", None).fillna(0).fillna("0")
-
-
 def summary_null_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the warehouse's summary as CSV, and read it back with every gap filled by zero."""
     outputs = Outputs(spark, output_dir)

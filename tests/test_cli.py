@@ -23,6 +23,15 @@ def test_run_shows_and_stores_the_result(spark, sample_dir, out, capsys, job, wr
     assert {path.name for path in Path(out).iterdir()} == written
 
 
+def test_job_options_serve_one_page_from_a_stored_export(spark, sample_dir, tmp_path, out):
+    export, no_tables = str(tmp_path / "export"), str(tmp_path / "nothing")
+    ranked = JOBS["expense_summary"](spark, sample_dir, export).where("razao_social ILIKE '%vida%'").orderBy("position")
+    options = ["--export-dir", export, "--page", "2", "--limit", "3", "--search", "vida"]
+    main(["run", "insurer_listing", no_tables, "--output", out, *options])
+    page = spark.read.parquet(f"{out}/result").orderBy("item").select("razao_social")
+    assert page.collect() == ranked.select("razao_social").collect()[3:6] != []
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "data"])
