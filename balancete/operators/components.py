@@ -6,11 +6,19 @@ graph shrinks geometrically whatever its shape (Bögeholz, Brand and Todor, "In-
 component analysis", 2020).
 """
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.operators.lookup import Lookup
-from balancete.operators.staging import stage_and_measure
+from balancete.operators.staging import stage, stage_and_measure
+
+# The task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(ties: DataFrame) -> DataFrame:
@@ -37,6 +45,26 @@ def connected_components(ties: DataFrame) -> DataFrame:
     return names.rows.selectExpr("old AS node", "new AS component")
 
 
+def spanning_ties(links: DataFrame) -> DataFrame:
+    """Reduce links, two columns of integers, to ties that connect the same nodes: one per node and task."""
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for one, other in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
+                parents[root(one)] = root(other)
+        if parents:
+            yield pa.record_batch({"node": list(parents), "tie": [root(node) for node in parents]})
+
+    return stage(links.toDF("one", "other").mapInArrow(span, "node long, tie long"))
+
+
 def _staged_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
     edges = pairs.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     staged, measured = stage_and_measure(edges.distinct(), count=F.count("*"))

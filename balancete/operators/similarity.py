@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.text import trigrams
+from balancete.operators.components import connected_components, spanning_ties
 from balancete.operators.lookup import Lookup
 from balancete.operators.staging import stage
 
@@ -37,8 +38,9 @@ def similar_pairs(names: DataFrame, threshold: float, bucket_limit: int = BUCKET
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     sets = Lookup(_trigram_sets(names), "id")
-    prefixes = stage(_prefixes(_parts(sets.rows, threshold), threshold))
-    candidates = stage(_candidates(_buckets(prefixes, bucket_limit), threshold))
+    prefixes = stage(_prefixes(_parts(sets.rows.withColumn("block", F.lit(0)), threshold), threshold))
+    met = _meetings(_buckets(prefixes, bucket_limit), threshold)
+    candidates = stage(met.selectExpr("least(a.id, b.id) AS id", "greatest(a.id, b.id) AS partner").distinct())
     first = sets.join(candidates).selectExpr("partner AS id", "name AS other_name", "tokens AS other_tokens")
     overlaps = sets.join(first).withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")))
     return overlaps.selectExpr(
@@ -48,6 +50,22 @@ def similar_pairs(names: DataFrame, threshold: float, bucket_limit: int = BUCKET
     ).where(F.col("similarity") >= threshold)
 
 
+def name_families(names: DataFrame, threshold: float, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Give a ``family`` to each distinct row of ``block`` and ``name`` that has a similar name in its block.
+
+    A family is all that chains of similar names connect. Names of different blocks never meet.
+    Pairs are checked as they meet and never stored: a task passes on one link per name at most.
+    """
+    sets = Lookup(_trigram_sets(names.select("name").distinct()).drop("id"), "name")
+    nodes = Lookup(sets.join(names).withColumn("id", F.monotonically_increasing_id()), "id")
+    entries = _buckets(stage(_prefixes(_parts(nodes.rows, threshold), threshold)), bucket_limit).drop("rest")
+    shared = F.expr("size(array_intersect(a.tokens, b.tokens))")
+    is_similar = shared / (F.expr("size(a.tokens) + size(b.tokens)") - shared) >= threshold
+    links = _meetings(nodes.join(entries), threshold).where(F.expr("a.block = b.block") & is_similar)
+    families = connected_components(spanning_ties(links.select("a.id", "b.id"))).toDF("id", "family")
+    return families.join(nodes.rows, "id").select("block", "name", "family")
+
+
 def _trigram_sets(names: DataFrame) -> DataFrame:
     """Each name's ``id`` and ``tokens``: its trigrams as numbers that sort from rare to common."""
     occurrences = names.select("name", F.explode(trigrams("name")).alias("trigram"))
@@ -73,11 +91,11 @@ def _parts(sets: DataFrame, threshold: float) -> DataFrame:
     size = F.size("tokens")
     return (
         sets.withColumn("halvings", F.explode(F.sequence(halvings(F.floor(size * threshold)), halvings(size))))
-        .selectExpr("id", "tokens", "1 << halvings AS parts", "explode(sequence(0, (1 << halvings) - 1)) AS part")
+        .selectExpr("*", "1 << halvings AS parts", "explode(sequence(0, (1 << halvings) - 1)) AS part")
         .selectExpr(
             "id",
             "IF(parts = 1, tokens, filter(tokens, token -> pmod(xxhash64(token), parts) = part)) AS tokens",
-            "xxhash64(parts, part) AS bucket",
+            "xxhash64(block, parts, part) AS bucket",
         )
     )
 
@@ -121,8 +139,8 @@ def _buckets(prefixes: DataFrame, bucket_limit: int, depth: int = 1) -> DataFram
     return entries.where("NOT is_crowded").union(_buckets(entries.where("is_crowded"), bucket_limit, depth + 1))
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs ``id`` < ``partner`` that meet in a bucket and pass two cheap bounds."""
+def _meetings(entries: DataFrame, threshold: float) -> DataFrame:
+    """The entries ``a`` and ``b`` of two sets that meet in a bucket and pass two cheap bounds."""
     leads = entries.where("lead_slack >= 0").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
     others = entries.withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
     # Each token flips one of a set's bits, so differing bits count tokens that aren't shared.
@@ -132,9 +150,7 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
         .join(others.alias("b").hint("merge"), ["bucket", "tile"])
         .where("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
         .where(unshared <= F.expr("a.size + b.size") * _unshared_share(threshold))
-        .selectExpr("least(a.id, b.id) AS id", "greatest(a.id, b.id) AS partner")
-        .where("id != partner")
-        .distinct()
+        .where("a.id != b.id")
     )
 
 

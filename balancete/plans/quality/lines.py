@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.functions.amounts import or_zero, sum_amounts, sum_or_zero
+from balancete.functions.amounts import or_zero, sum_or_zero
 from balancete.functions.periods import named_quarter, parse_statement_date, quarter_of
+from balancete.functions.repeats import bit_of, word_of
 from balancete.operators.cleaning import enrich, fate, insurer_lookup, typed_lines
 from balancete.operators.filings import closing_balance
-from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once
 from balancete.plans.inputs import current_insurers
 from balancete.sinks.background import in_background
@@ -52,23 +52,18 @@ def count_duplicates(raw_lines: DataFrame) -> DataFrame:
     """Per file, the copies of lines and the sum by which they inflate its positive amounts.
 
     A line is ``redelivered`` if its number repeats, and ``reentered`` if its content repeats
-    under another number. Only a hash of each line is shuffled to find the possible copies; those
-    alone are then compared in full.
+    under another number. Contents are shuffled once, and line numbers only as bitmaps.
     """
-    hashed = raw_lines.withColumn("digest", F.xxhash64("source_file", *_CONTENT))
-    repeated = Lookup(hashed.groupBy("digest").count().where("count > 1").select("digest"), "digest")
-    suspects = repeated.join(hashed, "semi") if repeated.is_broadcast else raw_lines
-    contents = suspects.groupBy("source_file", *_CONTENT).agg(
-        F.count("*").alias("rows"), F.count_distinct("line_no").alias("entries")
+    contents = raw_lines.groupBy("source_file", *_CONTENT).count()
+    excess = F.when(F.col("count") > 1, F.greatest(closing_balance(), F.lit(0)) * (F.col("count") - 1))
+    files = contents.groupBy("source_file").agg(
+        F.sum("count").alias("lines"), F.count("*").alias("contents"), sum_or_zero(excess).alias("overstated")
     )
-    excess = F.greatest(closing_balance(), F.lit(0)) * (F.col("rows") - 1)
-    copies = contents.where("rows > 1").groupBy("source_file").agg(
-        F.expr("sum(rows - entries) AS redelivered"),
-        F.expr("sum(entries - 1) AS reentered"),
-        sum_amounts(excess).alias("overstated"),
+    words = raw_lines.groupBy("source_file", word_of("line_no")).agg(F.bit_or(bit_of("line_no")).alias("bits"))
+    numbers = words.groupBy("source_file").agg(F.sum(F.bit_count("bits")).alias("numbers"))
+    return files.join(numbers, "source_file").selectExpr(
+        "source_file", "lines", "lines - numbers AS redelivered", "numbers - contents AS reentered", "overstated"
     )
-    files = raw_lines.groupBy("source_file").agg(F.count("*").alias("lines"))
-    return files.join(copies, "source_file", "left").fillna(0)
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

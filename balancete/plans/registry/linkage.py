@@ -1,5 +1,6 @@
 """Which registry records are related companies, and which are the same company."""
 
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,18 +8,21 @@ from pyspark.sql import functions as F
 
 from balancete.functions.amounts import sum_amounts, sum_or_zero
 from balancete.functions.tax_ids import company_root, valid_cnpj_digits
-from balancete.functions.text import normal_form, null_if_empty, repair_encoding, strip
+from balancete.functions.text import ascii_digits, normal_form, null_if_empty, repair_encoding, strip
 from balancete.operators.cleaning import PLACEHOLDERS, expenses_per_insurer, has_placeholder_name
 from balancete.operators.components import connected_components
 from balancete.operators.lookup import Lookup
 from balancete.operators.registry import ATTRIBUTES
-from balancete.operators.similarity import similar_pairs
+from balancete.operators.similarity import name_families, similar_pairs
 from balancete.operators.staging import stage
 from balancete.plans.inputs import lines_and_insurers
 from balancete.sources.tables import read_table
 
 NAME_SIMILARITY = 0.8
 
+# A complete tax id without its check digits, unless it is a filler of one repeated digit.
+_TAX_NUMBER = r"\A(?!(.)\1{13})[0-9]{12}(?=..\z)"
+
 
 class IdentityRule(NamedTuple):
     """Records that agree in all ``fields`` are one company, unless two of them differ in ``veto``."""
@@ -34,7 +38,7 @@ IDENTITY_RULES = (
     IdentityRule(("key_number", "name")),
     IdentityRule(("tax_id", "name")),
     IdentityRule(("tax_id", "state", "kind"), veto="key_number"),
-    IdentityRule(("name", "state", "kind"), veto="tax_id"),
+    IdentityRule(("name", "state", "kind"), veto="tax_number"),
 )
 
 
@@ -76,7 +80,8 @@ def resolve_entities(records: DataFrame) -> DataFrame:
 
     Fields are first cleaned: keys of padding, leading zeros and remarks, tax ids of punctuation,
     names of case, accents and garbled encodings. Invalid tax ids and placeholder names count as
-    missing, and nearly equal names as equal. Records are then linked by ``IDENTITY_RULES``, in
+    missing, though a tax id with wrong check digits still vetoes a match with another number.
+    Nearly equal names count as equal. Records are then linked by ``IDENTITY_RULES``, in
     chains. Adds ``entity_id``, the company's least record id, and its numbers of
     ``entity_records`` and ``entity_keys``.
     """
@@ -92,16 +97,13 @@ def resolve_entities(records: DataFrame) -> DataFrame:
             null_if_empty(strip("content.registro_ans")).alias("key"),
             F.regexp_substr("content.registro_ans", F.lit("[1-9][0-9]*")).alias("key_number"),
             valid_cnpj_digits("cnpj").alias("tax_id"),
+            F.regexp_substr(ascii_digits("cnpj"), F.lit(_TAX_NUMBER)).alias("tax_number"),
             F.nullif(null_if_empty(name), F.lit(PLACEHOLDERS["razao_social"])).alias("name"),
             null_if_empty(normal_form("content.uf")).alias("state"),
             null_if_empty(normal_form(repair_encoding(F.col("content.modalidade")))).alias("kind"),
         )
     )
-    # Of two similar names, the greater also goes by the lesser.
-    similar = similar_pairs(cleaned.select("name").distinct(), NAME_SIMILARITY)
-    respelled = Lookup(similar.selectExpr("name_b AS name", "name_a"), "name").join(cleaned)
-    spellings = cleaned.unionByName(respelled.withColumn("name", F.col("name_a")).drop("name_a"))
-    linked = _with_component(cleaned, "node", _identity_ties(spellings))
+    linked = _with_component(cleaned, "node", _identity_ties(cleaned))
 
     entities = linked.groupBy("component").agg(
         F.min("node").alias("entity_id"),
@@ -127,17 +129,29 @@ def registry_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _identity_ties(records: DataFrame) -> DataFrame:
-    """Each cleaned record's ``node`` with one ``tie`` per rule, less the ties that are vetoed."""
-    ties = {rule: _tie(str(number), *rule.fields) for number, rule in enumerate(IDENTITY_RULES)}
-    vetoes = (F.struct(tie.alias("tie"), F.col(rule.veto).alias("veto")) for rule, tie in ties.items() if rule.veto)
-    vetoed = (
-        records.select(F.inline(F.array(*vetoes)))
-        .groupBy("tie")
-        .agg(F.expr("min(veto) != max(veto) AS is_vetoed"))
-        .where("is_vetoed")
-    )
-    proposed = records.select("node", F.explode(F.array(*ties.values())).alias("tie")).where("tie IS NOT NULL")
-    return Lookup(vetoed, "tie").join(proposed, "anti")
+    """Each cleaned record's ``node`` with the ``tie`` of each rule, less the ties that are vetoed.
+
+    A rule on names gives a second tie, to the family of similar names among the records that agree
+    in the rule's other fields.
+    """
+
+    def claim(number: int, rule: IdentityRule) -> Column:
+        block = _tie(str(number), *(field for field in rule.fields if field != "name"))
+        return F.struct(
+            _tie(str(number), *rule.fields).alias("tie"),
+            F.when(F.lit("name" in rule.fields), block).alias("block"),
+            (F.col(rule.veto) if rule.veto else F.lit(None)).alias("veto"),
+        )
+
+    claims = records.select("node", "name", F.inline(F.array(*starmap(claim, enumerate(IDENTITY_RULES)))))
+    exact = claims.where("tie IS NOT NULL")
+    named = exact.where("block IS NOT NULL")
+    varied = Lookup(named.groupBy("block").agg(F.expr("min(name) != max(name) AS varies")).where("varies"), "block")
+    families = name_families(stage(varied.join(named, "semi").select("block", "name").distinct()), NAME_SIMILARITY)
+    similar = Lookup(families, "block", "name").join(named).withColumn("tie", _tie("family", "family"))
+    proposed = exact.unionByName(similar.drop("family"))
+    vetoed = proposed.groupBy("tie").agg(F.expr("min(veto) != max(veto) AS is_vetoed")).where("is_vetoed")
+    return Lookup(vetoed, "tie").join(proposed, "anti").select("node", "tie")
 
 
 def _tie(kind: str, *fields: Column | str) -> Column:

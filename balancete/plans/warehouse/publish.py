@@ -1,20 +1,19 @@
 """Building the warehouse's three tables from raw statements."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions.amounts import AMOUNT, rounded_ratio
 from balancete.functions.periods import named_quarter
 from balancete.functions.repeats import has_repeats, word_of
-from balancete.functions.statistics import stddev_of_moments
+from balancete.functions.statistics import merged_moments, moments, stddev_of_moments
 from balancete.functions.widths import WIDTHS, too_wide, width_fault
 from balancete.operators.cleaning import consolidate
 from balancete.operators.lookup import Lookup
-from balancete.operators.summary import GROUP, group_moments
+from balancete.operators.staging import stage_and_measure
+from balancete.operators.summary import GROUP
 from balancete.plans.inputs import lines_and_insurers
-from balancete.plans.warehouse.rankings import biggest_states, fastest_growing, repeatedly_above_average
+from balancete.plans.warehouse.rankings import write_rankings
 from balancete.plans.warehouse.tables import DIMENSION, FACT, FACT_COLUMNS, LOADED_FILES, SUMMARY, Warehouse
 from balancete.sinks.background import in_background
 
@@ -38,18 +37,24 @@ def publish(lines: DataFrame, insurers: DataFrame, warehouse: Warehouse) -> None
         F.col("descricao").alias("descricao_conta"),
     )
     facts = warehouse.replace_facts(expenses)
-    summary = group_moments(facts, dimension).select(
+    per_insurer, measured = stage_and_measure(
+        facts.groupBy("registro_ans").agg(*moments("valor"), F.count_if(too_wide("descricao_conta")).alias("wide")),
+        wide=F.sum("wide"),
+    )
+    groups = per_insurer.join(dimension, "registro_ans").dropna(subset=GROUP).groupBy(*GROUP).agg(*merged_moments())
+    summary = groups.select(
         *GROUP,
         F.col("total").alias("total_despesas"),
         rounded_ratio(F.col("total"), F.col("lines")).cast(AMOUNT).alias("media_trimestral"),
         stddev_of_moments().cast(AMOUNT).alias("desvio_padrao"),
         F.localtimestamp().alias("data_atualizacao"),
     )
-    too_long = wide_values(DIMENSION, dimension, "registro_ans").union(wide_values(FACT, facts, "id"))
+    wide_facts = facts if measured["wide"] else facts.limit(0)
+    too_long = wide_values(DIMENSION, dimension, "registro_ans").union(wide_values(FACT, wide_facts, "id"))
     with in_background(facts.sparkSession) as start:
         start(warehouse.store.replace, SUMMARY, summary)
         start(warehouse.store.replace, "wide_values", too_long)
-        check_keys(facts, dimension)
+        check_keys(facts, dimension, per_insurer)
     warehouse.store.forget(LOADED_FILES)
     warehouse.store.commit()
 
@@ -65,11 +70,14 @@ def wide_values(table: str, rows: DataFrame, key: str) -> DataFrame:
     return lengths.unpivot(["table_name", "row_key"], columns, "column_name", "characters").dropna(subset="characters")
 
 
-def check_keys(facts: DataFrame, dimension: DataFrame) -> None:
-    """Raise :class:`IntegrityError` unless both primary keys are sound and no fact is an orphan."""
+def check_keys(facts: DataFrame, dimension: DataFrame, per_insurer: DataFrame) -> None:
+    """Raise :class:`IntegrityError` unless both primary keys are sound and no fact is an orphan.
+
+    ``per_insurer`` has one row for each key of the facts, of which only the ids are read.
+    """
     bad_keys = dimension.groupBy("registro_ans").count().where("count > 1 OR registro_ans IS NULL")
     id_runs = facts.groupBy(word_of("id")).agg(has_repeats("id").alias("is_bad"), F.min("id").alias("id"))
-    orphan_keys = facts.select("registro_ans").dropna().distinct().join(dimension, "registro_ans", "anti")
+    orphan_keys = per_insurer.select("registro_ans").dropna().join(dimension, "registro_ans", "anti")
     faults = (
         bad_keys.select(F.format_string("null or repeated registro_ans %s", "registro_ans").alias("fault"))
         .union(id_runs.where("is_bad").select(F.format_string("null or repeated id %s, or one just above", "id")))
@@ -95,18 +103,4 @@ def statements_to_rankings(spark: SparkSession, data_dir: str, output_dir: str |
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     publish(*lines_and_insurers(spark, data_dir), warehouse)
-    tables = warehouse.facts(), warehouse.insurers()
-
-    def report(name: str, ranking: Callable[..., DataFrame], label: str, figure: str) -> DataFrame:
-        return warehouse.outputs.write_table(f"ranking_{name}", ranking(*tables)).select(
-            F.lit(name).alias("report"),
-            F.col("position").cast("bigint"),
-            F.col(label).alias("label"),
-            F.col(figure).cast("decimal(25,2)").alias("figure"),
-        )
-
-    with in_background(spark) as start:
-        growth = start(report, "growth", fastest_growing, "razao_social", "crescimento_pct")
-        states = start(report, "states", biggest_states, "uf", "total_despesas_estado")
-        above = start(report, "above_average", repeatedly_above_average, "razao_social", "trimestres_acima_media")
-    return growth.result().union(states.result()).union(above.result())
+    return write_rankings(warehouse.facts(), warehouse.insurers(), warehouse.outputs).drop("subject")

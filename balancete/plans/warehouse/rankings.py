@@ -1,5 +1,7 @@
 """The warehouse's three standard rankings. Nulls rank last, and ties go by key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from balancete.operators.ranking import top, with_position
 from balancete.operators.staging import stage
 from balancete.operators.totals import period_totals, periods_above_mean
 from balancete.plans.inputs import fact_and_dimension
+from balancete.sinks.background import in_background
+from balancete.sinks.outputs import Outputs
 
 
 def fastest_growing(facts: DataFrame, insurers: DataFrame, count: int = 5) -> DataFrame:
@@ -73,3 +77,26 @@ def repeatedly_above_average(facts: DataFrame, insurers: DataFrame, min_periods:
 def above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insurers, by name, whose expenses exceeded the market mean in at least two periods."""
     return repeatedly_above_average(*fact_and_dimension(spark, data_dir))
+
+
+def write_rankings(facts: DataFrame, insurers: DataFrame, outputs: Outputs, prefix: str = "ranking") -> DataFrame:
+    """Write the three rankings in full as ``<prefix>_<report>``, and return them as one list.
+
+    A row has its ``report``, ``position``, the ``subject`` that is ranked, its ``label`` and its ``figure``.
+    """
+
+    def report(name: str, ranking: Callable[..., DataFrame], subject: str, label: str, figure: str) -> DataFrame:
+        return outputs.write_table(f"{prefix}_{name}", ranking(facts, insurers)).select(
+            F.lit(name).alias("report"),
+            F.col("position").cast("bigint"),
+            F.col(subject).alias("subject"),
+            F.col(label).alias("label"),
+            F.col(figure).cast("decimal(25,2)").alias("figure"),
+        )
+
+    name = "razao_social"
+    with in_background(facts.sparkSession) as start:
+        growth = start(report, "growth", fastest_growing, "registro_ans", name, "crescimento_pct")
+        states = start(report, "states", biggest_states, "uf", "uf", "total_despesas_estado")
+        above = start(report, "above_average", repeatedly_above_average, name, name, "trimestres_acima_media")
+    return growth.result().union(states.result()).union(above.result())

@@ -12,12 +12,12 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from balancete.operators import lookup, staging
-from balancete.operators.components import connected_components
+from balancete.operators.components import connected_components, spanning_ties
 from balancete.operators.filings import distinct_lines
 from balancete.operators.lookup import Lookup
 from balancete.operators.naive_bayes import predict_held_out
 from balancete.operators.ranking import with_position
-from balancete.operators.similarity import similar_pairs
+from balancete.operators.similarity import name_families, similar_pairs
 from balancete.plans.quality.lines import duplicate_lines
 from balancete.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -81,7 +81,7 @@ def test_only_true_redeliveries_are_removed(spark, tables):
     assert_same_rows(once.select("source_file", "line_no", "registro_ans"), lines)
 
 
-def test_duplicates_are_counted_from_the_suspects_alone(spark, awkward_dir):
+def test_duplicates_are_counted_alike_with_broadcasts_on(spark, awkward_dir):
     assert_matches_sql(duplicate_lines(spark, awkward_dir), "duplicate_lines", awkward_dir)
 
 
@@ -110,6 +110,18 @@ def test_similar_pairs_are_complete_however_crowded_the_buckets(spark, threshold
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
 
+def test_a_large_family_of_names_stays_within_its_block(spread_spark):
+    name = "'COOPERATIVA DE TRABALHO MEDICO DO VALE DO RIO DOCE NUMERO ' || id AS name"
+    family = spread_spark.range(900).selectExpr("IF(id < 2, string(id), IF(id < 5, 'few', 'many')) AS block", name)
+    families = name_families(family.union(frame(spread_spark, [("many", "OUTRA")], "block string, name string")), 0.8)
+    assert_same_rows(families.groupBy("family", "block").count().drop("family"), [("few", 3), ("many", 895)])
+
+
+def test_a_task_passes_on_one_link_per_node(spark):
+    links = spark.range(10_000, numPartitions=1).selectExpr("id div 100", "id % 100")
+    assert rows_of(spanning_ties(links).groupBy("tie").count().drop("tie")) == [(100,)]
+
+
 def test_names_from_one_template_are_not_all_compared(spark):
     # Comparing them all would mean two hundred million pairs.
     name = "'COOPERATIVA DE TRABALHO MEDICO DO ESTADO ' || right(conv(xxhash64(id), 10, 36), 8) AS name"
@@ -117,7 +129,9 @@ def test_names_from_one_template_are_not_all_compared(spark):
     assert ("VIDA PLENA", "VIDA PLENAS", 8 / 9) in rows_of(similar_pairs(names, 0.8))
 
 
-ITEMS = "id int, label string, tokens array<string>"
+def predict(spark, items):
+    rows = frame(spark, items, "id int, label string, tokens array<string>")
+    return predict_held_out(rows.drop("tokens"), rows.select("id", F.explode("tokens").alias("token")))
 
 
 def test_held_out_predictions_equal_those_of_retrained_models(spark):
@@ -135,9 +149,15 @@ def test_held_out_predictions_equal_those_of_retrained_models(spark):
             odds[label] = members * math.prod(shares)
         return max(odds, key=odds.get), max(odds.values()) / sum(odds.values())
 
-    assert_same_rows(predict_held_out(frame(spark, items, ITEMS)), [(*item[:2], *retrained(item)) for item in items])
+    assert_same_rows(predict(spark, items), [(*item[:2], *retrained(item)) for item in items])
 
 
 def test_the_only_labelled_item_gets_no_prediction(spark):
-    predictions = predict_held_out(frame(spark, [(1, "a", ["x"]), (2, None, [])], ITEMS))
+    predictions = predict(spark, [(1, "a", ["x"]), (2, None, [])])
     assert rows_of(predictions.orderBy("id")) == [(1, "a", None, 0.0), (2, None, "a", 1.0)]
+
+
+@pytest.mark.parametrize("labels", [[f"kind {n % 120}" for n in range(600)], ["common"] * 6000 + ["rare"] * 5])
+def test_no_label_is_too_rare_or_one_too_many(spread_spark, labels):
+    predictions = predict(spread_spark, [(n, label, [f"sign of {label}"]) for n, label in enumerate(labels)])
+    assert predictions.where("predicted = label").count() == len(labels)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from balancete import jobs
+from balancete.operators.search import compile_term, search_terms
 from balancete.plans.market.benchmarks import clipped_means
 from balancete.plans.market.index import fixed_effects_index
 from balancete.plans.serving.listing import listing_page
@@ -126,6 +127,7 @@ def summary(spark):
         ({"search": "."}, ["ALFA SAÚDE", "BETA"], (2, 1, 10, 1)),
         ({"search": "saúde"}, ["ALFA SAÚDE"], (1, 1, 10, 1)),
         ({"search": r"\Q."}, [], (0, 1, 10, 0)),
+        ({"search": "[[:digit:]]"}, [], (0, 1, 10, 0)),
         ({"search": "saude"}, [], (0, 1, 10, 0)),
         ({"page": 2, "limit": 1}, ["BETA"], (2, 2, 1, 2)),
         ({"page": 2**31 - 1, "limit": 100}, [], (2, 2**31 - 1, 100, 1)),
@@ -142,6 +144,36 @@ def test_a_bad_listing_request_is_refused(summary, arguments):
         listing_page(summary, **arguments)
 
 
+def test_search_terms_mean_what_they_do_in_perl(spark):
+    names = ["ODONTO VIDA", "PLANO 24H", "A{B", "SAÚDE & [CIA]", "A{E}", None]
+    terms = {
+        "[[:digit:]]": [1],
+        "(?P<n>vida)": [0],
+        "(?#c)vida": [0],
+        "A{B": [2],
+        "A{e}": [4],
+        "[&&[]": [3],
+        r"^sa\x{FA}de\b": [3],
+        r"\Q[cia]\E\z": [3],
+        r"(?<v>o)d\k<v>": [0],
+        r"\d{2}\p{L}\Z": [1],
+        "": [0, 1, 2, 3, 4],
+    }
+    found = search_terms(frame(spark, zip(names), "name string"), "name", frame(spark, zip(terms), "term string"))
+    assert_same_rows(found, [(names[number], term) for term, numbers in terms.items() for number in numbers])
+    assert not any(map(compile_term, ["(", "a)", "[a", "*a", "a**", "\\", "[z-a]", "(?P<n", "(" * 9999]))
+
+
+def test_more_search_terms_take_no_more_jobs(spark):
+    def jobs_for(count):
+        spark.sparkContext.setJobGroup(f"{count} terms", "")
+        terms = spark.range(count).selectExpr("'^' || id || '$' AS term")
+        assert search_terms(spark.range(50).selectExpr("string(id) AS name"), "name", terms).count() == min(count, 50)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{count} terms"))
+
+    assert jobs_for(3) == jobs_for(3000)
+
+
 def test_a_total_exactly_three_deviations_out_is_not_clipped(spark):
     # Seventeen zeros and a pair of threes have a mean of 0 and a deviation of exactly 1.
     quarters = {Q1: [0] * 17 + [3, -3], Q2: [0] * 18 + [3, -3], Q3: [5]}
@@ -167,5 +199,6 @@ def test_the_index_chains_through_shared_insurers(spark):
 )
 def test_broken_keys_block_publishing(spark, facts, keys, complaint):
     dimension = frame(spark, zip(keys), "registro_ans string")
+    rows = frame(spark, facts, "id bigint, registro_ans string")
     with pytest.raises(IntegrityError, match=complaint):
-        check_keys(frame(spark, facts, "id bigint, registro_ans string"), dimension)
+        check_keys(rows, dimension, rows.groupBy("registro_ans").count())
