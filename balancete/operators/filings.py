@@ -6,6 +6,8 @@ the earlier ones whole; the greater file name wins a tie. Rows that agree in fil
 are redeliveries of one line.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,12 @@ def filed_lines(raw_lines: DataFrame, *raw_columns: str, **values: Column) -> Da
 
 
 def distinct_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
-    """Like :func:`filed_lines`, with each line once.
+    """Like :func:`filed_lines`, with each line once."""
+    return without_redeliveries(raw_lines, lambda some: filed_lines(some, **values))
+
+
+def without_redeliveries(raw_lines: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each line once, cut down by ``narrow``, which must keep its file and number.
 
     Redeliveries are rare, and removing them from all lines would shuffle the whole table. So a
     first pass finds the stretches of files in which a line number repeats. Only those are
@@ -56,8 +63,8 @@ def distinct_lines(raw_lines: DataFrame, **values: Column) -> DataFrame:
     words = marked.groupBy("stretch", word_of("line_no")).agg(has_repeats("line_no").alias("has_repeats"))
     suspects = Lookup(words.where("has_repeats").select("stretch").distinct(), "stretch")
     if not suspects.is_broadcast:
-        return filed_lines(raw_lines, **values).distinct()
-    clean, suspect = (filed_lines(suspects.join(marked, how), **values) for how in ("anti", "semi"))
+        return narrow(raw_lines).distinct()
+    clean, suspect = (narrow(suspects.join(marked, how).drop("stretch")) for how in ("anti", "semi"))
     return clean.union(suspect.distinct())
 
 

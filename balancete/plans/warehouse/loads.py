@@ -12,7 +12,10 @@ from balancete.functions.periods import parse_iso_date
 from balancete.functions.widths import width_fault
 from balancete.operators.lookup import Lookup
 from balancete.operators.staging import evaluate_once, stage
+from balancete.plans.inputs import fact_and_dimension
+from balancete.plans.warehouse.rankings import write_rankings
 from balancete.plans.warehouse.tables import DIMENSION, DIMENSION_COLUMNS, FACT, LOADED_FILES, Warehouse
+from balancete.sinks.background import in_background
 from balancete.sinks.store import TableStore
 from balancete.sources.load_files import load_records
 from balancete.sources.tables import read_table
@@ -44,7 +47,7 @@ def load_insurers(files: DataFrame, warehouse: Warehouse) -> None:
     faults = records.select("file_path", row_fault.alias("fault")).union(
         Lookup(owners, "registro_ans").join(claims).select("file_path", key_fault)
     )
-    warehouse.add_insurers(_accept(files, faults, warehouse.store).join(records))
+    warehouse.add_insurers(_accept(files, faults, warehouse.store, DIMENSION).join(records))
     warehouse.store.commit()
 
 
@@ -74,7 +77,7 @@ def load_expenses(files: DataFrame, warehouse: Warehouse) -> None:
     keys = records.select("file_path", "registro_ans").dropna().distinct()
     unknown = Lookup(warehouse.insurers().select("registro_ans"), "registro_ans").join(keys, "anti")
     faults = records.select("file_path", "fault").union(unknown.select("file_path", F.lit("key_unknown")))
-    warehouse.add_facts(_accept(files, faults, warehouse.store).join(records).withColumn("id", new_id))
+    warehouse.add_facts(_accept(files, faults, warehouse.store, FACT).join(records).withColumn("id", new_id))
     warehouse.store.commit()
 
 
@@ -85,6 +88,23 @@ def bulk_load_expenses(spark: SparkSession, data_dir: str, output_dir: str | Non
     return warehouse.facts().where("file_path IS NOT NULL").select("id", "file_path", *_EXPENSE_COLUMNS)
 
 
+def warehouse_load_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the waiting insurer files and then the expense files, and show how that moved the three rankings.
+
+    An expense may refer to an insurer that the same run loads. The rankings of the data folder's
+    tables are written as ``old_ranking_<report>``, and those of the loaded ones as ``ranking_<report>``.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    with in_background(spark) as start:
+        old = start(write_rankings, *fact_and_dimension(spark, data_dir), warehouse.outputs, "old_ranking")
+        load_insurers(_files_for(spark, data_dir, DIMENSION), warehouse)
+        load_expenses(_files_for(spark, data_dir, FACT), warehouse)
+        new = write_rankings(warehouse.facts(), warehouse.insurers(), warehouse.outputs)
+    both = old.result().withColumn("side", F.lit("old")).union(new.withColumn("side", F.lit("new")))
+    sides = both.groupBy("report", "subject").pivot("side", ["old", "new"])
+    return sides.agg(F.max("position").alias("position"), F.max("figure").alias("figure"))
+
+
 def _files_for(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, "load_files").where(F.col("target_table") == table)
 
@@ -97,9 +117,10 @@ def _not_yet_loaded(files: DataFrame, store: TableStore) -> DataFrame:
     return Lookup(store.read(LOADED_FILES), "file_path").join(files, "anti") if LOADED_FILES in store else files
 
 
-def _accept(files: DataFrame, faults: DataFrame, store: TableStore) -> Lookup:
+def _accept(files: DataFrame, faults: DataFrame, store: TableStore, table: str) -> Lookup:
     """Report the files with a fault, record the others as loaded, and return those."""
     reasons = F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("reason")
     faulty = faults.where("fault IS NOT NULL").groupBy("file_path").agg(reasons, F.count("*").alias("faults"))
-    sound = files.select("file_path").join(store.replace("refused_files", faulty), "file_path", "anti")
+    store.replace_partitions("refused_files", faulty.withColumn("target_table", F.lit(table)), "target_table", [table])
+    sound = files.select("file_path").join(store.read("refused_files", [table]), "file_path", "anti")
     return Lookup(store.append(LOADED_FILES, sound), "file_path")
