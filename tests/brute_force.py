@@ -38,10 +38,10 @@ def named_quarter(name):
     return found and date(int(found[2]), int(found[1]) * 3 - 2, 1)
 
 
-def split_file(content):
+def split_file(content, encoding="latin-1", separator=";"):
     """A file's column names, None without a header, and its other records."""
-    text = io.StringIO(content.decode("latin-1"), newline="")
-    records = [record for record in csv.reader(text, delimiter=";") if record]
+    text = io.StringIO(content.decode(encoding), newline="")
+    records = [record for record in csv.reader(text, delimiter=separator) if record]
     return ([name.strip().upper() for name in records[0]], records[1:]) if records else (None, [])
 
 
@@ -174,8 +174,8 @@ def insurers_after_load(data_dir):
     return table
 
 
-def loaded_expenses(data_dir):
-    keys = {row["registro_ans"] for row in read_rows(data_dir, "operadoras")} | {None}
+def loaded_expenses(data_dir, more_keys=()):
+    keys = {row["registro_ans"] for row in read_rows(data_dir, "operadoras")} | {None, *more_keys}
 
     def typed(record):
         key, day, number, text = record

@@ -43,6 +43,8 @@ def spread_spark(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder with realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -4,11 +4,14 @@
 plain Python function of the same name below.
 """
 
+import codecs
 import math
 import re
 import statistics
+import tempfile
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 
@@ -16,7 +19,8 @@ from balancete import duckdb_sql
 from balancete.jobs import JOBS
 from tests import brute_force
 from tests.brute_force import STATEMENT_COLUMNS, Portals, amount, split_file
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, sql_rows
+from tests.result_columns import assert_columns
+from tests.support import DataFolder, assert_matches_sql, assert_same_rows, read_rows, sql_rows
 
 _IN_PYTHON = {}
 
@@ -31,6 +35,7 @@ def exact_jobs():
 
 
 def check(name, result, data_dir):
+    assert_columns(name, result)
     if name in ("star_schema_publish", "bulk_load_expenses"):
         ids = [row.id for row in result.select("id").collect()]
         assert len(set(ids) - {None}) == len(ids)
@@ -164,9 +169,83 @@ def star_schema_publish(data_dir):
     return sql_rows("published_facts", data_dir)
 
 
+@_expected
+def deliveries_to_ledger(data_dir):
+    fetched = {row["url"]: row["fetched_at"] for row in read_rows(data_dir, "portal_files")}
+    lines = {(row["source_file"], row["line_no"]): row for row in read_rows(data_dir, "statement_lines")}.values()
+    fields = ("source_file", "published_at", "reg_ans", "vl_saldo_final")
+    records = [(2, "lines", *map(row.get, fields)) for row in lines]
+    records += [(1, "archive", row[0], fetched[row[0]], row[3], row[5]) for row in zip_scan(data_dir)]
+    records += [(0, "file", row[0], 0, row[2], row[4]) for row in statement_csv_scan(data_dir)]
+    registered = {row[0] for row in sql_rows("registry_dedup", data_dir)}
+    grouped = defaultdict(lambda: defaultdict(list))
+    for trust, channel, name, time, key, text in records:
+        quarter, key = brute_force.named_quarter(name.split("/")[-1]), (key or "").strip()
+        if quarter and key in registered:
+            grouped[key, quarter][trust, channel, name].append((time, amount(text) or 0))
+    for group, deliveries in grouped.items():
+        filings = [
+            (trust, max(own)[0], channel, name, len(own), sum(value for _, value in own))
+            for (trust, channel, name), own in deliveries.items()
+        ]
+        winner = max(filings)
+        yield *group, *winner[2:], len(filings), sum(filing[-1] != winner[-1] for filing in filings)
+
+
+@_expected
+def statement_file_recovery(data_dir):
+    for path, content in _statement_files(data_dir):
+        content = content.removeprefix(codecs.BOM_UTF8)
+        is_utf8 = content.decode(errors="ignore").encode() == content
+        encoding = "ascii" if content.isascii() else "utf-8" if is_utf8 else "latin-1"
+        found, records = None, []
+        for separator in ",;":
+            names, others = split_file(content, encoding, separator)
+            if {"REG_ANS", "VL_SALDO_FINAL"} <= set(names or ()):
+                wanted = ("DATA", "VL_SALDO_FINAL", "DESCRICAO")
+                places = [names.index(name) if name in names else None for name in wanted]
+                found, records = separator, brute_force.pick(names, others, places)
+        figures = [(1, day is not None, amount(value) or 0, len(text or "")) for day, value, text in records]
+        yield path, encoding, found, *map(sum, zip((0, 0, 0, 0), *figures))
+
+
+@_expected
+def warehouse_load_run(data_dir):
+    insurers = brute_force.insurers_after_load(data_dir)
+    rankings = {
+        "growth": ("growth_top5", "registro_ans, position, crescimento_pct"),
+        "states": ("state_top5", "uf, position, total_despesas_estado"),
+        "above_average": ("above_average", "razao_social, position, trimestres_acima_media"),
+    }
+    moves = defaultdict(lambda: [None] * 4)
+    with tempfile.TemporaryDirectory() as folder:
+        loaded = DataFolder(Path(folder))
+        loaded.add("operadoras", insurers, "registro_ans cnpj razao_social modalidade uf file_path")
+        loaded.add("despesas_consolidadas", read_rows(data_dir, "despesas_consolidadas"))
+        expenses = brute_force.loaded_expenses(data_dir, [row[0] for row in insurers])
+        loaded.add("despesas_consolidadas", expenses, "file_path registro_ans data_evento valor descricao_conta")
+        for offset, tables in ((0, data_dir), (2, folder)):
+            for report, (name, columns) in rankings.items():
+                for subject, *figures in sql_rows(name, tables, columns):
+                    moves[report, subject][offset : offset + 2] = figures
+    return [(*key, *figures) for key, figures in moves.items()]
+
+
 @_expected
 def insurer_listing(data_dir):
-    summary = [row[:5] for row in sorted(sql_rows("expense_summary", data_dir), key=lambda row: row[5])]
+    return _pages([row[:5] for row in sorted(sql_rows("expense_summary", data_dir), key=lambda row: row[5])], data_dir)
+
+
+def served_from_export(data_dir):
+    """What is served from the export of ``summary_null_fill``."""
+    summary = sorted(sql_rows("summary_null_fill", data_dir), key=lambda row: (-row[2], *row))
+    yield from (("page", *row[:2], row[5], *row[7:]) for row in _pages(summary, data_dir))
+    states = sorted((-sum(row[2] for row in summary if row[1] == uf), uf) for uf in {row[1] for row in summary})
+    yield from (("state", None, n, None, None, state, -loss, None, None) for n, (loss, state) in enumerate(states, 1))
+    yield "total", None, 0, None, None, None, sum(row[2] for row in summary), None, None
+
+
+def _pages(summary, data_dir):
     for request_id, page, limit, term in map(dict.values, read_rows(data_dir, "listing_requests")):
         page, limit = 1 if page is None else page, 10 if limit is None else limit
         try:

@@ -6,6 +6,7 @@ import io
 import json
 import math
 import zipfile
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -42,12 +43,13 @@ _DEFAULTS = {
 class DataFolder:
     """A data folder whose tables start empty. Each ``add`` delivers one more file."""
 
-    def __init__(self, root: Path):
+    def __init__(self, root: Path, without_files=()):
         self.path = str(root)
         self._serial, self._deliveries = count(1), count()
         for table in SCHEMAS:
             (root / f"{table}.parquet").mkdir(parents=True)
-            self.add(table, [])
+            if table not in without_files:
+                self.add(table, [])
 
     def add(self, table, rows, columns=None):
         """Add dicts, or tuples of the space-separated ``columns``. Never-null columns are filled in."""
@@ -80,9 +82,9 @@ def duckdb_over(data_dir):
     return connection
 
 
-def sql_rows(name, data_dir):
+def sql_rows(name, data_dir, columns="*"):
     with duckdb_over(data_dir) as connection:
-        return connection.execute(duckdb_sql.statement(name)).fetchall()
+        return connection.execute(f"SELECT {columns} FROM ({duckdb_sql.statement(name)})").fetchall()
 
 
 def assert_matches_sql(result: DataFrame, name, data_dir):
@@ -134,6 +136,12 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def plan_text(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def exported_records(folder):
     """The header and the records of a CSV export, its parts read in the order of their names."""
     header, records = None, []

@@ -9,9 +9,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from balancete import duckdb_sql, jobs
+from balancete import jobs
+from balancete.plans.inputs import lines_and_insurers
+from balancete.plans.models.peers import find_peers
 from balancete.plans.registry.linkage import resolve_entities
-from tests.support import assert_same_rows, duckdb_over, frame, read_rows, sql_rows
+from tests.support import assert_same_rows, frame, read_rows, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -20,8 +22,7 @@ def data_dir(request):
 
 
 def select(columns, result, data_dir):
-    with duckdb_over(data_dir) as connection:
-        return connection.execute(f"SELECT {columns} FROM ({duckdb_sql.statement(result)})").fetchall()
+    return sql_rows(result, data_dir, columns)
 
 
 def test_insurer_types(spark, data_dir, sample_dir):
@@ -79,6 +80,36 @@ def test_equal_profiles_share_a_segment(spark, tables):
     assert_same_rows(jobs.insurer_segments(spark, tables.path), [("a", 1, 0, 0), ("b", 900, 0, 0)])
 
 
+def share_of_close_peers(peers, data_dir):
+    """Check each row against the profiles, and tell how many are within 0.01 of the true similarity."""
+    profiles = defaultdict(Counter)
+    for key, code, amount in select("registro_ans, conta, valor", "expense_lines", data_dir):
+        if code:
+            profiles[key][code] += amount
+    keys, codes = list(profiles), list({code for profile in profiles.values() for code in profile})
+    vectors = np.array([[float(profiles[key][code]) for code in codes] for key in keys]).reshape(len(keys), len(codes))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines, rows = vectors @ vectors.T - 2 * np.eye(len(keys)), peers.collect()
+    assert_same_rows([row[:2] for row in rows], [(key, n) for key in keys for n in range(1, min(6, len(keys)))])
+    assert len({(row.registro_ans, row.peer) for row in rows}) == len(rows)
+    close = []
+    for key, position, peer, similarity, total, peer_total in rows:
+        own = cosines[keys.index(key)]
+        assert (total, peer_total) == (profiles[key].total(), profiles[peer].total())
+        assert similarity == pytest.approx(own[keys.index(peer)], abs=1e-12)
+        close.append(similarity >= np.sort(own)[-position] - 0.01)
+    return np.mean(close or [1])
+
+
+def test_peers(spark, data_dir):
+    assert share_of_close_peers(jobs.nearest_peers(spark, data_dir), data_dir) >= 0.99
+
+
+def test_peers_are_close_even_if_most_cells_are_not_searched(spread_spark, sample_dir):
+    peers = find_peers(*lines_and_insurers(spread_spark, sample_dir), cell_size=3)
+    assert share_of_close_peers(peers, sample_dir) >= 0.95
+
+
 def test_forecasts(spark, data_dir, sample_dir):
     rows = jobs.expense_forecast(spark, data_dir).collect()
     series = defaultdict(dict)
@@ -162,6 +193,8 @@ def test_entities_survive_dirt_but_relatives_stay_apart(spark):
         ],
         "namesake": [("200", "00000000000191", name, "Cooperativa", "BA")],
         "namesake's neighbour": [("201", "00000009000100", name, "Cooperativa", "BA")],
+        "twin": [("210", "11444777000161", name, "Cooperativa", "PE")],
+        "twin with wrong check digits": [("211", "98765432000100", name + "S", "Cooperativa", "PE")],
         "sister": [("300", tax_id, "ODONTO SERRA AZUL", "Odontologia", "MG")],
         "sister's neighbour": [("301", tax_id, "DENTAL CAMPO BELO", "Odontologia", "MG")],
         "unknown 1": [("400", "11111111111111", "DESCONHECIDO", "Cooperativa", "SP")],

@@ -1,15 +1,27 @@
 """The exports, reports and quarantines that jobs write beside their results."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from balancete import jobs
 from balancete.sinks.outputs import Outputs
-from tests.support import assert_same_rows, exported_documents, exported_records, read_rows, rows_of, sql_rows
+from tests import expected
+from tests.result_columns import assert_columns
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    exported_documents,
+    exported_records,
+    read_rows,
+    rows_of,
+    sql_rows,
+)
 
 
 def stored(spark, out, table):
@@ -52,6 +64,75 @@ def test_every_listing_request_gets_a_document(spark, awkward_dir, out):
     assert all(document["data"] == [] for document in documents if not document["accepted"])
 
 
+def test_statistics_come_from_a_stored_export_with_its_gaps_filled(spark, tables, tmp_path, out):
+    tables.add("operadoras", [("1", None), ("2", "SP")], "registro_ans uf")
+    tables.add("despesas_consolidadas", [("1", 5), ("2", None)], "registro_ans valor")
+    jobs.summary_null_fill(spark, tables.path, out)
+    exported = sorted(Path(out, "despesas_agregadas").iterdir())
+    states = jobs.dashboard_stats(spark, str(tmp_path / "no tables"), out, export_dir=out)
+    assert_same_rows(states, [(1, "0", 5, 5), (2, "SP", 0, 5)])
+    assert sorted(Path(out, "despesas_agregadas").iterdir()) == exported
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_serving_needs_only_the_export_and_the_requests(request, spark, tables, out, folder):
+    data_dir = request.getfixturevalue(folder)
+    jobs.summary_null_fill(spark, data_dir, tables.path)
+    tables.add("listing_requests", read_rows(data_dir, "listing_requests"))
+    served = jobs.stored_summary_serving(spark, tables.path, out)
+    assert_columns("stored_summary_serving", served)
+    assert_same_rows(served, expected.served_from_export(data_dir))
+    assert {path.name for path in Path(out).iterdir()} == {"answers", "statistics"}
+
+
+def test_the_ledger_holds_the_winning_lines_by_quarter(spark, sample_dir, out):
+    winners = jobs.deliveries_to_ledger(spark, sample_dir, out)
+    filing = ["registro_ans", "quarter", "channel", "delivery"]
+    assert_same_rows(spark.read.parquet(f"{out}/ledger").groupBy(filing).count(), winners.select(*filing, "lines"))
+    reasons = spark.read.parquet(f"{out}/quarantine").select("reason").distinct()
+    assert_same_rows(reasons, [("no_quarter",), ("unknown_insurer",)])
+
+
+def test_a_real_folder_is_recovered_into_one_layout(spark, tables, out):
+    files = {
+        "_marked": '\ufeff"x,\n",REG_ANS\xa0,DESCRICAO,VL_SALDO_FINAL\n,1,"saúde,\n;","2,50"\n'.encode(),
+        "latin": "REG_ANS;VL_SALDO_FINAL;DESCRICAO\n 2 ;NA;saúde".encode("latin-1"),
+        "zero": b"",
+    }
+    Path(tables.path, "statement_files").mkdir()
+    for name, content in files.items():
+        Path(tables.path, "statement_files", name).write_bytes(content)
+    report = [("_marked", "utf-8", ",", 1, 0, 2.5, 8), ("latin", "latin-1", ";", 1, 0, 0, 5)]
+    report.append(("zero", "ascii", None, 0, 0, 0, 0))
+    assert_same_rows(jobs.statement_file_recovery(spark, tables.path, out), report)
+    assert sorted(exported_records(f"{out}/statements")[1]) == [
+        ["_marked", "", "1", "", "saúde,\n;", "", "2,50"],
+        ["latin", "", " 2 ", "", "saúde", "", ""],
+    ]
+    assert rows_of(spark.read.parquet(f"{out}/unreadable_files")) == [("zero", "ascii")]
+
+
+def test_ready_made_pages_hold_the_whole_ranking(spark, sample_dir, out):
+    jobs.listing_pages_export(spark, sample_dir, out)
+    pages = sorted(exported_documents(f"{out}/pages"), key=lambda document: document["page"])
+    ranked = [row[:3] for row in sorted(sql_rows("expense_summary", sample_dir), key=lambda row: row[-1])]
+    assert [[tuple(row.values()) for row in page["data"]] for page in pages] == list(map(list, batched(ranked, 10)))
+    assert all(page["meta"] == {"total": len(ranked), "limit": 10, "pages_total": len(pages)} for page in pages)
+
+
+def test_the_registry_history_is_written(spark, awkward_dir, out):
+    jobs.registry_history(spark, awkward_dir, out)
+    assert_matches_sql(spark.read.parquet(f"{out}/registry_history"), "registry_history", awkward_dir)
+
+
+def test_each_ranking_of_the_published_warehouse_is_written(spark, awkward_dir, tables, out):
+    jobs.statements_to_rankings(spark, awkward_dir, out)
+    for table in ("operadoras", "despesas_consolidadas"):
+        tables.add(table, [row.asDict() for row in stored(spark, out, table).collect()])
+    for report, ranking in {"growth": "growth_top5", "states": "state_top5", "above_average": "above_average"}.items():
+        assert_matches_sql(spark.read.parquet(f"{out}/ranking_{report}"), ranking, tables.path)
+
+
 def test_history_documents_keep_null_fields(spark, tables, out):
     tables.add("operadoras", [{"registro_ans": "1"}])
     jobs.insurer_history_documents(spark, tables.path, out)

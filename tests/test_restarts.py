@@ -3,18 +3,20 @@
 import random
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from balancete import jobs
 from balancete.jobs import JOBS
-from balancete.plans.consolidation.incremental import refresh_summary
-from balancete.plans.inputs import lines_and_insurers
+from balancete.plans.consolidation import incremental
+from balancete.plans.ingest import archives
+from balancete.sinks.folders import fresh_folder
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
 from tests import expected
-from tests.support import assert_same_rows, read_rows, rows_of, sql_rows
+from tests.support import DataFolder, assert_same_rows, plan_text, read_rows, rows_of, sql_rows
 
 STREAMED_TABLES = {
     "stream_archive_ingest": "portal_files",
@@ -23,6 +25,7 @@ STREAMED_TABLES = {
     "stream_daily_intake": "statement_lines",
     "stream_restated_totals": "statement_lines",
     "stream_registry_current": "registry_editions",
+    "stream_registry_reattribution": "registry_editions",
     "stream_above_average": "despesas_consolidadas",
 }
 
@@ -61,7 +64,7 @@ def test_a_stopped_run_and_two_reruns_equal_one_clean_run(spark, awkward_dir, ou
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_a_stream_ignores_batch_borders_arrival_order_and_stops(spark, awkward_dir, tables, out, name, table):
-    copy_tables(tables, awkward_dir, "registry_rows", "operadoras")
+    copy_tables(tables, awkward_dir, *{"registry_rows", "operadoras", "statement_lines"} - {table})
     rows = read_rows(awkward_dir, table)
     random.Random(5).shuffle(rows)
 
@@ -89,6 +92,71 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, awkward_dir, ou
     assert Outputs(spark, out).open_store().last_batch == 3
 
 
+@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
+def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path, out, name, table):
+    tables = DataFolder(tmp_path / "data", without_files=[table])
+    copy_tables(tables, awkward_dir, "registry_rows", "operadoras")
+    early = JOBS[name](spark, tables.path, out)
+    assert early.count() == 0
+    copy_tables(tables, awkward_dir, *{table, "statement_lines"})
+    result = JOBS[name](spark, tables.path, out)
+    expected.check(name, result, awkward_dir)
+    assert early.dtypes == result.dtypes
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_intake, jobs.stream_restated_totals])
+def test_a_batch_reads_only_its_own_periods_and_leaves_no_scratch(spark, tables, out, job):
+    def deliver(source_file, month):
+        lines = [(source_file, number, datetime(2024, month, 2), "1", "1") for number in range(640)]
+        tables.add("statement_lines", lines, "source_file line_no published_at reg_ans vl_saldo_final")
+
+    def recorded(*arguments):
+        rows = read(*arguments)
+        opened.extend(name for name in rows.inputFiles() if "=2024" in name)
+        return rows
+
+    deliver("1T2024", 1)
+    deliver("3T2024", 7)
+    job(spark, tables.path, out)
+    deliver("3T2024", 7)
+    deliver("3T2024_r1", 7)
+    read, opened, scratch = TableStore.read, [], Path(fresh_folder(spark, "any").uri.removeprefix("file:")).parent
+    staged_before = set(scratch.glob("scratch-*"))
+    with patch.object(TableStore, "read", recorded):
+        job(spark, tables.path, out)
+    assert opened and all("=2024-07-01/" in name for name in opened)
+    assert set(scratch.glob("scratch-*")) == staged_before
+    assert Outputs(spark, out).open_store().read("seen_lines").count() == 3 * 640 // 64
+
+
+def test_a_stopped_backfill_rereads_none_of_its_committed_groups(spark, awkward_dir, out):
+    with stopped(commits_to_allow=1):
+        jobs.archive_backfill(spark, awkward_dir, out, group_size=3)
+    finished = set(rows_of(Outputs(spark, out).open_store().read("finished_archives").select("site", "link")))
+    opened, unpack = set(), archives.unpack_archives
+
+    def recorded(links):
+        opened.update(rows_of(links.select("site", "link")))
+        return unpack(links)
+
+    with patch.object(archives, "unpack_archives", recorded):
+        expected.check("archive_backfill", jobs.archive_backfill(spark, awkward_dir, out, group_size=3), awkward_dir)
+    assert finished and opened and not finished & opened
+
+
+def test_lines_wait_for_their_insurer_and_then_move_with_it(spark, tables, out):
+    def groups(*editions):
+        tables.add("statement_lines", [("1", "5")], "reg_ans vl_saldo_final")
+        tables.add("registry_editions", editions, "edition_date registro_ans razao_social uf")
+        return rows_of(jobs.stream_registry_reattribution(spark, tables.path, out))
+
+    assert groups() == [("waiting", None, None, 1, 1, 5)]
+    with stopped():
+        groups((date(2023, 1, 1), "1", "A", "SP"))
+    assert groups((date(2022, 1, 1), "1", "OLDER", "BA")) == [("summarised", "A", "SP", 1, 3, 15)]
+    assert groups((date(2024, 1, 1), "1", "A", None)) == [("excluded", None, None, 1, 4, 20)]
+
+
 def test_a_late_row_takes_an_insurer_off_the_watch_list(spark, tables, out):
     days, columns = (date(2024, 1, 1), date(2024, 4, 1)), "registro_ans data_evento valor"
     tables.add("operadoras", [("big",), ("small",)], "registro_ans")
@@ -163,22 +231,38 @@ def test_refiling_merge_rewrites_only_refiled_quarters_and_keeps_other_ids(spark
     assert [row.registro_ans for row in store.read("unknown_filings").collect()] == ["stranger"]
 
 
-def test_summary_is_refreshed_month_by_month_without_rereading(spark, awkward_dir, tables, out):
-    copy_tables(tables, awkward_dir, "registry_rows", "statement_lines")
-    outputs = Outputs(spark, out)
-    for through in (date(2024, 1, 1), date(2024, 3, 5)):
-        refresh_summary(*lines_and_insurers(spark, tables.path), outputs.open_store(), through)
-    assert rows_of(outputs.open_store().read("applied_batches").select("batch_month")) == [(date(2024, 3, 1),)]
+def test_summary_is_refreshed_month_by_month_across_stops(spark, awkward_dir, out):
+    def applied():
+        return sorted(rows_of(Outputs(spark, out).open_store().read("applied_batches").select("batch_month")))
 
-    # A line of a month that is already applied would show up in the totals if that were read again.
-    tables.add("statement_lines", [(datetime(2024, 3, 31, 23, 59), "100", "1")], "published_at reg_ans vl_saldo_final")
-    with stopped():
-        jobs.summary_incremental_refresh(spark, tables.path, out)
+    months = sorted({row[:1] for row in sql_rows("summary_incremental_refresh", awkward_dir)})
+    assert jobs.summary_incremental_refresh(spark, awkward_dir, out, through=date(2024, 1, 1)).count() == 0
+    with stopped(commits_to_allow=1):
+        jobs.summary_incremental_refresh(spark, awkward_dir, out)
+    assert applied() == months[:1]
+    with stopped(after_commit=True):
+        jobs.summary_incremental_refresh(spark, awkward_dir, out)
+    assert applied() == months[:2]
     for _ in range(2):
-        change_log = jobs.summary_incremental_refresh(spark, tables.path, out)
+        change_log = jobs.summary_incremental_refresh(spark, awkward_dir, out)
         expected.check("summary_incremental_refresh", change_log, awkward_dir)
-    summary = outputs.open_store().read("summary").where("updated_at IS NOT NULL")
-    assert_same_rows(summary.drop("total", "squares", "updated_at"), sql_rows("stream_expense_summary", awkward_dir))
+    summary = Outputs(spark, out).open_store().read("summary").where("updated_at IS NOT NULL")
+    figures = summary.drop("total", "squares", "first_month", "updated_at")
+    assert_same_rows(figures, sql_rows("stream_expense_summary", awkward_dir))
+
+
+def test_an_open_month_takes_later_lines_and_earlier_ones_are_not_reread(spark, tables, out):
+    columns = "published_at reg_ans vl_saldo_final"
+    tables.add("registry_rows", [("1", "A", "SP")], "registro_ans razao_social uf")
+    tables.add("statement_lines", [(datetime(2024, 5, 1), "1", "10")], columns)
+    jobs.summary_incremental_refresh(spark, tables.path, out)
+    tables.add("statement_lines", [(datetime(2024, 5, 20), "1", "90"), (datetime(2024, 6, 2), "1", "5")], columns)
+
+    with patch.object(incremental, "stage_and_measure", side_effect=incremental.stage_and_measure) as staging:
+        change_log = jobs.summary_incremental_refresh(spark, tables.path, out)
+    wanted = [(date(2024, 5, 1), True, 2, 100), (date(2024, 6, 1), False, 3, 105)]
+    assert_same_rows(change_log.select("batch_month", "inserted", "lines", "total_despesas"), wanted)
+    assert "GreaterThan(published_at,2024-05-01T00:00)" in plan_text(staging.call_args.args[0])
 
 
 def test_warehouse_jobs_build_on_one_another_in_a_shared_folder(spark, tables, out):

@@ -6,6 +6,7 @@ import pytest
 
 from balancete.jobs import JOBS
 from tests import expected
+from tests.result_columns import assert_columns
 
 SCENARIOS = {
     "sample": ("spark", "sample_dir"),
@@ -34,6 +35,11 @@ def test_job_returns_the_expected_rows(checks, name):
     checks[name].result()
 
 
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {*expected.exact_jobs(), "stored_summary_serving"}))
+def test_estimates_and_models_return_their_columns(spark, empty_dir, name):
+    assert_columns(name, JOBS[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize(
     "spoil",
     [
@@ -41,6 +47,7 @@ def test_job_returns_the_expected_rows(checks, name):
         lambda rows: rows.union(rows.where("position = 5")),
         lambda rows: rows.withColumn("qtd_operadoras", rows.qtd_operadoras + 1),
         lambda rows: rows.withColumnRenamed("uf", "state"),
+        lambda rows: rows.withColumn("qtd_operadoras", rows.qtd_operadoras.cast("int")),
     ],
 )
 def test_a_wrong_result_is_noticed(spark, sample_dir, spoil):
