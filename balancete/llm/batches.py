@@ -13,7 +13,19 @@ def sized_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // text_bytes
         edges = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
-        yield from (batch.slice(start, end - start) for start, end in pairwise(edges))
+        for start, end in pairwise(edges):
+            yield batch.slice(start, end - start)
+            # Arrow's pool would hold on to the slice's working memory beside NumPy's.
+            pa.default_memory_pool().release_unused()
+
+
+def places_among(wanted: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The position of each wanted value among the known ones, or -1. Neither repeats a value."""
+    # Seeking the many known values among the few wanted ones keeps the hash table small.
+    wanted_as = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    found, places = np.flatnonzero(wanted_as >= 0), np.full(len(wanted), -1)
+    places[wanted_as[found]] = found
+    return places
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from balancete.llm.batches import offsets_of
+from balancete.llm.batches import offsets_of, places_among
 
-_REMEMBERED_BYTES = 48 * 1024 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _PIECES_PER_CALL = 256
 
 # The first bytes of characters that are certainly not white space.
@@ -45,15 +45,19 @@ class TextEncoder:
         is_cut = _cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        # Known pieces come first, so they keep their numbers and new ones are numbered after them.
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, _strings(data, cuts)]).dictionary_encode()
-        self._pieces = numbered.dictionary
-        if len(self._pieces) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(self._pieces[known:])])
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = _strings(data, cuts).dictionary_encode()
+        ids = self._recall(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those not yet known are encoded and remembered."""
+        places = places_among(pieces, self._pieces)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._pieces) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces.take(new))])
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        return self._ids.take(places)
+
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
