@@ -34,7 +34,7 @@ _WORDS_PER_NAME = 3
 
 
 def made_up_strings(spark: SparkSession, count: int = 10_000, seed: int = 0) -> DataFrame:
-    """Rows of ``value`` and ``is_random``: ``count`` random keys, and as many names from programming words."""
+    """Rows of ``value`` and ``is_random``: ``count`` random keys, as many program names, and some numbers and rules."""
     lot = F.xxhash64("id", F.lit(seed))
 
     def key(alphabet: Column) -> Column:
@@ -45,7 +45,11 @@ def made_up_strings(spark: SparkSession, count: int = 10_000, seed: int = 0) ->
     keys = spark.range(count).select(let(pick(alphabets, lot), key).alias("value"), F.lit(True).alias("is_random"))
     vocabulary = constant(_PROGRAM_WORDS, "array<string>")
     words = F.array(*(pick(vocabulary, lot, place) for place in range(_WORDS_PER_NAME)))
-    return keys.union(_as_names(spark.range(count).select(words.alias("words"))))
+    names = _as_names(spark.range(count).select(words.alias("words")))
+    number = F.lpad(F.shiftrightunsigned(lot, 16).cast("string"), 20, "0")
+    rule = F.repeat(pick(constant(list("-_/+x"), "array<string>"), lot), 20)
+    plain = spark.range(count // 10).select(F.when(draw(4, lot) > 0, number).otherwise(rule), F.lit(False))
+    return keys.union(names).union(plain)
 
 
 def names_from_documents(docs: DataFrame, max_documents: int = 200) -> DataFrame:
