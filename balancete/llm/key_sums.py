@@ -8,12 +8,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from balancete.llm.batches import sized_slices
+from balancete.llm.batches import places_among, sized_slices
 from balancete.operators.staging import stage, stage_and_measure
 
 COMMON_KEY_BYTES = 16 * 1024 * 1024
@@ -21,7 +20,7 @@ COMMON_KEY_BYTES = 16 * 1024 * 1024
 # From texts to a list of at least one key for each.
 KeysOf = Callable[[pa.Array], pa.ListArray]
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
@@ -57,8 +56,9 @@ def sum_values(texts: DataFrame, keys_of: KeysOf, values: DataFrame, common_byte
         for batch in sized_slices(batches, _TEXT_BYTES_AT_ONCE):
             keys = keys_of(batch["text"])
             flat, bounds = keys.flatten(), keys.offsets.to_numpy()
-            places = pc.index_in(flat, common["key"]).fill_null(len(common)).to_numpy()
-            missing = np.flatnonzero(places == len(common))
+            numbered = flat.dictionary_encode()
+            places = places_among(numbered.dictionary, common["key"]).take(numbered.indices.to_numpy())
+            missing = np.flatnonzero(places < 0)
             added = {name: np.add.reduceat(addend.take(places), bounds[:-1]) for name, addend in addends.items()}
             added["n_keys"] = np.diff(bounds).astype(np.int64)
             rare_bounds = np.searchsorted(missing, bounds).astype(np.int32)
