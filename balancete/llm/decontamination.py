@@ -130,6 +130,11 @@ class _Words:
         pairs = letters[1:] * (letters[:-1] * np.uint32(0x9E3779B1) + np.uint32(0x85EBCA6B))
         self.hashes = _scramble(np.add.reduceat(pairs ^ (pairs >> 15), starts, dtype=np.uint32).astype(np.uint64))
 
+    def hashed_shingles(self, start: int, end: int, size: int) -> Iterator[tuple[int, ...]]:
+        """The word hashes of every shingle from word number ``start`` up to ``end``."""
+        hashes = self.hashes[start:end].tolist()
+        return zip(*(hashes[skipped:] for skipped in range(size)), strict=False)
+
     def spelled(self, start: int, end: int) -> list[str]:
         """The words from number ``start`` up to ``end``."""
         stretches = (self._text[left:right] for left, right in pairwise(self._starts[start : end + 1].tolist()))
@@ -156,12 +161,16 @@ class _ItemIndex:
         """The numbers of each text and item with close fingerprints, their best similarity and where it starts."""
         words = _Words(texts, self._classes)
         for (row, item), starts in self._candidates(words).items():
-            wanted = self._words.spelled(*self._words.bounds[item : item + 2])
-            first, last = words.bounds[row : row + 2].tolist()
-            best = (0.0, 0)
-            for start, end in _merge_passages(sorted(starts), len(wanted)):
-                start = max(start, first)
-                similarity, offset = _best_passage(words.spelled(start, min(end, last)), wanted, shingle_words)
+            (first, last), own = words.bounds[row : row + 2].tolist(), self._words.bounds[item : item + 2].tolist()
+            length = own[1] - own[0]
+            size, best = min(shingle_words, length), (0.0, 0)
+            wanted = set(self._words.hashed_shingles(*own, size))
+            for start, end in _merge_passages(sorted(starts), length):
+                start, end = max(start, first), min(end, last)
+                # Most candidates share only common words, and their hashes prove that no shingle is shared.
+                if wanted.isdisjoint(words.hashed_shingles(start, end, size)):
+                    continue
+                similarity, offset = _best_passage(words.spelled(start, end), self._words.spelled(*own), size)
                 if similarity > best[0]:
                     best = (similarity, start + offset - first)
             yield row, item, *best
@@ -199,9 +208,8 @@ def _merge_passages(starts: Iterable[int], length: int) -> list[list[int]]:
     return stretches
 
 
-def _best_passage(words: list[str], item: list[str], shingle_words: int) -> tuple[float, int]:
-    """The greatest similarity of an item-sized passage of ``words``, and where the first such starts."""
-    size = min(shingle_words, len(item))
+def _best_passage(words: list[str], item: list[str], size: int) -> tuple[float, int]:
+    """The greatest similarity, by shingles of ``size``, of an item-sized passage, and where the first such starts."""
     offered, wanted = ([" ".join(of[at : at + size]) for at in range(len(of) - size + 1)] for of in (words, item))
     lacking, held, best, best_start = Counter(wanted), 0, 0, 0
     for at, entering in enumerate(offered):

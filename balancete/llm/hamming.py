@@ -34,27 +34,29 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         self._tables = []
         flipped_bits = np.bitwise_count(np.arange(_BLOCK_VALUES))
-        for number, block in enumerate(_blocks(fingerprints)):
+        for number, block in enumerate(_blocks(fingerprints)[: radius + 1]):
             flips = np.flatnonzero(flipped_bits < (radius + _BLOCKS - number) // _BLOCKS).astype(np.uint16)
             values = (flips[:, None] ^ block).ravel()
             sizes = np.bincount(values, minlength=_BLOCK_VALUES)
             entries = (np.argsort(values, kind="stable") % len(block)).astype(np.int32)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), entries))
+            starts, continues = offsets_of(sizes).astype(np.int32), np.ones(len(entries), bool)
+            continues[starts - 1] = False
+            self._tables.append((sizes > 0, starts, entries, continues))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of queries and of indexed fingerprints within the radius. A pair may come several times."""
-        for block, (is_filled, bounds, entries) in zip(_blocks(queries), self._tables, strict=True):
-            asking = np.flatnonzero(is_filled.take(block))
-            values = block.take(asking).astype(np.intp)
-            cursor, end = bounds.take(values), bounds.take(values + 1)
+        for block, (is_filled, starts, entries, continues) in zip(_blocks(queries), self._tables, strict=False):
+            values = block.astype(np.intp)
+            asking = np.flatnonzero(is_filled.take(values))
+            cursor = starts.take(values.take(asking)).astype(np.intp)
             # Every step looks at one entry per query, so memory doesn't depend on how full buckets are.
             while len(asking):
                 found = entries.take(cursor)
                 is_near = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(found)) <= self._radius
                 if is_near.any():
                     yield asking[is_near], found[is_near]
-                more = np.flatnonzero(cursor + 1 < end)
-                asking, cursor, end = asking.take(more), cursor.take(more) + 1, end.take(more)
+                more = np.flatnonzero(continues.take(cursor))
+                asking, cursor = asking.take(more), cursor.take(more) + 1
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
