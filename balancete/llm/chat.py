@@ -60,6 +60,7 @@ def format_windows(
         raise ValueError("A piece must have more turns than a window's history.")
     tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
     counted = turns.select(
+        "conv_id",
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
@@ -69,8 +70,8 @@ def format_windows(
     )
     ordered = F.sort_array(F.collect_list(F.struct("is_new", *_ORDER, "tokens", "may_open")))
     dealt = _in_pieces(counted, piece_turns, budget.history_turns)
-    pieces = dealt.groupBy("conversation", "piece").agg(ordered.alias("all"))
-    windows = pieces.select("conversation.conv_id", "piece", F.inline(_windows(F.col("all"), budget)))
+    pieces = dealt.groupBy("conv_id", "piece").agg(ordered.alias("all"))
+    windows = pieces.select("conv_id", "piece", F.inline(_windows(F.col("all"), budget)))
     written = F.transform("turns", lambda turn: record(role=turn.role, head=_head(turn.role), body=escape(turn.text)))
     lines = F.transform("written", lambda turn: F.concat(turn.head, turn.body, F.lit(TURN_END)))
     return windows.withColumn("written", written).select(
@@ -117,7 +118,8 @@ def _in_pieces(turns: DataFrame, piece_turns: int, history_turns: int) -> DataFr
     whole = {"piece": F.lit(0).cast("long"), "is_new": F.lit(True), "may_open": F.lit(True)}
     long = Lookup(turns.groupBy("conversation").count().where(F.col("count") > piece_turns), "conversation")
     if not long.count:
-        return turns.withColumns(whole)
+        # No conversation is crowded, and dealing by it alone serves later work per conversation as well.
+        return turns.repartition("conv_id").withColumns(whole)
 
     position = F.col("position")
     own, last = F.floor((position - 1) / piece_turns), F.floor((F.col("count") - 1) / piece_turns)
