@@ -1,10 +1,10 @@
 """Running a stream into a table store, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.session import with_defaults
 from balancete.sinks.folders import is_local, scratch_scope
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
@@ -42,7 +42,7 @@ def run_stream(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataF
         # Batches would be numbered from 0 again, and new input would be taken for replays.
         raise FileNotFoundError(f"The stream's tables are there, but its checkpoint {checkpoint.uri} is not.")
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch).trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with with_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start(checkpointLocation=checkpoint.uri)
     try:
         query.awaitTermination()
@@ -56,18 +56,10 @@ def run_stream(stream: DataFrame, outputs: Outputs, apply_batch: Callable[[DataF
     return store
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream's state. A query copies them as it starts."""
     defaults = dict(STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults
