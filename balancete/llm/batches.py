@@ -10,13 +10,16 @@ import pyarrow.compute as pc
 
 def sized_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The rows in slices with about so many bytes of ``text``, which must not be null. Rows stay whole."""
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // text_bytes
-        edges = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
-        for start, end in pairwise(edges):
-            yield batch.slice(start, end - start)
-            # Arrow's pool would hold on to the slice's working memory beside NumPy's.
-            pa.default_memory_pool().release_unused()
+    return (some for batch in batches for some in slices_by(batch, pc.binary_length(batch["text"]), text_bytes))
+
+
+def slices_by(batch: pa.RecordBatch, sizes: pa.Array, total: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices whose rows' ``sizes`` add up to about ``total``."""
+    filled = offsets_of(sizes.to_numpy() + 1)[:-1] // total
+    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
+        yield batch.slice(start, end - start)
+        # Arrow's pool would hold on to the slice's working memory beside NumPy's.
+        pa.default_memory_pool().release_unused()
 
 
 def places_among(wanted: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -8,8 +8,9 @@ training text. That averages over all ways of pruning the tree.
 A *gram* is an integer that holds a byte above the ``depth`` bytes before it, the oldest lowest. A
 *node* holds the bits so far, behind a leading 1, above its context, so its parent is ``node >> 8``.
 
-The trees are cut below depth 1. What shares the last two bytes is weighed in one task, and has at
-most ``256 ** (depth - 1)`` grams however large the corpus is. The crown has under 65,536 nodes.
+The two lowest levels hold most nodes, and are weighed in NumPy by *twig*: the at most 65,536 grams
+that share all but their oldest byte of context. Each higher level is a table, in which a node has at
+most 256 children. So no group grows with the corpus, however common a context is.
 """
 
 import math
@@ -21,81 +22,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEPTHS = range(2, 5)
+from balancete.llm.batches import slices_by
+from balancete.operators.staging import stage
 
-_BRANCH_DEPTH = 2
+DEPTHS = range(2, 7)
 
+_GRAMS_AT_ONCE = 1 << 17
 
-class _Level(NamedTuple):
-    """Nodes of one depth, their counts of zeros and ones, and the logarithm of their weighted probability."""
 
+class _Decision(NamedTuple):
+    """One of the eight decisions in some twigs.
+
+    Per gram: its bit, that bit's chance as the two lowest levels mix it, and the place of its node
+    in the upper of them. Per such node: its counts and the log of its weighted probability.
+    """
+
+    bits: np.ndarray
+    chances: np.ndarray
+    places: np.ndarray
     nodes: np.ndarray
     counts: np.ndarray
     log_weighted: np.ndarray
 
 
 def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """Replace each gram's count ``trained`` by ``score``, the log10 probability of its byte in its context.
+    """From rows of ``key``, ``seen`` and ``trained``, replace the last by ``score``.
+
+    That is the log10 probability of the gram's byte in its context. A gram needn't have been trained.
+    """
 
-    ``grams`` is read twice, and has ``key``, ``seen`` and ``trained``. A gram needn't have been trained.
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for decision in (decision for some in _in_slices(batches) for decision in _weigh_twigs(some, depth)):
+            columns = [decision.nodes, *decision.counts.T, decision.log_weighted]
+            yield pa.record_batch(columns, ["node", "zeros", "ones", "log_weighted"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_slices(batches):
+            nodes, *base, share = (field.to_numpy() for field in some["above"].flatten().flatten())
+            own, order, total = some["grams"].flatten(), np.argsort(nodes), 0.0
+            for decision in _weigh_twigs(some, depth):
+                at = order[np.searchsorted(nodes, decision.nodes >> 8, sorter=order)][decision.places]
+                total += np.log10(np.where(decision.bits, base[1][at], base[0][at]) + share[at] * decision.chances)
+            yield pa.record_batch({"key": own.field("key"), "seen": own.field("seen"), "score": total})
+
+    context = (F.shiftright("key", 8) % 256 ** (depth - 1)).alias("context")
+    twigs = stage(grams.groupBy(context).agg(F.collect_list(F.struct("key", "seen", "trained")).alias("grams")))
+    tops = twigs.mapInArrow(summarise, "node long, zeros double, ones double, log_weighted double")
+    shorter = (F.col("node") % 256 ** (depth - 2)).alias("shorter")
+    above = _mix_above(tops, depth - 1).groupBy(shorter).agg(F.expr("collect_list((node, zero, one, share)) AS above"))
+    placed = twigs.join(above, F.expr("context >> 8 = shorter"))
+    return placed.mapInArrow(score, "key long, seen long, score double")
+
+
+def _mix_above(children: DataFrame, levels: int) -> DataFrame:
+    """Weigh so many levels above some nodes.
+
+    Returns, for each parent ``node``, what it and its ancestors add to the chances of ``zero`` and
+    ``one``, and the ``share`` that they leave to deeper nodes.
     """
 
-    def summarise(branch: pa.Table) -> pa.Table:
-        tops = [top for _, _, top, _ in _weigh_branch(branch, depth)]
-        nodes, counts, log_weighted = map(np.concatenate, zip(*tops, strict=True))
-        return pa.table({"parent": nodes >> 8, "zeros": counts[:, 0], "ones": counts[:, 1], "below": log_weighted})
-
-    last_bytes = F.shiftright("key", 8 * (depth - _BRANCH_DEPTH)) % 256**_BRANCH_DEPTH
-    branches = grams.withColumn("branch", last_bytes).groupBy("branch")
-    tops = branches.applyInArrow(summarise, "parent long, zeros double, ones double, below double")
-    base, share = _weigh_crown(tops.groupBy("parent").sum("zeros", "ones", "below").toArrow())
-
-    def score(branch: pa.Table) -> pa.Table:
-        total = np.zeros(len(branch))
-        for bits, chances, top, places in _weigh_branch(branch, depth):
-            parents = top.nodes[places] >> 8
-            total += np.log10(base[parents, bits] + share[parents] * chances)
-        return pa.table({"key": branch["key"], "seen": branch["seen"], "score": total})
-
-    return branches.applyInArrow(score, "key long, seen long, score double")
-
-
-def _weigh_branch(branch: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, _Level, np.ndarray]]:
-    """Per decision: each gram's bit, its chance mixed up to the branch's top level, that level, and its node there."""
-    grams, trained = branch["key"].to_numpy(), branch["trained"].to_numpy()
-    marked, contexts = grams >> 8 * depth | 256, grams % (1 << 8 * depth)
-    for later_bits in reversed(range(8)):
-        bits = marked >> later_bits & 1
-        nodes, places = np.unique(marked >> later_bits + 1 << 8 * depth | contexts, return_inverse=True)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            log_weighted, own = _weigh(np.column_stack([batch["zeros"], batch["ones"]]), batch["below"].to_numpy())
+            yield batch.drop_columns("below").append_column("log_weighted", log_weighted).append_column("own", own)
+
+    sums = F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_weighted").alias("below")
+    summed = children.groupBy(F.shiftright("node", 8).alias("node")).agg(*sums)
+    level = stage(summed.mapInArrow(weigh, "node long, zeros double, ones double, log_weighted double, own double"))
+    if levels > 1:
+        level = level.join(_mix_above(level, levels - 1).withColumnRenamed("node", "up"), F.expr("node >> 8 = up"))
+    else:
+        level = level.selectExpr("*", "0D AS zero", "0D AS one", "1D AS share")
+    return level.selectExpr(
+        "node",
+        "zero + share * own * (zeros + 0.5) / (zeros + ones + 1) AS zero",
+        "one + share * own * (ones + 0.5) / (zeros + ones + 1) AS one",
+        "share * (1 - own) AS share",
+    )
+
+
+def _in_slices(twigs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (some for batch in twigs for some in slices_by(batch, batch["grams"].value_lengths(), _GRAMS_AT_ONCE))
+
+
+def _weigh_twigs(twigs: pa.RecordBatch, depth: int) -> Iterator[_Decision]:
+    grams, _, trained = (field.to_numpy() for field in twigs["grams"].flatten().flatten())
+    marked, contexts = (grams >> (8 * depth)) | 256, grams % 256**depth
+    for later_bits in range(8):
+        bits, so_far = (marked >> later_bits) & 1, marked >> (later_bits + 1)
+        leaves, own_leaf = np.unique((so_far << (8 * depth)) | contexts, return_inverse=True)
+        nodes, parents = np.unique(leaves >> 8, return_inverse=True)
+        places = parents[own_leaf]
+        leaf_counts = np.bincount(2 * own_leaf + bits, trained, 2 * len(leaves)).reshape(-1, 2)
         counts = np.bincount(2 * places + bits, trained, 2 * len(nodes)).reshape(-1, 2)
-        level, chances = _Level(nodes, counts, _log_estimate(counts)), _next_bit(counts)[places, bits]
-        for _ in range(depth - _BRANCH_DEPTH):
-            level, parents, own = _climb(level)
-            places = parents[places]
-            chances = own[places] * _next_bit(level.counts)[places, bits] + (1 - own[places]) * chances
-        yield bits, chances, level, places
-
-
-def _weigh_crown(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """By node of depth 1: what depths 0 and 1 add to the chance of either bit, and the share left to deeper ones."""
-    nodes, zeros, ones, below = (column.to_numpy() for column in sums.columns)
-    counts = np.column_stack([zeros, ones])
-    log_weighted, own = _weigh(counts, below)
-    roots, parents, root_own = _climb(_Level(nodes, counts, log_weighted))
-    passed_on = 1 - root_own[parents]
-    base, share = np.zeros((1 << 16, 2)), np.zeros(1 << 16)
-    base[nodes] = (root_own[:, None] * _next_bit(roots.counts))[parents]
-    base[nodes] += (passed_on * own)[:, None] * _next_bit(counts)
-    share[nodes] = passed_on * (1 - own)
-    return base, share
-
-
-def _climb(level: _Level) -> tuple[_Level, np.ndarray, np.ndarray]:
-    """The level above, each node's parent in it, and the weight that each parent gives its own estimate."""
-    nodes, parents = np.unique(level.nodes >> 8, return_inverse=True)
-    counts = np.column_stack([np.bincount(parents, column) for column in level.counts.T])
-    log_weighted, own = _weigh(counts, np.bincount(parents, level.log_weighted))
-    return _Level(nodes, counts, log_weighted), parents, own
+        log_weighted, own = _weigh(counts, np.bincount(parents, _log_estimate(leaf_counts)))
+        chances = own[places] * _next_bit(counts)[places, bits]
+        chances += (1 - own[places]) * _next_bit(leaf_counts)[own_leaf, bits]
+        yield _Decision(bits, chances, places, nodes, counts, log_weighted)
 
 
 def _weigh(counts: np.ndarray, log_children: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

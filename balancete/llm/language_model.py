@@ -3,7 +3,8 @@
 A text's tokens are its words, with A-Z in lower case, and then one end. Models learn from all rows
 that aren't ``held_out``, where null counts as held out, and score all rows. To score one corpus by
 another, pass their union. Repeated rows count and are returned as often as they occur, whatever
-their ids. A null text is empty and has just the end.
+their ids. A null text is empty and has just the end. Long texts count whole, further columns are
+ignored, and no rows give no rows.
 """
 
 from functools import partial
@@ -35,7 +36,7 @@ def score_by_context_tree(
     if depth not in DEPTHS:
         raise ValueError(f"The depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes.")
     texts, grams_of = _texts(docs, held_out), partial(_grams, depth=depth)
-    model = stage(gram_probabilities(stage(count_keys(texts, grams_of, "long")), depth))
+    model = stage(gram_probabilities(count_keys(texts, grams_of, "long"), depth))
     return sum_values(texts, grams_of, model, common_bytes).selectExpr(
         "doc_id", "held_out", "n_keys AS n_bytes", "score", "-score * log2(10) / n_keys AS bits_per_byte"
     )

@@ -68,7 +68,7 @@ def plain_word_scores(texts, held_out):
         yield number, held_out(number), len(own), sum(token in counts for token in own), total, score
 
 
-@pytest.mark.parametrize("depth, common_bytes", [(2, 0), (3, 1 << 20), (4, 10_000)])
+@pytest.mark.parametrize("depth, common_bytes", [(2, 0), (4, 10_000), (6, 1 << 20)])
 def test_context_tree_matches_the_definition(spread_spark, depth, common_bytes):
     score = plain_context_tree(TEXTS[::2], depth)
     scored = score_by_context_tree(documents(spread_spark, TEXTS), F.col("doc_id") % 2 == 1, depth, common_bytes)
