@@ -16,6 +16,7 @@ from balancete.llm.mixing import cycle_weights, plan_mix, word_count
 from balancete.llm.near_duplicates import near_duplicate_groups
 from balancete.llm.personal_data_examples import made_up_examples
 from balancete.llm.quality import BASE_RULES, judge_quality
+from balancete.llm.rows import identity
 from balancete.llm.secret_examples import made_up_strings, names_from_documents
 from balancete.llm.tables import read_documents, read_text_table
 from balancete.llm.token_files import read_token_files, write_token_files
@@ -62,9 +63,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability by word counts and by context-tree weighting, with a fifth held out."""
-    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    # The two scores meet by identity rather than by id, which may be null or repeated.
+    docs = read_documents(spark, data_dir).select(identity().alias("doc_id"), "text")
+    held_out = F.crc32(F.col("doc_id.doc_id").cast("string")) % 5 == 1
     by_words = score_by_word_counts(docs, held_out).withColumnRenamed("score", "base_score")
-    return by_words.join(score_by_context_tree(docs, held_out).drop("held_out"), "doc_id")
+    by_bytes = score_by_context_tree(docs, held_out).drop("held_out").dropDuplicates(["doc_id"])
+    return by_words.join(by_bytes, "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

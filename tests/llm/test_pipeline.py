@@ -7,7 +7,7 @@ import corpus_pipeline
 from balancete.llm import jobs
 from balancete.llm.token_files import read_token_files
 from balancete.operators.staging import stage
-from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_documents
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_documents, write_tables
 from tests.support import frame
 
 ITEM = prose(-1, 30)
@@ -62,7 +62,9 @@ def test_stages_take_odd_rows_and_no_rows(spark, tmp_path, name, function):
         jobs.quality_verdicts,
     ],
 )
-def test_empty_tables_give_empty_results(spark, tmp_path, job):
-    ids, texts = pa.array([], pa.int64()), pa.array([], pa.string())
+@pytest.mark.parametrize("n_rows", [0, 5])
+def test_jobs_return_one_row_for_each_even_without_any(spark, tmp_path, job, n_rows):
+    ids, texts = pa.array([1, 1, 1, None, None])[:n_rows], pa.array([ITEM, ITEM, "", "other", None])[:n_rows]
     tables = {"benchmark": {"item_id": ids, "text": texts}, "pages": {"page_id": ids, "url": texts}}
-    assert job(spark, write_documents(tmp_path, [], **tables)).collect() == []
+    data_dir = write_tables(tmp_path, documents={"doc_id": ids, "text": texts, "source": texts}, **tables)
+    assert Counter(row[0] for row in job(spark, data_dir).collect()) == Counter(ids.to_pylist())
