@@ -2,6 +2,8 @@
 
 They take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``. Where an
 operator adds columns to its input, they replace columns of the same name and all others stay.
+Texts are read whole however long they are, and an empty table gives an empty result.
+
 Nothing else in the library depends on this package.
 """
 

@@ -52,6 +52,8 @@ def format_windows(
     No turn is cut or dropped: one that is too long makes a window over the budget. Null roles and
     texts are empty, null token counts are 0, and null is a conversation id like any other. Turns
     without a number come last, equal numbers are ordered by role and text, and repeated rows all stay.
+    Further columns are ignored, and no turns give no windows.
+
     A conversation is formatted in pieces of ``piece_turns`` turns, each of which starts a new window,
     so no task holds more than that of even the longest one.
     """

@@ -47,7 +47,9 @@ def find_benchmark_items(
 
     ``benchmark`` has ``item_id`` and ``text``. ``first_word`` counts the words before the most
     similar passage. Items without words match nothing, and one that is shorter than a shingle
-    must occur whole. Null texts are empty.
+    must occur whole. Null texts are empty, long ones are searched whole, and the first passage wins
+    a tie. Repeated documents each get their rows, further columns are ignored, and without documents
+    or items there are no rows.
 
     Documents are never shuffled. The benchmark goes to the executors in blocks of ``block_bytes``,
     plus at most one item, and each block takes a pass over the documents.

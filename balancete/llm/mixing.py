@@ -45,7 +45,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without a weight gets nothing. A row whose size or
     priority is null or not positive is never taken. The result doesn't depend on partitioning; rows
-    that agree in id, source and size share one random number and so one fate.
+    that agree in id, source and size share one random number and so one fate. Columns with the added
+    names are replaced, and no rows give no rows.
     """
     priority = F.log2(F.col("size") + 2) if priority is None else priority
     size = F.greatest(F.col("size").cast("long"), F.lit(0))

@@ -39,7 +39,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named after
     the smallest id that links lead to. Texts without words, null ones included, have fingerprint
     zero and link like any other. Repeated rows each get their row. A null id names a component
-    only if that has no other.
+    only if that has no other. Texts count whole, further columns are ignored, and no rows give none.
     """
     led = _with_leaders(docs, shingle_words, radius)
     return led.select("identity.doc_id", "fingerprint", F.coalesce("leader", "identity").doc_id.alias("component_id"))

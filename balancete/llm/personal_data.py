@@ -98,7 +98,8 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, min_probabilit
     A span has ``kind``, ``start``, ``end`` and ``score``: null for a strict match, otherwise the
     model's probability. Lower ``min_probability`` where a miss costs more than a needless redaction.
     A candidate that lies within another span is left out. Every row is scanned on its own, so ids
-    and repeats don't matter. A null text has no spans and stays null.
+    and repeats don't matter. A null text has no spans and stays null. Columns with the added names
+    are replaced, and no rows give no rows.
     """
     text = or_empty("text")
     scored = F.transform(candidates(text), lambda found: found.withField("score", model.probability(found)))

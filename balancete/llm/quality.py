@@ -104,6 +104,7 @@ def judge_quality(
     Reported measures are computed for every text, and the others only when the cascade reaches
     them. ``sample_size`` texts serve to order the rules. Every row is judged on its own and on its
     whole text, so repeated rows get the same verdict. A null text is empty, and so too short.
+    Columns with the added names are replaced, and no rows give no rows.
     """
     cascade = order_rules(profile_rules(docs, rules, report, sample_size))
 

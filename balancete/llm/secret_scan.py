@@ -44,7 +44,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16,
     characters whose log-likelihood ratio, its score, reaches ``min_bits``; the default outweighs
     prior odds of about 1 in 16,000. It is left out if it lies within another span.
 
-    Every row is scanned on its own, so ids and repeats don't matter. A null text has no spans and stays null.
+    Every row is scanned on its own, so ids and repeats don't matter. A null text has no spans and
+    stays null. Columns with the added names are replaced, and no rows give no rows.
     """
     text = or_empty("text")
     runs = find_matches(text, "random", f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}+={{0,2}}")

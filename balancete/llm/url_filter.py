@@ -41,7 +41,9 @@ def judge_urls(
     of ``blocked_hosts``, and otherwise allowed. Entries without a host or a valid verdict are ignored.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Every row is judged
-    on its own. ``pages`` is read more than once and must give the same rows each time. Lists whose
+    on its own, however long its URL. Columns with the added names are replaced, and no rows give no rows.
+
+    ``pages`` is read more than once and must give the same rows each time. Lists whose
     cascade would exceed ``cascade_bytes`` are split, and each part takes a pass over the pages.
     """
     entries = stage(_entries(rules, blocked_hosts))
