@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from balancete.llm.context_tree import gram_probabilities
 from balancete.llm.jobs import language_model_scores
 from balancete.llm.language_model import score_by_context_tree, score_by_word_counts
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    by_id,
-    documents,
-    lower_ascii,
-    prose,
-    with_clashing_columns,
-    words_of,
-    write_documents,
-)
+from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words_of, write_documents
 from tests.support import assert_same_rows, frame
 
 TEXTS = [*ODD_TEXTS, *(prose(seed % 20, 25) for seed in range(30))]

@@ -8,7 +8,7 @@ from balancete.llm.bloom_cascade import build_cascade, listed_among
 from balancete.llm.jobs import UNWANTED_HOST, URL_RULES, url_verdicts
 from balancete.llm.url_filter import judge_urls
 from tests.llm.corpus import lower_ascii, with_clashing_columns, write_tables
-from tests.support import assert_same_rows, frame, read_rows, rows_of
+from tests.support import assert_same_rows, frame, read_rows
 
 RULES = "verdict string, host string, path string"
 ODD_URLS = [
