@@ -44,13 +44,12 @@ class Block(NamedTuple):
 
 def fit_table(ids: np.ndarray) -> FrequencyTable:
     """Frequencies in proportion to how often each id occurs, and at least 1."""
-    counts = np.bincount(ids)
-    symbols = np.flatnonzero(counts)
+    symbols, counts = np.unique(ids, return_counts=True)
     if len(symbols) > _TOTAL:
         raise ValueError(f"A table holds at most {_TOTAL} distinct ids.")
-    frequencies = 1 + counts[symbols] * (_TOTAL - len(symbols)) // len(ids)
+    frequencies = 1 + counts * (_TOTAL - len(symbols)) // len(ids)
     frequencies[frequencies.argmax()] += _TOTAL - frequencies.sum()
-    return FrequencyTable(symbols, frequencies)
+    return FrequencyTable(symbols.astype(np.int64), frequencies)
 
 
 def encode(ids: np.ndarray, table: FrequencyTable) -> list[Block]:
@@ -62,15 +61,17 @@ def encode(ids: np.ndarray, table: FrequencyTable) -> list[Block]:
     first_slot[table.symbols] = offsets_of(table.frequencies)[:-1]
 
     n_steps = -(-min(len(ids), BLOCK_IDS) // LANES)
-    padded = np.pad(ids, (0, -len(ids) % (n_steps * LANES)), constant_values=filler)
-    by_step = np.ascontiguousarray(padded.reshape(-1, n_steps, LANES).swapaxes(0, 1), np.intp)
+    padded = np.full(len(ids) + -len(ids) % (n_steps * LANES), filler, np.min_scalar_type(filler))
+    padded[: len(ids)] = ids
+    by_step = padded.reshape(-1, n_steps, LANES).swapaxes(0, 1)
     words, is_emitted = np.empty(by_step.shape, "<u4"), np.empty(by_step.shape, bool)
     state, checkpoints = np.full(by_step.shape[1:], _LEAST_STATE, np.uint64), []
     for step in reversed(range(n_steps)):
-        share = frequency.take(by_step[step])
+        current = by_step[step].astype(np.intp)
+        share = frequency.take(current)
         words[step], is_emitted[step] = state, state >> (63 - _PRECISION) >= share
         quotient, remainder = np.divmod(np.where(is_emitted[step], state >> 32, state), share)
-        state = (quotient << _PRECISION) + remainder + first_slot.take(by_step[step])
+        state = (quotient << _PRECISION) + remainder + first_slot.take(current)
         if step % RUN_STEPS == 0:
             checkpoints.insert(0, state)
 

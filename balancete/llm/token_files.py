@@ -24,6 +24,7 @@ from balancete.llm.batches import offsets_of, sized_slices
 from balancete.llm.expressions import or_empty
 from balancete.llm.rans import BLOCK_IDS, Block, FrequencyTable, decode, encode, fit_table
 from balancete.llm.tokenizing import TextEncoder
+from balancete.session import with_defaults
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MIN_SEGMENT_IDS = 24 * BLOCK_IDS
@@ -70,7 +71,8 @@ def write_token_files(
     ``shard_bytes`` of text, and at least one per core.
 
     A null text is empty and gives just the end id. Null ids come last, and equal ids are ordered by
-    a hash of the text. Repeated rows are all written. No documents make an empty folder that can be read.
+    a hash of the text. Repeated rows are all written, and further columns are ignored. A very long
+    text makes its segment longer. No documents make an empty folder that can be read.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
@@ -92,7 +94,8 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), "text_hash", "origin"
     shards = keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
     segments = shards.mapInArrow(encode_shard, from_arrow_schema(_SEGMENT))
-    segments.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/segments")
+    with with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}):
+        segments.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/segments")
 
     sizes = _read_segments(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
@@ -125,7 +128,7 @@ def _segments(
         encoded, bounds = encoder.encode(batch["text"])
         doc_ids += batch["doc_id"].to_pylist()
         lengths.append(np.diff(bounds) + 1)
-        ids.append(np.insert(encoded, bounds[1:], end_id))
+        ids.append(np.insert(encoded.astype(np.result_type(encoded, np.min_scalar_type(end_id))), bounds[1:], end_id))
         if sum(map(len, ids)) >= MIN_SEGMENT_IDS:
             yield doc_ids, np.concatenate(lengths), np.concatenate(ids)
             doc_ids, lengths, ids = [], [], []

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from balancete.llm.batches import offsets_of, places_among
 
-_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BYTES = 24 * 1024 * 1024
 _PIECES_PER_CALL = 256
 
 # The first bytes of characters that are certainly not white space.
@@ -26,12 +26,14 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
-        self._forget()
+        self._id_type = np.uint32 if self._token_bytes is None else np.min_scalar_type(len(self._token_bytes))
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of them null, one after another, and the offsets that part them."""
@@ -39,7 +41,8 @@ class TextEncoder:
             encoded = [self._ids_of(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])
         if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # Common pieces tend to be met early, so the later half goes.
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
 
         data, bounds = _bytes_of(texts)
         is_cut = _cuts(data, bounds)
@@ -58,9 +61,6 @@ class TextEncoder:
             self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
         return self._ids.take(places)
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
-
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -70,7 +70,7 @@ class TextEncoder:
         starts_call = ~_cuts(data, bounds)[bounds]
         starts_call[::_PIECES_PER_CALL] = True
         joined = _strings(data, bounds[starts_call]).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._ids_of, joined)), np.uint32)
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, joined)), self._id_type)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
@@ -107,7 +107,6 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether it holds a space that precedes a word of the same text."""
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = _STARTS_WORD.take(data.take(spaces + 1))
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _STARTS_WORD[data[1:]]
     is_cut[bounds[1:] - 1] = False
     return is_cut
