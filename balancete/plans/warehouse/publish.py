@@ -30,13 +30,14 @@ def publish(lines: DataFrame, insurers: DataFrame, warehouse: Warehouse) -> None
     """
     dimension = warehouse.replace_insurers(insurers)
     expenses = consolidate(lines, dimension.select("registro_ans", "razao_social")).select(
-        (F.monotonically_increasing_id() + 1).alias("id"),
         "registro_ans",
         named_quarter("source_file").alias("data_evento"),
         "valor",
         F.col("descricao").alias("descricao_conta"),
     )
-    facts = warehouse.replace_facts(expenses)
+    # Ranges bring an insurer's quarter into one file, and the amount splits those too large for one.
+    ranged = expenses.repartitionByRange("data_evento", "registro_ans", "valor")
+    facts = warehouse.replace_facts(ranged.withColumn("id", F.monotonically_increasing_id() + 1))
     per_insurer, measured = stage_and_measure(
         facts.groupBy("registro_ans").agg(*moments("valor"), F.count_if(too_wide("descricao_conta")).alias("wide")),
         wide=F.sum("wide"),

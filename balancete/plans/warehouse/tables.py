@@ -83,6 +83,5 @@ def _with_origin(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def _laid_out(facts: DataFrame) -> DataFrame:
-    # Deliveries arrive by quarter, so a task meets few quarters and a shuffle would buy little.
     dated = _with_origin(facts, FACT_COLUMNS).withColumn("quarter", quarter_of("data_evento"))
     return dated.sortWithinPartitions("quarter", "registro_ans")

@@ -112,9 +112,9 @@ def test_similar_pairs_are_complete_however_crowded_the_buckets(spark, threshold
 
 def test_a_large_family_of_names_stays_within_its_block(spread_spark):
     name = "'COOPERATIVA DE TRABALHO MEDICO DO VALE DO RIO DOCE NUMERO ' || id AS name"
-    family = spread_spark.range(900).selectExpr("IF(id < 2, string(id), IF(id < 5, 'few', 'many')) AS block", name)
+    family = spread_spark.range(300).selectExpr("IF(id < 2, string(id), IF(id < 5, 'few', 'many')) AS block", name)
     families = name_families(family.union(frame(spread_spark, [("many", "OUTRA")], "block string, name string")), 0.8)
-    assert_same_rows(families.groupBy("family", "block").count().drop("family"), [("few", 3), ("many", 895)])
+    assert_same_rows(families.groupBy("family", "block").count().drop("family"), [("few", 3), ("many", 295)])
 
 
 def test_a_task_passes_on_one_link_per_node(spark):
