@@ -129,7 +129,7 @@ class _Words:
 
         # A word's hash is the scrambled sum over its pairs of neighbouring letters.
         letters = points * (kinds > 0)
-        pairs = letters[1:] * (letters[:-1] * np.uint32(0x9E3779B1) + np.uint32(0x85EBCA6B))
+        pairs = letters[1:] * (letters[:-1] * continues * np.uint32(0x9E3779B1) + np.uint32(0x85EBCA6B))
         self.hashes = _scramble(np.add.reduceat(pairs ^ (pairs >> 15), starts, dtype=np.uint32).astype(np.uint64))
 
     def hashed_shingles(self, start: int, end: int, size: int) -> Iterator[tuple[int, ...]]:
