@@ -2,13 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.functions.statistics import MOMENTS, merged_moments, moments
-from balancete.operators.cleaning import expenses_per_insurer
-from balancete.operators.staging import stage_and_measure
-from balancete.operators.summary import GROUP, summary_figures
+from balancete.functions.statistics import MOMENTS, merged_moments
+from balancete.operators.staging import stage
+from balancete.operators.summary import GROUP, group_moments, summary_figures
 from balancete.plans.inputs import lines_and_insurers
 from balancete.sinks.background import in_background
 from balancete.sinks.folders import scratch_scope
@@ -18,35 +17,43 @@ from balancete.sinks.store import TableStore
 
 @scratch_scope()
 def refresh_summary(lines: DataFrame, insurers: DataFrame, store: TableStore, through: date | None = None) -> None:
-    """Apply the lines published after the last applied one, up to and including the day ``through``.
+    """Apply the lines published since the last applied one, up to and including the day ``through``.
 
     Earlier lines are filtered out at the scan, and a backlog takes a single pass. Its months are
     then committed one by one, each with its rows in ``summary``, ``change_log`` and
     ``applied_batches``, so a stopped run goes on at the next month. A month that was still open
     when it was applied is revised by the lines that it gets later.
+
+    The lines of one instant needn't arrive together. So the last applied instant is read again, less
+    what it has already added, which the table ``last_instant`` keeps.
     """
     published_at = F.col("published_at")
     if "applied_batches" in store:
         last = store.read("applied_batches").agg(F.max("applied_through").cast("string")).first()[0]
-        lines = lines.where(published_at > F.lit(last).cast("timestamp_ntz")) if last else lines
+        lines = lines.where(published_at >= _instant(last)) if last else lines
     if through:
         lines = lines.where(published_at < through + timedelta(days=1))
-    batches = _monthly_moments(lines, insurers)
+    instants = stage(group_moments(lines, insurers, by=["published_at"]))
+    batches = _new_by_month(instants, store.read("last_instant") if "last_instant" in store else instants.limit(0))
     stored = store.read("summary") if "summary" in store else batches.limit(0)
-    changes, measured = stage_and_measure(
-        _merge_in_order(batches, stored).sortWithinPartitions("batch_month"),
-        months=F.collect_set(F.col("batch_month").cast("string")),
-    )
+    changes = stage(_merge_in_order(batches, stored).sortWithinPartitions("batch_month"))
+
+    months = sorted(changes.groupBy("batch_month").agg(F.max(published_at).cast("string")).collect())
     # With nothing to apply, an empty batch still creates the tables.
-    for month in sorted(measured["months"]) or ([] if "summary" in store else [None]):
-        _commit_batch(changes.where(F.col("batch_month") == F.lit(month).cast("date")), store)
+    for month, newest in months or ([] if "summary" in store else [(None, None)]):
+        own = changes.where(F.col("batch_month") == F.lit(month))
+        _commit_batch(own, instants.where(published_at == _instant(newest)), store)
+
+
+def _instant(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
 
 
-def _monthly_moments(lines: DataFrame, insurers: DataFrame) -> DataFrame:
-    month, newest = F.trunc("published_at", "month").alias("batch_month"), F.max("published_at").alias("published_at")
-    per_insurer = expenses_per_insurer(lines, insurers, *moments("valor"), newest, by=[month])
-    groups = per_insurer.dropna(subset=GROUP).groupBy("batch_month", *GROUP).agg(*merged_moments(), newest)
-    return groups.withColumn("first_month", F.col("batch_month"))
+def _new_by_month(instants: DataFrame, applied: DataFrame) -> DataFrame:
+    taken_back = applied.withColumns({name: -F.col(name) for name in MOMENTS})
+    months = instants.unionByName(taken_back).groupBy(F.trunc("published_at", "month").alias("batch_month"), *GROUP)
+    new = months.agg(*merged_moments(), F.max("published_at").alias("published_at")).where("lines > 0")
+    return new.withColumn("first_month", F.col("batch_month"))
 
 
 def _merge_in_order(batches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def _merge_in_order(batches: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.withColumns({**sums, "first_month": F.min("first_month").over(so_far)}).where("batch_month IS NOT NULL")
 
 
-def _commit_batch(changes: DataFrame, store: TableStore) -> None:
+def _commit_batch(changes: DataFrame, last_instant: DataFrame, store: TableStore) -> None:
     now = F.localtimestamp().alias("updated_at")
     summary = changes.select(*GROUP, *MOMENTS, *summary_figures(), "first_month", now)
     logged = changes.select(*GROUP, F.expr("batch_month = first_month AS inserted"), *MOMENTS, "batch_month")
@@ -67,6 +74,7 @@ def _commit_batch(changes: DataFrame, store: TableStore) -> None:
         start(store.upsert, "summary", summary, GROUP)
         start(store.upsert, "change_log", logged, ["batch_month", *GROUP], "batch_month")
         start(store.upsert, "applied_batches", applied, ["batch_month"])
+        start(store.replace, "last_instant", last_instant)
     store.commit()
 
 

@@ -258,11 +258,17 @@ def test_an_open_month_takes_later_lines_and_earlier_ones_are_not_reread(spark,
     jobs.summary_incremental_refresh(spark, tables.path, out)
     tables.add("statement_lines", [(datetime(2024, 5, 20), "1", "90"), (datetime(2024, 6, 2), "1", "5")], columns)
 
-    with patch.object(incremental, "stage_and_measure", side_effect=incremental.stage_and_measure) as staging:
+    with patch.object(incremental, "stage", side_effect=incremental.stage) as staging:
         change_log = jobs.summary_incremental_refresh(spark, tables.path, out)
     wanted = [(date(2024, 5, 1), True, 2, 100), (date(2024, 6, 1), False, 3, 105)]
     assert_same_rows(change_log.select("batch_month", "inserted", "lines", "total_despesas"), wanted)
-    assert "GreaterThan(published_at,2024-05-01T00:00)" in plan_text(staging.call_args.args[0])
+    assert "GreaterThanOrEqual(published_at,2024-05-01T00:00)" in plan_text(staging.call_args_list[0].args[0])
+
+    # The rest of a delivery comes after its first lines were applied.
+    tables.add("statement_lines", [(datetime(2024, 6, 2), "1", "7")], columns)
+    for _ in range(2):
+        change_log = jobs.summary_incremental_refresh(spark, tables.path, out)
+        assert_same_rows(change_log.select("lines", "total_despesas"), [(2, 100), (4, 112)])
 
 
 def test_warehouse_jobs_build_on_one_another_in_a_shared_folder(spark, tables, out):
