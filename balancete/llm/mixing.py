@@ -44,8 +44,8 @@ def plan_mix(
     size, which mildly favours whole articles over fragments.
 
     Null is a source like any other, and a source without a weight gets nothing. A row whose size or
-    priority is null or not positive is never taken. The result doesn't depend on partitioning; rows
-    that agree in id, source and size share one random number and so one fate. Columns with the added
+    priority is null or not positive is never taken. Every row is drawn on its own, even if its id is
+    null or it repeats another, and the result doesn't depend on partitioning. Columns with the added
     names are replaced, and no rows give no rows.
     """
     priority = F.log2(F.col("size") + 2) if priority is None else priority
@@ -56,9 +56,9 @@ def plan_mix(
         size.alias("size"),
         F.coalesce(F.floor(F.log2(size) * SIZE_CLASS_STEPS), F.lit(-1)).alias("size_class"),
         F.when(size > 0, F.pow(2, F.round(F.log2(priority) * PRIORITY_STEPS) / PRIORITY_STEPS)).alias("priority"),
-        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 12) + 0.5) / 2**52).alias("lot"),
+        F.xxhash64(F.lit(seed), "doc_id", size).alias("lot"),
     ).fillna({"priority": 0.0})
-    units = stage(described.drop("row"))
+    described, units = _with_own_lots(described)
     totals = F.count("*").alias("rows"), F.sum("size").alias("words")
     cells = stage(units.groupBy(*_STRATUM, "priority").agg(*totals))
 
@@ -68,7 +68,7 @@ def plan_mix(
     strata = Lookup(_strata(cells.join(targets, "source"), max_copies), *_STRATUM)
 
     expected = F.least(F.lit(float(max_copies)), F.col("scale") * F.col("priority"))
-    chance, lot = expected - F.floor(expected), F.col("lot")
+    chance, lot = expected - F.floor(expected), (F.shiftrightunsigned("lot", 12) + 0.5) / 2**52
     rank = F.try_divide(lot / (1 - lot), chance / (1 - chance))
     contenders = strata.join(units).where((chance > 0) & (F.col("sample_size") > 0))
     ranked = with_position(contenders.select(*_STRATUM, "sample_size", rank.alias("rank")), ["rank"], _STRATUM)
@@ -119,6 +119,23 @@ def _source_key() -> Column:
     return F.to_json(F.array(F.col("source").cast("string")))
 
 
+def _with_own_lots(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Draw again for the rows that share a ``lot``. Returns all rows, and a stored copy without ``row``.
+
+    Only the rows that share a lot are shuffled whole, to be numbered.
+    """
+    units = stage(described.drop("row"))
+    shared = Lookup(units.groupBy("lot").count().where("count > 1").select("lot"), "lot")
+    if not shared.count:
+        return described, units
+    # Equal rows are interchangeable, so their input partition may order them. That splits a flood of them.
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()}
+    numbered = with_position(shared.join(described.withColumns(order), "semi", units), list(order), ["lot"])
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", "position")).select(*described.columns)
+    units_apart = stage(shared.join(units, "anti").unionByName(redrawn.drop("row")))
+    return shared.join(described, "anti", units).unionByName(redrawn), units_apart
+
+
 def _strata(cells: DataFrame, max_copies: int) -> DataFrame:
     """Per source and size class, the ``scale`` from priority to expected copies, and the ``sample_size``."""
 

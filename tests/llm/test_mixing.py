@@ -70,6 +70,20 @@ def test_sample_has_a_fixed_size_and_follows_unequal_chances(spark, seed):
     assert [set(taken) for taken in copies] == [{0, 1}, {0, 1}, {1, 2}, {2}]
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_a_flood_of_rows_with_one_id_is_sampled_like_any_others(spark, spread_spark, shared_id):
+    rows = [(number, "a", 50 + number % 100, "") for number in range(10, 6010)]
+    rows += [(shared_id, "a", 400, f"note {number % 5}") for number in range(3000)]
+    schema, plans = f"{SIZED}, note string", []
+    for docs in frame(spark, rows, schema), frame(spread_spark, rows[::-1], schema).repartition(7):
+        plans.append(Counter(plan_mix(docs, cycle_weights(docs)).collect()))
+    assert plans[0] == plans[1]
+    planned = list(plans[0].elements())
+    assert Counter(row[:4] for row in planned) == Counter(rows)
+    assert sum(row.size * row.copies for row in planned) == pytest.approx(planned[0].target, rel=0.002)
+    assert {row.copies for row in planned if row.doc_id == shared_id} == {1, 2}
+
+
 def test_unweighted_sources_and_sizeless_rows_are_not_taken(spark):
     rows = [(1, "a", 5), (2, "a", 0), (3, "a", None), (4, "b", 5), (5, "c", 5), (6, "empty", 0), (7, "d", 5)]
     planned = by_id(plan_mix(frame(spark, rows, SIZED), weights_of(spark, a=1, b=0, d=None, empty=1, absent=1)))
