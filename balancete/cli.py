@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -18,18 +18,18 @@ def _summary(job: Callable) -> str:
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     """A job's own parameters, which follow its session and folders."""
-    parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output_dir")]
+    _session, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name != "output_dir"]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="balancete", description=__doc__)
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job and show the start of its result")
-    jobs = run.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        one = jobs.add_parser(name, description=_summary(job))
+    choices = run.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in jobs.items():
+        one = choices.add_parser(name, description=_summary(job))
         one.add_argument("data_dir", help="the folder that holds the input tables")
         one.add_argument("--output", help="the folder for the job's files and for its result, the table 'result'")
         one.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
@@ -41,14 +41,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out the command in ``argv``, by default the program's own arguments."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "balancete") -> None:
+    """Carry out the command in ``argv``, by default the program's own arguments, with a choice of ``jobs``."""
+    arguments = _parser(jobs, program).parse_args(argv)
     if arguments.command == "list":
-        sys.stdout.write("".join(f"{name:32}{_summary(job)}\n" for name, job in JOBS.items()))
+        sys.stdout.write("".join(f"{name:32}{_summary(job)}\n" for name, job in jobs.items()))
         return
 
-    spark, job = build_session(arguments.master), JOBS[arguments.job]
+    spark, job = build_session(arguments.master), jobs[arguments.job]
     outputs = Outputs(spark, arguments.output)
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
