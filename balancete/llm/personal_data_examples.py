@@ -19,8 +19,10 @@ _SITE = ["visit ", "hosted ", "available ", "look ", "it is "]
 
 _CLEAR_PHONES = ["(N##) N##-####", "N##-N##-####", "N##.N##.####", "(N#) 9####-####", "0N ## ## ## ##", "0N# #### ####"]
 _VAGUE_PHONES = ["N##-####", "N#########", "N## ### ###", "N###-####", "0N##/######", "N## N## ####", "+N# ### ###"]
-_CLEAR_CARDS = ["#### #### #### ####", "####-####-####-####", "################", "N###.####.####.###L"]
-_VAGUE_CARDS = ["4###########L", "3### ###### #####", "N##############", "N##############L"]
+_CLEAR_CARDS = ["#### #### #### ####", "####-####-####-####", "N##############L", "N###.####.####.###L"]
+# With neither grouping nor a right check digit, only the words around a number can make it a card.
+_BARE_NUMBERS = ["N##############", "################"]
+_VAGUE_CARDS = ["4###########L", "3### ###### #####", *_BARE_NUMBERS]
 
 # Kind (none for look-alikes), shapes, and the words that lead up to them. In a shape, # is a digit,
 # N one from 2 to 9, H a hexadecimal one, L a Luhn check digit, O an octet, W a word and T a top-level domain.
@@ -37,6 +39,7 @@ _FAMILIES = (
     ("card", _CLEAR_CARDS, _CARD + _PLAIN),
     ("card", _VAGUE_CARDS, _CARD),
     (None, _CLEAR_CARDS + _VAGUE_CARDS, _GOODS),
+    (None, _BARE_NUMBERS, _PLAIN),
     (None, ["978##########", "17###########", "19## 19## 20## 20##", "N###########"], _PLAIN + _GOODS),
     (None, ["#.################", "W################W", "1##################"], _PLAIN),
     (None, ["N### ### ###", "20## 20## 20##", "N###-###-###"], _PLAIN + _GOODS),

@@ -64,6 +64,9 @@ def test_context_and_format_decide_about_candidates(spark, model):
         "It is hosted at example.org now": None,
         "A login from 2001:db8::8a2e at 12:30:45": "A login from [IP] at 12:30:45",
         "My card 4111 1111 1111 1112 failed": "My card [CARD] failed",
+        "My card 4111111111111112 failed": "My card [CARD] failed",
+        "The counter stood on 4111111111111112 then": None,
+        "The counter stood on 4111111111111111 then": "The counter stood on [CARD] then",
         "ISBN 9780306406158 of 2021-03-14, pages 120-135": None,
         "Licensed under the Apache License, Version 2.0.": None,
     }
