@@ -5,8 +5,9 @@ A token folder holds two Parquet tables, so that Spark commits, splits and reads
 - ``segments``: one file per shard, a range of document ids. A row holds consecutive whole
   documents: their ``doc_ids`` and ``lengths``, the ``offset`` of their ids in the shard, a frequency
   table, and the ``blocks`` coded with it (see :mod:`balancete.llm.rans`).
-- ``shards``: how many ids come before each shard. It is written last, so its presence marks the
-  folder as complete.
+- ``shards``: how many ids come before each shard.
+
+Both lie in the subfolder of the attempt that finished (see :mod:`balancete.llm.attempts`).
 """
 
 import os
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from balancete.llm.attempts import finished_attempt, new_attempt
 from balancete.llm.batches import offsets_of, sized_slices
 from balancete.llm.expressions import or_empty
 from balancete.llm.rans import BLOCK_IDS, Block, FrequencyTable, decode, encode, fit_table
 from balancete.llm.tokenizing import TextEncoder
 from balancete.session import with_defaults
+from balancete.sinks.folders import SharedPath
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MIN_SEGMENT_IDS = 24 * BLOCK_IDS
@@ -73,9 +76,32 @@ def write_token_files(
     A null text is empty and gives just the end id. Null ids come last, and equal ids are ordered by
     a hash of the text. Repeated rows are all written, and further columns are ignored. A very long
     text makes its segment longer. No documents make an empty folder that can be read.
+
+    A folder that a stopped run left unfinished can be written again. A finished one is refused.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    spark = docs.sparkSession
+    with new_attempt(SharedPath(spark, folder)) as attempt:
+        _write_segments(docs, attempt, definition, end_id, shard_bytes)
+        sizes = _read_segments(attempt).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
+        before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
+        sizes.withColumn("start", before).write.parquet((attempt / "shards").uri)
+
+
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document of a token folder: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+
+    ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
+    integers, the end id included. An unfinished folder, or a block that fails its checksum, is an error.
+    """
+    attempt = finished_attempt(SharedPath(spark, folder))
+    # This table has one row per file of segments.
+    shards = F.broadcast(spark.read.schema("shard int, start long").parquet((attempt / "shards").uri))
+    segments = _read_segments(attempt).join(shards, "shard")
+    return segments.mapInArrow(_decode_segments, "doc_id long, start long, n_tokens long, ids binary")
 
+
+def _write_segments(docs: DataFrame, attempt: SharedPath, definition: str, end_id: int, shard_bytes: int) -> None:
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
         for doc_ids, lengths, ids in _segments(batches, definition, end_id):
@@ -95,27 +121,11 @@ def write_token_files(
     shards = keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
     segments = shards.mapInArrow(encode_shard, from_arrow_schema(_SEGMENT))
     with with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}):
-        segments.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/segments")
-
-    sizes = _read_segments(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
-    before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
-    sizes.withColumn("start", before).write.parquet(f"{folder}/shards")
-
-
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document of a token folder: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
-
-    ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
-    integers, the end id included. A block that fails its checksum stops the job.
-    """
-    # This table has one row per file of segments.
-    shards = F.broadcast(spark.read.schema("shard int, start long").parquet(f"{folder}/shards"))
-    segments = _read_segments(spark, folder).join(shards, "shard")
-    return segments.mapInArrow(_decode_segments, "doc_id long, start long, n_tokens long, ids binary")
+        segments.write.options(**_PARQUET_OPTIONS).parquet((attempt / "segments").uri)
 
 
-def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{folder}/segments")
+def _read_segments(attempt: SharedPath) -> DataFrame:
+    return attempt.spark.read.schema(from_arrow_schema(_SEGMENT)).parquet((attempt / "segments").uri)
 
 
 def _segments(

@@ -3,11 +3,11 @@ import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from balancete.llm import rans, tokenizing
@@ -88,5 +88,16 @@ def test_repeated_and_null_ids_over_many_segments(spark, out, monkeypatch):
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     encoded = (np.array([*ids, 50_256], "<u4").tobytes() for ids in plain_ids(text for _, text in rows))
     assert_same_rows([(row.doc_id, row.ids) for row in stored], [(doc_id, next(encoded)) for doc_id, _ in rows])
-    with pytest.raises(AnalysisException, match="exists"):
+    with pytest.raises(FileExistsError, match="exists"):
         write_token_files(docs, out)
+
+
+def test_a_stopped_write_is_unreadable_until_it_is_repeated(spark, out, monkeypatch):
+    docs = frame(spark, [(1, prose(1)), (2, prose(2))], "doc_id long, text string")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("balancete.llm.token_files._read_segments", Mock(side_effect=InterruptedError))
+        write_token_files(docs, out)
+    with pytest.raises(FileNotFoundError):
+        read_token_files(spark, out)
+    write_token_files(docs, out)
+    assert_same_rows(read_token_files(spark, out).select("doc_id"), [(1,), (2,)])
