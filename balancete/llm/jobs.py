@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm import personal_data, secret_scan
-from balancete.llm.chat import format_windows, loss_text, parse_turns
+from balancete.llm.chat import Budget, format_windows, loss_text, parse_turns
 from balancete.llm.decontamination import flag_contaminated
 from balancete.llm.expressions import constant, record
 from balancete.llm.language_model import score_by_context_tree, score_by_word_counts
@@ -37,15 +37,14 @@ QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repe
 
 def token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as compressed token ids to ``tokens``, and describe each as read back."""
-    return token_digests(read_text_table(spark, data_dir, "documents"), output_dir)
+    folder = (Outputs(spark, output_dir).folder / "tokens").uri
+    write_token_files(read_text_table(spark, data_dir, "documents"), folder)
+    return token_digests(spark, folder)
 
 
-def token_digests(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write the new token folder ``tokens``. Returns each document's place, length and checksum as read from it."""
-    folder = (Outputs(docs.sparkSession, output_dir).folder / "tokens").uri
-    write_token_files(docs, folder)
-    stored = read_token_files(docs.sparkSession, folder)
-    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum, as read from a token folder."""
+    return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the strict matches, and all spans."""
-    model = personal_data.train_personal_data_model(made_up_examples(spark))
+    model = _personal_data_model(spark)
     return _span_digests(personal_data.find_personal_data(read_documents(spark, data_dir), model), personal_data.KINDS)
 
 
@@ -73,11 +72,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the known formats, and all spans."""
-    names = names_from_documents(read_text_table(spark, data_dir, "documents"))
-    model = secret_scan.train_randomness_model(made_up_strings(spark).union(names))
+    model = _randomness_model(spark, data_dir)
     return _span_digests(secret_scan.find_secrets(read_documents(spark, data_dir), model), secret_scan.FORMAT_KINDS)
 
 
+def training_windows(spark: SparkSession, data_dir: str, window_tokens: int = 1024) -> DataFrame:
+    """The conversations as formatted windows within a token budget, with their loss masks."""
+    return format_windows(read_text_table(spark, data_dir, "conversations"), Budget(window_tokens))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by what can be read back from its windows.
 
@@ -133,6 +136,42 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept")
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with all their columns, and placeholders in ``text`` for secrets and personal data."""
+    docs = read_documents(spark, data_dir).select("text", F.struct("*").alias("row"))
+    # Secrets go first, since a long run of digits within one could be taken for a card.
+    docs = secret_scan.find_secrets(docs, _randomness_model(spark, data_dir)).selectExpr("redacted AS text", "row")
+    docs = personal_data.find_personal_data(docs, _personal_data_model(spark))
+    return docs.select(F.col("row").withField("text", F.col("redacted")).alias("row")).select("row.*")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        near_duplicates,
+        benchmark_contamination,
+        source_mix,
+        token_ids,
+        personal_data_spans,
+        secret_spans,
+        redacted_documents,
+        language_model_scores,
+        url_verdicts,
+        training_windows,
+    )
+}
+
+
+def _personal_data_model(spark: SparkSession) -> personal_data.PersonalDataModel:
+    return personal_data.train_personal_data_model(made_up_examples(spark))
+
+
+def _randomness_model(spark: SparkSession, data_dir: str) -> secret_scan.RandomnessModel:
+    names = names_from_documents(read_text_table(spark, data_dir, "documents"))
+    return secret_scan.train_randomness_model(made_up_strings(spark).union(names))
+
+
 def _span_digests(scanned: DataFrame, kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))

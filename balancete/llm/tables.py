@@ -5,6 +5,8 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balancete.sinks.folders import SharedPath
 from balancete.sources.tables import SPREAD_ABOVE_BYTES
@@ -15,6 +17,14 @@ def read_text_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A digest of the names, sizes and modification times of a table's files. No column is read for it."""
+    described = (f"_metadata.file_{field}" for field in ("name", "size", "modification_time"))
+    files = spark.read.schema(StructType()).parquet(f"{data_dir}/{table}.parquet").select(*described).distinct()
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
+    return f"{table}: {count} files, digest {digest or 0}"
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents, and deal them out if they are one large file that a single task might get."""
     docs = read_text_table(spark, data_dir, "documents")

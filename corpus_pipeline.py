@@ -5,15 +5,21 @@ last return their input's columns unchanged, whatever those are named. Null text
 and repeated ids are carried through, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.cli import main
+from balancete.llm.attempts import is_finished, stored_once
 from balancete.llm.decontamination import drop_contaminated
 from balancete.llm.jobs import token_digests
 from balancete.llm.mixing import cycle_weights, mix_sources
 from balancete.llm.near_duplicates import drop_near_duplicates
 from balancete.llm.quality import drop_low_quality
-from balancete.llm.tables import read_documents, read_text_table
-from balancete.operators.staging import stage
+from balancete.llm.tables import read_documents, read_text_table, table_version
+from balancete.llm.token_files import write_token_files
+from balancete.sinks.folders import SharedPath, scratch_folder
+from balancete.sinks.outputs import Outputs
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token folder, and return each row's place, length and checksum as read back from it."""
-    return token_digests(docs, output_dir)
+    folder = (Outputs(spark, output_dir).folder / "tokens").uri
+    write_token_files(docs, folder)
+    return token_digests(spark, folder)
 
 
 STAGES = [
@@ -51,9 +59,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each one's result for the next."""
+    """Apply all stages to the table ``documents``, storing each one's result for the next.
+
+    With ``output_dir``, those results stay under ``stages``, and a run that is started again goes on
+    after the last finished stage. A folder that was begun from other input files is refused.
+    """
+    output = Outputs(spark, output_dir).folder
+    if output_dir:
+        _claim(output, "".join(f"{table_version(spark, sf_dir, table)}\n" for table in ("documents", "benchmark")))
+    if is_finished(output / "tokens"):
+        return token_digests(spark, (output / "tokens").uri)
+
+    results = output / "stages" if output_dir else scratch_folder(spark)
     docs = read_documents(spark, sf_dir)
     *selections, (_, write) = STAGES
-    for _, select in selections:
-        docs = stage(select(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output_dir)
+    for name, select in selections:
+        docs = stored_once(results / name, partial(select, spark, docs, sf_dir))
+    return write(spark, docs, sf_dir, output.uri)
+
+
+def _claim(output: SharedPath, inputs: str) -> None:
+    """Record which inputs an output folder belongs to, or make sure that they are still the same."""
+    record = output / "inputs.txt"
+    if not record.exists() and not is_finished(output / "tokens"):
+        record.create_text(inputs)
+    if not record.exists() or record.read_text() != inputs:
+        raise FileExistsError(f"{output.uri} holds results of other inputs. Choose a new output folder.")
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run}, program="corpus_pipeline.py")

@@ -1,14 +1,16 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from balancete.cli import main
 from balancete.llm import jobs
 from balancete.llm.token_files import read_token_files
 from balancete.operators.staging import stage
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_documents, write_tables
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 ITEM = prose(-1, 30)
 BENCHMARK = {"item_id": [0], "text": [ITEM]}
@@ -27,6 +29,39 @@ def test_every_stage_takes_effect(spark, tmp_path, out):
     assert read_token_files(spark, f"{out}/tokens").count() == len(result)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, out, monkeypatch):
+    data_dir = write_documents(tmp_path, [prose(1), "junk", prose(2)], benchmark=BENCHMARK)
+    first, second = Mock(wraps=corpus_pipeline.apply_quality_rules), Mock(side_effect=InterruptedError)
+    last = Mock(wraps=corpus_pipeline.write_tokens)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), ("last", last)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, out)
+
+    second.side_effect = lambda spark, docs, data_dir: docs
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.run(spark, data_dir, out).select("doc_id"), [(0,), (2,)])
+    assert (first.call_count, second.call_count, last.call_count) == (1, 2, 1)
+
+    write_documents(tmp_path, [prose(3)], benchmark=BENCHMARK)
+    with pytest.raises(FileExistsError, match="other inputs"):
+        corpus_pipeline.run(spark, data_dir, out)
+
+
+def test_the_command_line_writes_redacted_documents_and_training_windows(spark, tmp_path):
+    # The address, the password and the turns are made up for the test.
+    texts = ["Ask jo@example.org about password=hunter22 today", "Nothing to hide", None]
+    turns = {"conv_id": [1, 1], "turn": [0, 1], "role": ["user", "assistant"], "text": ["Hello", "Good day"]}
+    data_dir = write_documents(tmp_path, texts, conversations=turns)
+
+    def result(job, *options):
+        main(["run", job, data_dir, "--output", str(tmp_path / job), *options], jobs.JOBS)
+        return spark.read.parquet(str(tmp_path / job / "result"))
+
+    redacted = enumerate(["Ask [EMAIL] about [ASSIGN] today", *texts[1:]])
+    assert_same_rows(result("redacted_documents"), [(number, text, f"source {number}") for number, text in redacted])
+    assert_same_rows(result("training_windows", "--window-tokens", "12").select("first_turn"), [(0,), (1,)])
+
+
 def test_filtering_stages_keep_exactly_the_clean_documents(spark, tmp_path):
     data_dir = write_documents(tmp_path, [], benchmark=BENCHMARK)
     texts = [prose(11), prose(12), "junk", prose(11), f"{prose(13)} {ITEM}"]
