@@ -4,7 +4,8 @@ A window of about each item's size slides over every document, word by word. Whe
 its words is within a few bits of the item's, the passage is compared with the item exactly. Window
 widths come from a ladder, so that a few serve all items: an item gets the widest that fits, at
 least four fifths of its length, and each of its own windows of that width is indexed. A verbatim
-copy is therefore always found.
+copy is therefore always found. An item's opening and its ending are indexed too, for exact matches,
+so a copy that lacks up to a fifth of the words at one end is always compared.
 
 Words are runs of letters and digits, or single ideographs, with case folded. Similarity is the
 share of the item's shingles that a passage of the item's length holds. A shingle weighs its number
@@ -152,12 +153,15 @@ class _ItemIndex:
         self._words = _Words(items, self._classes)
         windows = defaultdict(list)
         for item, (start, end) in enumerate(pairwise(self._words.bounds)):
-            for width, prints in window_fingerprints(self._words.hashes[start:end], [window_width(end - start)]):
-                windows[width].append((prints, np.full(len(prints), item), np.arange(len(prints))))
-        self._by_width = {}
-        for width, entries in windows.items():
+            length = end - start
+            whole, shortened = window_width(length), window_width(length - length // 5)
+            for width, prints in window_fingerprints(self._words.hashes[start:end], sorted({whole, shortened})):
+                offsets, bits = (np.arange(len(prints)), radius) if width == whole else ([0, len(prints) - 1], 0)
+                windows[width, bits].append((prints[offsets], np.full(len(offsets), item), offsets))
+        self._by_width = defaultdict(list)
+        for (width, bits), entries in windows.items():
             prints, owners, offsets = map(np.concatenate, zip(*entries, strict=True))
-            self._by_width[width] = HammingIndex(prints, radius), owners, offsets
+            self._by_width[width].append((HammingIndex(prints, bits), owners, offsets))
 
     def compare(self, texts: Sequence[str], shingle_words: int) -> Iterator[tuple[int, int, float, int]]:
         """The numbers of each text and item with close fingerprints, their best similarity and where it starts."""
@@ -183,15 +187,20 @@ class _ItemIndex:
         for first in range(0, len(words.hashes) if widths else 0, _WINDOWS_AT_ONCE):
             stretch = words.hashes[first : first + _WINDOWS_AT_ONCE + max(widths) - 1]
             for width, prints in window_fingerprints(stretch, widths):
-                index, owners, offsets = self._by_width[width]
-                for windows, entries in index.search(prints[:_WINDOWS_AT_ONCE]):
+                for windows, items, offsets in self._near(width, prints[:_WINDOWS_AT_ONCE]):
                     starts = first + windows
                     rows = np.searchsorted(words.bounds, starts, side="right") - 1
-                    hits = np.column_stack([rows, owners[entries], starts - offsets[entries]])
+                    hits = np.column_stack([rows, items, starts - offsets])
                     for row, item, start in hits[starts + width <= words.bounds[rows + 1]].tolist():
                         candidates[row, item].add(start)
         return candidates
 
+    def _near(self, width: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The positions of windows that are near one of an item, those items, and where in them that one starts."""
+        for index, owners, offsets in self._by_width[width]:
+            for windows, entries in index.search(prints):
+                yield windows, owners[entries], offsets[entries]
+
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer."""

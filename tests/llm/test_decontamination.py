@@ -82,6 +82,18 @@ def test_edited_items_get_their_exact_similarity(spark):
     assert len(found) >= 0.95 * sum(similarity >= 0.8 for similarity in exact.values())
 
 
+def test_copies_that_lack_one_end_are_never_missed(spark):
+    rng, items, texts = random.Random(1), [prose(seed, 15 + seed % 60) for seed in range(300)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        lost = rng.randint(1, len(words) // 5)
+        kept = words[lost:] if rng.random() < 0.5 else words[:-lost]
+        texts.append(" ".join([prose(1000 + number, rng.choice([0, 20])), *kept, prose(2000 + number, number % 7)]))
+    exact = {(number, number): plain_similarity(*pair) for number, pair in enumerate(zip(texts, items, strict=True))}
+    found = matches(documents(spark, texts), benchmark(spark, items))
+    assert set(found) == {pair for pair, similarity in exact.items() if similarity >= 0.8}
+
+
 def test_shuffled_words_and_items_across_documents_are_clean(spark):
     words = prose(1, 40).split()
     texts = [" ".join(words[::-1]), " ".join(words[:20]), " ".join(words[20:])]
