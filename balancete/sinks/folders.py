@@ -72,6 +72,13 @@ class SharedPath:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
 
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename a file or folder to an unused path on the same file system."""
+        (file_system, path), (_, destination) = self.resolve(), target.resolve()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(path, destination):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""

@@ -1,7 +1,10 @@
 """A job's output folder, and the exports and reports in it."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +12,9 @@ from pyspark.sql.types import StructType
 from balancete.sinks.folders import SharedPath, fresh_folder
 from balancete.sinks.store import TableStore
 
+DRAFTS = "_drafts"
+REPLACED = "_replaced"
+
 _log = logging.getLogger(__name__)
 
 # Standard CSV in which text survives unchanged. By default Spark trims values and escapes
@@ -26,8 +32,9 @@ _CSV_OPTIONS = {
 class Outputs:
     """The outputs of a job, each a folder of part files with a fixed name.
 
-    Writing an output replaces the earlier one of that name and touches nothing else in the
-    folder. Without ``folder``, a new one is taken in the cluster's shared folder.
+    An output takes the place of an earlier one of its name only once it is complete, so a failed
+    write leaves that one readable. Nothing is deleted: earlier versions are kept under ``_replaced``.
+    Without ``folder``, a new one is taken in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
@@ -38,8 +45,8 @@ class Outputs:
         self, name: str, rows: DataFrame, compression: str = "none", partition_by: Sequence[str] = ()
     ) -> None:
         """Export UTF-8 comma-separated files with headers. Sorted rows stay sorted by file name."""
-        writer = _replacing(rows).partitionBy(*partition_by).options(compression=compression, **_CSV_OPTIONS)
-        writer.csv((self.folder / name).uri)
+        with self._new_version(name) as place:
+            _writer(rows).partitionBy(*partition_by).options(compression=compression, **_CSV_OPTIONS).csv(place)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read an export back. One that is missing, unfinished or malformed is an error."""
@@ -52,19 +59,34 @@ class Outputs:
 
     def write_json(self, name: str, documents: DataFrame) -> DataFrame:
         """Export one JSON document per row, keeping null fields, and return them as stored."""
-        _replacing(documents).json((self.folder / name).uri, ignoreNullFields=False)
+        with self._new_version(name) as place:
+            _writer(documents).json(place, ignoreNullFields=False)
         return self.folder.spark.read.schema(documents.schema).json((self.folder / name).uri, mode="FAILFAST")
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return its rows as stored."""
-        _replacing(rows).partitionBy(*partition_by).parquet((self.folder / name).uri)
+        with self._new_version(name) as place:
+            _writer(rows).partitionBy(*partition_by).parquet(place)
         return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).uri)
 
     def open_store(self) -> TableStore:
         """The tables that the job keeps from run to run, as last committed."""
         return TableStore(self.folder / "tables")
 
-
-def _replacing(rows: DataFrame) -> DataFrameWriter:
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    return rows.write.mode("overwrite").options(**options)
+    @contextmanager
+    def _new_version(self, name: str) -> Iterator[str]:
+        """Where to write an output: in its place if that is free, else as a draft that then moves there."""
+        output = self.folder / name
+        if not output.exists():
+            yield output.uri
+            return
+        version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft = self.folder / DRAFTS / version
+        yield draft.uri
+        output.move_to(self.folder / REPLACED / version)
+        draft.move_to(output)
+        self.folder.spark.catalog.refreshByPath(output.uri)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from balancete.operators.staging import stage
 from balancete.sinks.background import in_background
 from balancete.sinks.folders import shared_root
-from balancete.sinks.outputs import Outputs
+from balancete.sinks.outputs import REPLACED, Outputs
 from balancete.sinks.store import MAX_UPSERT_FOLDERS
 from tests.support import assert_same_rows, frame
 
@@ -36,6 +36,26 @@ def test_an_export_replaces_only_its_own_earlier_version(spark, out):
     assert Path(out, "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("write", [Outputs.write_csv, Outputs.write_json, Outputs.write_table])
+def test_a_failed_write_leaves_the_earlier_output_as_it_was(spark, out, write):
+    outputs = Outputs(spark, out)
+    write(outputs, "export", spark.range(3))
+    before = {path: path.read_bytes() for path in Path(out, "export").iterdir()}
+    with pytest.raises(Exception, match="stopped"):
+        write(outputs, "export", spark.range(1).selectExpr("string(raise_error('stopped')) AS id"))
+    assert {path: path.read_bytes() for path in Path(out, "export").iterdir()} == before
+
+
+def test_an_output_can_be_made_from_its_earlier_version_which_is_kept(spark, out):
+    outputs = Outputs(spark, out)
+    first = outputs.write_table("table", frame(spark, [("a", 1)], PAIRS))
+    Path(out, "table", "_notes.txt").write_text("mine")
+    assert_same_rows(outputs.write_table("table", first.withColumn("value", first.value + 1)), [("a", 2)])
+    (kept,) = Path(out, REPLACED).iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)), [("a", 1)])
+    assert (kept / "_notes.txt").read_text() == "mine"
+
+
 def test_a_missing_or_unfinished_export_is_an_error(spark, tmp_path):
     (tmp_path / "unfinished").mkdir()
     (tmp_path / "unfinished" / "part-0.csv").write_text("key,value\na,1\n")
