@@ -20,7 +20,7 @@ from balancete.llm.rows import identity
 from balancete.llm.secret_examples import made_up_strings, names_from_documents
 from balancete.llm.tables import read_documents, read_text_table
 from balancete.llm.token_files import read_token_files, write_token_files
-from balancete.llm.url_filter import judge_urls, url_host
+from balancete.llm.url_filter import bare_host, judge_urls, url_host
 from balancete.operators.staging import stage
 from balancete.sinks.outputs import Outputs
 
@@ -119,7 +119,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_text_table(spark, data_dir, "pages").select("page_id", "url")
     listed = constant(URL_RULES, "array<struct<verdict: string, host: string, path: string>>")
     rules = spark.range(1, numPartitions=1).select(F.inline(listed))
-    unwanted = pages.select(url_host(F.col("url")).alias("host")).where(F.col("host").rlike(UNWANTED_HOST)).distinct()
+    hosts = pages.select(bare_host(url_host(F.col("url"))).alias("host"))
+    unwanted = hosts.where(F.col("host").rlike(UNWANTED_HOST)).distinct()
     return judge_urls(pages, rules, unwanted).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -30,6 +30,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(or_empty(url), _PARTS, 2)
 
 
+def bare_host(host: Column) -> Column:
+    """A host without the user, port and final dots by which a URL could slip past a list."""
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*+\z", ""), F.lit("."))
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None, cascade_bytes: int = 1 << 26
 ) -> DataFrame:
@@ -38,7 +43,8 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``). A rule fits its host and all
     subdomains if the URL's path starts with its own, where null is empty. The longest rule wins; on
     a tie, one that blocks. Without a rule, a page is blocked if its host is or lies under a ``host``
-    of ``blocked_hosts``, and otherwise allowed. Entries without a host or a valid verdict are ignored.
+    of ``blocked_hosts``, both taken as their :func:`bare_host`, and otherwise allowed. Entries without a
+    host or a valid verdict are ignored.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Every row is judged
     on its own, however long its URL. Columns with the added names are replaced, and no rows give no rows.
@@ -78,7 +84,7 @@ def _entries(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame:
     mark = F.when(F.col("verdict") == "allow", _ALLOW).when(F.col("verdict") == "block", _BLOCK)
     entries = rules.select(mark.alias("mark"), "host", or_empty("path").alias("path"))
     if blocked_hosts is not None:
-        entries = entries.union(blocked_hosts.select(F.lit(_LISTED), "host", F.lit("")))
+        entries = entries.union(blocked_hosts.select(F.lit(_LISTED), bare_host(F.col("host")), F.lit("")))
     valid = entries.where("mark IS NOT NULL AND host != '' AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
     return valid.select(
         F.concat("mark", _lower_ascii(F.col("host")), "path").alias("key"),
@@ -96,7 +102,8 @@ def _keys(host: Column, path: Column, shapes: list[dict]) -> Column:
         return F.filter(all_shapes, lambda shape: (shape.labels <= own.labels) & (shape.path_chars <= own.path_chars))
 
     def key(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape.labels)
+        name = F.when(shape.mark == _LISTED, bare_host(host)).otherwise(host)
+        domain = F.call_function("substring_index", name, F.lit("."), -shape.labels)
         return F.concat(shape.mark, domain, F.left(path, shape.path_chars))
 
     return F.transform(let(record(labels=F.size(F.split(host, r"\.")), path_chars=F.length(path)), fitting), key)

@@ -15,6 +15,7 @@ ODD_URLS = [
     *(None, "", "example.net/en/", "://", "http://net", "http://net/", "http://internet/", "http://a.net?x=/"),
     *("HTTP://WWW.Example.NET/en/a", "http://example.net/EN/", "http://badexample.net/en/", "http://a.net:80/"),
     *("http://É.org/fr/\n#x", "x?y://example.com/de/://z", "http://a..net/", "http://.net/", "http://a.net./"),
+    *("http://ads.x@good.org/", "http://good.org/", "http://me@casino:8080/", "http://a.xxx./"),
     "http://" + "a." * 50_000 + "org/fr/" + "b/" * 50_000,
 ]
 
@@ -27,7 +28,8 @@ def plain_verdict(url, rules, is_blocked):
         for verdict, domain, start in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(start)
     ]
-    _, verdict, rule = max(fitting, default=(0, "block" if is_blocked(host) else "allow", None))
+    bare = re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).rstrip(".")
+    _, verdict, rule = max(fitting, default=(0, "block" if is_blocked(bare) else "allow", None))
     return host, path, rule, verdict
 
 
@@ -39,6 +41,16 @@ def test_verdicts_match_plain_python(spark, tmp_path, sample_dir):
     assert not re.search("Join|Exchange", result._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_user_port_or_final_dot_does_not_hide_a_blocked_host(spark):
+    # The hosts and the credentials are made up for the test.
+    blocked = ["bad.example:8080", "me:pw@bad.example", "www.BAD.example.", "a.b@bad.example.:", "[::1]:80"]
+    allowed = ["bad.example@good.example", "notbad.example:80", "bad.example.org", "example.", "[::2]", "@:"]
+    expected = [(f"http://{host}/", "block" if host in blocked else "allow") for host in blocked + allowed]
+    pages = frame(spark, [(url,) for url, _ in expected], "url string")
+    hosts = frame(spark, [("bad.example.",), ("[::1]",), (".",), (None,)], "host string")
+    assert_same_rows(judge_urls(pages, frame(spark, [], RULES), hosts).select("url", "verdict"), expected)
+
+
 def test_leaky_filters_still_give_exact_membership(spark):
     universe = spark.range(30_000).select(F.concat(F.lit("key "), F.col("id") % 20_000).alias("key"))
     listed = spark.range(0, 30_000, 10).select(F.concat(F.lit("key "), "id").alias("key"))
