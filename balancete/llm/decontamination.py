@@ -4,8 +4,11 @@ A window of about each item's size slides over every document, word by word. Whe
 its words is within a few bits of the item's, the passage is compared with the item exactly. Window
 widths come from a ladder, so that a few serve all items: an item gets the widest that fits, at
 least four fifths of its length, and each of its own windows of that width is indexed. A verbatim
-copy is therefore always found. An item's opening and its ending are indexed too, for exact matches,
-so a copy that lacks up to a fifth of the words at one end is always compared.
+copy is therefore always found. All its windows of a narrower width are indexed too, for exact matches,
+so any verbatim stretch of four fifths of its words is always compared.
+
+A document that is shorter than an item has room for few of these windows, or none. It is looked up
+by its shingles as well, which finds it whenever it is similar enough, however it was edited.
 
 Words are runs of letters and digits, or single ideographs, with case folded. Similarity is the
 share of the item's shingles that a passage of the item's length holds. A shingle weighs its number
@@ -101,11 +104,12 @@ def window_width(item_words: int) -> int:
 
 def _search(texts: DataFrame, items: DataFrame, radius: int, shingle_words: int, min_similarity: float) -> DataFrame:
     block = items.select("item_id", "text").toArrow()
-    item_ids, index = block["item_id"].combine_chunks(), _ItemIndex(block["text"].to_pylist(), radius)
+    item_ids = block["item_id"].combine_chunks()
+    index = _ItemIndex(block["text"].to_pylist(), radius, shingle_words, min_similarity)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_slices(batches, _TEXT_BYTES_AT_ONCE):
-            compared = index.compare(batch["text"].to_pylist(), shingle_words)
+            compared = index.compare(batch["text"].to_pylist())
             if matches := [match for match in compared if match[2] >= min_similarity]:
                 rows, numbers, similarities, first_words = map(pa.array, zip(*matches, strict=True))
                 columns = [batch["identity"].take(rows), item_ids.take(numbers), similarities, first_words]
@@ -145,31 +149,33 @@ class _Words:
 
 
 class _ItemIndex:
-    """The window fingerprints of a block of items, by width."""
+    """The window fingerprints of a block of items, by width, and their telling shingles."""
 
-    def __init__(self, items: Sequence[str], radius: int) -> None:
+    def __init__(self, items: Sequence[str], radius: int, shingle_words: int, min_similarity: float) -> None:
         self._classes = np.strings.isalnum(np.arange(0x110000, dtype=np.uint32).view("U1")).astype(np.uint8)
         self._classes[_IDEOGRAPHS] *= 2
         self._words = _Words(items, self._classes)
+        self._lengths, self._shingle_words = np.diff(self._words.bounds), shingle_words
+        self._telling = _telling_shingles(self._words, shingle_words, min_similarity)
         windows = defaultdict(list)
         for item, (start, end) in enumerate(pairwise(self._words.bounds)):
             length = end - start
             whole, shortened = window_width(length), window_width(length - length // 5)
             for width, prints in window_fingerprints(self._words.hashes[start:end], sorted({whole, shortened})):
-                offsets, bits = (np.arange(len(prints)), radius) if width == whole else ([0, len(prints) - 1], 0)
-                windows[width, bits].append((prints[offsets], np.full(len(offsets), item), offsets))
+                bits = radius if width == whole else 0
+                windows[width, bits].append((prints, np.full(len(prints), item), np.arange(len(prints))))
         self._by_width = defaultdict(list)
         for (width, bits), entries in windows.items():
             prints, owners, offsets = map(np.concatenate, zip(*entries, strict=True))
             self._by_width[width].append((HammingIndex(prints, bits), owners, offsets))
 
-    def compare(self, texts: Sequence[str], shingle_words: int) -> Iterator[tuple[int, int, float, int]]:
-        """The numbers of each text and item with close fingerprints, their best similarity and where it starts."""
+    def compare(self, texts: Sequence[str]) -> Iterator[tuple[int, int, float, int]]:
+        """The numbers of each text and item that may match, their best similarity and where it starts."""
         words = _Words(texts, self._classes)
         for (row, item), starts in self._candidates(words).items():
             (first, last), own = words.bounds[row : row + 2].tolist(), self._words.bounds[item : item + 2].tolist()
             length = own[1] - own[0]
-            size, best = min(shingle_words, length), (0.0, 0)
+            size, best = min(self._shingle_words, length), (0.0, 0)
             wanted = set(self._words.hashed_shingles(*own, size))
             for start, end in _merge_passages(sorted(starts), length):
                 start, end = max(start, first), min(end, last)
@@ -193,8 +199,17 @@ class _ItemIndex:
                     hits = np.column_stack([rows, items, starts - offsets])
                     for row, item, start in hits[starts + width <= words.bounds[rows + 1]].tolist():
                         candidates[row, item].add(start)
+        for row, item, start in self._short_candidates(words):
+            candidates[row, item].add(start)
         return candidates
 
+    def _short_candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
+        """Each text that holds a telling shingle of an item longer than itself, that item, and the text's start."""
+        for row in np.flatnonzero(np.diff(words.bounds) < self._lengths.max(initial=0)).tolist():
+            first, last = words.bounds[row : row + 2].tolist()
+            for shingle in self._telling.keys() & map(hash, words.hashed_shingles(first, last, self._shingle_words)):
+                yield from ((row, item, first) for item in self._telling[shingle] if last - first < self._lengths[item])
+
     def _near(self, width: int, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The positions of windows that are near one of an item, those items, and where in them that one starts."""
         for index, owners, offsets in self._by_width[width]:
@@ -202,6 +217,27 @@ class _ItemIndex:
                 yield windows, owners[entries], offsets[entries]
 
 
+def _telling_shingles(items: _Words, size: int, min_similarity: float) -> dict[int, list[int]]:
+    """By the hash of a shingle, the items for which it is telling.
+
+    Those are an item's rarest shingles, so many that all its others together stay below
+    ``min_similarity``. Every match holds one, while a phrase that many items share seldom is one.
+    """
+    bounds, owners = list(pairwise(items.bounds.tolist())), defaultdict(list)
+    frequency = Counter(hash(shingle) for own in bounds for shingle in items.hashed_shingles(*own, size))
+    for item, own in enumerate(bounds):
+        spelled, weights = items.spelled(*own), Counter()
+        for at, shingle in enumerate(items.hashed_shingles(*own, size)):
+            weights[hash(shingle)] += len(" ".join(spelled[at : at + size]))
+        left = total = weights.total()
+        for shingle in sorted(weights, key=frequency.get):
+            if left / total < min_similarity:
+                break
+            owners[shingle].append(item)
+            left -= weights[shingle]
+    return dict(owners)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

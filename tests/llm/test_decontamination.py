@@ -94,6 +94,26 @@ def test_copies_that_lack_one_end_are_never_missed(spark):
     assert set(found) == {pair for pair, similarity in exact.items() if similarity >= 0.8}
 
 
+@pytest.mark.parametrize("loss, around", [("ends", 0), ("ends", 20), ("middle", 0), ("scattered", 0)])
+def test_inner_stretches_and_short_documents_are_never_missed(spark, loss, around):
+    # The items and their damaged copies are made up for the test.
+    rng, items, texts = random.Random(1), [prose(seed, 20 + seed % 60) for seed in range(300)], []
+    for number, item in enumerate(items):
+        words = item.split()
+        lost, at = rng.randint(2, len(words) // 5), rng.randrange(1, len(words) * 3 // 4)
+        kept = {
+            "ends": words[lost // 2 : lost // 2 - lost],
+            "middle": words[:at] + words[at + lost // 2 :],
+            "scattered": words[1 : len(words) // 3] + words[len(words) // 3 + 1 : -8] + words[-7:],
+        }[loss]
+        texts.append(" ".join([prose(1000 + number, around), *kept, prose(2000 + number, around)]))
+    exact = {(number, number): plain_similarity(*pair) for number, pair in enumerate(zip(texts, items, strict=True))}
+    expected = {pair: similarity for pair, similarity in exact.items() if similarity >= 0.8}
+    found = matches(documents(spark, texts), benchmark(spark, items))
+    assert len(found) == len(expected) > 0
+    assert {pair: similarity for pair, (similarity, _) in found.items()} == pytest.approx(expected)
+
+
 def test_shuffled_words_and_items_across_documents_are_clean(spark):
     words = prose(1, 40).split()
     texts = [" ".join(words[::-1]), " ".join(words[:20]), " ".join(words[20:])]
