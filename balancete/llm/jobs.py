@@ -170,7 +170,7 @@ def _personal_data_model(spark: SparkSession) -> personal_data.PersonalDataModel
 
 def _randomness_model(spark: SparkSession, data_dir: str) -> secret_scan.RandomnessModel:
     names = names_from_documents(read_text_table(spark, data_dir, "documents"))
-    return secret_scan.train_randomness_model(made_up_strings(spark).union(names))
+    return secret_scan.train_randomness_model(made_up_strings(spark), background=names)
 
 
 def _span_digests(scanned: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm.expressions import constant, draw, let, or_empty, pick
-from balancete.llm.rows import sample_texts
 
 # The characters of common key encodings.
 _ALPHABETS = [
@@ -52,31 +51,36 @@ def made_up_strings(spark: SparkSession, count: int = 10_000, seed: int = 0) ->
     return keys.union(names).union(plain)
 
 
-def names_from_documents(docs: DataFrame, max_documents: int = 200) -> DataFrame:
-    """Ordinary names put together from the plain words of at most ``max_documents`` sampled texts.
+def names_from_documents(docs: DataFrame) -> DataFrame:
+    """Ordinary names put together from the plain words of all texts.
 
     They teach a model the corpus's languages, whose long words would otherwise look random to it.
     """
 
     def grouped(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(_WORDS_PER_NAME))
-        return F.transform(starts, lambda start: F.slice(words, start, _WORDS_PER_NAME))
+        # Taking a slice would copy all of a text's words for every name.
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(_WORDS_PER_NAME))
+        return F.transform(starts, lambda start: F.array(*(F.get(words, start + at) for at in range(_WORDS_PER_NAME))))
 
-    words = F.transform(F.regexp_extract_all(or_empty("text"), F.lit(_PLAIN_WORD), 0), lambda word: F.lower(word))
-    groups = sample_texts(docs, max_documents).select(F.explode(let(words, grouped)).alias("words"))
-    return _as_names(groups.where("size(words) > 0"))
+    words = F.regexp_extract_all(or_empty("text"), F.lit(_PLAIN_WORD), 0)
+    groups = docs.select(F.explode(let(words, grouped)).alias("words"))
+    lowered = F.array(*(F.lower(F.get("words", at)) for at in range(_WORDS_PER_NAME)))
+    return _as_names(groups.where("words[0] IS NOT NULL").select(lowered.alias("words")))
 
 
 def _as_names(groups: DataFrame) -> DataFrame:
-    """Join each row's ``words`` in one of the usual styles, now and then with a number."""
+    """Join each row's ``words``, less the nulls, in one of the usual styles, now and then with a number."""
     words = F.col("words")
-    styles = F.array(
+    each = [F.get(words, place) for place in range(_WORDS_PER_NAME)]
+    capitalized = [F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2))) for word in each]
+    styles = (
         *(F.array_join(words, separator) for separator in ("", "_", "-", "/")),
         *(F.upper(F.array_join(words, separator)) for separator in ("", "_")),
-        F.array_join(F.transform(words, lambda word: F.initcap(word)), ""),
-        F.array_join(F.transform(words, lambda word, at: F.when(at > 0, F.initcap(word)).otherwise(word)), ""),
+        F.concat_ws("", *capitalized),
+        F.concat_ws("", each[0], *capitalized[1:]),
     )
+    name = F.coalesce(*(F.when(draw(len(styles), words) == at, style) for at, style in enumerate(styles)))
     number = F.when(draw(2, words, "year") == 0, 1990 + draw(40, words, "number")).otherwise(draw(100, words, "number"))
     mark = pick(constant(["", "", "_", "-", "/", "_v"], "array<string>"), words, "mark")
     suffix = F.when(draw(4, words, "numbered") == 0, F.concat(mark, number.cast("string")))
-    return groups.select(F.concat_ws("", pick(styles, words), suffix).alias("value"), F.lit(False).alias("is_random"))
+    return groups.select(F.concat_ws("", name, suffix).alias("value"), F.lit(False).alias("is_random"))

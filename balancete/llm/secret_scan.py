@@ -67,15 +67,20 @@ def known_formats(text: Column) -> Column:
     )
 
 
-def train_randomness_model(labelled: DataFrame) -> RandomnessModel:
-    """Count the steps in all rows of ``value`` and ``is_random``. Rows with a null in either are ignored."""
-    complete = labelled.select("value", "is_random").dropna()
-    steps = complete.withColumn("step", F.explode(_steps(F.col("value")))).groupBy("is_random", "step").count()
-    # There are at most two rows for each pair of states.
-    counts = Counter({(is_random, step): count for is_random, step, count in steps.collect()})
-    leaving = Counter()
-    for (is_random, step), count in counts.items():
-        leaving[is_random, step // _STATES] += count
+def train_randomness_model(labelled: DataFrame, background: DataFrame | None = None) -> RandomnessModel:
+    """Count the steps in all rows of ``value`` and ``is_random``. Rows with a null in either are ignored.
+
+    ``background`` has more such rows, such as the names of a whole corpus. All are counted, but the steps
+    that leave a state together weigh no more than the labelled ones, which a large corpus would drown.
+    """
+    counts = _count_steps(labelled)
+    if background is not None:
+        more = _count_steps(background)
+        known, added = _leaving(counts), _leaving(more)
+        for (is_random, step), count in more.items():
+            state = is_random, step // _STATES
+            counts[is_random, step] += count * (min(1, known[state] / added[state]) if known[state] else 1)
+    leaving = _leaving(counts)
 
     def chance(is_random: bool, step: int) -> float:
         return (counts[is_random, step] + 0.5) / (leaving[is_random, step // _STATES] + 0.5 * _STATES)
@@ -84,12 +89,35 @@ def train_randomness_model(labelled: DataFrame) -> RandomnessModel:
     return RandomnessModel([round(math.log2(ratio), 2) for ratio in ratios])
 
 
+def _count_steps(labelled: DataFrame) -> Counter:
+    """How often each step occurs, by ``is_random`` and the step's number."""
+    # The same steps as in _steps, but without lambdas, which Spark doesn't compile. The space stands for the start.
+    led = labelled.select("value", "is_random").dropna().withColumn("value", F.concat(F.lit(" "), "value"))
+    placed = led.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("value"))))
+    pairs = placed.groupBy("is_random", F.substring("value", F.col("at"), 2).alias("pair")).count()
+    step = _state(F.substring("pair", 1, 1)) * _STATES + _state(F.substring("pair", 2, 1))
+    # There are at most two rows for each pair of states.
+    steps = pairs.where("length(pair) = 2").groupBy("is_random", step.alias("step")).sum("count")
+    return Counter({(is_random, step): count for is_random, step, count in steps.collect()})
+
+
+def _leaving(counts: Counter) -> Counter:
+    """The counts of steps, summed by ``is_random`` and the state that they leave."""
+    leaving = Counter()
+    for (is_random, step), count in sorted(counts.items()):
+        leaving[is_random, step // _STATES] += count
+    return leaving
+
+
+def _state(character: Column) -> Column:
+    state_of_code = constant([ALPHABET.find(chr(code)) + 1 for code in range(128)], "array<int>")
+    return F.coalesce(F.get(state_of_code, F.ascii(character)), F.lit(0))
+
+
 def _steps(value: Column) -> Column:
     """A string's transitions, each numbered by the state that it leaves and the one that it enters."""
 
     def numbered(states: Column) -> Column:
         return F.transform(states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _STATES + state)
 
-    state_of_code = constant([ALPHABET.find(chr(code)) + 1 for code in range(128)], "array<int>")
-    characters = F.array_remove(F.split(value, ""), "")
-    return let(F.transform(characters, lambda one: F.coalesce(F.get(state_of_code, F.ascii(one)), F.lit(0))), numbered)
+    return let(F.transform(F.array_remove(F.split(value, ""), ""), _state), numbered)

@@ -55,6 +55,23 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     assert share_flagged(spark, model, [*names, "src/main/resources/application", "-" * 40, "0" * 20]) <= 0.02
 
 
+def test_every_document_gives_its_names(spark):
+    assert names_from_documents(documents(spark, ["Three plain words"] * 1000)).count() == 1000
+
+
+def test_a_large_corpus_teaches_its_rare_language_and_drowns_no_labelled_name(spark):
+    # The two languages are made up for the test.
+    docs = documents(spark, ["banana salami tomato pirate " * 50] * 2000 + ["qzjxq zjxqz jxqzj " * 200])
+    values = ["qzjxqzjxqzjxqzjxqzjxqzjx", "applicationcontextproviderfactory", "q8Zk3VxW0pLr7TnB2yHc9JdF"]
+
+    def flagged(*rows):
+        scanned = by_id(find_secrets(documents(spark, values), train_randomness_model(*rows)))
+        return [bool(scanned[number].spans) for number in range(len(values))]
+
+    assert flagged(made_up_strings(spark)) == [True, False, True]
+    assert flagged(made_up_strings(spark), names_from_documents(docs)) == [False, False, True]
+
+
 def test_score_is_the_log_likelihood_ratio(spark):
     rows = [("ab", True), ("ab", True), ("aa", False), (None, True), ("zz", None), ("", False)]
     model = train_randomness_model(frame(spark, rows, "value string, is_random boolean"))
