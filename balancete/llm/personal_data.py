@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from balancete.llm.boosting import BoostedTrees, fit_calibration, fit_trees
 from balancete.llm.expressions import constant, count_matches, draw, let, or_empty, record
-from balancete.llm.spans import combine_spans, find_matches, valid_matches, with_redactions
+from balancete.llm.spans import combine_spans, find_matches, overlapping_matches, valid_matches, with_redactions
 from balancete.operators.staging import stage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -152,8 +152,8 @@ def strict_spans(text: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """The proposals of all ``GENERATORS``."""
-    return F.concat(*(find_matches(text, *generator) for generator in GENERATORS))
+    """The proposals of all ``GENERATORS``, at every start, so that a look-alike hides none that it overlaps."""
+    return F.concat(*(overlapping_matches(text, *generator) for generator in GENERATORS))
 
 
 def luhn_remainder(value: Column) -> Column:

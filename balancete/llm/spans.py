@@ -44,6 +44,39 @@ def find_matches(text: Column, kind: str, pattern: str, needs: str | None = None
     return F.coalesce(F.when(text.rlike(needs), found) if needs else found, F.array())
 
 
+def overlapping_matches(text: Column, kind: str, pattern: str, needs: str) -> Column:
+    """Like :func:`find_matches`, but the match at every start, with surroundings that other matches don't shorten."""
+    # Only a match's first character is consumed, so the next one may start inside it.
+    opening = f"(?=({pattern})((?s:.{{0,{CONTEXT_CHARS}}})))(?s:.)"
+
+    def placed(values: Column, gaps: Column, afters: Column) -> Column:
+        def spans(leads: Column) -> Column:
+            def span(reached: Column, at: Column) -> Column:
+                recent = F.slice(leads, F.greatest(at + 1 - CONTEXT_CHARS, F.lit(1)), F.least(at, context) + 1)
+                return record(
+                    kind=F.lit(kind),
+                    start=reached - 1,
+                    end=reached - 1 + F.length(values[at]),
+                    value=values[at],
+                    before=F.right(F.concat_ws("", recent), context),
+                    after=afters[at],
+                )
+
+            return F.transform(running(F.transform(values, lambda value, at: F.length(gaps[at]) + 1)), span)
+
+        def lead(gap: Column, at: Column) -> Column:
+            return F.concat_ws("", F.left(F.get(values, at - 1), F.lit(1)), F.right(gap, context))
+
+        return let(F.transform(gaps, lead), spans)
+
+    def located(values: Column) -> Column:
+        around = record(gaps=F.split(text, opening), afters=F.regexp_extract_all(text, F.lit(opening), 2))
+        return F.when(F.size(values) > 0, let(around, lambda parts: placed(values, parts.gaps, parts.afters)))
+
+    context = F.lit(CONTEXT_CHARS)
+    return F.coalesce(F.when(text.rlike(needs), let(F.regexp_extract_all(text, F.lit(opening), 1), located)), F.array())
+
+
 def valid_matches(
     text: Column, kind: str, pattern: str, is_valid: Callable[[Column], Column], needs: str | None = None
 ) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.llm.boosting import fit_calibration, fit_trees
 from balancete.llm.jobs import personal_data_spans
-from balancete.llm.personal_data import find_personal_data, train_personal_data_model
+from balancete.llm.personal_data import candidates, find_personal_data, train_personal_data_model
 from balancete.llm.personal_data_examples import made_up_examples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns, write_documents
 from tests.llm.plain_spans import assert_digests, assert_no_python
@@ -73,6 +73,21 @@ def test_context_and_format_decide_about_candidates(spark, model):
     assert redacted(spark, model, list(cases)) == [expected or text for text, expected in cases.items()]
 
 
+def test_a_look_alike_hides_no_candidate_that_it_overlaps(spark, model):
+    cases = {
+        "reach me at john.doe [at] example [dot] com": "john.doe [at] example [dot] com",
+        "😀 reach me at john.doe at example dot com\nor not": "john.doe at example dot com",
+        "card of 2021 4111 1111 1111 1112": "4111 1111 1111 1112",
+        "1." * 40 + "10[.]0[.]0[.]7": "10[.]0[.]0[.]7",
+    }
+    rows = by_id(documents(spark, cases).withColumn("found", candidates(F.col("text"))))
+    for number, (text, hidden) in enumerate(cases.items()):
+        assert hidden in [found.value for found in rows[number].found]
+        for _, start, end, *pieces in rows[number].found:
+            assert pieces == [text[start:end], text[:start][-32:], text[end:][:32]]
+    assert "example" not in redacted(spark, model, list(cases)[:1])[0]
+
+
 def test_held_out_examples_are_found_precisely(spark, model):
     examples = made_up_examples(spark, 2000, seed=1).withColumnRenamed("spans", "truth")
     rows = find_personal_data(examples, model).where(F.forall("spans", lambda span: span.score.isNotNull())).collect()
