@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.llm import personal_data, secret_scan
-from balancete.llm.chat import Budget, format_windows, loss_text, parse_turns
+from balancete.llm.chat import Budget, format_windows
 from balancete.llm.decontamination import flag_contaminated
-from balancete.llm.expressions import constant, record
+from balancete.llm.digests import gathered_digests, streamed_digests
+from balancete.llm.expressions import constant, or_empty
 from balancete.llm.language_model import score_by_context_tree, score_by_word_counts
 from balancete.llm.mixing import cycle_weights, plan_mix, word_count
 from balancete.llm.near_duplicates import near_duplicate_groups
@@ -21,6 +22,7 @@ from balancete.llm.secret_examples import made_up_strings, names_from_documents
 from balancete.llm.tables import read_documents, read_text_table
 from balancete.llm.token_files import read_token_files, write_token_files
 from balancete.llm.url_filter import bare_host, judge_urls, url_host
+from balancete.operators.lookup import Lookup
 from balancete.operators.staging import stage
 from balancete.sinks.outputs import Outputs
 
@@ -81,32 +83,21 @@ def training_windows(spark: SparkSession, data_dir: str, window_tokens: int = 10
     return format_windows(read_text_table(spark, data_dir, "conversations"), Budget(window_tokens))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, row_bytes: int = 1 << 25) -> DataFrame:
     """Format conversations, and describe each by what can be read back from its windows.
 
     ``turns_sha256`` covers every turn's role and text, each followed by a line feed. ``loss_sha256``
-    covers the text under the loss masks. A digest needs its conversation in one row, which the
-    windows themselves don't.
+    covers the text under the loss masks. Built-in functions digest a conversation as one row. One of
+    more than about ``row_bytes`` is fed to Python window by window instead, with the same result.
     """
-    formatted, turn_list = F.col("formatted"), F.col("turn_list")
-    new_turns = F.filter(parse_turns(formatted), lambda turn, at: at >= F.col("n_repeated"))
-    lines = F.transform(turn_list, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    loss = loss_text(formatted, F.col("loss_spans"))
-    read = record(place=F.col("first_turn"), turns=F.concat_ws("", lines), loss=loss)
-    conversations = format_windows(turns).withColumn("turn_list", new_turns).groupBy("conv_id").agg(
-        F.sum(F.size(turn_list)).alias("n_turns"),
-        F.sort_array(F.collect_list(read)).alias("windows"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    return conversations.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(concat_ws('', windows.turns), 256) AS turns_sha256",
-        "bigint(length(concat_ws('', windows.loss))) AS loss_chars",
-        "sha2(concat_ws('', windows.loss), 256) AS loss_sha256",
-        "formatted_chars",
-        "bigint(size(windows)) AS n_windows",
-    )
+    size = F.sum(F.octet_length(or_empty("role")) + F.octet_length(or_empty("text")) + 2)
+    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("conversation"))
+    sizes = keyed.groupBy("conversation").agg(size.alias("bytes"))
+    oversized = Lookup(sizes.where(F.col("bytes") > row_bytes).select("conversation"), "conversation")
+    if not oversized.count:
+        return gathered_digests(format_windows(turns))
+    ordinary = gathered_digests(format_windows(oversized.join(keyed, "anti")))
+    return ordinary.unionByName(streamed_digests(format_windows(oversized.join(keyed))))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

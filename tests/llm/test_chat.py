@@ -90,5 +90,17 @@ def test_windows_match_a_sequential_packer(spread_spark, budget, piece_turns):
     assert sorted(rows_of(windows.select("conv_id", "first_turn", "n_repeated", "n_tokens", *read))) == expected
 
 
+def test_oversized_conversations_are_digested_without_gathering_them(spark):
+    lengths = {1: 2100, None: 300, 2: 200, 3: 2}
+    rows = [(key, n, ("user", "assistant", None)[n % 3], f"é😀 ### {n}") for key in lengths for n in range(lengths[key])]
+    turns = frame(spark, rows[::-1], TURNS)
+    result = conversation_digests(turns, row_bytes=1000)
+    with pytest.raises(AssertionError):
+        assert_no_python(result)
+    found = rows_of(result)
+    assert {row[:5] for row in found} == set(plain_digests(rows))
+    assert_same_rows(conversation_digests(turns), found)
+
+
 def test_no_turns_give_no_windows(spark):
     assert conversation_digests(frame(spark, [], TURNS)).count() == 0
