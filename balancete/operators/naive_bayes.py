@@ -4,55 +4,153 @@ The model is nothing but rows that count a token under a label, so an item's own
 subtracted from them. That gives exact leave-one-out predictions from a single aggregation, where
 cross-validation would train several models on less data. Every label is a class, however rare it
 is and however many there are, and an item may have any number of tokens.
+
+Every item is scored against every class, but those scores never become rows. A task gets a block
+of the items and a shard of the classes, and passes on one row per item.
 """
 
+import sys
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from balancete.operators.lookup import Lookup
-from balancete.operators.staging import stage
+from balancete.operators.staging import stage, stage_and_measure
+
+# The task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SMOOTHING = 0.5
+# About how many tokens a block of items has, and how many counts a shard of classes.
+TOKENS_AT_ONCE = 1 << 20
+
+_ITEMS_AT_ONCE = 512
+_CELLS_AT_ONCE = 1 << 21
+_BEST = pa.schema({"item": pa.int64(), "label": pa.string(), "score": pa.float64(), "mass": pa.float64()})
 
 
 def predict_held_out(items: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add ``predicted`` and its probability, ``confidence``.
 
-    ``items`` has a unique ``id`` and a ``label`` that may be null; further columns are kept.
+    ``items`` has a unique ``id`` and a string ``label`` that may be null; further columns are kept.
     ``tokens`` has distinct rows of an ``id`` and a non-empty ``token``. If no other item has a
     label, the prediction is null and the confidence 0. The least label wins a tie.
     """
     numbered = stage(items.withColumn("item", F.monotonically_increasing_id()))
     labels = numbered.selectExpr("id", "item", "label AS own")
-    # Every item also has the empty token. Its counts are the class sizes, and it brings each class to each item.
+    # Every item also has the empty token. Its counts are the class sizes, and it brings each class to each block.
     given = Lookup(labels, "id").join(tokens).select("item", "own", "token")
-    occurrences = stage(given.union(labels.select("item", "own", F.lit(""))))
-    counts = stage(occurrences.where("own IS NOT NULL").groupBy("token", F.col("own").alias("label")).count())
-    vocabulary = Lookup(counts.groupBy("token").agg(F.sum("count").alias("uses")), "token")
-    classes = Lookup(counts.groupBy("label").agg(F.expr("sum(IF(token = '', 0, count)) AS class_tokens")), "label")
-    model = Lookup(classes.join(vocabulary.join(counts)), "token")
+    occurrences, measured = stage_and_measure(given.union(labels.select("item", "own", F.lit(""))), count=F.count("*"))
 
-    scores = stage(_log_scores(model.join(occurrences), vocabulary.count - 1))
+    scores = stage(_best_per_shard(occurrences, measured["count"]))
     predicted = F.expr("min_by(label, struct(-score, label)) AS predicted")
     best = scores.groupBy("item").agg(predicted, F.max("score").alias("best"))
-    confidence = F.expr("1 / sum(exp(score - best)) AS confidence")
+    confidence = F.expr("1 / sum(mass * exp(score - best)) AS confidence")
     predictions = best.join(scores, "item").groupBy("item", "predicted").agg(confidence)
     return numbered.join(predictions, "item", "left").drop("item").fillna({"confidence": 0.0})
 
 
-def _log_scores(evidence: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Per item and class, the log of the prior times the likelihood, with the item taken out of all counts."""
-    others = "count - int(own <=> label)"
+def _best_per_shard(occurrences: DataFrame, size: int) -> DataFrame:
+    """Count the ``size`` occurrences into a model, and find each item's :func:`_best_class` in each of its shards."""
+    labelled = occurrences.where("own IS NOT NULL").groupBy("token", F.col("own").alias("label"))
+    counts, measured = stage_and_measure(labelled.count(), count=F.count("*"))
+    vocabulary = Lookup(counts.groupBy("token").agg(F.sum("count").alias("uses")), "token")
+    sizes = counts.groupBy("label").agg(F.expr("sum(IF(token = '', 0, count)) AS class_tokens"))
+    classes = Lookup(sizes.withColumn("class_no", F.monotonically_increasing_id()), "label")
+
+    n_blocks = max(occurrences.sparkSession.sparkContext.defaultParallelism, ceil(size / TOKENS_AT_ONCE))
+    n_shards = max(1, ceil(measured["count"] / TOKENS_AT_ONCE))
+    block, shard = f"int(pmod(xxhash64(item), {n_blocks})) AS block", f"int(pmod(xxhash64(label), {n_shards})) AS shard"
     # A token that only the item itself has is unknown to the model that leaves it out.
-    sums = evidence.groupBy("item", "label").agg(
-        F.expr(f"sum(IF(token = '', {others}, 0)) AS members"),
-        F.expr("max(class_tokens) - count_if(token != '' AND own <=> label) AS class_tokens"),
-        F.expr(f"sum(IF(token = '', 0, ln(1 + ({others}) / {SMOOTHING}D))) AS evidence"),
-        F.expr("sum(IF(token != '' AND uses > int(own IS NOT NULL), count / uses, 0)) AS known"),
-        F.expr("count_if(token != '' AND uses = 1 AND own IS NOT NULL) AS private"),
+    bags = vocabulary.join(occurrences).groupBy("item", "own").agg(
+        F.expr("collect_list(nullif(token, '')) AS tokens"),
+        F.expr("count_if(token != '' AND uses > int(own IS NOT NULL)) AS known"),
+        F.expr(f"{vocabulary.count - 1} - count_if(token != '' AND uses = 1 AND own IS NOT NULL) AS vocabulary"),
+    )
+    bags = bags.selectExpr("*", block, f"explode(sequence(0, {n_shards - 1})) AS shard")
+    # A block gets only the counts of its own tokens, and each label's text only once.
+    entries = classes.join(counts).selectExpr(
+        shard, "token", "class_no", "count", "class_tokens", "IF(token = '', label, NULL) AS label"
     )
-    # The shares of a known token add up to 1 over the classes.
-    known, private = "round(sum(known) OVER (PARTITION BY item))", "sum(private) OVER (PARTITION BY item)"
-    unseen = f"ln(class_tokens / {SMOOTHING}D + greatest({vocabulary_size} - {private}, 1))"
-    scores = sums.selectExpr("item", "label", f"ln(members) + evidence - {known} * {unseen} AS score")
-    return scores.where("score IS NOT NULL")
+    model = Lookup(entries, "token").join(occurrences.selectExpr(block, "token").distinct())
+
+    key = ("block", "shard")
+    bags, model = (rows.repartition(n_blocks * n_shards, *key).groupBy(*key) for rows in (bags, model))
+    return bags.cogroup(model).applyInArrow(_best_class, from_arrow_schema(_BEST))
+
+
+def _best_class(bags: pa.Table, model: pa.Table) -> pa.Table:
+    """Per item, its best ``label`` and ``score`` among these classes, and their ``mass`` relative to that one.
+
+    A score is the log of the prior times the likelihood, with the item taken out of all counts.
+    """
+    if not len(bags) or not len(model):
+        return _BEST.empty_table()
+    classes, entries = model.filter(pc.field("token") == "").sort_by("label"), model.filter(pc.field("token") != "")
+    members, class_tokens = classes["count"].to_numpy(), classes["class_tokens"].to_numpy()
+    tokens = pc.unique(pc.list_flatten(bags["tokens"]))
+    places = _places(pc.list_flatten(bags["tokens"]), tokens)
+    cells = {"token": _places(entries["token"], tokens), "class": _places(entries["class_no"], classes["class_no"])}
+    cells = pa.table({**cells, "count": entries["count"]}).sort_by("token")
+    starts = np.searchsorted(cells["token"].to_numpy(), np.arange(len(tokens) + 1))
+    by_token = pa.LargeListArray.from_arrays(starts, cells.to_struct_array().combine_chunks())
+
+    found, step = [], min(_ITEMS_AT_ONCE, 1 + _CELLS_AT_ONCE // len(classes))
+    for some in (bags.slice(start, step) for start in range(0, len(bags), step)):
+        lengths, own = pc.list_value_length(some["tokens"]).to_numpy(), _places(some["own"], classes["label"])
+        is_own = own[:, None] == np.arange(len(classes))
+        evidence = _evidence(lengths, places[: lengths.sum()], own, by_token, len(classes))
+        places = places[lengths.sum() :]
+        known, vocabulary = (some[name].to_numpy()[:, None] for name in ("known", "vocabulary"))
+        unseen = np.log((class_tokens - is_own * lengths[:, None]) / SMOOTHING + np.maximum(vocabulary, 1))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = np.log(members - is_own) + evidence - known * unseen
+            best = scores.max(axis=1)
+            mass = np.exp(scores - best[:, None]).sum(axis=1)
+        label = classes["label"].take(scores.argmax(axis=1))
+        found.append(pa.table([some["item"], label, best, mass], schema=_BEST).filter(np.isfinite(best)))
+    return pa.concat_tables(found)
+
+
+def _evidence(
+    lengths: np.ndarray, tokens: np.ndarray, own: np.ndarray, by_token: pa.LargeListArray, n_classes: int
+) -> np.ndarray:
+    """Per item and class, the summed weights of the item's tokens. Its ``own`` class counts each once less.
+
+    ``tokens`` has the items' tokens in a row, as indexes into ``by_token``, which lists their counts by class.
+    """
+    rows, (used, columns) = np.repeat(np.arange(len(own)), lengths), np.unique(tokens, return_inverse=True)
+    evidence, width = np.zeros((len(own), n_classes)), 1 + _CELLS_AT_ONCE // max(len(own), n_classes)
+    for first in range(0, len(used), width):
+        some = by_token.take(used[first : first + width])
+        cells = pc.list_parent_indices(some).to_numpy(), some.flatten().field("class").to_numpy()
+        counts, weights = np.zeros((2, len(some), n_classes))
+        counts[cells] = some.flatten().field("count").to_numpy()
+        weights[cells] = _weight(counts[cells])
+
+        inside = (first <= columns) & (columns < first + width)
+        present = np.zeros((len(own), len(some)))
+        present[rows[inside], columns[inside] - first] = 1
+        evidence += present @ weights
+
+        inside &= own[rows] >= 0
+        items = rows[inside]
+        with_item = counts[columns[inside] - first, own[items]]
+        np.add.at(evidence, (items, own[items]), _weight(with_item - 1) - _weight(with_item))
+    return evidence
+
+
+def _weight(counts: np.ndarray) -> np.ndarray:
+    """What a token adds to a class's score. On this grid sums are exact in any order, so equal classes tie."""
+    return np.rint(np.log1p(counts / SMOOTHING) * 2.0**38) / 2.0**38
+
+
+def _places(values: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Each value's index in ``among``, or -1."""
+    return pc.index_in(values, among).fill_null(-1).to_numpy()

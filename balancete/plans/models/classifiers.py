@@ -25,8 +25,9 @@ def predict_insurer_types(raw_lines: DataFrame, insurers: DataFrame) -> DataFram
     size = F.concat(F.left(code, F.lit(1)), F.lit("e"), F.col("magnitude"))
     described = F.transform(words, lambda word: F.concat(F.lit(" "), word))
     kinds = (F.coalesce(tokens, F.array()) for tokens in (groups, F.array(size), described))
-    offered = evaluate_once(used, code=account_code()).select("id", F.explode(F.concat(*kinds)).alias("token"))
-    tokens = stage(offered.distinct())
+    # An insurer's distinct entries share most of their tokens. In one task, the repeats go without being shuffled.
+    coded = evaluate_once(used.repartition("id"), code=account_code())
+    tokens = stage(coded.select("id", F.explode(F.concat(*kinds)).alias("token")).distinct())
     filers = insurers.selectExpr("registro_ans AS id", "modalidade AS label").join(tokens.select("id").distinct(), "id")
     predictions = predict_held_out(filers, tokens.where("trim(token) != ''"))
     return predictions.toDF("registro_ans", "modalidade", "predicted", "confidence")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from balancete.operators import lookup, staging
+from balancete.operators import lookup, naive_bayes, staging
 from balancete.operators.components import connected_components, spanning_ties
 from balancete.operators.filings import distinct_lines
 from balancete.operators.lookup import Lookup
@@ -161,3 +161,25 @@ def test_the_only_labelled_item_gets_no_prediction(spark):
 def test_no_label_is_too_rare_or_one_too_many(spread_spark, labels):
     predictions = predict(spread_spark, [(n, label, [f"sign of {label}"]) for n, label in enumerate(labels)])
     assert predictions.where("predicted = label").count() == len(labels)
+
+
+def test_scores_of_items_by_classes_are_never_stored(spark, monkeypatch):
+    def counted(rows):
+        staged = staging.stage(rows)
+        sizes.append(staged.count())
+        return staged
+
+    sizes = []
+    monkeypatch.setattr(naive_bayes, "stage", counted)
+    predictions = predict(spark, [(n, f"kind {n:03}", ["shared"]) for n in range(200)]).drop("label")
+    assert_same_rows(predictions, [(n, "kind 000" if n else "kind 001", 1 / 199) for n in range(200)])
+    assert max(sizes) == 200
+
+
+def test_predictions_are_the_same_in_small_blocks_and_shards(spark, spread_spark, monkeypatch):
+    rng = random.Random(4)
+    items = [(n, rng.choice([*"abcde", f"rare {n}", None]), rng.sample("pqrstuvw", n % 6)) for n in range(90)]
+    whole = predict(spark, items).collect()
+    monkeypatch.setattr(naive_bayes, "TOKENS_AT_ONCE", 40)
+    monkeypatch.setattr(naive_bayes, "_CELLS_AT_ONCE", 12)
+    assert_same_rows(predict(spread_spark, items), whole)
