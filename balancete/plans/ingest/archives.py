@@ -1,5 +1,7 @@
 """Checking downloaded archives and landing their records."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from balancete.functions.amounts import or_zero, sum_amounts
 from balancete.functions.periods import named_quarter, parse_statement_date
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.ranking import with_position
-from balancete.operators.staging import stage
+from balancete.operators.staging import stage, stage_and_measure
 from balancete.sinks.background import in_background
 from balancete.sinks.folders import scratch_scope
 from balancete.sinks.outputs import Outputs
@@ -17,8 +19,10 @@ from balancete.sources.portals import archive_links, downloaded_archives, with_f
 from balancete.sources.statements import skipped_archives, statement_records
 from balancete.sources.tables import read_table
 
-# How many archives a backfill lands between two commits, for each core of the cluster.
+# How many archives a backfill lands at least between two commits, for each core of the cluster.
 GROUP_ARCHIVES_PER_CORE = 64
+# Each group costs a scan of the downloads and several Spark jobs, so a longer backlog gets larger groups, not more.
+MAX_GROUPS = 8
 
 _ARCHIVE = ["site", "link"]
 
@@ -43,15 +47,17 @@ def zip_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def land_new_archives(links: DataFrame, files: DataFrame, store: TableStore, group_size: int | None = None) -> None:
     """Land the linked archives that aren't finished yet, as typed lines partitioned by quarter.
 
-    They are taken in groups of ``group_size``. A group's lines and its entries in
-    ``finished_archives`` are committed together, so a stopped run loses one group's work at most
-    and no archive is landed twice. Links that can't be used go to ``unusable_links`` and are tried
-    again by the next run.
+    They are taken in groups of ``group_size``; by default, all of them in ``MAX_GROUPS`` groups or
+    fewer. A group's lines and its entries in ``finished_archives`` are committed together, so a
+    stopped run loses one group's work at most and no archive is landed twice. Links that can't be
+    used go to ``unusable_links`` and are tried again by the next run.
     """
-    group_size = group_size or GROUP_ARCHIVES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
     pending = links.select(*_ARCHIVE).distinct()
     if "finished_archives" in store:
         pending = pending.join(store.read("finished_archives"), _ARCHIVE, "anti")
+    pending, measured = stage_and_measure(pending, count=F.count("*"))
+    least = GROUP_ARCHIVES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    group_size = group_size or max(least, ceil(measured["count"] / MAX_GROUPS))
     group = F.ceil(F.col("position") / group_size).alias("group")
     grouped = stage(with_position(pending, ["link", "site"]).select(*_ARCHIVE, group))
     spans = grouped.groupBy("group").agg(F.min("link"), F.max("link")).collect()

@@ -15,6 +15,7 @@ from balancete.plans.ingest import archives
 from balancete.sinks.folders import fresh_folder
 from balancete.sinks.outputs import Outputs
 from balancete.sinks.store import TableStore
+from balancete.sources.tables import read_table
 from tests import expected
 from tests.support import DataFolder, assert_same_rows, plan_text, read_rows, rows_of, sql_rows
 
@@ -144,6 +145,18 @@ def test_a_stopped_backfill_rereads_none_of_its_committed_groups(spark, awkward_
     assert finished and opened and not finished & opened
 
 
+def test_a_longer_backlog_is_landed_in_larger_groups_and_not_in_more(spark, tables, out):
+    def recorded(links, *_):
+        sizes.append(links.count())
+
+    sizes, count = [], 20 * archives.GROUP_ARCHIVES_PER_CORE * spark.sparkContext.defaultParallelism
+    links = spark.range(count).selectExpr("'site' AS site", "concat(id, '.zip') AS link")
+    files = read_table(spark, tables.path, "portal_files")
+    with patch.object(archives, "_land", recorded):
+        archives.land_new_archives(links, files, Outputs(spark, out).open_store())
+    assert sizes == [count // 8] * 8
+
+
 def test_lines_wait_for_their_insurer_and_then_move_with_it(spark, tables, out):
     def groups(*editions):
         tables.add("statement_lines", [("1", "5")], "reg_ans vl_saldo_final")
