@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.repeats import bit_of, word_of
+from balancete.operators.spreading import spread
 from balancete.operators.staging import stage_and_measure
 from balancete.sinks.store import TableStore
 
@@ -45,11 +46,12 @@ def stage_batch(rows: DataFrame, store: TableStore, period: str) -> tuple[DataFr
 def first_arrivals(lines: DataFrame, changed: ChangedPeriods) -> DataFrame:
     """Each line that no earlier batch has brought, once, however late its copies come.
 
-    All that is kept of past lines is the table ``seen_lines``, with one bit for each.
+    All that is kept of past lines is the table ``seen_lines``, with one bit for each. ``lines`` are
+    read several times, so they should come from :func:`stage_batch`.
     """
     word = [changed.period, "source_file", "word"]
     marked = lines.withColumns({"word": word_of("line_no"), "bits": bit_of("line_no")})
-    new = marked.repartition(*word).distinct()
+    new = spread(marked, lines.count(), *word).distinct()
     if SEEN_LINES in changed.store:
         seen = changed.read(SEEN_LINES).withColumnRenamed("bits", "seen")
         new = new.join(seen, word, "left").where("nvl(seen, 0) & bits = 0")
