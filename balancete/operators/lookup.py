@@ -1,8 +1,9 @@
 """Joining many, possibly skewed, rows to a dimension of unknown size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.operators.spreading import tasks_for
 from balancete.operators.staging import stage_and_measure
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -14,8 +15,8 @@ class Lookup:
     """A dimension that is staged and measured once, and can then be joined to any rows.
 
     It is broadcast if it measures at most ``BROADCAST_LIMIT_BYTES`` and the session hasn't
-    switched broadcast joins off. Otherwise both sides are shuffled, and each key that would
-    overfill a task is salted over as many tasks as its share of the rows calls for.
+    switched broadcast joins off. Otherwise both sides are shuffled to as many tasks as the rows
+    call for, and each key that would overfill a task is salted over several, by its share of the rows.
     """
 
     def __init__(self, rows: DataFrame, *key: str) -> None:
@@ -35,25 +36,38 @@ class Lookup:
         if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._key, how)
 
-        hot_keys = self._hot_keys(facts if skewed_like is None else skewed_like)
+        count, hot_keys = self._count_keys(facts if skewed_like is None else skewed_like)
         if hot_keys is None:
-            return facts.join(self.rows, self._key, how)
+            return _shuffle_join(facts, self.rows, self._key, how, count)
         # The salt depends on the input partition, not on row order, so a retried task repeats it.
         salted = self._with_tasks(facts, hot_keys).withColumn("_salt", F.spark_partition_id() % F.col("_tasks"))
         copies = self._with_tasks(self.rows, hot_keys).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))"))
-        return salted.drop("_tasks").join(copies.drop("_tasks"), [*self._key, "_salt"], how).drop("_salt")
+        joined = _shuffle_join(salted.drop("_tasks"), copies.drop("_tasks"), [*self._key, "_salt"], how, count)
+        return joined.drop("_salt")
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame | None:
-        """The keys with over half a task's share of the rows, if any: under two per shuffle partition."""
+    def _count_keys(self, facts: DataFrame) -> tuple[int, DataFrame | None]:
+        """The number of rows, and the keys with over half a task's share of them, if any: under two per task."""
         counts, measured = stage_and_measure(facts.groupBy(*self._key).count(), all=F.sum("count"), top=F.max("count"))
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        half_share = (measured["all"] or 0) // (2 * partitions) + 1
+        count = measured["all"] or 0
+        half_share = count // (2 * _partitions(facts.sparkSession, count)) + 1
         if (measured["top"] or 0) <= half_share:
-            return None
+            return count, None
         tasks = F.ceil(F.col("count") / half_share).cast("int").alias("_tasks")
-        return counts.where(F.col("count") > half_share).select(F.struct(*self._key).alias("_key"), tasks)
+        return count, counts.where(F.col("count") > half_share).select(F.struct(*self._key).alias("_key"), tasks)
 
     def _with_tasks(self, rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
         # Inside a struct nulls compare equal, so a flood of null keys is spread as well.
         keyed = rows.withColumn("_key", F.struct(*self._key))
         return keyed.join(F.broadcast(hot_keys), "_key", "left").drop("_key").fillna({"_tasks": 1})
+
+
+def _partitions(spark: SparkSession, count: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(spark, count))
+
+
+def _shuffle_join(facts: DataFrame, dimension: DataFrame, key: list[str], how: str, count: int) -> DataFrame:
+    """Join ``count`` facts. Spark may merge their partitions only while one task per core can hold them."""
+    spark = facts.sparkSession
+    if tasks_for(spark, count) > spark.sparkContext.defaultParallelism:
+        facts, dimension = (rows.repartition(_partitions(spark, count), *key) for rows in (facts, dimension))
+    return facts.join(dimension, key, how)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from balancete.operators import lookup, naive_bayes, staging
+from balancete.operators import lookup, naive_bayes, spreading, staging
 from balancete.operators.components import connected_components, spanning_ties
 from balancete.operators.filings import distinct_lines
 from balancete.operators.lookup import Lookup
@@ -49,6 +49,17 @@ def test_lookup_over_the_size_limit_spreads_hot_keys(spread_spark):
     assert tasks[7] > 2 and tasks[None] > 2 and tasks[8] == 1
 
 
+@pytest.mark.parametrize("key", ["key", "id % 2000"])
+def test_lookup_gives_more_facts_more_tasks(spark, monkeypatch, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    facts, dimension = skewed_facts(session).withColumn("key", F.expr(key)), session.range(1500).toDF("key")
+    joined = Lookup(dimension, "key").join(facts, "semi").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], facts.join(dimension, "key", "semi"))
+    assert max(Counter(row.task for row in joined).values()) < 1000
+
+
 def test_lookup_is_broadcast_only_while_it_measures_small(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 10_000)
     assert Lookup(spark.range(10).selectExpr("id", "'x' AS text"), "id").is_broadcast
