@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.operators.spreading import spread
 from balancete.operators.staging import stage, stage_and_measure
 
 # The task code travels with the job, so executors don't need this package installed.
@@ -66,7 +67,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, cell_size: int = 128, pro
     cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
     offers = cells.applyInArrow(search, "id string, neighbour string, similarity double").where("id != neighbour")
     similarity = F.least(F.max("similarity"), F.lit(1.0)).alias("similarity")
-    pairs = offers.repartition("id").groupBy("id", "neighbour").agg(similarity)
+    n_offers = measured["count"] * min(probes, n_leaders) * (count + 1)
+    pairs = spread(offers, n_offers, "id").groupBy("id", "neighbour").agg(similarity)
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
     return pairs.withColumn("position", position).where(F.col("position") <= count)
 

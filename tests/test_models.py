@@ -8,8 +8,11 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from balancete import jobs
+from balancete.operators import spreading
+from balancete.operators.neighbours import nearest_neighbours
 from balancete.plans.inputs import lines_and_insurers
 from balancete.plans.models.peers import find_peers
 from balancete.plans.registry.linkage import resolve_entities
@@ -110,6 +113,16 @@ def test_peers_are_close_even_if_most_cells_are_not_searched(spread_spark, sampl
     assert share_of_close_peers(peers, sample_dir) >= 0.95
 
 
+def test_more_candidate_peers_are_ranked_by_more_tasks(spark, monkeypatch):
+    rows = [(str(n), ["a", "b"], [n + 1.0, 50.0]) for n in range(200)]
+    vectors = frame(spark, rows, "id string, keys array<string>, weights array<double>")
+    whole = nearest_neighbours(vectors, 5).collect()
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+    found = nearest_neighbours(vectors, 5).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], whole)
+    assert max(Counter(row.task for row in found).values()) < len(whole) / 10
+
+
 def test_forecasts(spark, data_dir, sample_dir):
     rows = jobs.expense_forecast(spark, data_dir).collect()
     series = defaultdict(dict)
