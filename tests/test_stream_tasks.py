@@ -29,3 +29,8 @@ def lines_per_task(tables, monkeypatch):
 def test_restated_totals_give_a_large_batch_more_tasks(spark, tables, lines_per_task):
     assert rows_of(filings.stream_restated_totals(spark, tables.path)) == [(date(2024, 1, 1), 2000, 0, 2000, 4000)]
     assert max(lines_per_task) < 2 * 70
+
+
+def test_daily_intake_gives_a_large_batch_more_tasks(spark, tables, lines_per_task):
+    assert rows_of(filings.stream_daily_intake(spark, tables.path)) == [(date(2024, 5, 1), 2000, 2000, 0, 4000)]
+    assert max(lines_per_task) < 2 * 70
