@@ -1,5 +1,8 @@
 """How values are written in the raw statements, to catch a change of format before it spoils totals."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,8 @@ def format_profile(raw_lines: DataFrame) -> DataFrame:
 
     ``previous_share`` is 0 for a new shape, and null if the quarter before has no lines.
     """
-    dated = evaluate_once(raw_lines, quarter=named_quarter("source_file"))
-    values = dated.unpivot("quarter", list(PROFILED_COLUMNS), "column_name", "value")
-    grouped = values.groupBy("column_name", "quarter", shape_of("value").alias("shape"))
-    shapes = stage(grouped.agg(F.count("*").alias("lines"), F.min("value").alias("example")))
+    grouped = _shapes_per_batch(raw_lines).groupBy("column_name", "quarter", "shape")
+    shapes = stage(grouped.agg(F.sum("lines").alias("lines"), F.min("example").alias("example")))
 
     sizes = shapes.groupBy("column_name", "quarter").agg(F.sum("lines").alias("size"))
     cell = F.struct("column_name", "quarter").alias("cell")
@@ -43,6 +44,27 @@ def format_profile(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def _shapes_per_batch(raw_lines: DataFrame) -> DataFrame:
+    """Fold each Arrow batch to its ``lines`` and least ``example`` per column, quarter and shape.
+
+    To find the least of some texts, Spark itself would first sort all values that a task reads.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in map(pa.table, batches):
+            for name in PROFILED_COLUMNS:
+                key = ["quarter", f"{name}_shape"]
+                groups = lines.group_by(key, use_threads=False).aggregate([([], "count_all"), (name, "min")])
+                groups = groups.select([*key, "count_all", f"{name}_min"])
+                named = groups.rename_columns(["quarter", "shape", "lines", "example"])
+                yield from named.append_column("column_name", pa.repeat(name, len(named))).to_batches()
+
+    shapes = (shape_of(name).alias(f"{name}_shape") for name in PROFILED_COLUMNS)
+    dated = evaluate_once(raw_lines, quarter=named_quarter("source_file"))
+    shaped = dated.select("quarter", *PROFILED_COLUMNS, *shapes)
+    return shaped.mapInArrow(fold, "quarter date, shape string, lines bigint, example string, column_name string")
+
+
 def value_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes in which each quarter's dates, keys, account codes and amounts are written."""
     return format_profile(read_table(spark, data_dir, "statement_lines"))

@@ -6,8 +6,11 @@ import pytest
 
 from balancete import jobs
 from balancete.jobs import JOBS
+from balancete.operators.staging import stage
 from balancete.operators.summary import summarise
 from balancete.plans.inputs import lines_and_insurers
+from balancete.plans.quality import formats
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -52,3 +55,18 @@ def test_the_fact_is_scanned_once(spark, sample_dir, plan_of, name):
 def test_a_ranking_over_many_partitions_never_gathers_them(spread_spark, sample_dir, plan_of):
     _, details = plan_of(jobs.money_report(spread_spark, sample_dir))
     assert "SinglePartition" not in details
+
+
+def test_the_format_profile_folds_values_before_it_sorts_any(spark, tables, plan_of, monkeypatch):
+    def recorded(rows):
+        trees.append(plan_of(rows)[0])
+        return stage(rows)
+
+    values = [None, "", "1,5", "-0,25", "10,0", "é1", "Z9", "a10", "\U0001f600"]
+    lines = [(name, value, value) for name in ("1T2024", "2T2024", "undated") for value in values * 2]
+    tables.add("statement_lines", lines, "source_file reg_ans vl_saldo_final")
+    trees, session = [], spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    monkeypatch.setattr(formats, "stage", recorded)
+    assert_matches_sql(jobs.value_format_profile(session, tables.path), "value_format_profile", tables.path)
+    assert "MapInArrow" in trees[0].rpartition("Sort")[2]
