@@ -1,15 +1,21 @@
-"""Shuffles whose number of tasks follows the number of rows.
+"""Shuffles and scans whose number of tasks follows the number of rows.
 
-Spark merges shuffle partitions by their compressed size. Narrow, repetitive rows compress so well
+Spark merges shuffle partitions and files by their compressed size. Narrow, repetitive rows compress so well
 that a task then gets millions, which take many times that size in a hash table or a sort.
 """
 
+from contextlib import AbstractContextManager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balancete.session import with_defaults
+
 ROWS_PER_TASK = 250_000
 
+# A task that feeds a shuffle takes this many times more rows, which keeps the shuffle's blocks from being tiny.
+SCAN_FACTOR = 4
+
 
 def tasks_for(spark: SparkSession, count: int) -> int:
     """How many tasks should share ``count`` rows that they hold in memory; at least one per core."""
@@ -19,3 +25,16 @@ def tasks_for(spark: SparkSession, count: int) -> int:
 def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Deal about ``count`` rows out by ``key``, so that more rows make more tasks instead of larger ones."""
     return rows.repartition(tasks_for(rows.sparkSession, count), *key)
+
+
+def rows_per_file() -> int:
+    """The most rows that a file may have for :func:`spread_scans` to keep its readers small."""
+    return SCAN_FACTOR * ROWS_PER_TASK
+
+
+def spread_scans(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """For the block, read files that hold ``count`` rows in all with a task per :func:`rows_per_file` rows.
+
+    A task that feeds a shuffle of more than 200 partitions sorts all of its rows in memory first.
+    """
+    return with_defaults(spark, {"spark.sql.files.minPartitionNum": str(tasks_for(spark, ceil(count / SCAN_FACTOR)))})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.repeats import bit_of, word_of
-from balancete.operators.spreading import spread
+from balancete.operators.spreading import rows_per_file, spread, spread_scans
 from balancete.operators.staging import stage_and_measure
 from balancete.sinks.store import TableStore
 
@@ -18,11 +18,12 @@ SEEN_LINES = "seen_lines"
 
 
 class ChangedPeriods(NamedTuple):
-    """The part of a store that has one of the given ``values`` in the column ``period``."""
+    """The part of a store that a batch of ``batch_rows`` rows touches: the ``values`` of the column ``period``."""
 
     store: TableStore
     period: str
     values: list[str]
+    batch_rows: int
 
     def read(self, table: str) -> DataFrame:
         """A table's rows in these periods. No file of another period is opened."""
@@ -34,13 +35,15 @@ class ChangedPeriods(NamedTuple):
         changes = rows.groupBy(*key).agg(*aggregates)
         if table in self.store:
             changes = changes.unionByName(self.read(table).join(changes, key, "semi")).groupBy(*key).agg(*aggregates)
-        self.store.upsert(table, changes.hint("rebalance", self.period), key, self.period)
+        with spread_scans(rows.sparkSession, self.batch_rows):
+            self.store.upsert(table, changes.hint("rebalance", self.period), key, self.period)
 
 
 def stage_batch(rows: DataFrame, store: TableStore, period: str) -> tuple[DataFrame, ChangedPeriods]:
     """Stage a batch whose ``period`` is never null, and note the periods that it touches."""
-    staged, measured = stage_and_measure(rows, values=F.collect_set(F.col(period).cast("string")))
-    return staged, ChangedPeriods(store, period, list(measured["values"]))
+    options, values = {"maxRecordsPerFile": rows_per_file()}, F.collect_set(F.col(period).cast("string"))
+    staged, measured = stage_and_measure(rows, options, values=values, count=F.count("*"))
+    return staged, ChangedPeriods(store, period, list(measured["values"]), measured["count"])
 
 
 def first_arrivals(lines: DataFrame, changed: ChangedPeriods) -> DataFrame:
@@ -51,9 +54,10 @@ def first_arrivals(lines: DataFrame, changed: ChangedPeriods) -> DataFrame:
     """
     word = [changed.period, "source_file", "word"]
     marked = lines.withColumns({"word": word_of("line_no"), "bits": bit_of("line_no")})
-    new = spread(marked, lines.count(), *word).distinct()
+    new = spread(marked, changed.batch_rows, *word).distinct()
     if SEEN_LINES in changed.store:
         seen = changed.read(SEEN_LINES).withColumnRenamed("bits", "seen")
-        new = new.join(seen, word, "left").where("nvl(seen, 0) & bits = 0")
+        # Millions of words compress to files so small that Spark would broadcast them to every task.
+        new = new.join(seen.hint("merge"), word, "left").where("nvl(seen, 0) & bits = 0")
     changed.accumulate(SEEN_LINES, marked, word[1:], F.bit_or("bits").alias("bits"))
     return new.select(*lines.columns)

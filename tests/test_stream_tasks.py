@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators import spreading
+from balancete.sinks.store import TableStore
 from balancete.streaming import filings, increments
-from tests.support import rows_of
+from tests.support import plan_text, rows_of
 
 
 @pytest.fixture
@@ -34,3 +35,38 @@ def test_restated_totals_give_a_large_batch_more_tasks(spark, tables, lines_per_
 def test_daily_intake_gives_a_large_batch_more_tasks(spark, tables, lines_per_task):
     assert rows_of(filings.stream_daily_intake(spark, tables.path)) == [(date(2024, 5, 1), 2000, 2000, 0, 4000)]
     assert max(lines_per_task) < 2 * 70
+
+
+@pytest.mark.parametrize("job", [filings.stream_daily_intake, filings.stream_restated_totals])
+def test_a_large_batch_is_read_by_more_tasks_however_well_it_compresses(spark, tables, monkeypatch, job):
+    def noted(lines, changed):
+        batches.append(lines)
+        return increments.first_arrivals(lines, changed)
+
+    def recorded(store, table, *arguments):
+        if table in ("seen_lines", "file_days", "filings"):
+            sizes.extend(size for _, size in batches[-1].groupBy(F.spark_partition_id()).count().collect())
+        return upsert(store, table, *arguments)
+
+    batches, sizes, upsert, count = [], [], TableStore.upsert, 4000 * spark.sparkContext.defaultParallelism
+    tables.add("statement_lines", [("1", "2")] * count, "reg_ans vl_saldo_final")
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(filings, "first_arrivals", noted)
+    monkeypatch.setattr(TableStore, "upsert", recorded)
+    assert rows_of(job(spark, tables.path).select("lines")) == [(count,)]
+    assert max(sizes) <= 2000
+
+
+def test_the_lines_of_earlier_batches_are_not_broadcast(spark, tables, out, monkeypatch):
+    def recorded(*arguments):
+        new = increments.first_arrivals(*arguments)
+        plans.append(plan_text(new))
+        return new
+
+    plans = []
+    monkeypatch.setattr(filings, "first_arrivals", recorded)
+    for numbers in (range(100), range(50, 150)):
+        tables.add("statement_lines", [(number, "2") for number in numbers], "line_no vl_saldo_final")
+        days = filings.stream_daily_intake(spark, tables.path, out)
+    assert rows_of(days) == [(date(2024, 5, 1), 1, 150, 0, 300)]
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1]
