secret_spans: build each training name once

Symptom: secret_spans took 2033 CPU seconds per GB, most of it while counting character steps for its randomness model.
Evidence: On 0.51 GB the counting stage used 891 JVM CPU seconds. Spark pushed its null filter below the projection that builds the names, so the filter built every name again. A null value explodes to no rows anyway.
Fix: Filter on the label only. The same steps are counted over all documents.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1218 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 80 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11837 -> 4056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 233 -> 58 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 609 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,8 +91,9 @@ def train_randomness_model(labelled: DataFrame, background: DataFrame | None = N
 
 def _count_steps(labelled: DataFrame) -> Counter:
     """How often each step occurs, by ``is_random`` and the step's number."""
+    # A null value explodes to no rows. A filter on it would be pushed down, and compute a derived value all over again.
+    led = labelled.where("is_random IS NOT NULL").select("is_random", F.concat(F.lit(" "), "value").alias("value"))
     # The same steps as in _steps, but without lambdas, which Spark doesn't compile. The space stands for the start.
-    led = labelled.select("value", "is_random").dropna().withColumn("value", F.concat(F.lit(" "), "value"))
     placed = led.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("value"))))
     pairs = placed.groupBy("is_random", F.substring("value", F.col("at"), 2).alias("pair")).count()
     step = _state(F.substring("pair", 1, 1)) * _STATES + _state(F.substring("pair", 2, 1))

@@ -2,6 +2,7 @@ import base64
 import math
 import random
 import string
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from balancete.llm.secret_examples import made_up_strings, names_from_documents
 from balancete.llm.secret_scan import ALPHABET, find_secrets, train_randomness_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns, write_documents
 from tests.llm.plain_spans import assert_digests, assert_no_python
-from tests.support import frame, rows_of
+from tests.support import frame, plan_text, rows_of
 
 # All keys and passwords in this file are made up for the tests.
 
@@ -80,6 +81,23 @@ def test_score_is_the_log_likelihood_ratio(spark):
     assert spark.range(1).select(model.bits(F.lit("ab"))).first()[0] == pytest.approx(expected, abs=0.01)
 
 
+def test_training_builds_each_name_once(spark):
+    names = spark.range(5).selectExpr("concat_ws('_', 'name', id) AS value", "false AS is_random")
+    with patch.object(type(names), "collect", autospec=True, side_effect=type(names).collect) as collected:
+        train_randomness_model(names)
+    assert plan_text(collected.call_args.args[0].select("*")).count("concat_ws") == 1
+
+
+def test_training_ignores_nulls_and_empty_values_but_counts_repeats(spark):
+    def trained(rows):
+        labelled = frame(spark, rows, "value string, is_random boolean")
+        return train_randomness_model(labelled, background=labelled)
+
+    rows, blank = [("aé😀 b", True), ("a", False)], [(None, True), (None, None), ("zz", None), ("", False)]
+    assert trained(rows + blank) == trained(rows) != trained(rows * 2)
+    assert set(trained(blank).step_bits) == {0}
+
+
 def test_redaction_of_odd_and_very_long_texts(spark, model):
     cases = {
         "use q8Zk3VxW0pLr7TnB2yHc9JdF== here": "use [RANDOM] here",
