@@ -31,6 +31,13 @@ def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+def stage_partitioned(rows: DataFrame, by: str) -> DataFrame:
+    """Like :func:`stage`, with a folder for each value of a column, so that a filter on it reads no other rows."""
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.partitionBy(by).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri).select(*rows.columns)
+
+
 def stage_and_measure(
     rows: DataFrame, options: Mapping[str, Any] | None = None, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -12,8 +12,9 @@ from balancete.functions.periods import named_quarter
 from balancete.operators.cleaning import typed_lines
 from balancete.operators.filings import without_redeliveries
 from balancete.operators.lookup import Lookup
-from balancete.operators.staging import stage
+from balancete.operators.staging import stage, stage_partitioned
 from balancete.plans.inputs import current_insurers
+from balancete.session import with_defaults
 from balancete.sinks.background import in_background
 from balancete.sinks.folders import scratch_scope
 from balancete.sinks.outputs import Outputs
@@ -28,6 +29,9 @@ CHANNELS = ("file", "archive", "lines")
 
 _FILING = ("registro_ans", "quarter", "channel", "delivery")
 
+# Spark sorts a task's rows for a partitioned write, unless it may keep more files open than there are partitions.
+_WRITE_REASONS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def winning_filings(records: DataFrame) -> DataFrame:
     """Per insurer and quarter, the filing that counts, the number of ``filings``, and how many are ``disagreeing``.
@@ -61,20 +65,27 @@ def deliveries_to_ledger(spark: SparkSession, data_dir: str, output_dir: str | N
         start(outputs.write_table, "skipped_files", skipped_files(files))
         blocks = unpack_archives(downloaded_archives(read_table(spark, data_dir, "portal_files"), "fetched_at"))
         start(outputs.write_table, "skipped_archives", skipped_archives(blocks, "url"))
-        records = stage(_all_records(read_table(spark, data_dir, "statement_lines"), blocks, files))
-
-        registered = Lookup(current_insurers(spark, data_dir).select("registro_ans"), "registro_ans")
-        dated = records.where("quarter IS NOT NULL")
-        undated = records.where("quarter IS NULL").withColumn("reason", F.lit("no_quarter"))
-        unknown = registered.join(dated, "anti").withColumn("reason", F.lit("unknown_insurer"))
-        start(outputs.write_table, "quarantine", undated.unionByName(unknown))
+        records = _all_records(read_table(spark, data_dir, "statement_lines"), blocks, files)
+        staged = _stage_by_reason(records, current_insurers(spark, data_dir).select("registro_ans"))
+        start(outputs.write_table, "quarantine", staged.where("reason IS NOT NULL"))
 
-        winners = outputs.write_table("filings", registered.join(winning_filings(dated), "semi"))
-        lines = Lookup(winners.select(*_FILING), *_FILING).join(dated, "semi")
+        usable = staged.where("reason IS NULL").drop("reason")
+        winners = outputs.write_table("filings", winning_filings(usable))
+        lines = Lookup(winners.select(*_FILING), *_FILING).join(usable, "semi")
         outputs.write_table("ledger", lines.select(*_FILING, "data_txt", "conta", "valor"), partition_by=["quarter"])
     return winners
 
 
+def _stage_by_reason(records: DataFrame, insurer_keys: DataFrame) -> DataFrame:
+    """Stage the records, partitioned by the ``reason`` to set them aside, which is null for the usable ones."""
+    registered = Lookup(insurer_keys.withColumn("is_registered", F.lit(True)), "registro_ans")
+    # A lookup that isn't broadcast passes over its facts twice, and these are costly to parse.
+    matched = registered.join(records if registered.is_broadcast else stage(records), "left")
+    reason = F.when(F.isnull("quarter"), "no_quarter").when(F.isnull("is_registered"), "unknown_insurer")
+    with with_defaults(records.sparkSession, _WRITE_REASONS_UNSORTED):
+        return stage_partitioned(matched.select(*records.columns, reason.alias("reason")), "reason")
+
+
 def _all_records(raw_lines: DataFrame, archive_blocks: DataFrame, files: DataFrame) -> DataFrame:
     """The typed records of all channels, with their ``channel``, ``delivery``, its time and its ``quarter``."""
 
