summary_incremental_refresh: let each month read only its own rows

Symptom: summary_incremental_refresh read 33.4 million rows to apply 3.7 million lines, and that grew with the months times the size of the backlog.
Evidence: Each of 39 monthly commits scanned the staged changes three times and all staged instants once. In all, 16.9 million rows came from 292,784 changes, and 12.1 million from 302,829 rows of instants.
Fix: Stage the changes and the months' last instants partitioned by month. A month's applied_batches row comes from the values already collected. Every month is still upserted and committed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 642 s, shuffle 1.19 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 8.45 -> 1.19 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2196 -> 1689 s, shuffle 7.93 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 42.59 -> 6.97 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 626 -> 638 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 1.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.functions.statistics import MOMENTS, merged_moments
-from balancete.operators.staging import stage
+from balancete.operators.staging import stage, stage_partitioned
 from balancete.operators.summary import GROUP, group_moments, summary_figures
 from balancete.plans.inputs import lines_and_insurers
 from balancete.sinks.background import in_background
@@ -36,19 +36,30 @@ def refresh_summary(lines: DataFrame, insurers: DataFrame, store: TableStore, th
     instants = stage(group_moments(lines, insurers, by=["published_at"]))
     batches = _new_by_month(instants, store.read("last_instant") if "last_instant" in store else instants.limit(0))
     stored = store.read("summary") if "summary" in store else batches.limit(0)
-    changes = stage(_merge_in_order(batches, stored).sortWithinPartitions("batch_month"))
+    changes = stage_partitioned(_merge_in_order(batches, stored), "batch_month")
 
     months = sorted(changes.groupBy("batch_month").agg(F.max(published_at).cast("string")).collect())
+    if not months and "summary" in store:
+        return
+    closing = instants.where(published_at.isin([_instant(newest) for _, newest in months]))
+    last_instants = stage_partitioned(closing.withColumn("batch_month", F.trunc(published_at, "month")), "batch_month")
     # With nothing to apply, an empty batch still creates the tables.
-    for month, newest in months or ([] if "summary" in store else [(None, None)]):
-        own = changes.where(F.col("batch_month") == F.lit(month))
-        _commit_batch(own, instants.where(published_at == _instant(newest)), store)
+    for month, newest in months or [(None, None)]:
+        is_own = F.col("batch_month") == F.lit(month)
+        applied = _applied_batch(lines.sparkSession, month, newest)
+        _commit_batch(changes.where(is_own), applied, last_instants.where(is_own).drop("batch_month"), store)
 
 
 def _instant(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def _applied_batch(spark: SparkSession, month: date | None, newest: str | None) -> DataFrame:
+    """A month's row for ``applied_batches``; no row without a month."""
+    entry = F.lit(month).cast("date").alias("batch_month"), _instant(newest).alias("applied_through")
+    return spark.range(1, numPartitions=1).select(*entry).where("batch_month IS NOT NULL")
+
+
 def _new_by_month(instants: DataFrame, applied: DataFrame) -> DataFrame:
     taken_back = applied.withColumns({name: -F.col(name) for name in MOMENTS})
     months = instants.unionByName(taken_back).groupBy(F.trunc("published_at", "month").alias("batch_month"), *GROUP)
@@ -65,11 +76,10 @@ def _merge_in_order(batches: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.withColumns({**sums, "first_month": F.min("first_month").over(so_far)}).where("batch_month IS NOT NULL")
 
 
-def _commit_batch(changes: DataFrame, last_instant: DataFrame, store: TableStore) -> None:
+def _commit_batch(changes: DataFrame, applied: DataFrame, last_instant: DataFrame, store: TableStore) -> None:
     now = F.localtimestamp().alias("updated_at")
     summary = changes.select(*GROUP, *MOMENTS, *summary_figures(), "first_month", now)
     logged = changes.select(*GROUP, F.expr("batch_month = first_month AS inserted"), *MOMENTS, "batch_month")
-    applied = changes.groupBy("batch_month").agg(F.max("published_at").alias("applied_through"))
     with in_background(changes.sparkSession) as start:
         start(store.upsert, "summary", summary, GROUP)
         start(store.upsert, "change_log", logged, ["batch_month", *GROUP], "batch_month")
