secret_spans: cut each pair of characters only once

Symptom: Counting character steps was still the costliest stage of secret_spans, at 259 JVM CPU seconds on 0.51 GB.
Evidence: The filter for whole pairs was on a grouping key, so Spark could push it below the aggregate and test every character. A nullable derived value was also computed twice.
Fix: Generate only the positions at which a whole pair starts, and drop the filter.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1218 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 80 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11837 -> 4056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 233 -> 58 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 609 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -94,11 +94,12 @@ def _count_steps(labelled: DataFrame) -> Counter:
     # A null value explodes to no rows. A filter on it would be pushed down, and compute a derived value all over again.
     led = labelled.where("is_random IS NOT NULL").select("is_random", F.concat(F.lit(" "), "value").alias("value"))
     # The same steps as in _steps, but without lambdas, which Spark doesn't compile. The space stands for the start.
-    placed = led.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("value"))))
+    last = F.length("value") - 1
+    placed = led.withColumn("at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
     pairs = placed.groupBy("is_random", F.substring("value", F.col("at"), 2).alias("pair")).count()
     step = _state(F.substring("pair", 1, 1)) * _STATES + _state(F.substring("pair", 2, 1))
     # There are at most two rows for each pair of states.
-    steps = pairs.where("length(pair) = 2").groupBy("is_random", step.alias("step")).sum("count")
+    steps = pairs.groupBy("is_random", step.alias("step")).sum("count")
     return Counter({(is_random, step): count for is_random, step, count in steps.collect()})
 
 

@@ -88,6 +88,19 @@ def test_training_builds_each_name_once(spark):
     assert plan_text(collected.call_args.args[0].select("*")).count("concat_ws") == 1
 
 
+def test_training_computes_a_nullable_value_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def name(number):
+        calls.add(1)
+        return f"name_{number}"
+
+    numbers = spark.range(5, numPartitions=1)
+    train_randomness_model(numbers.withColumns({"value": name("id"), "is_random": F.lit(False)}))
+    assert calls.value == 5
+
+
 def test_training_ignores_nulls_and_empty_values_but_counts_repeats(spark):
     def trained(rows):
         labelled = frame(spark, rows, "value string, is_random boolean")
