secret_spans: look for an assignment's sign before its name

Symptom: Scanning 0.51 GB of documents for secrets took 121 JVM CPU seconds.
Evidence: The assignment pattern was the costliest of the four in a profile, because it tries five names at every character of every text.
Fix: Run it only on texts in which a colon or equals sign follows such a name or two spaces. Every assignment has one, so the same spans are found.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1218 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 80 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11837 -> 4056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 233 -> 58 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 609 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,7 +22,10 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 # State 0 is the start of a string, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
+_TELLING_NAME = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_TELLING_NAME})["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
+# Every assignment has a sign behind its name or behind two spaces. Only there are the names tried, not at each letter.
+_ASSIGNMENT_SIGN = rf"""[:=](?<=(?:(?i:{_TELLING_NAME})["']?\x20?|\x20\x20)[:=])"""
 
 
 class RandomnessModel(NamedTuple):
@@ -61,7 +64,7 @@ def known_formats(text: Column) -> Column:
         return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= 6
 
     return F.concat(
-        valid_matches(text, "assign", _ASSIGNMENT, has_long_value),
+        valid_matches(text, "assign", _ASSIGNMENT, has_long_value, needs=_ASSIGNMENT_SIGN),
         find_matches(text, "access", "AKIA[A-Z0-9]{16,}+"),
         find_matches(text, "hex", "[0-9a-f]{24,}+"),
     )

@@ -2,6 +2,7 @@ import base64
 import math
 import random
 import string
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from balancete.llm.jobs import secret_spans
 from balancete.llm.secret_examples import made_up_strings, names_from_documents
-from balancete.llm.secret_scan import ALPHABET, find_secrets, train_randomness_model
+from balancete.llm.secret_scan import ALPHABET, find_secrets, known_formats, train_randomness_model
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns, write_documents
-from tests.llm.plain_spans import assert_digests, assert_no_python
+from tests.llm.plain_spans import assert_digests, assert_no_python, plain_digest
 from tests.support import frame, plan_text, rows_of
 
 # All keys and passwords in this file are made up for the tests.
@@ -46,6 +47,19 @@ def test_known_formats_agree_with_plain_python(spark, tmp_path, sample_texts):
     assert not any(rows[number].spans for number, text in enumerate(sample_texts) if "=" not in text)
 
 
+def test_assignments_are_sought_only_where_a_sign_fits_and_none_is_missed(spark):
+    names = ["password", "PASSWD", "Secret", "😀token", "apikey", "API_key", "other"]
+    spaces = ["", " ", "  ", " " * 40]
+    parts = product(names, ["", "'", '"'], spaces, ":=", ["abcdef", " 'abcdef😀"])
+    texts = [*map("".join, parts), None, "", ":", "  ="]
+    found = documents(spark, texts).repartition(2).select("doc_id", known_formats(F.col("text")).alias("spans"))
+    assert "RLIKE" in plan_text(found)
+    rows = by_id(found)
+    for number, text in enumerate(texts):
+        spans = {f"{span.kind}:{span.start}:{span.end}" for span in rows[number].spans}
+        assert spans == plain_digest(text, FORMATS)[1], text
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
     rng = random.Random(1)
     keys = [base64.b64encode(rng.randbytes(rng.randint(15, 40))).decode() for _ in range(300)]
